@@ -11,6 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import all_finite
+
 _STRING_BODY = r'((?s:[^"\\]++|\\.)*+)'
 
 
@@ -129,4 +131,5 @@ def json_object(*fields: str, numbers: tuple[str, ...] = ()) -> Column:
     if not numbers:
         return text
     names = "|".join(numbers)
-    return F.regexp_replace(text, f'"({names})":"(NaN|-?Infinity)"', '"$1":$2')
+    unquoted = F.regexp_replace(text, f'"({names})":"(NaN|-?Infinity)"', '"$1":$2')
+    return F.when(all_finite(*numbers), text).otherwise(unquoted)

@@ -16,6 +16,11 @@ def with_time(landed: DataFrame) -> DataFrame:
     return with_columns_once(landed, {"timestamp": read_time("timestamp")})
 
 
+def with_day(landed: DataFrame) -> DataFrame:
+    """Add the UTC `day` of the `timestamp` text, for tables that are laid out by it."""
+    return landed.withColumn("day", read_time("timestamp")).withColumn("day", utc_day("day"))
+
+
 def defect() -> Column:
     """Why a row from `with_time` is no valid quote; null if it is one."""
     return (

@@ -82,7 +82,7 @@ class LineSimplifier:
     def _thin(self, points: DataFrame, group: Sequence[str], once: bool = False) -> DataFrame:
         lines = points.groupBy(*group).agg(
             F.expr("min_by(base, time) AS base"),
-            F.expr("sort_array(collect_list(struct(time, price))) AS line"),
+            F.expr("sort_array(collect_list(struct(time, price))) AS points"),
         )
         schema = points.select(*group, "base", "time", "price").schema
         return lines.mapInArrow(partial(_thin_lines, self.tolerance, once), schema)
@@ -93,9 +93,9 @@ def _thin_lines(
 ) -> Iterator[pa.RecordBatch]:
     """Thin all lines of a batch together, one level of splits at a time."""
     for batch in batches:
-        points = batch["line"].flatten()
+        points = batch["points"].flatten()
         times, prices = points.field("time").to_numpy(), points.field("price").to_numpy()
-        lengths = pc.list_value_length(batch["line"]).to_numpy()
+        lengths = pc.list_value_length(batch["points"]).to_numpy()
         line = np.repeat(np.arange(len(batch)), lengths)
         bases = batch["base"].to_numpy()[line]
         farthest = partial(_farthest, times, prices.astype(float), bases.astype(float), tolerance)
@@ -113,7 +113,7 @@ def _thin_lines(
                 break
             first, last = np.append(first, cut), np.append(cut, last)
 
-        kept = batch.drop_columns(["line"]).take(line[keep])
+        kept = batch.drop_columns(["points"]).take(line[keep])
         kept = kept.append_column("time", pa.array(times[keep]))
         yield kept.append_column("price", pa.array(prices[keep]))
 

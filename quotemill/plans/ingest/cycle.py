@@ -1,14 +1,17 @@
 """The scheduled cycle: publish, land and export, serving each response exactly once."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from quotemill.plans.ingest.export import export_new
 from quotemill.plans.ingest.producer import publish
+from quotemill.sources.quote_service import QuoteService
 from quotemill.sources.tables import Table
 from quotemill.sources.topics import ReadOptions, Topic
 from quotemill.streaming.landing import LandedTable, land
+from quotemill.streaming.polling import DEFAULT_PAUSE, DEFAULT_ROUNDS, Poller
 from quotemill.streaming.run import StreamRun
 
 
@@ -33,8 +36,23 @@ class Ingestion:
         self.land()
         self.export(cycle)
 
+    def poll_cycle(
+        self,
+        cycle: int,
+        watchlist: DataFrame,
+        service: QuoteService,
+        rounds: int = DEFAULT_ROUNDS,
+        pause: timedelta = DEFAULT_PAUSE,
+    ) -> None:
+        """Like `run_cycle`, but get the responses by polling `service`."""
+        Poller(watchlist, service, self.topic, f"{self.progress}/polls/{cycle}").run(rounds, pause)
+        self.land()
+        self.export(cycle)
+
     def land(self) -> None:
+        """Land the messages that are new on the topic."""
         land(self.topic, self.landed, StreamRun(f"{self.progress}/landing", self.reading))
 
     def export(self, cycle: int) -> None:
+        """Serve the rows that are new in the landed table."""
         export_new(self.landed, self.serving, StreamRun(f"{self.progress}/export"), cycle)

@@ -5,10 +5,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, instant, period_start, read_time, utc_day
+from quotemill.functions.clock import CYCLE, instant, period_start
 from quotemill.operators.messages import parse_messages
-from quotemill.operators.quotes import latest_quotes, valid_quotes, with_time
-from quotemill.schemas import LANDED, NUMBERS, POSITION, QUOTE_FIELDS, SEND_ORDER
+from quotemill.operators.quotes import latest_quotes, valid_quotes, with_day, with_time
+from quotemill.schemas import LANDED, LANDED_BY_DAY, NUMBERS, POSITION, QUOTE_FIELDS, SEND_ORDER
 from quotemill.session import settings_applied
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
@@ -39,7 +39,7 @@ def backfill(messages: DataFrame, landed: Table) -> DataFrame:
     same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in QUOTE_FIELDS))
     absent = firsts.alias("new").join(known.alias("known"), same, "left_anti")
     missing = materialize(absent.select("message.*", *QUOTE_FIELDS), "backfill")
-    landed.append(_restore_time_text(missing))
+    landed.append(with_day(_restore_time_text(missing)))
     return missing.select(*POSITION, *QUOTE_FIELDS)
 
 
@@ -50,8 +50,7 @@ def compact(landed: DataFrame, path: str, file_bytes: int = DEFAULT_FILE_BYTES)
     """
     spark = landed.sparkSession
     options = {"maxRecordsPerFile": max(1, file_bytes // _BYTES_PER_ROW)}
-    table = VersionedTable(spark, path, f"{LANDED}, day DATE", "day", options)
-    dated = landed.withColumn("day", read_time("timestamp")).withColumn("day", utc_day("day"))
+    table = VersionedTable(spark, path, LANDED_BY_DAY, "day", options)
 
     def verify(written: DataFrame) -> None:
         expected, found = _fingerprint(landed), _fingerprint(written)
@@ -60,7 +59,7 @@ def compact(landed: DataFrame, path: str, file_bytes: int = DEFAULT_FILE_BYTES)
 
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}
     with settings_applied(spark, task_size):
-        table.rewrite(lambda _: dated, verify=verify)
+        table.rewrite(lambda _: with_day(landed), verify=verify)
     return table
 
 
@@ -104,6 +103,11 @@ def thin_old_quotes(landed: DataFrame, cutoff: datetime) -> DataFrame:
     return _restore_time_text(recent).union(_restore_time_text(thinned))
 
 
+def apply_retention(landed: Table, cutoff: datetime) -> None:
+    """Apply `thin_old_quotes` to a table in one atomic step."""
+    landed.rewrite(lambda rows: with_day(thin_old_quotes(rows, cutoff)))
+
+
 def _keep_time_text(landed: DataFrame) -> DataFrame:
     return landed.withColumn("time_text", F.col("timestamp"))
 
@@ -131,5 +135,5 @@ def landed_retention(
 ) -> DataFrame:
     """Thin the old quotes in a working copy of the landed table and return what remains."""
     landed = Snapshot(spark, data_dir).working_copy("landed_quotes", LANDED)
-    landed.rewrite(lambda rows: thin_old_quotes(rows, cutoff))
+    apply_retention(landed, cutoff)
     return with_time(landed.read())

@@ -11,10 +11,9 @@ from quotemill.sources.tables import Table
 
 
 def count_copies(landed: DataFrame, served: DataFrame) -> DataFrame:
-    """Every distinct row, in served form, with how often it is landed and how often served."""
+    """Every distinct row with its copies in each of two tables, both in served form."""
     return (
-        to_served(landed)
-        .withColumn("is_landed", F.lit(True))
+        landed.selectExpr(*QUOTE_FIELDS, "true AS is_landed")
         .unionByName(served.selectExpr(*QUOTE_FIELDS, "false AS is_landed"))
         .groupBy(*QUOTE_FIELDS)
         .agg(F.expr("count_if(is_landed) AS n_landed"), F.expr("count_if(NOT is_landed) AS n_served"))
@@ -41,7 +40,7 @@ def repeat_rows(rows: DataFrame, times: str, per_task: int = 1_000_000) -> DataF
 
 def export_missing(landed: DataFrame, serving: Table) -> None:
     """Insert the copies of landed rows that `serving` lacks; safe to rerun after any failure."""
-    counted = count_copies(landed, serving.read())
+    counted = count_copies(serving.as_stored(to_served(landed)), serving.read())
     missing = counted.selectExpr(*QUOTE_FIELDS, "n_landed - n_served AS n_missing")
     serving.append(repeat_rows(missing.where("n_missing > 0"), "n_missing"))
 
@@ -61,12 +60,12 @@ def drop_copies(serving: Table) -> None:
 
 def reconcile(landed: DataFrame, served: DataFrame) -> DataFrame:
     """Per symbol and day, the rows that are unserved, served too often, or served only."""
-    counted = count_copies(landed, served).withColumn("excess", F.expr("n_served - n_landed"))
+    counted = count_copies(to_served(landed), served)
     return counted.groupBy("symbol", utc_day("timestamp").alias("day")).agg(
         F.expr("sum(n_landed) AS n_landed"),
         F.expr("sum(n_served) AS n_served"),
-        F.expr("sum(greatest(-excess, 0)) AS n_missing"),
-        F.expr("sum(IF(n_landed > 0, greatest(excess, 0), 0)) AS n_surplus"),
+        F.expr("sum(greatest(n_landed - n_served, 0)) AS n_missing"),
+        F.expr("sum(IF(n_landed > 0, greatest(n_served - n_landed, 0), 0)) AS n_surplus"),
         F.expr("sum(IF(n_landed = 0, n_served, 0)) AS n_orphan"),
     )
 

@@ -17,6 +17,7 @@ PROGRESS = (
     "batch_id BIGINT, topic STRING, msg_partition BIGINT, end_offset BIGINT, committed_at TIMESTAMP"
 )
 LANDED = "symbol STRING, price FLOAT, high FLOAT, low FLOAT, open FLOAT, timestamp STRING"
+LANDED_BY_DAY = f"{LANDED}, day DATE"
 QUOTES = "symbol STRING, price FLOAT, high FLOAT, low FLOAT, open FLOAT, timestamp TIMESTAMP"
 SERVED = "symbol STRING, price DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, timestamp TIMESTAMP"
 BARS = (

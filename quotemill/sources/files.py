@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its scheme, independent of the working directory."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -72,7 +76,7 @@ class Location:
         self._take_over(staged)
 
     def _hidden_sibling(self) -> Location:
-        parent = self._system.makeQualified(self._handle).getParent().toString()
+        parent = self.absolute().rpartition("/")[0]
         return Location(self.spark, f"{parent}/_staged-{uuid4().hex}")
 
     def _take_over(self, staged: Location) -> None:

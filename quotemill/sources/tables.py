@@ -21,6 +21,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current content."""
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the values that the table would give back for them."""
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add `rows`, unless `batch` was written before."""
 

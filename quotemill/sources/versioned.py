@@ -33,7 +33,7 @@ class _Version:
 
 
 class VersionedTable:
-    """A table for one writer at a time; a writer that was overtaken gets a `FileExistsError`.
+    """A table at a fixed path. A commit that another one overtook raises `FileExistsError`.
 
     `partition_by` names a date, integer or plain-word column to lay the files out by.
     """
@@ -50,7 +50,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._write_options = write_options or {}
-        self._data = f"{path}/data"
+        self._data = Location(spark, f"{path}/data").absolute()
         self._log = Location(spark, f"{path}/versions")
 
     def versions(self) -> list[int]:
@@ -61,16 +61,29 @@ class VersionedTable:
         """The table as of `version`, by default the latest; optionally only some partitions."""
         return self._scan(self._select(self._load(version).folders, partitions))
 
+    def last_added(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
+        latest = self._load()
+        earlier = set(self._load(latest.number - 1).folders) if latest.number > 0 else set()
+        return self._scan([folder for folder in latest.folders if folder not in earlier])
+
     def start_from(self, source: str) -> VersionedTable:
         """Take the unpartitioned Parquet data at `source` as version 0, without copying it."""
         self._commit(_Version(), [source], None)
         return self
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Parquet keeps every value as it is."""
+        return rows
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Commit a version with `rows` added, unless `batch` was committed before."""
+        if self._load().includes(batch):
+            return
+        written = self._write(rows)
         base = self._load()
         if not base.includes(batch):
-            self._commit(base, base.folders + self._write(rows), batch)
+            self._commit(base, base.folders + written, batch)
 
     def rewrite(
         self,
@@ -97,6 +110,15 @@ class VersionedTable:
         """The partitions that `rows` fall in."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def superseded_folders(self, oldest_kept: int) -> list[str]:
+        """The table's own folders that only versions before `oldest_kept` need.
+
+        Whoever runs the table may delete them, once no reader uses those versions, to free space.
+        """
+        earlier = {folder for n in range(oldest_kept) for folder in self._load(n).folders}
+        unused = earlier - set(self._load(oldest_kept).folders)
+        return sorted(folder for folder in unused if folder.startswith(self._data))
+
     def _select(self, folders: list[str], partitions: Iterable | None) -> list[str]:
         if partitions is None:
             return folders

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the topic.
 
-Each job takes a topic, its outputs and a `StreamRun`, and can be stopped and restarted at any
-point. The functions of `(spark, data_dir)` run a job over a snapshot's log and return its output.
+A consumer takes a topic, an output folder and a `StreamRun`, and returns its output as it stands
+after the run. It can be stopped and restarted at any point. The functions of `(spark, data_dir)`
+replay a snapshot's log through one.
 """

@@ -11,8 +11,9 @@ from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
 from quotemill.sources.versioned import VersionedTable
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import cached
 
 ALERTS = (
     "symbol STRING, day DATE, side STRING, alerted_at TIMESTAMP, price FLOAT, change_pct DOUBLE, "
@@ -21,19 +22,15 @@ ALERTS = (
 _ALERT_KEY = ["symbol", "day", "side"]
 
 
-def alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of raised alerts, laid out by month."""
-    return VersionedTable(spark, path, ALERTS, partition_by="month")
-
-
 def raise_alerts(
-    topic: Topic, alerts: VersionedTable, run: StreamRun, threshold_pct: float = 1.0
-) -> bool:
+    topic: Topic, folder: str, run: StreamRun, threshold_pct: float = 1.0
+) -> DataFrame:
     """Record the first message of a day that is `threshold_pct` above, or below, the day's open.
 
     A late quote counts for its own day, however old, so raised alerts can never be forgotten.
     They are looked up in the alert table rather than held as ever-growing stream state.
     """
+    alerts = VersionedTable(topic.spark, folder, ALERTS, partition_by="month")
     triggers = (
         enrich(quoted_messages(run.read(topic)).where(is_usable_price("open")))
         .where(F.abs("change_pct") >= threshold_pct)
@@ -57,15 +54,12 @@ def raise_alerts(
             raised = alerts.read(partitions=alerts.partitions_of(first))
             alerts.append(first.join(raised, _ALERT_KEY, "left_anti"), batch)
 
-    return run.each_batch(triggers, write)
+    run.each_batch(triggers, write)
+    return alerts.read().drop("month")
 
 
 def price_alerts_stream(
     spark: SparkSession, data_dir: str, threshold_pct: float = 1.0
 ) -> DataFrame:
     """Stream the topic and return one alert per ticker, day and side that moved far enough."""
-    folder = new_folder(spark, "alerts")
-    alerts = alert_table(spark, f"{folder}/alerts")
-    run = StreamRun(f"{folder}/progress")
-    raise_alerts(Snapshot(spark, data_dir).topic(), alerts, run, threshold_pct)
-    return alerts.read().drop("month")
+    return replay(Snapshot(spark, data_dir), raise_alerts, threshold_pct=threshold_pct)

@@ -1,5 +1,7 @@
 """Streams that keep curated tables: all distinct quotes, and each ticker's current one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,23 +10,26 @@ from quotemill.operators.messages import is_error, parse_messages, quoted_messag
 from quotemill.operators.quotes import defect, enrich, latest_quotes, unseen_quotes, with_time
 from quotemill.schemas import POSITIONS, QUOTE_FIELDS, QUOTES, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import BatchId, Table
+from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
 from quotemill.sources.versioned import VersionedTable
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import cached
 
 CURATED = f"{QUOTES}, day DATE, change DOUBLE, change_pct DOUBLE, day_range DOUBLE"
 QUARANTINE = f"{POSITIONS}, msg_time TIMESTAMP, msg_value BINARY, reason STRING"
 CURRENT = f"{QUOTES}, source STRING"
 
 
-def refine(topic: Topic, curated: VersionedTable, quarantine: Table, run: StreamRun) -> bool:
-    """Add unseen valid quotes, enriched, to `curated`, and rejected messages to `quarantine`.
+def refine(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
+    """Add unseen valid quotes, enriched, to `folder`/curated and rejects to `folder`/quarantine.
 
     A repeat may come months late, which no watermark would allow for. So the curated table,
     partitioned by day, is its own memory: a batch is compared with just the days it touches.
     """
+    curated = VersionedTable(topic.spark, f"{folder}/curated", CURATED, partition_by="day")
+    quarantine = VersionedTable(topic.spark, f"{folder}/quarantine", QUARANTINE)
 
     def write(messages: DataFrame, batch: BatchId) -> None:
         with cached(messages):
@@ -33,7 +38,8 @@ def refine(topic: Topic, curated: VersionedTable, quarantine: Table, run: Stream
             curated.append(enrich(unseen_quotes(quotes, curated.read(partitions=days))), batch)
             quarantine.append(messages.where("reason IS NOT NULL"), batch)
 
-    return run.each_batch(_with_rejection_reason(run.read(topic)), write)
+    run.each_batch(_with_rejection_reason(run.read(topic)), write)
+    return curated.read()
 
 
 def _with_rejection_reason(messages: DataFrame) -> DataFrame:
@@ -55,41 +61,36 @@ def _with_rejection_reason(messages: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(
-    table: Table, quotes: DataFrame, source: str, batch: BatchId | None = None
-) -> None:
-    """Replace each symbol's stored quote if one of `quotes` is strictly later."""
-    incoming = quotes.select(*QUOTE_FIELDS, F.lit(source).alias("source"))
+def track_current(
+    topic: Topic, folder: str, run: StreamRun, landed_quotes: DataFrame | None = None
+) -> DataFrame:
+    """Keep a table at every symbol's latest quote; a late message never sets it back.
 
-    def merge(stored: DataFrame) -> DataFrame:
-        candidates = stored.withColumn("stored", F.lit(True)).unionByName(
-            incoming.withColumn("stored", F.lit(False))
-        )
-        return latest_quotes(candidates, ["symbol"], then_by=["stored", "source"])
-
-    table.rewrite(merge, batch)
+    A new table is first filled from the valid `landed_quotes`.
+    """
+    table = VersionedTable(topic.spark, folder, CURRENT)
+    if landed_quotes is not None and not table.versions():
+        table.rewrite(partial(_upserted, landed_quotes, "landed"))
+    run.each_batch(
+        quoted_messages(run.read(topic)).select(*QUOTE_FIELDS),
+        lambda quotes, batch: table.rewrite(partial(_upserted, quotes, "topic"), batch),
+    )
+    return table.read()
 
 
-def track_current(topic: Topic, table: Table, run: StreamRun) -> bool:
-    """Keep `table` at every symbol's latest quote; a late message never sets it back."""
-    quotes = quoted_messages(run.read(topic)).select(*QUOTE_FIELDS)
-    return run.each_batch(quotes, lambda rows, batch: upsert_current(table, rows, "topic", batch))
+def _upserted(quotes: DataFrame, source: str, stored: DataFrame) -> DataFrame:
+    """`stored`, with a symbol's quote replaced only if one of `quotes` is strictly later."""
+    incoming = quotes.selectExpr(*QUOTE_FIELDS, f"'{source}' AS source", "false AS stored")
+    candidates = stored.withColumn("stored", F.lit(True)).unionByName(incoming)
+    return latest_quotes(candidates, ["symbol"], then_by=["stored", "source"])
 
 
 def refine_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, clean and enrich the topic into a curated table and return that table."""
-    folder = new_folder(spark, "refining")
-    curated = VersionedTable(spark, f"{folder}/curated", CURATED, partition_by="day")
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE)
-    refine(Snapshot(spark, data_dir).topic(), curated, quarantine, StreamRun(f"{folder}/progress"))
-    return curated.read()
+    return replay(Snapshot(spark, data_dir), refine)
 
 
 def latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current quote, filled from the landed table and updated from the topic."""
     snapshot = Snapshot(spark, data_dir)
-    folder = new_folder(spark, "current")
-    table = VersionedTable(spark, f"{folder}/current", CURRENT)
-    upsert_current(table, snapshot.quotes(), "landed")
-    track_current(snapshot.topic(), table, StreamRun(f"{folder}/progress"))
-    return table.read()
+    return replay(snapshot, track_current, landed_quotes=snapshot.quotes())

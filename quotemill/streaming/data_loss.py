@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.messages import parse_messages
 from quotemill.operators.series import Series
-from quotemill.schemas import POSITIONS, SEND_ORDER
+from quotemill.schemas import LANDED, POSITIONS, QUOTE_FIELDS, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import Table
+from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import ReadOptions, Topic
 from quotemill.sources.versioned import VersionedTable
-from quotemill.streaming.landing import LandedTable, land
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import new_folder
 
-TRACE = f"msg_time TIMESTAMP, {POSITIONS}"
+TRACED = f"msg_time TIMESTAMP, {POSITIONS}, {LANDED}"
 LOSS_REPORT = (
     "topic STRING, msg_partition BIGINT, first_missing BIGINT, last_missing BIGINT, "
     "n_missing BIGINT, time_before TIMESTAMP, time_after TIMESTAMP"
 )
-
+_EDGES = (
+    f"msg_time TIMESTAMP, {POSITIONS}, begins BOOLEAN, ends BOOLEAN, next_offset BIGINT, "
+    "next_time TIMESTAMP"
+)
 _BY_OFFSET = Series(["topic", "msg_partition"], "msg_offset", slice_width=2**16)
 
 
@@ -26,49 +29,65 @@ class DataLossError(RuntimeError):
     """Offsets are missing, and the run was told not to tolerate that."""
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Every range of absent offsets between two present ones, with the times around it."""
-    paired = _BY_OFFSET.neighbours(
-        messages.select(*SEND_ORDER),
+def land_and_report_loss(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
+    """Land all surviving messages in `folder`/landed and list the gaps in `folder`/report.
+
+    Only the messages at which a range of consecutive offsets begins or ends are remembered, so a
+    batch costs the same however much has landed, and a late offset shrinks or closes its gap.
+    With `fail_on_data_loss`, a gap that is still open after the run raises `DataLossError`.
+    """
+    landed = VersionedTable(topic.spark, f"{folder}/landed", TRACED)
+    edges = VersionedTable(topic.spark, f"{folder}/edges", _EDGES)
+    report = VersionedTable(topic.spark, f"{folder}/report", LOSS_REPORT)
+
+    def write(rows: DataFrame, batch: BatchId) -> None:
+        landed.append(rows, batch)
+        edges.rewrite(lambda known: _range_edges(known, landed.last_added()), batch)
+        report.rewrite(lambda _: _gaps(edges.read()), batch)
+
+    run.each_batch(parse_messages(run.read(topic)).select(*SEND_ORDER, *QUOTE_FIELDS), write)
+    gaps = report.read()
+    if run.reading.fail_on_data_loss and (gap := gaps.orderBy(*gaps.columns).first()):
+        raise DataLossError(
+            f"Offsets {gap.first_missing} to {gap.last_missing} are missing from partition "
+            f"{gap.msg_partition} of {gap.topic}"
+        )
+    return gaps
+
+
+def _range_edges(known: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add `messages` as ranges of one, and drop the edges at which two ranges now touch."""
+    singles = messages.selectExpr(*SEND_ORDER, "true AS begins", "true AS ends")
+    linked = _BY_OFFSET.neighbours(
+        singles.unionByName(known.select(*singles.columns)),
         reach=1,
         columns=lambda window: {
+            "previous_offset": F.lag("msg_offset").over(window),
             "next_offset": F.lead("msg_offset").over(window),
-            "time_after": F.lead("msg_time").over(window),
+            "next_time": F.lead("msg_time").over(window),
         },
     )
-    return paired.where("next_offset > msg_offset + 1").selectExpr(
+    return linked.withColumns(
+        {
+            "begins": F.expr("begins AND NOT previous_offset <=> msg_offset - 1"),
+            "ends": F.expr("ends AND NOT next_offset <=> msg_offset + 1"),
+        }
+    ).where("begins OR ends")
+
+
+def _gaps(edges: DataFrame) -> DataFrame:
+    return edges.where("ends AND next_offset > msg_offset").selectExpr(
         "topic",
         "msg_partition",
         "msg_offset + 1 AS first_missing",
         "next_offset - 1 AS last_missing",
         "next_offset - msg_offset - 1 AS n_missing",
         "msg_time AS time_before",
-        "time_after",
+        "next_time AS time_after",
     )
 
 
-def land_and_report_loss(topic: Topic, landed_path: str, report: Table, run: StreamRun) -> None:
-    """Land all surviving messages with their positions, then restate the loss report.
-
-    Gaps are judged after the run and over all that has landed, so an offset that comes in a later
-    batch is not called lost. With `fail_on_data_loss`, the first gap raises `DataLossError`.
-    """
-    landed = LandedTable(topic.spark, landed_path, extra_schema=TRACE)
-    land(topic, landed, run, SEND_ORDER)
-    report.rewrite(lambda _: offset_gaps(landed.read()))
-    if run.reading.fail_on_data_loss:
-        gap = report.read().orderBy("topic", "msg_partition", "first_missing").first()
-        if gap:
-            raise DataLossError(
-                f"Offsets {gap.first_missing} to {gap.last_missing} are missing from partition "
-                f"{gap.msg_partition} of {gap.topic}"
-            )
-
-
 def data_loss_policy(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land the topic in spite of vanished offsets and return the ranges that were lost."""
-    folder = new_folder(spark, "data-loss")
-    report = VersionedTable(spark, f"{folder}/report", LOSS_REPORT)
-    run = StreamRun(f"{folder}/progress", ReadOptions(fail_on_data_loss=strict))
-    land_and_report_loss(Snapshot(spark, data_dir).topic(), f"{folder}/landed", report, run)
-    return report.read()
+    reading = ReadOptions(fail_on_data_loss=strict)
+    return replay(Snapshot(spark, data_dir), land_and_report_loss, reading)

@@ -1,6 +1,7 @@
 """Live views on error messages: bursts of them, and whether each one healed."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from quotemill.operators.quotes import defect, with_time
 from quotemill.operators.series import as_of_join
 from quotemill.schemas import POSITION, POSITIONS, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import BatchId, Table
+from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
 from quotemill.sources.versioned import VersionedTable
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import cached
 
 ERROR_WINDOWS = (
     "window_start TIMESTAMP, n_messages BIGINT, n_errors BIGINT, error_share DOUBLE, "
@@ -54,105 +56,84 @@ def error_windows(
     )
 
 
-def watch_error_bursts(topic: Topic, table: Table, run: StreamRun) -> bool:
-    """Keep `table` up to date with the topic's `error_windows`."""
+def watch_error_bursts(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
+    """Keep a table of the topic's `error_windows` up to date."""
+    table = VersionedTable(topic.spark, folder, ERROR_WINDOWS)
 
-    def upsert(changed: DataFrame, batch: BatchId) -> None:
-        # A window's message count only grows, so its fullest row is its newest.
-        fullest = F.expr("max_by(struct(*), n_messages) AS fullest")
-        table.rewrite(
-            lambda stored: stored.unionByName(changed)
-            .groupBy("window_start")
-            .agg(fullest)
-            .select("fullest.*"),
-            batch,
-        )
+    def write(changed: DataFrame, batch: BatchId) -> None:
+        with cached(changed):
+            # Spark saves its state only if the batch is computed, also when the table skips it.
+            changed.count()
+            table.rewrite(partial(_upserted, changed), batch)
+
+    run.each_batch(error_windows(run.read(topic)), write, mode="update")
+    return table.read()
 
-    return run.each_batch(error_windows(run.read(topic)), upsert, mode="update")
 
+def _upserted(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each window's newest row, which is its fullest since counts only grow."""
+    windows = stored.unionByName(changed).groupBy("window_start")
+    return windows.agg(F.expr("max_by(struct(*), n_messages) AS fullest")).select("fullest.*")
 
-class RecoveryTracker:
-    """Pairs each error with its ticker's next valid quote, if that comes `within` a time.
+
+def track_recoveries(
+    topic: Topic,
+    folder: str,
+    run: StreamRun,
+    within: timedelta = 2 * CYCLE,
+    lateness: timedelta = 2 * CYCLE,
+) -> DataFrame:
+    """Pair each error with its ticker's next valid quote, if that comes `within` this time.
 
     A stream-stream join would match every error with every quote in its range, which is
     quadratic for a busy ticker. Instead each batch is as-of joined together with the recent
-    messages, which are kept in the `open` partition of a log. Errors move to `settled` once no
-    message up to `lateness` behind the newest could change them.
+    messages, which wait in the `open` partition of a log. An error is `settled` once no message
+    up to `lateness` behind the newest could change it.
     """
+    log = VersionedTable(topic.spark, folder, _RECOVERY_LOG, partition_by="state")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        within: timedelta = 2 * CYCLE,
-        lateness: timedelta = 2 * CYCLE,
-    ):
-        self._log = VersionedTable(spark, path, _RECOVERY_LOG, partition_by="state")
-        self._within = within
-        self._lateness = lateness
-
-    def track(self, topic: Topic, run: StreamRun) -> bool:
-        """Bring the log up to date with `topic`."""
-        events = (
-            with_time(parse_messages(run.read(topic)).where("symbol IS NOT NULL"))
-            .select(
-                *SEND_ORDER,
-                "symbol",
-                is_error().alias("is_error"),
-                F.isnull(defect()).alias("is_quote"),
-            )
-            .where("is_quote OR is_error")
-        )
-        return run.each_batch(events, self._add)
-
-    def read(self) -> DataFrame:
-        """Every error so far, those still waiting included, with the time it healed or null."""
-        errors = self._log.read().where("is_error")
-        return errors.selectExpr(*POSITION, "symbol", "msg_time AS failed_at", "recovered_at")
-
-    def _add(self, events: DataFrame, batch: BatchId) -> None:
+    def write(events: DataFrame, batch: BatchId) -> None:
         with cached(events):
             newest = events.selectExpr("unix_micros(max(msg_time))").first()[0]
             if newest is not None:
-                self._log.rewrite(
-                    lambda recent: self._pair(events.unionByName(recent[events.columns]), newest),
-                    batch,
-                    partitions=["open"],
-                )
-
-    def _pair(self, events: DataFrame, newest: int) -> DataFrame:
-        quotes = events.where("is_quote").select("symbol", "msg_time")
-        in_time = f"unix_micros(next_quote) - unix_micros(msg_time) <= {micros(self._within)}"
-        errors = as_of_join(
-            events.where("is_error"),
-            quotes,
-            ["symbol"],
-            "msg_time",
-            {"next_quote": ("min", "msg_time")},
-            ahead=True,
-        ).withColumn("recovered_at", F.expr(f"IF({in_time}, next_quote, NULL)"))
-        is_recent = f"unix_micros(msg_time) >= {newest - micros(self._within + self._lateness)}"
-        recent_quotes = (
-            quotes.where(is_recent)
-            .distinct()
-            .selectExpr("*", "false AS is_error", "true AS is_quote")
-        )
-        return errors.unionByName(recent_quotes, allowMissingColumns=True).withColumn(
-            "state", F.expr(f"IF({is_recent}, 'open', 'settled')")
-        )
+                horizon = newest - micros(within + lateness)
+                log.rewrite(partial(_paired, events, within, horizon), batch, partitions=["open"])
+
+    run.each_batch(_errors_and_quotes(run.read(topic)), write)
+    errors = log.read().where("is_error")
+    return errors.selectExpr(*POSITION, "symbol", "msg_time AS failed_at", "recovered_at")
+
+
+def _errors_and_quotes(messages: DataFrame) -> DataFrame:
+    """One message can be both: a quote that also has an `error` key."""
+    named = with_time(parse_messages(messages).where("symbol IS NOT NULL"))
+    kinds = {"is_error": is_error(), "is_quote": F.isnull(defect())}
+    return named.withColumns(kinds).where("is_quote OR is_error").select(*SEND_ORDER, "symbol", *kinds)
+
+
+def _paired(new: DataFrame, within: timedelta, horizon: int, waiting: DataFrame) -> DataFrame:
+    """All errors with their recovery, and the quotes from `horizon` (in microseconds) on."""
+    events = new.unionByName(waiting.select(*new.columns))
+    quotes = events.where("is_quote").select("symbol", "msg_time")
+    next_quote = {"next_quote": ("min", "msg_time")}
+    errors = as_of_join(
+        events.where("is_error"), quotes, ["symbol"], "msg_time", next_quote, ahead=True
+    )
+    in_time = f"unix_micros(next_quote) - unix_micros(msg_time) <= {micros(within)}"
+    is_open = f"unix_micros(msg_time) >= {horizon}"
+    open_quotes = quotes.where(is_open).distinct().withColumn("is_quote", F.lit(True))
+    return (
+        errors.withColumn("recovered_at", F.expr(f"IF({in_time}, next_quote, NULL)"))
+        .unionByName(open_quotes, allowMissingColumns=True)
+        .withColumn("state", F.expr(f"IF({is_open}, 'open', 'settled')"))
+    )
 
 
 def error_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the share of errors in every sliding quarter of an hour."""
-    folder = new_folder(spark, "error-bursts")
-    table = VersionedTable(spark, f"{folder}/windows", ERROR_WINDOWS)
-    watch_error_bursts(Snapshot(spark, data_dir).topic(), table, StreamRun(f"{folder}/progress"))
-    return table.read()
+    return replay(Snapshot(spark, data_dir), watch_error_bursts)
 
 
 def error_recovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return each error with the quote that healed it within two cycles."""
-    folder = new_folder(spark, "error-recovery")
-    tracker = RecoveryTracker(spark, f"{folder}/log")
-    tracker.track(Snapshot(spark, data_dir).topic(), StreamRun(f"{folder}/progress"))
-    return tracker.read()
+    return replay(Snapshot(spark, data_dir), track_recoveries)

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.functions.clock import read_time, utc_day
 from quotemill.operators.messages import parse_messages
-from quotemill.schemas import LANDED, MESSAGES, POSITION, POSITIONS, QUOTE_FIELDS
+from quotemill.operators.quotes import with_day
+from quotemill.schemas import LANDED, LANDED_BY_DAY, POSITION, POSITIONS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
 from quotemill.sources.topics import ReadOptions, Topic
 from quotemill.sources.versioned import VersionedTable
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
 from quotemill.workspace import new_folder
 
@@ -55,11 +56,7 @@ class LandedTable:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream `rows`."""
-        if self.by_day:
-            timed = rows.withColumn("day", read_time("timestamp"))
-            writer = timed.withColumn("day", utc_day("day")).writeStream.partitionBy("day")
-        else:
-            writer = rows.writeStream
+        writer = with_day(rows).writeStream.partitionBy("day") if self.by_day else rows.writeStream
         return writer.format(self.file_format).option("path", self.path)
 
     @property
@@ -79,9 +76,17 @@ def land(
     return run.write(table.writer(parsed.select(*extra, *QUOTE_FIELDS)))
 
 
+def versioned_landed(spark: SparkSession, path: str, by_day: bool = False) -> VersionedTable:
+    """A landed table that, unlike a `LandedTable`, batch jobs can also add to and rewrite."""
+    if by_day:
+        return VersionedTable(spark, path, LANDED_BY_DAY, partition_by="day")
+    return VersionedTable(spark, path, LANDED)
+
+
 def land_versions(topic: Topic, table: Table, run: StreamRun) -> bool:
     """Land into a transactional table, where each micro-batch becomes one version."""
-    return run.each_batch(parse_messages(run.read(topic)).select(*QUOTE_FIELDS), table.append)
+    parsed = parse_messages(run.read(topic)).select(*QUOTE_FIELDS)
+    return run.each_batch(parsed, lambda rows, batch: table.append(with_day(rows), batch))
 
 
 def rows_by_version(table: VersionedTable) -> DataFrame:
@@ -95,17 +100,14 @@ def rows_by_version(table: VersionedTable) -> DataFrame:
     )
 
 
-def archive(topic: Topic, path: str, run: StreamRun) -> DataFrame:
-    """Append new messages, unparsed, to the Parquet folder `path`, and return all it holds."""
-    run.write(run.read(topic).writeStream.format("parquet").option("path", path))
-    return topic.spark.read.schema(MESSAGES).parquet(path)
+def archive(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
+    """Append new messages to `folder` unparsed, with the broker's columns."""
+    return run.append_to(folder, run.read(topic))
 
 
 def kafka_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its start and return the messages as a consumer gets them."""
-    folder = new_folder(spark, "archive")
-    run = StreamRun(f"{folder}/progress")
-    return archive(Snapshot(spark, data_dir).topic(), f"{folder}/messages", run)
+    return replay(Snapshot(spark, data_dir), archive)
 
 
 def land_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

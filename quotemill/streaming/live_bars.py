@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import CYCLE, interval, micros
 from quotemill.operators.bars import bar_columns
 from quotemill.operators.messages import quoted_messages
-from quotemill.schemas import BAR_FIELDS, BARS, NUMBERS
+from quotemill.schemas import BAR_FIELDS, NUMBERS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import new_folder
 
 DEFAULT_PATIENCE = 2 * CYCLE
 
@@ -47,19 +47,16 @@ def closed_bars(
 
 def stream_bars(
     topic: Topic,
-    path: str,
+    folder: str,
     run: StreamRun,
     period: timedelta = CYCLE,
     patience: timedelta = DEFAULT_PATIENCE,
-) -> bool:
-    """Append the topic's `closed_bars` to the Parquet folder `path`."""
-    bars = closed_bars(run.read(topic), period, patience)
-    return run.write(bars.writeStream.format("parquet").option("path", path))
+) -> DataFrame:
+    """Append the topic's `closed_bars` to `folder`."""
+    return run.append_to(folder, closed_bars(run.read(topic), period, patience))
 
 
 def quote_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into five-minute bars and return those that have closed."""
-    folder = new_folder(spark, "live-bars")
-    path = f"{folder}/bars"
-    stream_bars(Snapshot(spark, data_dir).topic(), path, StreamRun(f"{folder}/progress"))
-    return spark.read.schema(BARS).parquet(path).withColumnRenamed("period_start", "window_start")
+    bars = replay(Snapshot(spark, data_dir), stream_bars)
+    return bars.withColumnRenamed("period_start", "window_start")

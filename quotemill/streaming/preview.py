@@ -4,48 +4,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.messages import parse_messages
-from quotemill.schemas import LANDED, POSITION, POSITIONS, QUOTE_FIELDS, SEND_ORDER
+from quotemill.schemas import MESSAGES, POSITION, QUOTE_FIELDS, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import BatchId, Table
+from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
 from quotemill.sources.versioned import VersionedTable
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import cached, new_folder
-
-PREVIEW = f"msg_time TIMESTAMP, {POSITIONS}, {LANDED}"
-PREVIEW_VIEW = "quote_preview"
+from quotemill.workspace import cached
 
 
 def watch(
-    topic: Topic, preview: Table, run: StreamRun, size: int = 20, view: str = PREVIEW_VIEW
-) -> bool:
+    topic: Topic, folder: str, run: StreamRun, size: int = 20, view: str = "quote_preview"
+) -> DataFrame:
     """Print each batch's `size` newest messages and keep the newest overall under the name `view`.
 
     Spark's console and memory sinks gather whole batches in one process. Here every task keeps
     its newest few, and only the winners are parsed.
     """
+    preview = VersionedTable(topic.spark, folder, MESSAGES)
     newest_first = [F.desc(name) for name in SEND_ORDER]
+    rank = F.row_number().over(Window.orderBy(*newest_first)).alias("rank")
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*newest_first).limit(size)
+    def newest(messages: DataFrame) -> DataFrame:
+        return messages.orderBy(*newest_first).limit(size)
 
-    def refresh_view() -> None:
-        rank = F.row_number().over(Window.orderBy(*newest_first)).alias("rank")
-        preview.read().select(rank, *POSITION, *QUOTE_FIELDS).createOrReplaceTempView(view)
+    def ranked(few: DataFrame) -> DataFrame:
+        return parse_messages(few).select(rank, *POSITION, *QUOTE_FIELDS)
 
     def show(messages: DataFrame, batch: BatchId) -> None:
-        with cached(parse_messages(newest(messages)).select(*SEND_ORDER, *QUOTE_FIELDS)) as shown:
-            shown.show(size)
+        with cached(newest(messages)) as shown:
+            ranked(shown).show(size)
             preview.rewrite(lambda kept: newest(kept.unionByName(shown)), batch)
-        refresh_view()
+        ranked(preview.read()).createOrReplaceTempView(view)
 
-    refresh_view()
-    return run.each_batch(run.read(topic).select(*SEND_ORDER, "msg_value"), show)
+    ranked(preview.read()).createOrReplaceTempView(view)
+    run.each_batch(run.read(topic), show)
+    return topic.spark.table(view)
 
 
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the whole topic go by and return the final preview of its 20 newest messages."""
-    folder = new_folder(spark, "preview")
-    preview = VersionedTable(spark, f"{folder}/preview", PREVIEW)
-    watch(Snapshot(spark, data_dir).topic(), preview, StreamRun(f"{folder}/progress"))
-    return spark.table(PREVIEW_VIEW)
+    return replay(Snapshot(spark, data_dir), watch)

@@ -9,14 +9,14 @@ from quotemill.operators.messages import route_messages
 from quotemill.schemas import LANDED, POSITION, POSITIONS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import new_folder
 
 ROUTES = ("quote", "error", "malformed")
 ROUTED = f"{POSITIONS}, {LANDED}, error STRING, msg_value BINARY, route STRING"
 
 
-def route(topic: Topic, folder: str, run: StreamRun) -> bool:
+def route(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
     """Write quotes, errors and malformed messages to one sub-folder of `folder` each.
 
     Errors and malformed messages keep their raw bytes. The three outputs share one pass over
@@ -29,8 +29,8 @@ def route(topic: Topic, folder: str, run: StreamRun) -> bool:
         F.expr("IF(route = 'quote', NULL, msg_value) AS msg_value"),
         "route",
     )
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", folder)
-    return run.write(writer)
+    run.write(routed.writeStream.format("parquet").partitionBy("route").option("path", folder))
+    return reduce(DataFrame.union, (read_route(topic.spark, folder, name) for name in ROUTES))
 
 
 def read_route(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +40,4 @@ def read_route(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def error_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every message into quote, error or malformed, and return the three outputs."""
-    folder = new_folder(spark, "routing")
-    route(Snapshot(spark, data_dir).topic(), f"{folder}/routes", StreamRun(f"{folder}/progress"))
-    outputs = (read_route(spark, f"{folder}/routes", name) for name in ROUTES)
-    return reduce(DataFrame.union, outputs).select(*POSITION, "route", "symbol", "error")
+    return replay(Snapshot(spark, data_dir), route).select(*POSITION, "route", "symbol", "error")

@@ -49,6 +49,11 @@ class StreamRun:
         finally:
             query.stop()
 
+    def append_to(self, folder: str, stream: DataFrame) -> DataFrame:
+        """Append `stream` to a Parquet folder, exactly once, and return what the folder holds."""
+        self.write(stream.writeStream.format("parquet").option("path", folder))
+        return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], mode: str = "append"
     ) -> bool:

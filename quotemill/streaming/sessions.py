@@ -10,10 +10,9 @@ from quotemill.operators.messages import quoted_messages
 from quotemill.session import settings_applied
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
+from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
-from quotemill.workspace import new_folder
 
-SESSIONS = "symbol STRING, session_start TIMESTAMP, silent_since TIMESTAMP, n_quotes BIGINT"
 DEFAULT_SILENCE = 2 * CYCLE
 
 # Merging sessions before the shuffle keeps a busy ticker's quotes from meeting in one task.
@@ -44,17 +43,13 @@ def ended_sessions(messages: DataFrame, silence: timedelta = DEFAULT_SILENCE) ->
 
 
 def track_sessions(
-    topic: Topic, path: str, run: StreamRun, silence: timedelta = DEFAULT_SILENCE
-) -> bool:
-    """Append the topic's `ended_sessions` to the Parquet folder `path`."""
-    sessions = ended_sessions(run.read(topic), silence)
+    topic: Topic, folder: str, run: StreamRun, silence: timedelta = DEFAULT_SILENCE
+) -> DataFrame:
+    """Append the topic's `ended_sessions` to `folder`."""
     with settings_applied(topic.spark, _MERGE_EARLY):
-        return run.write(sessions.writeStream.format("parquet").option("path", path))
+        return run.append_to(folder, ended_sessions(run.read(topic), silence))
 
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return every ticker's sessions that have ended in silence."""
-    folder = new_folder(spark, "sessions")
-    path = f"{folder}/sessions"
-    track_sessions(Snapshot(spark, data_dir).topic(), path, StreamRun(f"{folder}/progress"))
-    return spark.read.schema(SESSIONS).parquet(path)
+    return replay(Snapshot(spark, data_dir), track_sessions)

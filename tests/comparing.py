@@ -9,33 +9,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.definitions import sql_definition, with_parts
-
-TABLES = (
-    "watchlist",
-    "api_responses",
-    "topic_messages",
-    "stream_progress",
-    "landed_quotes",
-    "served_quotes",
-)
+from tests.snapshots import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str, uses: str = "") -> pa.Table:
     """The result of `sql` over a snapshot; it may refer to the definitions named in `uses`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.sql(with_parts(f"-- uses: {uses}\n{sql}") if uses else sql).to_arrow_table()
+        statement = with_parts(f"-- uses: {uses}\n{sql}") if uses else sql
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Sorted rows, with times as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = (
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _to_arrow(result).columns
     )
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
@@ -49,13 +41,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_definition(actual: DataFrame, job: Callable, data_dir: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, job: Callable, data_dir: str) -> None:
     """`actual` has the columns, types and rows that the SQL definition of `job` gives."""
-    found, expected = actual.toArrow(), run_sql(data_dir, sql_definition(job))
+    found, expected = _to_arrow(actual), run_sql(data_dir, sql_definition(job))
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
 
+def _to_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
