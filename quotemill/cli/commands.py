@@ -147,7 +147,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     CONSUMERS[args.consumer](options.topic(spark, args), args.output, options.run(args))
 
 
-@command("history", _ANY_LANDED, add_serving, option("--period", type=options.duration, default=DAY))
+@command(
+    "history", _ANY_LANDED, add_serving, option("--period", type=options.duration, default=DAY)
+)
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Replace the served history by price bars of the landed table."""
     landed = options.landed(spark, args).read()

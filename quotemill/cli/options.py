@@ -132,7 +132,7 @@ def add_reading(parser: ArgumentParser) -> None:
         help='earliest, latest or {"topic": {"partition": offset}}; ignored on a restart',
     )
     group.add_argument("--fail-on-data-loss", action="store_true")
-    group.add_argument("--batch-limit", type=int, help="messages, or files of a folder, per batch")
+    group.add_argument("--batch-limit", type=int, help="most messages in one batch")
 
 
 def reading(args: Namespace) -> ReadOptions:

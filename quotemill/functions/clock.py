@@ -18,8 +18,8 @@ _FIRST_MONDAY = 4 * DAY
 
 # The parts of a readable time: an ISO date, a time of day and an offset from UTC.
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
-_OFFSET = "(Z|[+-][0-9]{2}:[0-9]{2})"
+_TIME = "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?"
+_OFFSET = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
 def micros(span: timedelta) -> int:
@@ -41,18 +41,17 @@ def instant(moment: datetime) -> Column:
 def read_time(text: str) -> Column:
     """The instant that an ISO date, or date and time, stands for; null for any other text.
 
-    Outer spaces are ignored and a time without an offset is UTC. The first branch spares the
-    poller's own format, which nearly every row has, the pattern checks.
+    Outer spaces are ignored and a time without an offset is UTC. Nearly every row has the
+    poller's own format, which three cheap checks recognise without running the pattern.
     """
-    return F.expr(
-        rf"""try_cast(CASE
-            WHEN current_timezone() IN ('UTC', 'Etc/UTC') AND octet_length({text}) = 19
-                AND substr({text}, 5, 1) = '-' AND substr({text}, 17, 1) = ':' THEN {text}
-            WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN concat(trim({text}), 'Z')
-            WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_OFFSET} *\z' THEN {text}
-            WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN concat(trim({text}), 'T00:00:00Z')
-        END AS TIMESTAMP)"""
-    )
+    is_plain = f"""octet_length({text}) = 19 AND substr(binary({text}), 5, 1) = binary('-')
+        AND substr(binary({text}), 17, 1) = binary(':')"""
+    is_readable = rf"{text} RLIKE r'^ *{_DATE}(?:{_TIME}{_OFFSET}?)? *\z'"
+    with_zone = f"""CASE
+        WHEN current_timezone() IN ('UTC', 'Etc/UTC') OR {text} RLIKE '{_OFFSET}' THEN {text}
+        WHEN contains({text}, ':') THEN concat(trim({text}), 'Z')
+        ELSE concat(trim({text}), 'T00:00:00Z') END"""
+    return F.expr(f"try_cast(IF({is_plain} OR {is_readable}, {with_zone}, NULL) AS TIMESTAMP)")
 
 
 def clock_text(time: str) -> Column:

@@ -1,6 +1,6 @@
 """Masking of access tokens and normalising of free text."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ _MASKED_TOKEN = f"{_TOKEN_PREFIX}***"
 # Maps every byte to one character and back, so patterns can run over arbitrary bytes.
 _BYTE_CHARSET = "ISO-8859-1"
 
+# Unicode repeats printable ASCII, in order, as full-width forms this far up.
+_FULL_WIDTH_OFFSET = 0xFEE0
+
 
 def mask_tokens(text: str) -> Column:
     """`text` with every access token replaced by stars."""
@@ -35,6 +38,13 @@ def ticker(symbol: str) -> Column:
     return F.expr(f"translate(trim({symbol}), '{ascii_lowercase}', '{ascii_uppercase}')")
 
 
+def narrowed(text: str) -> Column:
+    """`text` with the full-width forms of ASCII characters replaced by those characters."""
+    narrow = ascii_letters + digits + punctuation
+    wide = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in narrow)
+    return F.translate(F.expr(text), wide, narrow)
+
+
 def failure_signature(failure: str) -> Column:
     """The first line of a failure text without what varies: URL parameters and numbers."""
     first_line = F.substring_index(F.expr(failure), "\n", 1)

@@ -19,8 +19,12 @@ from quotemill.operators.matrices import days_in, return_matrix
 
 PAIRS = "symbol_a STRING, symbol_b STRING, n_days BIGINT, correlation DOUBLE"
 
-# A generous bound on the relative rounding error in the sums that screen pairs.
-_ROUNDING = 1e-11
+# Pairs are screened in 32 bits. Where at least this share of a sum of squares is left after
+# centring, the screened correlation is off by less than the margin times the number of days.
+_TRUSTED_SHARE = 0.05
+_MARGIN_PER_DAY = 100 * float(np.finfo(np.float32).eps)
+_NEGLIGIBLE = 1e-15
+_SCREEN_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -95,22 +99,32 @@ class CorrelationSearch:
         passed = correlation >= self.threshold
         return a[passed], b[passed], n_days[passed], correlation[passed]
 
-    def _screen(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Which rows of `x` and `y` could pass, giving rounding the benefit of the doubt."""
-        has_x, has_y = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float).T
-        x, y = _centred(x), _centred(y).T
-        n = has_x @ has_y
-        sum_x, sum_y = x @ has_y, has_x @ y
-        square_x, square_y = n * (x**2 @ has_y), n * (has_x @ y**2)
-        least_spread_x = np.maximum(square_x * (1 - _ROUNDING) - sum_x**2, 0)
-        least_spread_y = np.maximum(square_y * (1 - _ROUNDING) - sum_y**2, 0)
-        most_joint = n * (x @ y) - sum_x * sum_y + _ROUNDING * np.sqrt(square_x * square_y)
-        needed = self.threshold * np.sqrt(least_spread_x * least_spread_y)
-        return (n >= self.min_days) & (most_joint > needed)
-
-
-def _centred(returns: np.ndarray) -> np.ndarray:
-    return np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))
+    def _screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which rows of `left` and `right` could pass, giving rounding the benefit of the doubt."""
+        y, has_y = (matrix.T.copy() for matrix in _normalised(right))
+        y_squared = y**2
+        least = self.threshold - _MARGIN_PER_DAY * len(y)
+
+        def screen(x: np.ndarray, has_x: np.ndarray) -> np.ndarray:
+            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+            square_x, square_y = n * (x**2 @ has_y), n * (has_x @ y_squared)
+            spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
+            strong = n * (x @ y) - sum_x * sum_y >= least * np.sqrt(np.abs(spread_x * spread_y))
+            unsure = spread_x <= _TRUSTED_SHARE * square_x + _NEGLIGIBLE
+            unsure |= spread_y <= _TRUSTED_SHARE * square_y + _NEGLIGIBLE
+            return (n >= self.min_days) & (strong | unsure)
+
+        # A few rows at a time keep the intermediate matrices in the processor's cache.
+        strips = len(left) // _SCREEN_ROWS + 1
+        return np.vstack(list(map(screen, *(np.array_split(m, strips) for m in _normalised(left)))))
+
+
+def _normalised(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows centred and scaled to at most 1, with 0 for gaps; and 1 wherever there is no gap."""
+    centred = np.nan_to_num(returns - np.nanmedian(returns, axis=1, keepdims=True))
+    scale = np.abs(centred).max(axis=1, keepdims=True)
+    scaled = centred / np.where(scale > 0, scale, 1)
+    return scaled.astype(np.float32), (~np.isnan(returns)).astype(np.float32)
 
 
 def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

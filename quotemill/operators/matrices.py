@@ -10,7 +10,9 @@ def days_in(series: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.unique(pc.list_flatten(series["days"]).to_numpy())
 
 
-def return_matrix(series: pa.RecordBatch | pa.Table, days: np.ndarray, missing: float) -> np.ndarray:
+def return_matrix(
+    series: pa.RecordBatch | pa.Table, days: np.ndarray, missing: float
+) -> np.ndarray:
     """One row per symbol and one column for each of the sorted `days`, which cover all series."""
     lengths = pc.list_value_length(series["days"]).to_numpy()
     rows = np.repeat(np.arange(len(series)), lengths)

@@ -16,7 +16,7 @@ BODY_KEYS = {"c": "price", "h": "high", "l": "low", "o": "open"}
 INVALID_RESPONSE = "Invalid API response"
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame) -> DataFrame:
     """Add `good`, and for good responses the four numbers of the body.
 
     A response is good if the request completed with status 200 and its body is a JSON object
@@ -35,7 +35,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 def to_records(responses: DataFrame) -> DataFrame:
     """Make each response a quote stamped with its poll time, or an `error` free of tokens."""
     error = F.coalesce(mask_tokens("failure"), F.lit(INVALID_RESPONSE))
-    return judge_responses(responses).withColumns(
+    return check_responses(responses).withColumns(
         {
             "timestamp": F.when(F.expr("good"), clock_text("fetched_at")),
             "error": F.when(F.expr("NOT good"), error),

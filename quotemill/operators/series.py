@@ -48,8 +48,8 @@ class Series:
         return rows.withColumns({"position": F.expr(self.position), "slice": F.expr(start)})
 
     def within_slice(self) -> WindowSpec:
-        """The window over one slice of `sliced` rows."""
-        return Window.partitionBy(*self.keys, "slice").orderBy("position")
+        """The window over one slice of `sliced` rows; the number leads as it sorts fastest."""
+        return Window.partitionBy("slice", *self.keys).orderBy("position")
 
     def running(
         self, rows: DataFrame, aggregates: Aggregates, strictly_before: bool = False
@@ -122,19 +122,21 @@ class Series:
                 }
             )
         )
-        by_phase = f"PARTITION BY {', '.join([*self.keys, 'slice'])} ORDER BY phase"
+        by_phase = f"PARTITION BY {', '.join(['slice', *self.keys])} ORDER BY phase"
         later_phases = f"{by_phase} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        parts, combined = {}, {}
+        heads, tails, combined = {"needed": F.expr(f"max(NOT carried) OVER ({by_phase})")}, {}, {}
         for name, (function, value) in aggregates.items():
             head, tail = f"{name}_head", f"{name}_tail"
-            parts[head] = F.expr(f"{function}(IF(carried, NULL, {value})) OVER ({by_phase})")
-            parts[tail] = F.expr(f"{function}(IF(carried, {value}, NULL)) OVER ({later_phases})")
+            heads[head] = F.expr(f"{function}(IF(carried, NULL, {value})) OVER ({by_phase})")
+            tails[tail] = F.expr(f"{function}(IF(carried, {value}, NULL)) OVER ({later_phases})")
             combined[name] = F.expr(_COMBINE[function].format(head, tail))
         return (
-            copies.withColumns(parts)
+            copies.withColumns(heads)
+            .where("needed")
+            .withColumns(tails)
             .where("NOT carried")
             .withColumns(combined)
-            .drop("carried", "phase", *parts)
+            .drop("carried", "phase", *heads, *tails)
         )
 
 

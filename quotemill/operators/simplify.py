@@ -72,11 +72,11 @@ class LineSimplifier:
             .groupBy(*self._stretch)
             .agg(F.expr("IF(count(*) = 3, min(nullif(time, stretch)), NULL) AS cut"))
         )
-        halves = "explode(array_compact(array(IF(time > cut, NULL, stretch), IF(time >= cut, cut, NULL))))"
+        halves = "IF(time = cut, array(stretch, cut), array(IF(time > cut, cut, stretch)))"
         return (
             join_lookup(points, cuts, self._stretch)
             .where(f"cut IS NOT NULL OR {is_end}")
-            .selectExpr(*self.keys, "time", "price", "base", f"{halves} AS stretch")
+            .selectExpr(*self.keys, "time", "price", "base", f"explode({halves}) AS stretch")
         )
 
     def _thin(self, points: DataFrame, group: Sequence[str], once: bool = False) -> DataFrame:

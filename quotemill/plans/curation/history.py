@@ -14,9 +14,11 @@ from quotemill.schemas import BAR_FIELDS, BARS, QUOTE_FIELDS, QUOTES
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
 from quotemill.sources.versioned import VersionedTable
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import cached, new_folder, short_lived
 
 _BAR_KEY = ["symbol", "day"]
+_DAILY_BARS = f"{BARS}, day DATE, month DATE"
+_MERGED_QUOTES = f"{QUOTES}, month DATE"
 
 
 def store_history(landed: DataFrame, table: Table, period: timedelta = DAY) -> None:
@@ -34,13 +36,14 @@ class DailyHistory:
     def __init__(self, base: DataFrame, folder: str):
         spark = base.sparkSession
         self._base = base.select(*QUOTE_FIELDS)
-        self._merged = VersionedTable(spark, f"{folder}/merged", f"{QUOTES}, month DATE", "month")
-        self.bars = VersionedTable(spark, f"{folder}/bars", f"{BARS}, day DATE, month DATE", "month")
+        self._merged = VersionedTable(spark, f"{folder}/merged", _MERGED_QUOTES, "month")
+        self.bars = VersionedTable(spark, f"{folder}/bars", _DAILY_BARS, "month")
 
     def build(self) -> None:
         """Compute all bars afresh."""
         self.bars.rewrite(lambda _: _daily_bars(self._known()))
 
+    @short_lived()
     def merge(self, quotes: DataFrame) -> None:
         """Insert or restate the bars that `quotes` fall in. Safe to repeat, also after a crash."""
         with cached(_dated(quotes.select(*QUOTE_FIELDS), "timestamp")) as incoming:

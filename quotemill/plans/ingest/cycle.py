@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.plans.ingest.export import export_new
 from quotemill.plans.ingest.producer import publish
+from quotemill.sources.files import Location
 from quotemill.sources.quote_service import QuoteService
 from quotemill.sources.tables import Table
 from quotemill.sources.topics import ReadOptions, Topic
@@ -20,8 +21,8 @@ class Ingestion:
     """The three stores of the feed, and the folder in which their progress is kept.
 
     Any scheduler can call `run_cycle`. A stage that fails raises and so stops the later ones;
-    running the cycle again repeats nothing that was finished. The one exception is publishing to
-    Kafka, which is at least once.
+    running the cycle again repeats nothing that was finished. Only a stop in the middle of
+    publishing to Kafka can send messages twice.
     """
 
     topic: Topic
@@ -32,7 +33,10 @@ class Ingestion:
 
     def run_cycle(self, cycle: int, responses: DataFrame) -> None:
         """Publish `responses` as cycle number `cycle`, then land and export all that is new."""
-        publish(responses, self.topic, f"cycle-{cycle}")
+        receipt = Location(self.topic.spark, f"{self.progress}/published/{cycle}")
+        if not receipt.exists():
+            publish(responses, self.topic, f"cycle-{cycle}")
+            receipt.create_text("")
         self.land()
         self.export(cycle)
 

@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT request_id, fetched_at,
        IF(good, strftime(fetched_at, '%Y-%m-%d %H:%M:%S'), NULL) AS timestamp
-FROM judged_responses
+FROM checked_responses

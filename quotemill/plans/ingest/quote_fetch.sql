@@ -1,6 +1,6 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH latest AS (
-    SELECT * FROM judged_responses
+    SELECT * FROM checked_responses
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, request_id DESC) = 1
 )
 SELECT symbol,

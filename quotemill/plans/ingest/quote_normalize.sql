@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT request_id, symbol, price, high, low, open FROM judged_responses WHERE good
+-- uses: checked_responses
+SELECT request_id, symbol, price, high, low, open FROM checked_responses WHERE good

@@ -1,30 +1,21 @@
 """Each step of ingestion on its own, to see what it makes of the data when tracing a bad row."""
 
-import re
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import read_time
-from quotemill.operators.columns import null_non_finite
 from quotemill.operators.json_objects import explode_members
 from quotemill.operators.messages import MESSAGE_TEXT, parse_messages
-from quotemill.operators.responses import encode_records, judge_responses, to_records
-from quotemill.plans.ingest.export import export_all
-from quotemill.schemas import NUMBERS, POSITION, QUOTE_FIELDS, SERVED
-from quotemill.sources.database import DatabaseTable
+from quotemill.operators.responses import encode_records, check_responses, to_records
+from quotemill.schemas import NUMBERS, POSITION, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import Table
-from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.landing import LandedTable
-from quotemill.workspace import new_folder
 
 
 def quote_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price, high, low and open in every good response."""
-    judged = judge_responses(Snapshot(spark, data_dir).responses())
-    return judged.where("good").select("request_id", "symbol", *NUMBERS)
+    checked = check_responses(Snapshot(spark, data_dir).responses())
+    return checked.where("good").select("request_id", "symbol", *NUMBERS)
 
 
 def status_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,30 +87,3 @@ def timestamp_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed row's time text next to the instant it is read as, or null."""
     landed = Snapshot(spark, data_dir).landed().withColumnRenamed("timestamp", "time_text")
     return landed.withColumn("timestamp", read_time("time_text"))
-
-
-def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a serving table with its declared columns and fill it with a first export."""
-    serving = VersionedTable(spark, new_folder(spark, "serving"), SERVED)
-    export_all(Snapshot(spark, data_dir).landed(), serving)
-    return serving.read()
-
-
-def jdbc_append(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
-    """Export the landed table over JDBC to a new table of the database at `url`; read it back.
-
-    Without `url`, a single-process session uses the embedded Derby that comes with Spark, and a
-    cluster, whose executors could not reach that, a Parquet table. Derby cannot hold NaN or
-    infinities, so this job stores them as null everywhere.
-    """
-    rows = null_non_finite(Snapshot(spark, data_dir).landed())
-    serving = _trial_table(spark, url)
-    export_all(rows, serving)
-    return serving.read()
-
-
-def _trial_table(spark: SparkSession, url: str) -> Table:
-    if not url and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return VersionedTable(spark, new_folder(spark, "serving"), SERVED)
-    url = url or "jdbc:derby:memory:quotemill;create=true"
-    return DatabaseTable(spark, url, f"quotes_{uuid4().hex[:12]}").create()

@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT request_id, symbol, masked_failure AS error FROM judged_responses WHERE failure IS NOT NULL
+-- uses: checked_responses
+SELECT request_id, symbol, masked_failure AS error FROM checked_responses WHERE failure IS NOT NULL

@@ -1,11 +1,13 @@
 """Keeping the landed table complete, compact and of limited size."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, instant, period_start
+from quotemill.operators.bars import price_bars, quotes_within
 from quotemill.operators.messages import parse_messages
 from quotemill.operators.quotes import latest_quotes, valid_quotes, with_day, with_time
 from quotemill.schemas import LANDED, LANDED_BY_DAY, NUMBERS, POSITION, QUOTE_FIELDS, SEND_ORDER
@@ -18,7 +20,7 @@ from quotemill.workspace import materialize, new_folder
 DEFAULT_FILE_BYTES = 256 * 2**20
 DEFAULT_CUTOFF = datetime(2024, 12, 23, tzinfo=timezone.utc)
 
-# What a landed row takes in a large, sorted Parquet file, rounded up.
+# What a landed row takes in a large Parquet file, roughly.
 _BYTES_PER_ROW = 16
 
 
@@ -29,14 +31,17 @@ class RowsLostError(RuntimeError):
 def backfill(messages: DataFrame, landed: Table) -> DataFrame:
     """Append the valid quotes in `messages` that `landed` lacks, once each.
 
-    Returns them with the position of the first message that carried them.
+    Returns them with the position of the first message that carried them. Only the landed rows of
+    cycles that the messages touch are shuffled for the comparison.
     """
     carried = valid_quotes(_keep_time_text(parse_messages(messages))).select(
         *QUOTE_FIELDS, F.struct(*SEND_ORDER, "time_text").alias("message")
     )
-    firsts = carried.groupBy(*QUOTE_FIELDS).agg(F.min("message").alias("message"))
-    known = valid_quotes(landed.read()).select(*QUOTE_FIELDS).distinct()
-    same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in QUOTE_FIELDS))
+    carried = materialize(carried, "carried")
+    firsts = carried.groupBy(*reversed(QUOTE_FIELDS)).agg(F.min("message").alias("message"))
+    nearby = quotes_within(valid_quotes(landed.read()), price_bars(carried, CYCLE), CYCLE)
+    known = nearby.select(*QUOTE_FIELDS).distinct()
+    same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in reversed(QUOTE_FIELDS)))
     absent = firsts.alias("new").join(known.alias("known"), same, "left_anti")
     missing = materialize(absent.select("message.*", *QUOTE_FIELDS), "backfill")
     landed.append(with_day(_restore_time_text(missing)))
@@ -51,23 +56,19 @@ def compact(landed: DataFrame, path: str, file_bytes: int = DEFAULT_FILE_BYTES)
     spark = landed.sparkSession
     options = {"maxRecordsPerFile": max(1, file_bytes // _BYTES_PER_ROW)}
     table = VersionedTable(spark, path, LANDED_BY_DAY, "day", options)
-
-    def verify(written: DataFrame) -> None:
-        expected, found = _fingerprint(landed), _fingerprint(written)
-        if found != expected:
-            raise RowsLostError(f"Expected {expected} but wrote {found}")
-
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}
     with settings_applied(spark, task_size):
-        table.rewrite(lambda _: with_day(landed), verify=verify)
+        table.rewrite(lambda _: with_day(landed), verify=partial(_require_same_rows, landed))
     return table
 
 
-def _fingerprint(landed: DataFrame) -> dict:
-    """A row count and a checksum that do not depend on the order of rows."""
-    row_hash = F.xxhash64(*QUOTE_FIELDS).cast("decimal(20, 0)")
-    totals = landed.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum"))
-    return totals.first().asDict()
+def _require_same_rows(source: DataFrame, written: DataFrame) -> None:
+    """Compare row counts and sums of row hashes, which takes no shuffle of rows."""
+    row_hash = f"CAST(xxhash64({', '.join(QUOTE_FIELDS)}) AS DECIMAL(20, 0)) AS row_hash"
+    signed = source.selectExpr(row_hash, "1 AS sign").union(written.selectExpr(row_hash, "-1"))
+    n_lost, mismatch = signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first()
+    if n_lost or mismatch:
+        raise RowsLostError(f"The new files differ from their source and hold {n_lost} rows fewer")
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ def count_copies(landed: DataFrame, served: DataFrame) -> DataFrame:
         landed.selectExpr(*QUOTE_FIELDS, "true AS is_landed")
         .unionByName(served.selectExpr(*QUOTE_FIELDS, "false AS is_landed"))
         .groupBy(*QUOTE_FIELDS)
-        .agg(F.expr("count_if(is_landed) AS n_landed"), F.expr("count_if(NOT is_landed) AS n_served"))
+        .agg(
+            F.expr("count_if(is_landed) AS n_landed"),
+            F.expr("count_if(NOT is_landed) AS n_served"),
+        )
     )
 
 

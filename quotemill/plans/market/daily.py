@@ -1,6 +1,6 @@
 """Returns, indicators and distributions of each ticker over days and months."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
@@ -90,6 +90,29 @@ def strength_index(closes: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
+def adjust_for_splits(closes: DataFrame, tolerance: float = 0.08) -> DataFrame:
+    """Add `split_ratio` on the day of a split, and `adjusted_close` in today's shares.
+
+    A split divides, and a reverse split multiplies, the price overnight by a whole number, give
+    or take `tolerance`. The closes one day further out must agree, which rules out bad prints.
+    """
+    whole = "IF(overnight >= 1, round(overnight), 1 / round(1 / overnight))"
+    agree = f"greatest(abs(overnight / whole - 1), abs(wider / whole - 1)) <= {tolerance}"
+    is_split = f"whole <> 1 AND wider IS NOT NULL AND {agree}"
+    later = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    later_splits = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        closes.selectExpr(
+            "*",
+            f"lag(close) OVER ({_BY_DAY}) / double(close) AS overnight",
+            f"lag(close, 2) OVER ({_BY_DAY}) / double(lead(close) OVER ({_BY_DAY})) AS wider",
+        )
+        .withColumn("whole", F.expr(whole))
+        .selectExpr(*closes.columns, f"IF({is_split}, whole, NULL) AS split_ratio")
+        .withColumn("adjusted_close", F.col("close") / F.coalesce(later_splits, F.lit(1.0)))
+    )
+
+
 def monthly_quantiles(quotes: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of price per symbol and month, from mergeable sketches."""
     quantiles = f"percentile_approx(price, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
@@ -105,7 +128,14 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cumulative_returns(daily_closes(Snapshot(spark, data_dir).quotes()))
 
 
-def moving_averages(spark: SparkSession, data_dir: str, short: int = 5, long: int = 20) -> DataFrame:
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with stock splits detected and taken out, so that charts show no false crash."""
+    return adjust_for_splits(daily_closes(Snapshot(spark, data_dir).quotes()))
+
+
+def moving_averages(
+    spark: SparkSession, data_dir: str, short: int = 5, long: int = 20
+) -> DataFrame:
     """Short and long moving averages of daily closes, with bands and crossover signals."""
     return crossovers(daily_closes(Snapshot(spark, data_dir).quotes()), short, long)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, DAY, HOUR, SECOND, micros, utc_day
+from quotemill.operators.bars import price_bars, quotes_within
 from quotemill.operators.quotes import ticks
 from quotemill.operators.series import Series
 from quotemill.operators.simplify import LineSimplifier
@@ -30,8 +31,8 @@ def price_runs(quotes: DataFrame, frozen_ticks: int = 10) -> DataFrame:
         "1L AS n_ticks",
         "timestamp(NULL) AS valid_to",
     )
-    runs = _merge_equal_prices(pieces, ["symbol", "slice"])
-    at_edge = F.expr("run = 0 OR valid_to IS NULL")
+    runs = _merge_equal_prices(pieces, ["slice", "symbol"])
+    at_edge = F.expr("is_first OR valid_to IS NULL")
     joined = _merge_equal_prices(runs.where(at_edge), ["symbol"])
     return joined.unionByName(runs.where(~at_edge).drop("slice")).selectExpr(
         "symbol",
@@ -47,18 +48,25 @@ def price_runs(quotes: DataFrame, frozen_ticks: int = 10) -> DataFrame:
 def _merge_equal_prices(pieces: DataFrame, keys: list[str]) -> DataFrame:
     """Join consecutive pieces of one price; a piece with a `valid_to` is known to end there."""
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
-    begins = f"price <> lag(price) {window} OR lag(valid_to) {window} IS NOT NULL"
-    ends = f"coalesce(valid_to, lead(valid_from) {window})"
+    marked = pieces.selectExpr(
+        "*",
+        f"NOT price <=> lag(price) {window} OR lag(valid_to) {window} IS NOT NULL AS begins",
+        f"NOT price <=> lead(price) {window} OR valid_to IS NOT NULL AS ends",
+        f"lead(valid_from) {window} AS next_from",
+        f"sum(n_ticks) {window} AS ticks_so_far",
+    )
     return (
-        pieces.withColumns({"begins": F.expr(begins), "ends": F.expr(ends)})
-        .withColumn("run", F.expr(f"count_if(begins) {window}"))
-        .groupBy(*keys, "run")
-        .agg(
-            F.expr("max(price) AS price"),
-            F.expr("min(valid_from) AS valid_from"),
-            F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(n_ticks) AS n_ticks"),
-            F.expr("max_by(ends, valid_from) AS valid_to"),
+        marked.where("begins OR ends")
+        .withColumn("since", F.expr(f"IF(begins, valid_from, lag(valid_from) {window})"))
+        .where("ends")
+        .selectExpr(
+            *keys,
+            "price",
+            "since AS valid_from",
+            "last_seen",
+            f"ticks_so_far - lag(ticks_so_far, 1, 0) {window} AS n_ticks",
+            "coalesce(valid_to, next_from) AS valid_to",
+            f"lag(since) {window} IS NULL AS is_first",
         )
     )
 
@@ -66,16 +74,19 @@ def _merge_equal_prices(pieces: DataFrame, keys: list[str]) -> DataFrame:
 def find_spikes(
     quotes: DataFrame, reach: int = 5, min_ticks: int = 5, tolerance: float = 0.25
 ) -> DataFrame:
-    """Ticks more than `tolerance` off the median of themselves and `reach` ticks either side."""
+    """Ticks more than `tolerance` off the median of themselves and `reach` ticks either side.
+
+    Only days whose prices span more than that can hold one, so only those are sorted.
+    """
+    wide = price_bars(quotes, DAY).where(f"double(bar_high) - bar_low > {tolerance}D * bar_low")
     nearby = Series.by_time(["symbol", "day"], "timestamp").neighbours(
-        ticks(quotes).withColumn("day", utc_day("timestamp")),
+        ticks(quotes_within(quotes, wide, DAY)).withColumn("day", utc_day("timestamp")),
         reach,
         lambda window: {"nearby": F.collect_list("price").over(window.rowsBetween(-reach, reach))},
     )
     middle = "double(nearby[int((size(nearby) - 1) / 2)]) + nearby[int(size(nearby) / 2)]"
     return (
         nearby.where(f"size(nearby) >= {min_ticks}")
-        .where(f"double(array_max(nearby)) - array_min(nearby) > {tolerance}D * array_min(nearby)")
         .withColumn("nearby", F.sort_array("nearby"))
         .withColumn("local_median", F.expr(f"({middle}) / 2"))
         .where(f"abs(price - local_median) > {tolerance}D * local_median")
@@ -106,20 +117,38 @@ def trailing_prices(quotes: DataFrame, span: timedelta = HOUR) -> DataFrame:
 
 
 def weigh_by_time(quotes: DataFrame, max_weight: timedelta = CYCLE) -> DataFrame:
-    """Daily mean prices, each tick weighted by how long it stood, up to `max_weight` or midnight."""
-    followed = _PRICE_LINE.neighbours(
-        ticks(quotes), 1, lambda window: {"next_position": F.lead("position").over(window)}
+    """Daily mean prices, each tick weighted by how long it stood, up to `max_weight` or midnight.
+
+    Ticks are weighed slice by slice, but for each slice's last, which waits for the next slice.
+    """
+    cap = micros(max_weight)
+    stood = F.lead("position").over(_PRICE_LINE.within_slice()) - F.col("position")
+    slices = (
+        _PRICE_LINE.sliced(ticks(quotes))
+        .withColumn("weight", F.least(F.coalesce(stood, F.lit(0)), F.lit(cap)))
+        .groupBy("symbol", "slice", utc_day("timestamp").alias("day"))
+        .agg(
+            F.expr("count(*) AS n_ticks"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(double(price) * weight) AS weighted"),
+            F.expr("min(position) AS first"),
+            F.expr("max(position) AS last"),
+            F.expr("double(max_by(price, position)) AS last_price"),
+            F.expr("min(price) AS lowest"),
+            F.expr("max(price) AS highest"),
+        )
     )
-    to_midnight = f"{micros(DAY)} - pmod(position, {micros(DAY)})"
-    weight = F.expr(f"least(next_position - position, {to_midnight}, {micros(max_weight)})")
-    mean = "sum(double(price) * weight) / sum(weight)"
+    to_next = "lead(first) OVER (PARTITION BY symbol, day ORDER BY slice) - last"
+    to_midnight = f"{micros(DAY)} - pmod(last, {micros(DAY)})"
+    covered = "sum(weight + last_weight)"
+    mean = f"sum(weighted + last_price * last_weight) / {covered}"
     return (
-        followed.withColumn("weight", weight)
-        .groupBy("symbol", utc_day("timestamp").alias("day"))
+        slices.withColumn("last_weight", F.expr(f"least({to_next}, {to_midnight}, {cap})"))
+        .groupBy("symbol", "day")
         .agg(
-            F.expr("count(*) AS n_ticks"),
-            F.expr(f"sum(weight) / {micros(SECOND)} AS covered_s"),
-            F.expr(f"greatest(min(price), least(max(price), {mean})) AS twap"),
+            F.expr("sum(n_ticks) AS n_ticks"),
+            F.expr(f"{covered} / {micros(SECOND)} AS covered_s"),
+            F.expr(f"greatest(min(lowest), least(max(highest), {mean})) AS twap"),
         )
     )
 
@@ -131,10 +160,11 @@ def deepest_falls(quotes: DataFrame) -> DataFrame:
     trough's own slice, and else among the first such ticks of the later slices.
     """
     highest = {"peak": ("max", "struct(price, -position AS earliness, timestamp)")}
-    from_here_on = Window.partitionBy("symbol", "slice").orderBy(F.desc("position"))
+    from_here_on = _PRICE_LINE.within_slice().orderBy(F.desc("position"))
+    at_peak = F.expr("min(IF(price = peak.price, timestamp, NULL))").over(from_here_on)
     slices = (
-        _PRICE_LINE.running(ticks(quotes), highest)
-        .withColumn("at_peak", F.expr("min(IF(price = peak.price, timestamp, NULL))").over(from_here_on))
+        _PRICE_LINE.running(ticks(quotes_within(quotes, _decisive_hours(quotes), HOUR)), highest)
+        .withColumn("at_peak", at_peak)
         .withColumn("drawdown", F.expr("1 - double(price) / peak.price"))
         .groupBy("symbol", "slice")
         .agg(
@@ -160,6 +190,20 @@ def deepest_falls(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _decisive_hours(quotes: DataFrame) -> DataFrame:
+    """The hours that reach the running peak, or could hold a fall as deep as the deepest close.
+
+    No peak, trough or recovery lies in any other hour.
+    """
+    history = Window.partitionBy("symbol")
+    return (
+        price_bars(quotes, HOUR)
+        .withColumn("peak", F.max("bar_high").over(history.orderBy("period_start")))
+        .withColumn("certain", F.expr("max(1 - double(bar_close) / peak)").over(history))
+        .where("bar_high = peak OR 1 - double(bar_low) / peak >= certain")
+    )
+
+
 def chart_points(quotes: DataFrame, simplifier: LineSimplifier) -> DataFrame:
     """The ticks that `simplifier` keeps of each symbol's daily price line."""
     points = ticks(quotes).withColumns(

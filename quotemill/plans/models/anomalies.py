@@ -74,7 +74,7 @@ def learn_profiles(history: DataFrame) -> DataFrame:
 def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Add `score`, the most unusual aspect in standard deviations, and above `threshold` its name.
 
-    Tickers with little or no history are judged by what is usual in the whole market.
+    Tickers with little or no history are measured by what is usual in the whole market.
     """
     market_wide = F.expr(
         "array({})".format(

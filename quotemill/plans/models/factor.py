@@ -54,11 +54,9 @@ def _leading_day_vector(
     image = np.random.default_rng(0).normal(size=(len(days), width))
     while True:
         basis = np.linalg.qr(image).Q
-        sums = (
-            series.mapInArrow(partial(_gram_times, days, basis, max_cells), "cell BIGINT, part DOUBLE")
-            .groupBy("cell")
-            .agg(F.sum("part").alias("total"))
-        )
+        multiply = partial(_gram_times, days, basis, max_cells)
+        parts = series.mapInArrow(multiply, "cell BIGINT, part DOUBLE")
+        sums = parts.groupBy("cell").agg(F.sum("part").alias("total"))
         image = sums.toArrow().sort_by("cell")["total"].to_numpy().reshape(basis.shape)
         values, vectors = np.linalg.eigh(basis.T @ image)
         strength, direction = values[-1], basis @ vectors[:, -1]

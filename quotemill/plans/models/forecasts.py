@@ -29,6 +29,7 @@ def move_examples(returns: DataFrame) -> DataFrame:
     """Each day's absolute return, `move`, with summaries of the symbol's earlier moves only."""
     by_day = Window.partitionBy("symbol").orderBy("day")
     recent = by_day.rowsBetween(-_LOOKBACK_DAYS, -1)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     middle = f"recent[{(_LOOKBACK_DAYS - 1) // 2}] + recent[{_LOOKBACK_DAYS // 2}]"
     return (
         returns.selectExpr("symbol", "day", "abs(day_return) AS move")
@@ -37,7 +38,7 @@ def move_examples(returns: DataFrame) -> DataFrame:
                 "last_move": F.lag("move").over(by_day),
                 "recent": F.sort_array(F.collect_list("move").over(recent)),
                 "recent_mean": F.avg("move").over(recent),
-                "overall_mean": F.avg("move").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+                "overall_mean": F.avg("move").over(earlier),
             }
         )
         .where(f"size(recent) = {_LOOKBACK_DAYS}")
@@ -82,7 +83,7 @@ def _ridge(gram: np.ndarray, target: np.ndarray, unpenalised: int) -> np.ndarray
 
 
 def tick_examples(quotes: DataFrame) -> DataFrame:
-    """Each tick between two others of its day: whether the next is higher, and what led up to it."""
+    """Each tick between two others of its day: whether the next is higher, and what led to it."""
     around = Series.by_time(["symbol", "day"], "timestamp").neighbours(
         ticks(quotes).withColumn("day", utc_day("timestamp")),
         reach=2,
@@ -131,7 +132,9 @@ def predict_rises(quotes: DataFrame, split: date) -> DataFrame:
     return predictions if n_training else predictions.limit(0)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT
+) -> DataFrame:
     """Forecast the size of each ticker's daily moves from `split` on, next to the true ones."""
     return forecast_moves(clipped_returns(Snapshot(spark, data_dir).quotes()), split)
 

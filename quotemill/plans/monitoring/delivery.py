@@ -1,15 +1,18 @@
 """Whether quotes got from the producer to the topic, and from there to the landed table in time."""
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import DAY, HOUR, MINUTE, SECOND, micros, period_start
+from quotemill.functions.clock import DAY, HOUR, MINUTE, SECOND, micros, period_start, utc_day
 from quotemill.functions.numbers import is_usable_price
-from quotemill.operators.messages import parse_messages
+from quotemill.operators.messages import parse_messages, quoted_messages
 from quotemill.operators.percentiles import exact_percentiles
-from quotemill.operators.responses import judge_responses
+from quotemill.operators.quotes import defect
+from quotemill.operators.responses import check_responses
 from quotemill.operators.series import Series, as_of_join
 from quotemill.sources.snapshot import Snapshot
 from quotemill.workspace import materialize, materialize_measured
@@ -27,14 +30,15 @@ def audit_deliveries(
     a merged timeline instead of being joined. A response without any is 'lost' if the topic has
     moved past its deadline, else 'pending'.
     """
-    usable = judge_responses(responses.where("symbol IS NOT NULL")).where(is_usable_price("price"))
+    usable = check_responses(responses.where("symbol IS NOT NULL")).where(is_usable_price("price"))
     fetched, first_fetch = materialize_measured(
         usable.selectExpr("request_id", "symbol", "float(price) AS price", "fetched_at AS time"),
         "fetched",
         F.expr("unix_micros(min(time))"),
     )
     key = ["symbol", "price", "time"]
-    sent = parse_messages(messages.where(F.col("msg_time") >= F.timestamp_micros(F.lit(first_fetch))))
+    since = F.timestamp_micros(F.lit(first_fetch))
+    sent = parse_messages(messages.where(F.col("msg_time") >= since))
     timeline = (
         sent.selectExpr("symbol", "price", "msg_time AS time", "true AS is_sent")
         .where("symbol IS NOT NULL AND price IS NOT NULL")
@@ -111,6 +115,40 @@ def hourly_latency(messages: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def count_by_stage(**stages: DataFrame) -> DataFrame:
+    """Per day, the distinct priced polls in each of `stages`, and those missing from the next.
+
+    A poll is a symbol and a whole second, since that is all that every stage keeps of it.
+    """
+    polls = (
+        quotes.where(F.isnull(defect()))
+        .select("symbol", period_start("timestamp", SECOND).alias("second"))
+        .withColumn("stage", F.lit(stage))
+        for stage, quotes in stages.items()
+    )
+    return (
+        reduce(DataFrame.union, polls)
+        .groupBy("second", "symbol")
+        .agg(*(F.expr(f"any(stage = '{stage}') AS {stage}") for stage in stages))
+        .groupBy(utc_day("second").alias("day"))
+        .agg(
+            *(F.expr(f"count_if({stage}) AS n_{stage}") for stage in stages),
+            *(F.expr(f"count_if({a} AND NOT {b}) AS n_not_{b}") for a, b in pairwise(stages)),
+        )
+    )
+
+
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's polls got as far as the topic, the landed and the serving table."""
+    snapshot = Snapshot(spark, data_dir)
+    return count_by_stage(
+        fetched=check_responses(snapshot.responses()).withColumnRenamed("fetched_at", "timestamp"),
+        published=quoted_messages(snapshot.messages()),
+        landed=snapshot.quotes(),
+        served=snapshot.served(),
+    )
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetched quotes reached the topic, since the producer never confirms delivery."""
     snapshot = Snapshot(spark, data_dir)

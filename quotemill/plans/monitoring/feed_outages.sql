@@ -1,8 +1,8 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH numbered AS (
     SELECT *, count(*) FILTER (good) OVER in_order AS goods_so_far,
            lead(fetched_at) OVER in_order AS next_at
-    FROM judged_responses WHERE symbol IS NOT NULL
+    FROM checked_responses WHERE symbol IS NOT NULL
     WINDOW in_order AS (PARTITION BY symbol ORDER BY fetched_at, request_id)
 )
 SELECT first(request_id ORDER BY fetched_at, request_id) AS first_request_id, symbol,

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, DAY, micros, period_start, utc_day
+from quotemill.functions.clock import CYCLE, DAY, SECOND, micros, utc_day
 from quotemill.functions.numbers import all_finite
-from quotemill.functions.text import ticker
+from quotemill.functions.text import narrowed, ticker
 from quotemill.operators.quotes import clean_quotes, defect, with_time
 from quotemill.operators.series import Series
 from quotemill.schemas import NUMBERS, QUOTE_FIELDS
@@ -41,13 +41,13 @@ def classify_rows(landed: DataFrame) -> DataFrame:
 
 def cycle_yields(quotes: DataFrame, expected_polls: int = 10) -> DataFrame:
     """Per symbol and day, the full, short and empty cycles between its first and last quote."""
-    start = F.unix_micros(period_start("timestamp", CYCLE))
+    cycle = F.expr(f"floor(unix_seconds(timestamp) / {CYCLE // SECOND}) AS cycle")
     previous = F.lag("cycle").over(Window.partitionBy("symbol", "day").orderBy("cycle"))
     span = "max(cycle) - min(cycle) + 1"
     return (
         quotes.select("symbol", "timestamp")
         .distinct()
-        .groupBy("symbol", utc_day("timestamp").alias("day"), (start / micros(CYCLE)).alias("cycle"))
+        .groupBy("symbol", utc_day("timestamp").alias("day"), cycle)
         .agg(F.count("*").alias("polls"))
         .withColumn("previous", previous)
         .groupBy("symbol", "day")
@@ -95,13 +95,10 @@ def ticker_coverage(
         F.expr("count(timestamp) AS n_quotes"),
         F.expr("max(timestamp) AS last_time"),
     )
-    per_ticker = (
-        per_spelling.groupBy(ticker("symbol").alias("ticker"))
-        .agg(
-            F.expr("sum(n_entries) AS n_entries"),
-            F.expr("sum(n_quotes) AS n_quotes"),
-            F.expr("max(last_time) AS last_time"),
-        )
+    per_ticker = per_spelling.groupBy(ticker("symbol").alias("ticker")).agg(
+        F.expr("sum(n_entries) AS n_entries"),
+        F.expr("sum(n_quotes) AS n_quotes"),
+        F.expr("max(last_time) AS last_time"),
     )
     latest_quote = F.expr("unix_micros(max(IF(ticker <> '', last_time, NULL)))")
     tickers, latest = materialize_measured(per_ticker, "tickers", latest_quote)
@@ -114,6 +111,19 @@ def ticker_coverage(
     return tickers.where("ticker <> ''").withColumn("state", state)
 
 
+def misspellings(quotes: DataFrame) -> DataFrame:
+    """The symbols that differ from a ticker only in case, padding or width, with their quotes."""
+    spellings = (
+        quotes.groupBy("symbol")
+        .agg(F.expr("count(*) AS n_quotes"), F.expr("max(timestamp) AS last_time"))
+        .withColumn("ticker", narrowed("symbol"))
+        .withColumn("ticker", ticker("ticker"))
+    )
+    correct = "sum(IF(symbol = ticker, n_quotes, 0)) OVER (PARTITION BY ticker) AS n_correct"
+    counted = spellings.selectExpr("symbol", "ticker", "n_quotes", correct, "last_time")
+    return counted.where("symbol <> ticker")
+
+
 def estimate_distinct(quotes: DataFrame) -> DataFrame:
     """Distinct symbols and polls per day and trailing week, from one sketch of each per day."""
     sketches = quotes.groupBy(utc_day("timestamp").alias("quoted_on")).agg(
@@ -156,6 +166,11 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_coverage(snapshot.watchlist(), snapshot.quotes())
 
 
+def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt symbols that split a ticker's history, each with the ticker that it stands for."""
+    return misspellings(Snapshot(spark, data_dir).quotes())
+
+
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct tickers and polls in each day and trailing week."""
     return estimate_distinct(Snapshot(spark, data_dir).quotes())

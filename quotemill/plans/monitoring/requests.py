@@ -9,7 +9,7 @@ from quotemill.functions.clock import HOUR, MINUTE, period_start, seconds_betwee
 from quotemill.functions.numbers import is_usable_price
 from quotemill.functions.text import failure_signature
 from quotemill.operators.numbering import sorted_series
-from quotemill.operators.responses import judge_responses
+from quotemill.operators.responses import check_responses
 from quotemill.operators.series import Series, as_of_join
 from quotemill.sources.snapshot import Snapshot
 from quotemill.workspace import materialize
@@ -25,7 +25,7 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
     )
     hour_total = F.sum("n_requests").over(Window.partitionBy("hour_start"))
     return (
-        judge_responses(responses)
+        check_responses(responses)
         .groupBy(period_start("fetched_at", HOUR).alias("hour_start"), outcome)
         .agg(F.count("*").alias("n_requests"), F.count_distinct("symbol").alias("n_symbols"))
         .withColumn("share", F.col("n_requests") / hour_total)
@@ -52,9 +52,9 @@ def find_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
 
     The failures of one run are those that share the same next good response.
     """
-    judged = judge_responses(responses.where("symbol IS NOT NULL"))
+    checked = check_responses(responses.where("symbol IS NOT NULL"))
     rows, newest_first = sorted_series(
-        judged.select("symbol", "fetched_at", "request_id", "good"),
+        checked.select("symbol", "fetched_at", "request_id", "good"),
         ["symbol"],
         [F.desc("fetched_at"), F.desc("request_id")],
     )
@@ -73,7 +73,9 @@ def find_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
             F.expr("count(*) AS n_failures"),
         )
         .where(f"n_failures >= {min_failures}")
-        .select("first_request_id", "symbol", "started_at", "ended_at", "n_failures", "recovered_at")
+        .select(
+            "first_request_id", "symbol", "started_at", "ended_at", "n_failures", "recovered_at"
+        )
     )
 
 
@@ -82,7 +84,8 @@ def hourly_peak_load(responses: DataFrame, span: timedelta = MINUTE) -> DataFram
     instants = responses.groupBy("fetched_at", F.expr("status <=> 429 AS throttled")).agg(
         F.count("*").alias("n_requests")
     )
-    loads = Series.by_time([], "fetched_at", span).trailing(instants, {"load": ("sum", "n_requests")})
+    timeline = Series.by_time([], "fetched_at", span)
+    loads = timeline.trailing(instants, {"load": ("sum", "n_requests")})
     return loads.groupBy(period_start("fetched_at", HOUR).alias("hour_start")).agg(
         F.expr("sum(n_requests) AS n_requests"),
         F.expr("sum(IF(throttled, n_requests, 0)) AS n_throttled"),
@@ -93,13 +96,13 @@ def hourly_peak_load(responses: DataFrame, span: timedelta = MINUTE) -> DataFram
 
 def last_known_prices(responses: DataFrame) -> DataFrame:
     """Every failed response with the latest usable price of its symbol, and that price's age."""
-    judged = materialize(
-        judge_responses(responses).select("request_id", "symbol", "fetched_at", "good", "price"),
+    checked = materialize(
+        check_responses(responses).select("request_id", "symbol", "fetched_at", "good", "price"),
         "responses",
     )
     return as_of_join(
-        judged.where("NOT good"),
-        judged.where(is_usable_price("price")),
+        checked.where("NOT good"),
+        checked.where(is_usable_price("price")),
         ["symbol"],
         "fetched_at",
         {"fallback": ("max", "struct(fetched_at, request_id, price)")},

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, HOUR, MINUTE, SECOND, micros, period_start
+from quotemill.functions.clock import CYCLE, HOUR, MINUTE, SECOND, micros, period_start, utc_day
 from quotemill.functions.numbers import is_usable_price
 from quotemill.operators.json_objects import explode_members
 from quotemill.operators.messages import MESSAGE_TEXT, parse_messages, quoted_messages
 from quotemill.operators.numbering import sorted_series
-from quotemill.schemas import NUMBERS, POSITION, SEND_ORDER
+from quotemill.schemas import NUMBERS, POSITION, QUOTE_FIELDS, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
 from quotemill.workspace import materialize_measured
 
@@ -38,7 +38,7 @@ def hourly_throughput(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """How often and when each key was sent with each kind of value, and whether that is expected."""
+    """How often and when each key came with each kind of value, and whether that is expected."""
     per_field = (
         explode_members(messages, MESSAGE_TEXT)
         .groupBy("field", "kind")
@@ -81,6 +81,27 @@ def measure_disorder(messages: DataFrame, patience: timedelta = 2 * CYCLE) -> Da
     )
 
 
+def measure_resends(messages: DataFrame, patience: timedelta = 2 * CYCLE) -> DataFrame:
+    """Per day of first sending, the quotes that were sent again, and how much later."""
+    return (
+        quoted_messages(messages)
+        .groupBy(*QUOTE_FIELDS)
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(msg_time) AS first_sent"),
+            F.expr("unix_micros(max(msg_time)) - unix_micros(min(msg_time)) AS delay"),
+        )
+        .groupBy(utc_day("first_sent").alias("day"))
+        .agg(
+            F.expr("count(*) AS n_quotes"),
+            F.expr("count_if(copies > 1) AS n_resent"),
+            F.expr(f"count_if(delay > {micros(patience)}) AS n_resent_late"),
+            F.expr("sum(copies - 1) AS n_surplus"),
+            F.expr(f"max(delay) / {micros(SECOND)} AS max_delay_s"),
+        )
+    )
+
+
 def zone_shifted_quotes(messages: DataFrame, tolerance: timedelta = 5 * SECOND) -> DataFrame:
     """The quotes whose time differs from their send time by a zone offset, within `tolerance`."""
     skew = "(unix_micros(timestamp) - unix_micros(msg_time))"
@@ -133,6 +154,11 @@ def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_disorder(Snapshot(spark, data_dir).messages())
 
 
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late quotes are sent again, to choose how long to remember them."""
+    return measure_resends(Snapshot(spark, data_dir).messages())
+
+
 def producer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes stamped by a clock in another time zone, with their corrected time."""
     return zone_shifted_quotes(Snapshot(spark, data_dir).messages())

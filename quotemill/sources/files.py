@@ -34,18 +34,6 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._handle)
-
-    def make_temporary(self, name: str) -> Location:
-        """Make a new folder in this one that is removed when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        folder.make_folder()
-        self._system.deleteOnExit(folder._handle)
-        return folder
-
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:
@@ -69,10 +57,10 @@ class Location:
             self.create_text(compute())
         return self.read_text()
 
-    def create_parquet(self, rows: DataFrame) -> None:
+    def create_parquet(self, rows: DataFrame, **options: int | str) -> None:
         """Make this folder appear with all of `rows`; raises `FileExistsError` if it is there."""
         staged = self._hidden_sibling()
-        rows.write.parquet(staged.path)
+        rows.write.options(**options).parquet(staged.path)
         self._take_over(staged)
 
     def _hidden_sibling(self) -> Location:
@@ -84,3 +72,16 @@ class Location:
             raise FileExistsError(self.path)
         if not self._system.rename(staged._handle, self._handle):
             raise OSError(f"Could not rename {staged.path} to {self.path}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

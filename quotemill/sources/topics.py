@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.numbering import number_rows
 from quotemill.schemas import MESSAGES
 from quotemill.sources.files import Location
+from quotemill.workspace import short_lived
 
 DEFAULT_PARTITIONS = 3
 
@@ -28,9 +29,9 @@ Offsets = Mapping[str, Mapping[int, int]]
 class ReadOptions:
     """How a stream reads a topic.
 
-    `start` applies only to a reader without saved progress. `fail_on_data_loss` stops the stream
-    when messages vanish before it reads them. `batch_limit` bounds a micro-batch: in messages
-    for Kafka, in files for a folder.
+    `start` applies only to a reader without saved progress; as offsets, Kafka needs it to name
+    every partition. `fail_on_data_loss` stops the stream when messages vanish before it reads
+    them. `batch_limit` is the most messages in one micro-batch.
     """
 
     start: Literal["earliest", "latest"] | Offsets = "earliest"
@@ -111,13 +112,17 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files: an archived log, or a topic for one producer at a time."""
+    """Messages in Parquet files: an archived log, or a topic for one producer at a time.
+
+    Streams take whole files, so no file is written with more than `segment_size` messages.
+    """
 
     spark: SparkSession
     path: str
     name: str = "quotes"
     partitions: int = DEFAULT_PARTITIONS
     schema: str = MESSAGES
+    segment_size: int = 5_000_000
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
@@ -127,20 +132,24 @@ class FolderTopic:
             recursiveFileLookup=True, ignoreMissingFiles=not options.fail_on_data_loss
         )
         if options.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", options.batch_limit)
+            segments = max(1, options.batch_limit // self.segment_size)
+            reader = reader.option("maxFilesPerTrigger", segments)
         messages = reader.parquet(self.path)
         saved = Location(self.spark, f"{checkpoint}/start-offsets.json")
         start = json.loads(saved.remember(lambda: json.dumps(self._resolve(options.start))))
         return messages.where(F.col("msg_offset") >= _offset_in(start)) if start else messages
 
+    @short_lived()
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send exactly once: partition by key, continue the offsets and skip a known delivery."""
         if self._location(delivery).exists():
             return
         spread = "IF(msg_key IS NULL, xxhash64(msg_value, msg_time), xxhash64(msg_key))"
-        placed = messages.selectExpr(
-            "msg_key", "msg_value", "msg_time", f"pmod({spread}, {self.partitions}) AS msg_partition"
-        ).sortWithinPartitions("msg_partition", "msg_time")
+        placed = (
+            messages.select("msg_key", "msg_value", "msg_time")
+            .withColumn("msg_partition", F.expr(f"pmod({spread}, {self.partitions})"))
+            .sortWithinPartitions("msg_partition", "msg_time")
+        )
         numbered = number_rows(placed, {"number": "msg_partition"}).withColumns(
             {"topic": F.lit(self.name), "msg_time_type": F.lit(0)}
         )
@@ -151,14 +160,14 @@ class FolderTopic:
         """Add messages that already have their positions, all at once and only once."""
         target = self._location(delivery)
         if not target.exists():
-            target.create_parquet(messages)
+            target.create_parquet(messages, maxRecordsPerFile=self.segment_size)
 
     def end_offsets(self) -> Offsets:
         """The offset after the highest one, for every partition that has messages."""
         if not Location(self.spark, self.path).names():
             return {}
-        ends = self.read().groupBy("topic", "msg_partition")
-        return _collect_offsets(ends.agg(F.expr("max(msg_offset) + 1")))
+        ranges = offset_ranges(self.read())
+        return _collect_offsets(ranges.selectExpr("topic", "msg_partition", "last_offset + 1"))
 
     def _resolve(self, start: str | Offsets) -> Offsets:
         if start == "earliest":
@@ -169,6 +178,15 @@ class FolderTopic:
         return Location(self.spark, f"{self.path}/{delivery}")
 
 
+def offset_ranges(messages: DataFrame, *keys: str) -> DataFrame:
+    """How many messages, from which offset to which, there are per `keys` and partition."""
+    return messages.groupBy(*keys, "topic", "msg_partition").agg(
+        F.expr("count(*) AS n_messages"),
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+    )
+
+
 def committed_offsets(progress: DataFrame) -> Offsets:
     """Where a consumer stood at its last commit, as a start position for a new reader."""
     last = F.expr("max_by(end_offset, struct(committed_at, batch_id))")

@@ -108,7 +108,8 @@ def _errors_and_quotes(messages: DataFrame) -> DataFrame:
     """One message can be both: a quote that also has an `error` key."""
     named = with_time(parse_messages(messages).where("symbol IS NOT NULL"))
     kinds = {"is_error": is_error(), "is_quote": F.isnull(defect())}
-    return named.withColumns(kinds).where("is_quote OR is_error").select(*SEND_ORDER, "symbol", *kinds)
+    events = named.withColumns(kinds).where("is_quote OR is_error")
+    return events.select(*SEND_ORDER, "symbol", *kinds)
 
 
 def _paired(new: DataFrame, within: timedelta, horizon: int, waiting: DataFrame) -> DataFrame:

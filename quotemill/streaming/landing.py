@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from quotemill.operators.quotes import with_day
 from quotemill.schemas import LANDED, LANDED_BY_DAY, POSITION, POSITIONS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
-from quotemill.sources.topics import ReadOptions, Topic
+from quotemill.sources.topics import FolderTopic, ReadOptions, Topic
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
 from quotemill.workspace import new_folder
 
 DEFAULT_TIME_LIMIT = timedelta(seconds=15)
+_BATCH_SEGMENTS = 16
 
 
 @dataclass(frozen=True)
@@ -130,11 +132,15 @@ def bounded_run(
     spark: SparkSession,
     data_dir: str,
     time_limit: timedelta = DEFAULT_TIME_LIMIT,
-    batch_limit: int = 64,
+    batch_limit: int = 1_000_000,
 ) -> DataFrame:
-    """Land the topic in as many time-limited runs as it takes; `run` tells which landed a row."""
+    """Land the topic in as many time-limited runs as it takes; `run` tells which landed a row.
+
+    An archived log may have files of any size, so it is first cut into segments that fit a batch.
+    """
     folder = new_folder(spark, "landing")
-    topic = Snapshot(spark, data_dir).topic()
+    topic = FolderTopic(spark, f"{folder}/topic", segment_size=ceil(batch_limit / _BATCH_SEGMENTS))
+    topic.deliver(Snapshot(spark, data_dir).messages(), "archive")
     table = LandedTable(spark, f"{folder}/landed", extra_schema=f"run INT, {POSITIONS}")
     run = StreamRun(f"{folder}/progress", ReadOptions(batch_limit=batch_limit), time_limit)
     for number in count(1):

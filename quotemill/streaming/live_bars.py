@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import CYCLE, interval, micros
 from quotemill.operators.bars import bar_columns
 from quotemill.operators.messages import quoted_messages
-from quotemill.schemas import BAR_FIELDS, NUMBERS
+from quotemill.schemas import BAR_FIELDS, NUMBERS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
 from quotemill.streaming.replay import replay
@@ -17,19 +17,26 @@ from quotemill.streaming.run import StreamRun
 DEFAULT_PATIENCE = 2 * CYCLE
 
 
+def on_time_quotes(messages: DataFrame, patience: timedelta) -> DataFrame:
+    """The valid quotes sent within `patience` of their time, with a watermark that waits as long.
+
+    Quotes from the future are dropped too, or one wrong clock would close every window early.
+    """
+    delay = "unix_micros(msg_time) - unix_micros(timestamp)"
+    on_time = quoted_messages(messages).where(f"{delay} >= 0 AND {delay} < {micros(patience)}")
+    return on_time.select(*QUOTE_FIELDS).withWatermark("timestamp", interval(patience))
+
+
 def closed_bars(
     messages: DataFrame, period: timedelta = CYCLE, patience: timedelta = DEFAULT_PATIENCE
 ) -> DataFrame:
-    """A stream of bars over the distinct quotes that were sent within `patience` of their time.
+    """A stream of bars over the distinct `on_time_quotes`; a window's state goes when it closes.
 
-    Quotes from the future are dropped too, or one wrong clock would close every window early.
     Repeats are removed by an aggregation, which unlike `dropDuplicates` merges them before the
-    shuffle. A window's state is dropped when it closes.
+    shuffle.
     """
-    delay = "unix_micros(msg_time) - unix_micros(timestamp)"
-    on_time = quoted_messages(messages).where(f"{delay} >= 0 AND {delay} < {micros(patience)}")
     distinct = (
-        on_time.withWatermark("timestamp", interval(patience))
+        on_time_quotes(messages, patience)
         .groupBy(
             F.window("timestamp", interval(period)),
             "symbol",

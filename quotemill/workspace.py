@@ -2,16 +2,19 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quotemill.sources.files import Location
+from quotemill.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
@@ -26,8 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty, uniquely named folder that lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).make_temporary(f"{label}-{uuid4().hex}").path
+    """Make an empty folder that lasts until the application, or a `short_lived` block, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the working folders made in the block, which an endless stream would pile up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

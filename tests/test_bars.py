@@ -1,12 +1,13 @@
 """Bars of any period, and the packed order that they rest on."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from quotemill.operators.bars import price_bars
+from quotemill.plans.market.daily import adjust_for_splits
 from quotemill.schemas import BAR_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -43,3 +44,12 @@ def test_any_period(spark, awkward_dir, minutes):
     )
     bars = price_bars(Snapshot(spark, awkward_dir).quotes(), timedelta(minutes=minutes))
     assert_rows(bars.select("symbol", "period_start", *BAR_FIELDS), rows_of(expected))
+
+
+def test_splits_are_taken_out_but_a_bad_print_is_no_split(frame):
+    prices = [100.0, 102.0, 50.0, 51.0, 25.0, 50.0, 49.0, 500.0, 490.0]
+    days = [date(2025, 1, 1) + timedelta(days=n) for n in range(len(prices))]
+    closes = frame("symbol STRING, day DATE, close FLOAT", zip("A" * len(days), days, prices))
+    *_, ratios, adjusted = zip(*rows_of(adjust_for_splits(closes)))
+    assert ratios == (None, None, 2, None, None, None, None, 0.1, None)
+    assert adjusted == pytest.approx([500, 510, 500, 510, 250, 500, 490, 500, 490])

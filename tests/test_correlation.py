@@ -1,6 +1,9 @@
 """Pair search and grouping when the symbols span many blocks."""
 
 import random
+from itertools import combinations
+
+import numpy as np
 
 from quotemill.operators.bars import close_returns, return_series
 from quotemill.operators.components import connected_components
@@ -9,6 +12,7 @@ from quotemill.plans.market.breadth import comovement_groups, correlated_pairs,
 from quotemill.sources.snapshot import Snapshot
 from tests.comparing import assert_matches_definition, assert_rows
 
+SERIES = "symbol STRING, days ARRAY<INT>, returns ARRAY<DOUBLE>"
 SMALL_BLOCKS = CorrelationSearch(block_size=4)
 
 
@@ -32,7 +36,7 @@ def test_only_common_days_count(spark):
             ("wild later", list(range(90)), wiggle + [1e6 + i for i in range(60)]),
             ("flat early", list(range(60)), [0.1] * 30 + [0.3, -0.2] * 15),
         ],
-        "symbol STRING, days ARRAY<INT>, returns ARRAY<DOUBLE>",
+        SERIES,
     )
     assert_rows(CorrelationSearch().pairs(series), [("early", "wild later", 30, 1.0)])
 
@@ -42,3 +46,23 @@ def test_long_chains_become_one_component(frame):
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
     components = connected_components(frame("member INT, root INT", links))
     assert_rows(components, [(n, min(chain)) for chain in chains for n in chain if n > min(chain)])
+
+
+def test_screening_in_32_bits_loses_no_pair_at_any_scale(spark):
+    rng = np.random.default_rng(7)
+    common, rows = rng.normal(size=50), []
+    for number in range(90):
+        returns = (common + rng.normal(size=50) / 2) * 10 ** rng.uniform(-6, 0) + rng.choice([0, 5])
+        if number % 3 == 0:
+            returns[rng.integers(50)] = 10 ** rng.uniform(0, 70)
+        days = np.flatnonzero(rng.random(50) < 0.85)
+        rows.append((f"S{number:02}", days.tolist(), returns[days].tolist()))
+
+    expected = []
+    for (a, days_a, returns_a), (b, days_b, returns_b) in combinations(rows, 2):
+        days, in_a, in_b = np.intersect1d(days_a, days_b, return_indices=True)
+        correlation = np.corrcoef(np.take(returns_a, in_a), np.take(returns_b, in_b))[0, 1]
+        if len(days) >= 30 and correlation >= 0.8:
+            expected.append((a, b, len(days), correlation))
+    series = spark.createDataFrame(rows, SERIES)
+    assert_rows(CorrelationSearch(block_size=40).pairs(series), expected)

@@ -58,7 +58,8 @@ def test_restarts_land_nothing_twice_and_stray_files_are_ignored(feed, table, tm
 
 
 @pytest.mark.parametrize(
-    "start, expected", [("latest", [4]), ({"quotes": {0: 2}}, [3, 4]), ({"other": {0: 9}}, [1, 2, 3, 4])]
+    "start, expected",
+    [("latest", [4]), ({"quotes": {0: 2}}, [3, 4]), ({"other": {0: 9}}, [1, 2, 3, 4])],
 )
 def test_the_start_position_holds_only_for_a_new_reader(feed, table, start, expected):
     send_prices(feed, 1, 2, 3)

@@ -131,7 +131,8 @@ def test_rekeying_puts_each_symbol_in_one_partition_in_time_order(spark, data_di
     assert_rows(rekeyed.select(*POSITION, "symbol", "seq"), rows_of(expected))
 
     offsets, places = defaultdict(list), defaultdict(list)
-    for partition, offset, symbol, seq in rows_of(rekeyed["new_partition", "new_offset", "symbol", "seq"]):
+    new_log = rekeyed.select("new_partition", "new_offset", "symbol", "seq")
+    for partition, offset, symbol, seq in rows_of(new_log):
         offsets[partition].append(offset)
         places[symbol].append((partition, seq))
     assert set(offsets) == {0, 1, 2}

@@ -15,7 +15,8 @@ from quotemill.plans.ingest.producer import publish_quotes
 from quotemill.plans.ingest.stages import json_encode, value_decode
 from quotemill.schemas import NUMBERS, RESPONSES
 from quotemill.session import settings_applied
-from tests.comparing import assert_rows, rows_of, run_sql
+from quotemill.sources.snapshot import Snapshot
+from tests.comparing import assert_rows, rows_of
 from tests.snapshots import INF, NAN
 
 NOON = datetime(2025, 2, 25, 12, 0, 0, 999_999)
@@ -152,7 +153,7 @@ def test_any_json_parser_reads_what_is_published(spark, awkward_dir):
 
 
 def test_decoded_values_are_always_valid_text(spark, awkward_dir):
-    raw = run_sql(awkward_dir, "SELECT topic, msg_partition, msg_offset, msg_value FROM topic_messages")
+    raw = Snapshot(spark, awkward_dir).messages()
     decoded = rows_of(value_decode(spark, awkward_dir))
     for (*_, value), (*_, text, is_utf8) in zip(rows_of(raw), decoded, strict=True):
         if value is not None:

@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from quotemill.operators.messages import parse_messages
 from quotemill.plans.ingest.producer import fetch
 from quotemill.schemas import WATCHLIST
 from quotemill.sources.quote_service import QuoteService, Transport, http_transport
@@ -83,5 +84,5 @@ def test_a_restart_publishes_stored_answers_and_goes_on(
         new_poller().run(rounds=3, pause=timedelta(milliseconds=100))
 
     assert calls.read_text().split() == ["A1", "A2", "A3"]
-    published = topic.read().selectExpr("msg_offset", "get_json_object(string(msg_value), '$.price')")
-    assert rows_of(published) == [(0, "1.0"), (1, "2.0"), (2, "3.0")]
+    published = parse_messages(topic.read()).select("msg_offset", "price")
+    assert rows_of(published) == [(0, 1), (1, 2), (2, 3)]

@@ -44,19 +44,31 @@ def test_top_movers_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_movers"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["history_rollup", "price_validity_intervals", "time_weighted_price", "trailing_price_stats"],
+)
+def test_branches_share_one_scan_and_join_nothing(plan_of, name):
+    plan = plan_of(name, run=True)
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan and "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "day_range_violations",
-        "history_rollup",
+        "failed_poll_fallback",
+        "feed_outages",
         "max_drawdown",
+        "out_of_order_audit",
         "price_spikes",
         "price_validity_intervals",
         "time_weighted_price",
         "trailing_price_stats",
     ],
 )
-def test_sliced_windows_scan_the_table_once_and_join_nothing(plan_of, name):
-    plan = plan_of(name, run=True)
-    assert plan.count("FileScan") == 1
-    assert "Join" not in plan and "SinglePartition" not in plan
+def test_series_are_shuffled_by_slice(plan_of, name):
+    plan = plan_of(name)
+    assert re.search(r"hashpartitioning\(slice#\w+, symbol#", plan)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)

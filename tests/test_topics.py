@@ -47,8 +47,8 @@ def test_offsets_continue_and_a_repeated_delivery_is_skipped(spark, frame, tmp_p
 
 
 def test_the_committed_position_is_the_last_not_the_highest(frame):
-    progress = frame(PROGRESS, [(1, "t", 0, 451, NOON), (2, "t", 0, 15, NOON), (1, "t", 1, 7, NOON)])
-    assert committed_offsets(progress) == {"t": {0: 15, 1: 7}}
+    commits = [(1, "t", 0, 900, NOON), (2, "t", 0, 15, NOON), (1, "t", 1, 7, NOON)]
+    assert committed_offsets(frame(PROGRESS, commits)) == {"t": {0: 15, 1: 7}}
 
 
 def test_kafka_reads_from_the_start_and_tolerates_loss_by_default(spark):

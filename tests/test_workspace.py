@@ -1,11 +1,12 @@
 """Where intermediate data goes, and what becomes of session settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from quotemill.session import settings_applied
-from quotemill.workspace import materialize, shared_folder
+from quotemill.workspace import materialize, new_folder, shared_folder, short_lived
 
 
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
@@ -13,6 +14,14 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_folders_made_in_a_short_lived_block_are_removed(spark):
+    before = new_folder(spark, "kept")
+    with short_lived():
+        inside = new_folder(spark, "removed")
+    after = new_folder(spark, "kept")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
