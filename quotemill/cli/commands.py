@@ -21,14 +21,19 @@ from quotemill.cli.options import (
     option,
 )
 from quotemill.functions.clock import DAY
-from quotemill.plans.curation.history import store_history
+from quotemill.operators.messages import quoted_messages
+from quotemill.operators.quotes import valid_quotes
+from quotemill.plans.curation.history import DailyHistory, store_history
 from quotemill.plans.curation.views import register_views
 from quotemill.plans.ingest.cycle import Ingestion
 from quotemill.plans.ingest.export import export_all
 from quotemill.plans.ingest.producer import fetch, publish
+from quotemill.plans.maintenance.dead_letters import repair
 from quotemill.plans.maintenance.landed import apply_retention, backfill, compact
 from quotemill.plans.maintenance.serving import drop_copies, export_missing
+from quotemill.plans.maintenance.topic import rekey, scrub_tokens
 from quotemill.schemas import BARS, RESPONSES
+from quotemill.sources.topics import DEFAULT_PARTITIONS
 from quotemill.streaming import alerts, curation, data_loss, errors, live_bars, preview, sessions
 from quotemill.streaming.landing import archive, land, land_versions
 from quotemill.streaming.polling import Poller
@@ -54,6 +59,7 @@ CONSUMERS = {
 }
 
 _ANY_LANDED = add_landed("parquet", "delta", "versioned")
+_FOLDER = option("--output", required=True, help="folder for the tables that are written")
 _OUTPUT = option("--output", help="new Parquet folder for the result; else its start is printed")
 
 
@@ -135,13 +141,7 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
         ingestion.poll_cycle(args.number, watchlist, service, args.rounds, args.pause)
 
 
-@command(
-    "stream",
-    option("consumer", choices=CONSUMERS),
-    option("--output", required=True, help="folder for the consumer's tables"),
-    add_topic,
-    add_run,
-)
+@command("stream", option("consumer", choices=CONSUMERS), add_topic, _FOLDER, add_run)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the topic's other consumers."""
     CONSUMERS[args.consumer](options.topic(spark, args), args.output, options.run(args))
@@ -156,6 +156,34 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     store_history(landed, options.serving(spark, args, BARS), args.period)
 
 
+@command("merge-history", _ANY_LANDED, add_topic, _FOLDER)
+def _merge_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the topic's quotes into daily bars, first built from the landed table."""
+    history = DailyHistory(valid_quotes(options.landed(spark, args).read()), args.output)
+    if not history.bars.versions():
+        history.build()
+    history.merge(quoted_messages(options.topic(spark, args).read()))
+
+
+@command("scrub", add_topic, _FOLDER)
+def _scrub(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic to a new folder topic with leaked access tokens masked."""
+    scrub_tokens(options.topic(spark, args).read()).write.parquet(args.output)
+
+
+@command("rekey", add_topic, _FOLDER, option("--partitions", type=int, default=DEFAULT_PARTITIONS))
+def _rekey(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic's valid quotes to a new folder topic, keyed by ticker and in time order."""
+    keyed = rekey(options.topic(spark, args).read(), f"{args.topic}-by-symbol", args.partitions)
+    keyed.write.parquet(args.output)
+
+
+@command("repair", add_topic, _FOLDER)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover quotes from rejected messages and quarantine the rest."""
+    repair(options.topic(spark, args).read(), args.output)
+
+
 @command("dedupe", add_serving)
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Leave each distinct row of the serving table once."""
@@ -168,12 +196,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(options.topic(spark, args).read(), options.landed(spark, args))
 
 
-@command(
-    "compact",
-    _ANY_LANDED,
-    option("--output", required=True, help="folder of the versioned table to write"),
-    option("--file-mb", type=int, default=256),
-)
+@command("compact", _ANY_LANDED, _FOLDER, option("--file-mb", type=int, default=256))
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the landed table into few large files by day."""
     compact(options.landed(spark, args).read(), args.output, args.file_mb * 2**20)

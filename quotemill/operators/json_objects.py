@@ -38,21 +38,24 @@ def explode_members(rows: DataFrame, text: str) -> DataFrame:
     Adds `field` (null for a whole value), `field_no` (from 0), `kind` ('invalid' for text that is
     no JSON), and the value as `text_value`, `number_value` or `n_children`, by kind.
     """
-    exploded = rows.select(
-        "*", F.posexplode_outer(json_text.members(text)).alias("field_no", "member")
-    ).withColumn("whole", F.when(F.isnull("member"), json_text.whole_value(text)))
-    invalid = F.expr("member IS NULL AND NOT array_size(whole) <=> 1")
-    described = exploded.withColumn(
-        "token", F.expr("IF(array_size(whole) = 1, whole[0], member.value)")
-    ).withColumn("kind", F.when(invalid, "invalid").otherwise(json_text.token_kind("token")))
-    is_text = F.expr("kind IN ('string', 'boolean')")
-    return described.withColumns(
-        {
-            "field": json_text.token_text("member.key"),
-            "text_value": F.when(is_text, json_text.token_text("token")),
-            "number_value": json_text.token_number("token"),
-            "n_children": F.when(F.expr("kind = 'array'"), json_text.count_elements("token")).when(
-                F.expr("kind = 'object'"), json_text.count_keys("token")
-            ),
-        }
-    ).drop("member", "whole", "token")
+    keyless = F.expr("coalesce(array_size(members), 0) = 0")
+    whole_member = "named_struct('key', NULL, 'value', IF(is_json, get(whole, 0), NULL))"
+    exploded = (
+        rows.withColumn("members", json_text.members(text))
+        .withColumn("whole", F.when(keyless, json_text.whole_value(text)))
+        .withColumn("is_json", F.expr("members IS NOT NULL OR array_size(whole) <=> 1"))
+        .withColumn("members", F.expr(f"IF(size(members) > 0, members, array({whole_member}))"))
+        .selectExpr("*", "posexplode_outer(members) AS (field_no, member)")
+        .withColumn("token", F.col("member.value"))
+    )
+    kind = json_text.token_kind("token")
+    n_children = F.when(kind == "array", json_text.count_elements("token"))
+    return exploded.select(
+        *rows.columns,
+        "field_no",
+        json_text.token_text("member.key").alias("field"),
+        F.when(F.col("is_json"), kind).otherwise("invalid").alias("kind"),
+        F.when(kind.isin("string", "boolean"), json_text.token_text("token")).alias("text_value"),
+        json_text.token_number("token").alias("number_value"),
+        n_children.when(kind == "object", json_text.count_keys("token")).alias("n_children"),
+    )

@@ -1,11 +1,12 @@
 """Typing, cleaning and enriching landed rows."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import read_time, utc_day
+from quotemill.functions.clock import CYCLE, interval, read_time, utc_day
 from quotemill.functions.numbers import is_usable_price
 from quotemill.operators.columns import with_columns_once
 from quotemill.schemas import NUMBERS, QUOTE_FIELDS
@@ -36,9 +37,17 @@ def valid_quotes(landed: DataFrame) -> DataFrame:
     return with_time(priced).where("timestamp IS NOT NULL")
 
 
-def clean_quotes(landed: DataFrame) -> DataFrame:
-    """The valid quotes, each once."""
-    return valid_quotes(landed).select(*QUOTE_FIELDS).distinct()
+def clean_quotes(landed: DataFrame, patience: timedelta = 2 * CYCLE) -> DataFrame:
+    """The valid quotes, each once.
+
+    A stream forgets quotes, and drops new ones, that are more than `patience` behind its latest.
+    """
+    quotes = valid_quotes(landed).select(*QUOTE_FIELDS)
+    if quotes.isStreaming:
+        # Stream state compares bytes; adding zero makes -0.0 the same as 0.0.
+        quotes = quotes.withColumns({name: F.expr(f"{name} + 0F") for name in NUMBERS})
+        quotes = quotes.withWatermark("timestamp", interval(patience))
+    return quotes.distinct()
 
 
 def unseen_quotes(incoming: DataFrame, known: DataFrame) -> DataFrame:

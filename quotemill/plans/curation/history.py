@@ -100,7 +100,7 @@ def bars_at_all_grains(quotes: DataFrame) -> DataFrame:
 
 
 def quote_history(spark: SparkSession, data_dir: str, period: timedelta = DAY) -> DataFrame:
-    """Store price bars, daily by default, as the served history and return them."""
+    """The stored history: open, high, low, close and count per ticker and day, or other period."""
     table = VersionedTable(spark, new_folder(spark, "history"), BARS)
     store_history(Snapshot(spark, data_dir).landed(), table, period)
     start = "period_start" if period % DAY else utc_day("period_start").alias("day")
@@ -108,7 +108,7 @@ def quote_history(spark: SparkSession, data_dir: str, period: timedelta = DAY) -
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic's quotes into the landed table's daily bars and show which bars changed."""
+    """The daily bars after the topic's quotes are merged in, with what the merge did to each."""
     snapshot = Snapshot(spark, data_dir)
     history = DailyHistory(snapshot.quotes(), new_folder(spark, "history"))
     history.build()
@@ -117,5 +117,5 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price bars at every zoom level of a chart, from five minutes to a month."""
+    """Bars per five minutes, hour, day, week and month, so that a chart can zoom freely."""
     return bars_at_all_grains(clean_quotes(Snapshot(spark, data_dir).landed()))

@@ -7,10 +7,10 @@ from quotemill.sources.snapshot import Snapshot
 
 
 def quote_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable landed quotes, each once, with their time as an instant."""
+    """The distinct valid quotes in the landed table, with typed times."""
     return clean_quotes(Snapshot(spark, data_dir).landed())
 
 
 def quote_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row with its day, its change since the open and the day's range."""
+    """All landed rows plus `day`, `change` and `change_pct` against the open, and `day_range`."""
     return enrich(with_time(Snapshot(spark, data_dir).landed()))

@@ -37,6 +37,6 @@ def register_views(landed: DataFrame) -> None:
 
 
 def quote_sql(spark: SparkSession, data_dir: str, sql: str = TICKER_OVERVIEW) -> DataFrame:
-    """Answer any SQL over the registered views; by default a dashboard's ticker overview."""
+    """The result of any SQL over the registered views; by default one summary row per ticker."""
     register_views(Snapshot(spark, data_dir).landed())
     return spark.sql(sql)

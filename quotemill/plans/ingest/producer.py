@@ -32,7 +32,10 @@ def publish(responses: DataFrame, topic: Topic, delivery: str) -> None:
 
 
 def quote_fetch(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """Fetch every watched ticker once, with recorded responses in place of the quote service."""
+    """One stored answer per watched symbol, with recordings standing in for the service.
+
+    A symbol that was never recorded is answered with status 404.
+    """
     snapshot = Snapshot(spark, data_dir)
     service = QuoteService(replay_latest(snapshot.responses()), parallelism=parallelism)
     answers = fetch(snapshot.watchlist(), service, f"{new_folder(spark, 'fetch')}/answers")
@@ -47,7 +50,10 @@ def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all recorded responses and return the messages as a consumer decodes them."""
+    """The messages that the recorded responses are published as, decoded again from the topic.
+
+    `n_keys` is 6 for a quote and 2 for an error record.
+    """
     return parse_messages(kafka_sink(spark, data_dir), number_type="DOUBLE").select(
         F.expr("string(msg_key) AS msg_key"),
         *QUOTE_FIELDS,

@@ -67,7 +67,10 @@ def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_parse_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every top-level key of every message, including those that the quote schema drops."""
+    """One row per top-level key of each message, to inspect what the quote schema leaves out.
+
+    `path` is `$.key`, or `$` for a message that is not an object with keys.
+    """
     return explode_members(Snapshot(spark, data_dir).messages(), MESSAGE_TEXT).select(
         *POSITION,
         F.expr("concat_ws('.', '$', field) AS path"),

@@ -9,7 +9,6 @@ from quotemill.operators.messages import MESSAGE_TEXT, is_error, parse_messages
 from quotemill.operators.quotes import defect, with_time
 from quotemill.schemas import LANDED, NUMBERS, POSITION, POSITIONS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.tables import Table
 from quotemill.sources.versioned import VersionedTable
 from quotemill.workspace import materialize, new_folder
 
@@ -53,20 +52,21 @@ def _lenient_time(text: str) -> Column:
     return F.coalesce(F.expr(from_epoch), read_time(text))
 
 
-def repair(messages: DataFrame, recovered: Table, quarantine: Table) -> DataFrame:
-    """Write repaired quotes to `recovered` and the rest, raw, to `quarantine`; return both."""
+def repair(messages: DataFrame, folder: str) -> DataFrame:
+    """Attempt all repairs and return how each ended.
+
+    The table `folder`/recovered gets the repaired quotes as landed rows, and `folder`/quarantine
+    the rest with their raw bytes. Both are restated, so a rerun doubles nothing.
+    """
+    spark = messages.sparkSession
     attempts = materialize(attempt_repairs(dead_letters(messages)), "repairs")
-    quotes = attempts.where("repaired")
-    recovered.append(quotes.withColumn("timestamp", exact_clock_text("timestamp")))
-    quarantine.append(attempts.where("NOT repaired"))
+    quotes = attempts.where("repaired").withColumn("timestamp", exact_clock_text("timestamp"))
+    rest = attempts.where("NOT repaired")
+    VersionedTable(spark, f"{folder}/recovered", LANDED).rewrite(lambda _: quotes)
+    VersionedTable(spark, f"{folder}/quarantine", DEAD_LETTERS).rewrite(lambda _: rest)
     return attempts.select(*POSITION, "repaired", *QUOTE_FIELDS)
 
 
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to recover a quote from every rejected message and report how each attempt ended."""
-    folder = new_folder(spark, "dead-letters")
-    return repair(
-        Snapshot(spark, data_dir).messages(),
-        VersionedTable(spark, f"{folder}/recovered", LANDED),
-        VersionedTable(spark, f"{folder}/quarantine", DEAD_LETTERS),
-    )
+    """Each rejected message, with the quote that a lenient reading makes of it, if any."""
+    return repair(Snapshot(spark, data_dir).messages(), new_folder(spark, "dead-letters"))

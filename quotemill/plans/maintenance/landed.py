@@ -118,7 +118,7 @@ def _restore_time_text(quotes: DataFrame) -> DataFrame:
 
 
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic into a working copy of the landed table and return the quotes it added."""
+    """The quotes that only the topic still had, after adding them to a copy of the landed table."""
     snapshot = Snapshot(spark, data_dir)
     return backfill(snapshot.messages(), snapshot.working_copy("landed_quotes", LANDED))
 
@@ -126,7 +126,7 @@ def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_compaction(
     spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the landed table into few large files by day and describe each day."""
+    """Rows, tickers, time span and files per day, after compacting the landed table by day."""
     table = compact(Snapshot(spark, data_dir).landed(), new_folder(spark, "compacted"), file_bytes)
     return describe_days(table.read())
 
@@ -134,7 +134,7 @@ def landed_compaction(
 def landed_retention(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Thin the old quotes in a working copy of the landed table and return what remains."""
+    """A working copy of the landed table with one quote per ticker and cycle before `cutoff`."""
     landed = Snapshot(spark, data_dir).working_copy("landed_quotes", LANDED)
     apply_retention(landed, cutoff)
     return with_time(landed.read())

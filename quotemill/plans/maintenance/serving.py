@@ -74,7 +74,7 @@ def reconcile(landed: DataFrame, served: DataFrame) -> DataFrame:
 
 
 def export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete a working copy of the serving table with the landed rows that it lacks."""
+    """A working copy of the serving table, topped up with the landed rows that it lacks."""
     snapshot = Snapshot(spark, data_dir)
     serving = snapshot.working_copy("served_quotes", SERVED)
     export_missing(snapshot.landed(), serving)
@@ -82,13 +82,16 @@ def export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a working copy of a serving table that full exports have filled with copies."""
+    """A working copy of the serving table with each row once, and how often it was there."""
     serving = Snapshot(spark, data_dir).working_copy("served_quotes", f"{SERVED}, n_copies BIGINT")
     drop_copies(serving)
     return serving.read()
 
 
 def serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the serving table's missing, surplus and unexplained rows per ticker and day."""
+    """Where the serving table departs from the landed table, per ticker and day.
+
+    Rows are missing (landed more often), surplus (served more often) or orphans (never landed).
+    """
     snapshot = Snapshot(spark, data_dir)
     return reconcile(snapshot.landed(), snapshot.served())

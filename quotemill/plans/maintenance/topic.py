@@ -55,7 +55,7 @@ def rekey(messages: DataFrame, topic_name: str, partitions: int) -> DataFrame:
 
 
 def error_token_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the topic with leaked access tokens masked and list the messages that held any."""
+    """The messages that had leaked access tokens, as they stand in a scrubbed copy of the topic."""
     copy = FolderTopic(spark, new_folder(spark, "scrubbed"), schema=SCRUBBED)
     copy.deliver(scrub_tokens(Snapshot(spark, data_dir).messages()), "scrubbed")
     return copy.read().where("n_masked > 0").select(*POSITION, "n_masked", "msg_value")
@@ -64,7 +64,7 @@ def error_token_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_rekey(
     spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Republish the topic's quotes keyed by ticker and map old positions to new ones."""
+    """The old and the new position of each quote in a copy of the topic that is keyed by ticker."""
     keyed = FolderTopic(spark, new_folder(spark, "keyed"), "quotes-by-symbol", partitions, REKEYED)
     keyed.deliver(rekey(Snapshot(spark, data_dir).messages(), keyed.name, partitions), "rekeyed")
     return keyed.read().selectExpr(

@@ -70,24 +70,24 @@ def linked_groups(returns: DataFrame, search: CorrelationSearch) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each day's biggest gainers and losers."""
+    """A daily leaderboard of the ten best and the ten worst returns."""
     return rank_movers(close_returns(Snapshot(spark, data_dir).quotes()), top)
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole market by day: risers, fallers and an equal-weight index."""
+    """Per day, how many tickers rose and fell, and an equal-weight index from a base of 100."""
     return equal_weight_index(close_returns(Snapshot(spark, data_dir).quotes()))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each ticker follows the market."""
+    """Beta, alpha and R squared against the market's mean return, for tickers with 20 returns."""
     return regress_on_market(close_returns(Snapshot(spark, data_dir).quotes()))
 
 
 def correlated_pairs(
     spark: SparkSession, data_dir: str, min_days: int = 30, threshold: float = 0.8
 ) -> DataFrame:
-    """All pairs of tickers whose daily returns move together."""
+    """Every two tickers whose returns correlate at 0.8 or more over at least 30 shared days."""
     series = return_series(close_returns(Snapshot(spark, data_dir).quotes()), min_days)
     return CorrelationSearch(min_days, threshold).pairs(materialize(series, "series"))
 
@@ -95,6 +95,6 @@ def correlated_pairs(
 def comovement_groups(
     spark: SparkSession, data_dir: str, min_days: int = 30, threshold: float = 0.8
 ) -> DataFrame:
-    """Groups of tickers that are joined by chains of strongly correlated returns."""
+    """The connected groups that correlated pairs form, each named after its first symbol."""
     returns = close_returns(Snapshot(spark, data_dir).quotes())
     return linked_groups(returns, CorrelationSearch(min_days, threshold))

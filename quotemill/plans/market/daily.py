@@ -124,7 +124,7 @@ def monthly_quantiles(quotes: DataFrame) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's close-to-close and cumulative returns."""
+    """Daily closes with the return since the close before and since the ticker's first."""
     return cumulative_returns(daily_closes(Snapshot(spark, data_dir).quotes()))
 
 
@@ -136,15 +136,15 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_averages(
     spark: SparkSession, data_dir: str, short: int = 5, long: int = 20
 ) -> DataFrame:
-    """Short and long moving averages of daily closes, with bands and crossover signals."""
+    """5- and 20-day means of closes, Bollinger bands, and the days on which the means cross."""
     return crossovers(daily_closes(Snapshot(spark, data_dir).quotes()), short, long)
 
 
 def relative_strength(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """The relative strength index of every ticker."""
+    """Wilder's RSI over daily closes, from 0 (only losses) to 100 (only gains)."""
     return strength_index(daily_closes(Snapshot(spark, data_dir).quotes()), days)
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of each ticker's monthly price distribution."""
+    """Sketched 5th, 50th and 95th percentiles of price, per ticker and month."""
     return monthly_quantiles(Snapshot(spark, data_dir).quotes())

@@ -214,33 +214,36 @@ def chart_points(quotes: DataFrame, simplifier: LineSimplifier) -> DataFrame:
 
 
 def price_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intervals in which each price held, for point-in-time lookups; frozen ones marked."""
+    """One row per stretch of an unchanged price, with its `valid_from` and `valid_to`.
+
+    A price that stood for ten ticks or more is marked as frozen.
+    """
     return price_runs(Snapshot(spark, data_dir).quotes())
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad prints: single prices far from those just before and after them."""
+    """Ticks more than a quarter off the median of their neighbours, which are likely bad prints."""
     return find_spikes(Snapshot(spark, data_dir).quotes())
 
 
 def trailing_price_stats(spark: SparkSession, data_dir: str, span: timedelta = HOUR) -> DataFrame:
-    """Every tick with statistics of its ticker's prices over the preceding hour."""
+    """Each tick with the count, mean and extremes of its ticker's last hour of ticks."""
     return trailing_prices(Snapshot(spark, data_dir).quotes(), span)
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's daily time-weighted average price, which bursts of polls do not distort."""
+    """Daily mean prices that weigh a tick by how long it stood, not by how often it was polled."""
     return weigh_by_time(Snapshot(spark, data_dir).quotes())
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's deepest fall from an earlier peak, and whether it recovered."""
+    """Each ticker's worst loss from peak to trough, and when it was made good."""
     return deepest_falls(Snapshot(spark, data_dir).quotes())
 
 
 def chart_downsample(
     spark: SparkSession, data_dir: str, tolerance: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """Daily price lines thinned to the points a chart needs, by default to within 0.1 percent."""
+    """The ticks that suffice to draw each daily price line, by default to within 0.1 percent."""
     simplifier = LineSimplifier(["symbol", "day"], tolerance)
     return chart_points(Snapshot(spark, data_dir).quotes(), simplifier)

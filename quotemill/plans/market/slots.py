@@ -69,15 +69,15 @@ def trend_lines(quotes: DataFrame, slot: timedelta = CYCLE) -> DataFrame:
 
 
 def price_grid_fill(spark: SparkSession, data_dir: str, slot: timedelta = CYCLE) -> DataFrame:
-    """Irregular quotes on a regular grid, with the last price carried over gaps within a day."""
+    """A price for every five-minute slot of a ticker's day; `filled` marks carried ones."""
     return fill_grid(Snapshot(spark, data_dir).quotes(), slot)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str, slot: timedelta = CYCLE) -> DataFrame:
-    """How much each ticker moved within each day."""
+    """Per ticker and day, the volatility of its five-minute closes and its logarithmic range."""
     return intraday_volatility(Snapshot(spark, data_dir).quotes(), slot)
 
 
 def ema_trend(spark: SparkSession, data_dir: str, slot: timedelta = CYCLE) -> DataFrame:
-    """Each ticker's intraday trend as fast and slow exponential averages with a signal line."""
+    """MACD and its signal line over each ticker's five-minute closes."""
     return trend_lines(Snapshot(spark, data_dir).quotes(), slot)

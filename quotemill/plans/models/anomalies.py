@@ -76,11 +76,7 @@ def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = 6.0)
 
     Tickers with little or no history are measured by what is usual in the whole market.
     """
-    market_wide = F.expr(
-        "array({})".format(
-            ", ".join(f"exp(avg(ln(usual_{aspect})))" for aspect in ASPECTS)
-        )
-    )
+    market_wide = F.array(*(F.expr(f"exp(avg(ln(usual_{aspect})))") for aspect in ASPECTS))
     profiles, typical = materialize_measured(profiles, "profiles", market_wide)
     age = F.abs(F.datediff(utc_day("timestamp"), "last_day")) + _ANCHOR_DAYS
     measured = _with_aspects(
@@ -102,7 +98,10 @@ def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = 6.0)
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
-    """Score every valid quote on the topic against its ticker's landed history."""
+    """How unusual each valid quote on the topic is for its ticker, in standard deviations.
+
+    Above `threshold`, `fault` names what is off: the price level, the move or the range.
+    """
     snapshot = Snapshot(spark, data_dir)
     incoming = quoted_messages(snapshot.messages()).select(*POSITION, *QUOTE_FIELDS)
     scored = score_quotes(incoming, learn_profiles(snapshot.quotes()), threshold)

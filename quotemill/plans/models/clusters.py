@@ -14,7 +14,8 @@ from quotemill.workspace import cached, materialize
 _FEATURES = ("risk", "mean_return")
 _POINTS_PER_TASK = 500_000
 _MAX_ITERATIONS = 300
-_SEEDS = range(20)
+_TOLERANCE = 1e-6
+_ATTEMPTS = 20
 
 
 def cluster_symbols(returns: DataFrame, n_clusters: int = 5, min_days: int = 20) -> DataFrame:
@@ -57,13 +58,14 @@ def _fit(points: DataFrame, n_points: int, k: int) -> KMeansModel:
     """
     laid_out = points.repartition(ceil(n_points / _POINTS_PER_TASK), "symbol")
     with cached(laid_out.sortWithinPartitions("symbol").select("features")) as training:
-        for seed in _SEEDS:
-            model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6).fit(training)
+        for attempt in range(_ATTEMPTS):
+            seeding = {"seed": attempt, "initSteps": 2 + attempt}
+            model = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, **seeding).fit(training)
             if sum(size > 0 for size in model.summary.clusterSizes) == k:
                 return model
     raise RuntimeError(f"No seed gave {k} non-empty clusters")
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:
-    """Sort tickers into clusters by return and risk."""
+    """Five k-means clusters of tickers by mean return and risk, numbered from the calmest."""
     return cluster_symbols(clipped_returns(Snapshot(spark, data_dir).quotes()), n_clusters)

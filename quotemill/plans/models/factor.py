@@ -91,5 +91,5 @@ def _project(
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's loading on the market's leading factor, and the share that it explains."""
+    """Each ticker's weight in the leading direction of returns, and how much that explains."""
     return leading_factor(clipped_returns(Snapshot(spark, data_dir).quotes()))

@@ -111,19 +111,19 @@ def predict_rises(quotes: DataFrame, split: date) -> DataFrame:
     day, since prices freeze outside market hours. Thin cells are shrunk towards the share for
     their last step. It has at most 3 x 2 x 48 cells, so it is broadcast.
     """
-    in_training = F.col("day") < split
-    examples, n_training = materialize_measured(
-        tick_examples(quotes), "examples", F.count_if(in_training)
-    )
+    in_training = utc_day("timestamp") < split
     cell = ["last_step", "was_flat", "half_hour"]
-    training = examples.where(in_training)
-    by_step = training.groupBy("last_step").agg(F.expr("avg(int(rises)) AS prior"))
-    by_cell = training.groupBy(*cell).agg(
-        F.expr("count(*) AS n_seen"), F.expr("count_if(rises) AS n_rises")
+    counts = (
+        tick_examples(quotes.where(in_training))
+        .groupBy(*cell)
+        .agg(F.expr("count(*) AS n_seen"), F.expr("count_if(rises) AS n_rises"))
     )
+    by_cell, n_training = materialize_measured(counts, "model", F.sum("n_seen"))
+    by_step = by_cell.groupBy("last_step").agg(F.expr("sum(n_rises) / sum(n_seen) AS prior"))
+
     rises = f"coalesce(n_rises, 0) + {_CELL_PRIOR} * coalesce(prior, 0.5)"
     predictions = (
-        examples.where(~in_training)
+        tick_examples(quotes.where(~in_training))
         .join(F.broadcast(by_step), "last_step", "left")
         .join(F.broadcast(by_cell), cell, "left")
         .withColumn("p_rise", F.expr(f"({rises}) / (coalesce(n_seen, 0) + {_CELL_PRIOR})"))
@@ -135,12 +135,12 @@ def predict_rises(quotes: DataFrame, split: date) -> DataFrame:
 def volatility_forecast(
     spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Forecast the size of each ticker's daily moves from `split` on, next to the true ones."""
+    """Predicted and true absolute returns per ticker for the days from `split` on."""
     return forecast_moves(clipped_returns(Snapshot(spark, data_dir).quotes()), split)
 
 
 def next_move_classifier(
     spark: SparkSession, data_dir: str, split: date = DEFAULT_SPLIT
 ) -> DataFrame:
-    """The probability that each tick from `split` on is followed by a higher one."""
+    """For ticks from `split` on, the chance that the next tick is higher, and whether it was."""
     return predict_rises(Snapshot(spark, data_dir).quotes(), split)

@@ -117,6 +117,9 @@ def _shares(weights: np.ndarray) -> np.ndarray:
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
-    """Split the history of each ticker with enough returns into calm and turbulent periods."""
+    """Each ticker's alternating calm and turbulent periods, with their volatility and confidence.
+
+    Tickers with fewer than `min_days` returns are left out.
+    """
     returns = clipped_returns(Snapshot(spark, data_dir).quotes())
     return regime_periods(turbulence_chances(returns, min_days))

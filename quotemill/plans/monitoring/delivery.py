@@ -150,18 +150,18 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fetched quotes reached the topic, since the producer never confirms delivery."""
+    """Each fetched price as delivered, lost or pending, by whether the topic got it in a minute."""
     snapshot = Snapshot(spark, data_dir)
     return audit_deliveries(snapshot.responses(), snapshot.messages())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the landing job was behind the topic at each commit, and where it fell back."""
+    """At each commit of the landing job: the topic's head, the backlog and any rewind."""
     snapshot = Snapshot(spark, data_dir)
     return commit_lag(snapshot.progress(), snapshot.messages())
 
 
 def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long messages waited between being sent and being committed, hour by hour."""
+    """Median, 95th percentile and worst delay from send to commit, per topic and hour."""
     snapshot = Snapshot(spark, data_dir)
     return hourly_latency(snapshot.messages(), snapshot.progress())

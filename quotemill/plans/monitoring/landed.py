@@ -146,22 +146,22 @@ def estimate_distinct(quotes: DataFrame) -> DataFrame:
 
 
 def landed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why landed rows are unusable and how many are repeats, per ticker."""
+    """Per ticker, the landed rows split into clean, repeated and four kinds of unusable."""
     return classify_rows(Snapshot(spark, data_dir).landed())
 
 
 def cycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each five-minute cycle landed its ten quotes, per ticker and day."""
+    """Per ticker and day, the cycles with all ten polls, with fewer, and with none."""
     return cycle_yields(Snapshot(spark, data_dir).quotes())
 
 
 def day_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a ticker's reported high, low and open cannot all be right."""
+    """Ticker-days whose day figures cannot all be right, such as a high that falls."""
     return range_contradictions(Snapshot(spark, data_dir).landed())
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which watched tickers have fresh quotes, and which are quoted without being watched."""
+    """Each ticker as fresh, stale, never quoted or not watched, ignoring case and padding."""
     snapshot = Snapshot(spark, data_dir)
     return ticker_coverage(snapshot.watchlist(), snapshot.quotes())
 
@@ -172,5 +172,5 @@ def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct tickers and polls in each day and trailing week."""
+    """Sketched counts of different tickers and polls, per day and for the seven days up to it."""
     return estimate_distinct(Snapshot(spark, data_dir).quotes())

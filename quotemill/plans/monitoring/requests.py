@@ -117,25 +117,25 @@ def last_known_prices(responses: DataFrame) -> DataFrame:
 
 
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How requests to the quote service ended, hour by hour."""
+    """Requests per hour and outcome: ok, bad body, each HTTP status, no status or broken off."""
     return hourly_outcomes(Snapshot(spark, data_dir).responses())
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring causes behind the free-text failures of requests."""
+    """Failed requests grouped by their message, with numbers and URL parameters blanked out."""
     return failure_causes(Snapshot(spark, data_dir).responses())
 
 
 def feed_outages(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
-    """The stretches in which a ticker's requests kept failing, and when they recovered."""
+    """Each run of three or more failed requests for a ticker, with the next good one's time."""
     return find_outages(Snapshot(spark, data_dir).responses(), min_failures)
 
 
 def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's busiest sliding minute, to keep polling within the service's rate limit."""
+    """Per hour, the most requests in any 60 seconds and how many were throttled."""
     return hourly_peak_load(Snapshot(spark, data_dir).responses())
 
 
 def failed_poll_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known price for every failed poll."""
+    """For each failed request, the price that a dashboard could have shown instead, and its age."""
     return last_known_prices(Snapshot(spark, data_dir).responses())

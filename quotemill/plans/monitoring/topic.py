@@ -44,7 +44,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         .groupBy("field", "kind")
         .agg(
             F.expr("count(*) AS n_messages"),
-            F.expr("count_if(coalesce(field_no = 0, kind = 'object')) AS n_objects_begun"),
+            F.expr("count_if(IF(field IS NULL, kind = 'object', field_no = 0)) AS n_objects_begun"),
             F.expr("min(msg_time) AS first_seen"),
             F.expr("max(msg_time) AS last_seen"),
         )
@@ -140,17 +140,17 @@ def narrowing_losses(messages: DataFrame) -> DataFrame:
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and balance per partition and hour, to size the topic."""
+    """Traffic per partition and hour; an uneven `share` reveals a hot partition."""
     return hourly_throughput(Snapshot(spark, data_dir).messages())
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types that producers send, and when unexpected ones first appeared."""
+    """A census of message keys and their JSON types, marking those outside the quote schema."""
     return field_census(Snapshot(spark, data_dir).messages())
 
 
 def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each ticker's quotes arrive out of order, to choose how long streams must wait."""
+    """Per ticker, how many quotes were sent after a newer one; a guide to watermark delays."""
     return measure_disorder(Snapshot(spark, data_dir).messages())
 
 
@@ -160,10 +160,10 @@ def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def producer_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes stamped by a clock in another time zone, with their corrected time."""
+    """Quotes whose time is a whole zone offset away from their send time, and that time in UTC."""
     return zone_shifted_quotes(Snapshot(spark, data_dir).messages())
 
 
 def precision_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers whose prices 32-bit storage changes, and by how much."""
+    """Per ticker, how many prices FLOAT columns alter, and how many by half a cent or more."""
     return narrowing_losses(Snapshot(spark, data_dir).messages())

@@ -137,7 +137,9 @@ class FolderTopic:
         messages = reader.parquet(self.path)
         saved = Location(self.spark, f"{checkpoint}/start-offsets.json")
         start = json.loads(saved.remember(lambda: json.dumps(self._resolve(options.start))))
-        return messages.where(F.col("msg_offset") >= _offset_in(start)) if start else messages
+        if not start:
+            return messages
+        return messages.where(F.col("msg_offset") >= F.coalesce(_offset_in(start), "msg_offset"))
 
     @short_lived()
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -153,7 +155,7 @@ class FolderTopic:
         numbered = number_rows(placed, {"number": "msg_partition"}).withColumns(
             {"topic": F.lit(self.name), "msg_time_type": F.lit(0)}
         )
-        offset = F.col("number") + _offset_in(self.end_offsets())
+        offset = F.col("number") + F.coalesce(_offset_in(self.end_offsets()), F.lit(0))
         self.deliver(numbered.withColumn("msg_offset", offset).drop("number"), delivery)
 
     def deliver(self, messages: DataFrame, delivery: str) -> None:
@@ -201,7 +203,7 @@ def _collect_offsets(per_partition: DataFrame) -> Offsets:
 
 
 def _offset_in(offsets: Offsets) -> Column:
-    """The entry of `offsets` for a row's topic and partition, or 0."""
+    """The entry of `offsets` for a row's topic and partition, or null."""
     lookup = F.from_json(F.lit(json.dumps(offsets)), "MAP<STRING, MAP<STRING, BIGINT>>")
     of_topic = F.try_element_at(lookup, F.col("topic"))
-    return F.coalesce(F.try_element_at(of_topic, F.expr("string(msg_partition)")), F.lit(0))
+    return F.try_element_at(of_topic, F.expr("string(msg_partition)"))

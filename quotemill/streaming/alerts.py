@@ -61,5 +61,5 @@ def raise_alerts(
 def price_alerts_stream(
     spark: SparkSession, data_dir: str, threshold_pct: float = 1.0
 ) -> DataFrame:
-    """Stream the topic and return one alert per ticker, day and side that moved far enough."""
+    """The first message per ticker, day and direction that was 1 percent or more off the open."""
     return replay(Snapshot(spark, data_dir), raise_alerts, threshold_pct=threshold_pct)

@@ -86,11 +86,11 @@ def _upserted(quotes: DataFrame, source: str, stored: DataFrame) -> DataFrame:
 
 
 def refine_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse, clean and enrich the topic into a curated table and return that table."""
+    """The curated table after streaming the whole topic: each valid quote once, enriched."""
     return replay(Snapshot(spark, data_dir), refine)
 
 
 def latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's current quote, filled from the landed table and updated from the topic."""
+    """The newest quote of each ticker; `source` tells whether it was landed or streamed."""
     snapshot = Snapshot(spark, data_dir)
     return replay(snapshot, track_current, landed_quotes=snapshot.quotes())

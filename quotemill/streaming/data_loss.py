@@ -88,6 +88,9 @@ def _gaps(edges: DataFrame) -> DataFrame:
 
 
 def data_loss_policy(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Land the topic in spite of vanished offsets and return the ranges that were lost."""
+    """The offset ranges that were gone when the topic was landed, with the times around them.
+
+    With `strict`, the first such range fails the job instead.
+    """
     reading = ReadOptions(fail_on_data_loss=strict)
     return replay(Snapshot(spark, data_dir), land_and_report_loss, reading)

@@ -131,10 +131,13 @@ def _paired(new: DataFrame, within: timedelta, horizon: int, waiting: DataFrame)
 
 
 def error_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and return the share of errors in every sliding quarter of an hour."""
+    """Messages and errors in 15-minute windows, five minutes apart, with incidents marked.
+
+    An incident is a window with at least three errors that are at least a quarter of it.
+    """
     return replay(Snapshot(spark, data_dir), watch_error_bursts)
 
 
 def error_recovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and return each error with the quote that healed it within two cycles."""
+    """Each error message with its ticker's next valid quote, if one came within ten minutes."""
     return replay(Snapshot(spark, data_dir), track_recoveries)

@@ -113,7 +113,7 @@ def kafka_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the whole topic in an empty table and return that table."""
+    """The landed table after streaming the whole topic into it: six fields per message."""
     folder = new_folder(spark, "landing")
     table = LandedTable(spark, f"{folder}/landed")
     land(Snapshot(spark, data_dir).topic(), table, StreamRun(f"{folder}/progress"))

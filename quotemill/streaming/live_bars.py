@@ -9,6 +9,7 @@ from quotemill.functions.clock import CYCLE, interval, micros
 from quotemill.operators.bars import bar_columns
 from quotemill.operators.messages import quoted_messages
 from quotemill.schemas import BAR_FIELDS, NUMBERS, QUOTE_FIELDS
+from quotemill.session import settings_applied
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
 from quotemill.streaming.replay import replay
@@ -16,6 +17,15 @@ from quotemill.streaming.run import StreamRun
 
 DEFAULT_PATIENCE = 2 * CYCLE
 
+# The state holds every distinct quote of a batch, which after an outage would not fit the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def on_time_quotes(messages: DataFrame, patience: timedelta) -> DataFrame:
     """The valid quotes sent within `patience` of their time, with a watermark that waits as long.
@@ -60,10 +70,14 @@ def stream_bars(
     patience: timedelta = DEFAULT_PATIENCE,
 ) -> DataFrame:
     """Append the topic's `closed_bars` to `folder`."""
-    return run.append_to(folder, closed_bars(run.read(topic), period, patience))
+    with settings_applied(topic.spark, _STATE_ON_DISK):
+        return run.append_to(folder, closed_bars(run.read(topic), period, patience))
 
 
 def quote_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into five-minute bars and return those that have closed."""
+    """The five-minute bars that a live chart would have been sent by the end of the topic.
+
+    A bar is sent once a quote ten minutes past its end has been seen.
+    """
     bars = replay(Snapshot(spark, data_dir), stream_bars)
     return bars.withColumnRenamed("period_start", "window_start")

@@ -18,6 +18,7 @@ from quotemill.workspace import new_folder
 DEFAULT_ROUNDS = 10
 DEFAULT_PAUSE = timedelta(seconds=5)
 
+_REPLAYED_PER_TICK = 5
 _POLL_SECONDS = 0.05
 
 
@@ -101,12 +102,15 @@ def quote_poll(
     rounds: int = DEFAULT_ROUNDS,
     pause: timedelta = DEFAULT_PAUSE,
 ) -> DataFrame:
-    """Replay a cycle of polls from recorded responses: one record per watched symbol and round."""
+    """The records of one polling cycle, per watched symbol and round, replayed from recordings.
+
+    The replay does not wait; `due_s` is when the round would have begun.
+    """
     snapshot = Snapshot(spark, data_dir)
     folder = new_folder(spark, "polling")
     service = QuoteService(replay_in_order(snapshot.responses(), rounds))
     poller = Poller(snapshot.watchlist(), service, FolderTopic(spark, f"{folder}/topic"), folder)
-    poller.run(rounds, pause=timedelta(0), rounds_per_tick=5)
+    poller.run(rounds, pause=timedelta(0), rounds_per_tick=_REPLAYED_PER_TICK)
     return poller.records().select(
         "symbol",
         "round_no",

@@ -44,5 +44,5 @@ def watch(
 
 
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the whole topic go by and return the final preview of its 20 newest messages."""
+    """The live preview as it stands at the end of the topic: its 20 newest messages, ranked."""
     return replay(Snapshot(spark, data_dir), watch)

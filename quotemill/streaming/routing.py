@@ -39,5 +39,5 @@ def read_route(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def error_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort every message into quote, error or malformed, and return the three outputs."""
+    """The route of each message (quote, error or malformed), read back from the three outputs."""
     return replay(Snapshot(spark, data_dir), route).select(*POSITION, "route", "symbol", "error")

@@ -51,5 +51,5 @@ def track_sessions(
 
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and return every ticker's sessions that have ended in silence."""
+    """Each ticker's finished stretches of activity; ten quiet minutes end one."""
     return replay(Snapshot(spark, data_dir), track_sessions)

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 

@@ -7,7 +7,7 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.plans.curation.history import quote_history
-from quotemill.schemas import BAR_FIELDS, BARS, SERVED
+from quotemill.schemas import BAR_FIELDS, BARS, LANDED, SERVED
 from quotemill.sources.database import DatabaseTable
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import FolderTopic
@@ -85,6 +85,27 @@ def test_a_versioned_table_is_landed_compacted_backfilled_and_thinned(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
 
 
+def test_topic_maintenance_writes_where_it_is_told(spark, frame, tmp_path):
+    feed, noon = Feed(spark, tmp_path), datetime(2025, 1, 20, 12)
+    # The token is made up for this test.
+    values = quote_json("A", 1, noon), quote_json("A", "2", noon), b'{"error":"token=made-up"}'
+    feed.send((noon, value) for value in values)
+    frame(LANDED, [("A", 3.0, None, None, None, "2025-01-20")]).write.parquet(f"{tmp_path}/landed")
+    topic = f"--topic-dir {feed.topic.path}"
+    for name in "scrub", "rekey", "repair":
+        quotemill(f"{name} {topic} --output {tmp_path}/{name}")
+    quotemill(f"merge-history {topic} --landed {tmp_path}/landed --output {tmp_path}/history")
+
+    scrubbed = FolderTopic(spark, f"{tmp_path}/scrub").read().where("msg_offset = 2")
+    assert_rows(scrubbed.select("msg_value"), [(b'{"error":"token=***"}',)])
+    rekeyed = FolderTopic(spark, f"{tmp_path}/rekey").read()
+    assert_rows(rekeyed.select("msg_key", "msg_value"), [(b"A", values[0])])
+    recovered = versioned_landed(spark, f"{tmp_path}/repair/recovered").read()
+    assert_rows(recovered.select("price", "timestamp"), [(2, str(noon))])
+    bars = VersionedTable(spark, f"{tmp_path}/history/bars", f"{BARS}, month DATE", "month").read()
+    assert_rows(bars.select(*BAR_FIELDS), [(3, 3, 1, 1, 2)])
+
+
 def test_named_jobs_are_listed_and_take_parameters(spark, awkward_dir, tmp_path, capsys):
     quotemill("jobs")
     assert "top_movers" in capsys.readouterr().out

@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from quotemill.operators.messages import parse_messages
+from quotemill.operators.quotes import clean_quotes
 from quotemill.schemas import POSITION
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import ReadOptions
@@ -92,6 +94,15 @@ def test_a_bar_is_emitted_once_and_a_late_quote_cannot_reopen_it(feed):
     assert closed() == [(at(0), 2, 12), (at(5), 1, 11), (at(30), 1, 13)]
 
 
+def test_a_cleaned_stream_drops_repeats_across_restarts(feed):
+    def clean(topic, folder, run):
+        return run.append_to(folder, clean_quotes(parse_messages(run.read(topic))))
+
+    for zero in 0.0, -0.0:
+        feed.send([(TEN, quote_json("A", 10, TEN, low=zero)), quote(1, 11), quote(2, -1)])
+        assert_rows(feed.consume(clean).select("price"), [(10,), (11,)])
+
+
 def test_an_error_that_arrives_after_its_recovery_is_still_paired(feed):
     feed.send([quote(1, 10), quote(5, 10)])
     feed.consume(errors.track_recoveries)

@@ -91,6 +91,14 @@ def test_a_following_run_stops_at_its_time_limit(spark, feed):
     assert not spark.streams.active
 
 
+def test_the_table_format_is_a_parameter(spark, feed, tmp_path):
+    table = LandedTable(spark, feed.output, file_format="orc")
+    send_prices(feed, 1, 2)
+    land(feed.topic, table, feed.run)
+    assert prices(table) == [1, 2]
+    assert list((tmp_path / "output").glob("*.orc"))
+
+
 def test_each_batch_is_one_version_and_a_replay_is_none(spark, feed):
     table = versioned_landed(spark, feed.output, by_day=True)
     for delivery in (1, None), (3,):

@@ -98,7 +98,7 @@ def test_compaction_that_loses_a_row_is_not_committed(spark, frame, tmp_path, mo
 def test_repairs_are_written_as_landed_rows_and_the_rest_raw(spark, snapshot, tmp_path):
     recovered = VersionedTable(spark, str(tmp_path / "recovered"), LANDED)
     quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), dead_letters.DEAD_LETTERS)
-    attempts = dead_letters.repair(snapshot.messages(), recovered, quarantine)
+    attempts = dead_letters.repair(snapshot.messages(), str(tmp_path))
     repaired = attempts.where("repaired").select(*QUOTE_FIELDS)
     assert_rows(valid_quotes(recovered.read()), rows_of(repaired))
     rest = attempts.where("NOT repaired").join(snapshot.messages(), list(POSITION))

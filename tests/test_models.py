@@ -77,6 +77,12 @@ def test_degenerate_returns_give_fewer_clusters_and_no_factor(frame):
     assert rows_of(clusters.cluster_symbols(two_kinds).select("cluster")) == [(0,), (0,), (1,)]
 
 
+def test_five_distinct_points_give_five_clusters_however_uneven_their_distances(frame):
+    levels = [0.0] * 30 + [1e-7, 1e-5, 1e-3, 1e-1]
+    returns = frame(RETURNS, as_returns({f"S{i}": [level] * 20 for i, level in enumerate(levels)}))
+    assert clusters.cluster_symbols(returns).select("cluster").distinct().count() == 5
+
+
 def test_move_forecasts_keep_up_with_a_line_on_the_recent_mean(spark, data_dir):
     examples = run_sql(
         data_dir,

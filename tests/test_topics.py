@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from datetime import datetime
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -65,6 +66,17 @@ def test_kafka_reads_from_the_start_and_tolerates_loss_by_default(spark):
     assert (strict["failOnDataLoss"], strict["maxOffsetsPerTrigger"]) == ("true", "1000")
 
 
+def test_publishing_to_kafka_hands_over_keys_and_values(spark, frame, monkeypatch):
+    messages, writer, written = frame(OUTGOING, [(b"k", b"v", NOON)]), Mock(), []
+    spy = property(lambda rows: written.append(rows) or writer)
+    monkeypatch.setattr(type(messages), "write", spy)
+    KafkaTopic(spark, "broker:9092", "quotes").publish(messages, "first")
+
+    assert written[0].toArrow().to_pylist() == [{"key": b"k", "value": b"v"}]
+    options = {"kafka.bootstrap.servers": "broker:9092", "topic": "quotes"}
+    assert writer.mock_calls == call.format("kafka").options(**options).save().call_list()
+
+
 def test_kafka_records_get_the_columns_of_a_folder_topic(frame):
     records = frame(
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
