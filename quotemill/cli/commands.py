@@ -1,6 +1,6 @@
 """The commands: each connects one job to the services and tables that its options name."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import datetime
 from uuid import uuid4
@@ -34,6 +34,7 @@ from quotemill.plans.maintenance.serving import drop_copies, export_missing
 from quotemill.plans.maintenance.topic import rekey, scrub_tokens
 from quotemill.schemas import BARS, RESPONSES
 from quotemill.sources.topics import DEFAULT_PARTITIONS
+from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming import alerts, curation, data_loss, errors, live_bars, preview, sessions
 from quotemill.streaming.landing import archive, land, land_versions
 from quotemill.streaming.polling import Poller
@@ -99,7 +100,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 @command("poll", add_service, add_polling, add_topic, option("--progress", required=True))
 def _poll(spark: SparkSession, args: Namespace) -> None:
-    """Fetch and publish on a timer."""
+    """Fetch and publish on a timer; rounds count on from those saved in --progress."""
     watchlist, topic = options.watchlist(spark, args), options.topic(spark, args)
     poller = Poller(watchlist, options.service(args), topic, args.progress)
     poller.run(args.rounds or None, args.pause)
@@ -208,23 +209,31 @@ def _retain(spark: SparkSession, args: Namespace) -> None:
     apply_retention(options.landed(spark, args), args.cutoff)
 
 
-@command("sql", option("statement"), _ANY_LANDED, _OUTPUT)
+@command(
+    "sql",
+    option("statement"),
+    _ANY_LANDED,
+    options.assignments("--table", "name and folder of a further versioned table"),
+    _OUTPUT,
+)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over landed_quotes, clean_quotes and quote_history."""
     register_views(options.landed(spark, args).read())
+    for name, folder in args.table:
+        VersionedTable.open(spark, folder).read().createOrReplaceTempView(name)
     _present(spark.sql(args.statement), args.output)
 
 
-@command("jobs")
-def _jobs(spark: SparkSession, args: Namespace) -> None:
-    """List the named jobs."""
-    for name, job in catalog.jobs().items():
-        print(f"{name:26}{catalog.purpose(job)}")
+def _add_job(parser: ArgumentParser) -> None:
+    jobs = catalog.jobs()
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of those below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:26}{catalog.purpose(job)}" for name, job in jobs.items())
 
 
 @command(
     "run",
-    option("job", choices=catalog.jobs(), metavar="JOB"),
+    _add_job,
     option("data_dir", help="snapshot folder"),
     options.assignments("--set", "parameter of the job"),
     _OUTPUT,

@@ -32,10 +32,14 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """`moment` in UTC; one without a zone is taken to be in UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a `moment` without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return F.expr(f"timestamp_micros({micros(aware - _EPOCH)})")
+    """A timestamp literal that depends on neither the session's zone nor the machine's."""
+    return F.expr(f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})")
 
 
 def read_time(text: str) -> Column:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, instant, period_start
+from quotemill.functions.clock import CYCLE, as_utc, instant, period_start
 from quotemill.operators.bars import price_bars, quotes_within
 from quotemill.operators.messages import parse_messages
 from quotemill.operators.quotes import latest_quotes, valid_quotes, with_day, with_time
@@ -104,9 +104,14 @@ def thin_old_quotes(landed: DataFrame, cutoff: datetime) -> DataFrame:
     return _restore_time_text(recent).union(_restore_time_text(thinned))
 
 
-def apply_retention(landed: Table, cutoff: datetime) -> None:
-    """Apply `thin_old_quotes` to a table in one atomic step."""
-    landed.rewrite(lambda rows: with_day(thin_old_quotes(rows, cutoff)))
+def apply_retention(landed: VersionedTable, cutoff: datetime) -> None:
+    """Apply `thin_old_quotes` in one atomic step; in a table by day, to the old days only."""
+    last_day = as_utc(cutoff).date().isoformat()
+    old_days = [day for day in landed.partitions() if day <= last_day]
+    landed.rewrite(
+        lambda rows: with_day(thin_old_quotes(rows, cutoff)),
+        partitions=old_days if landed.partition_by else None,
+    )
 
 
 def _keep_time_text(landed: DataFrame) -> DataFrame:

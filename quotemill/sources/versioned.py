@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Version:
+    schema: str
+    partition_by: str | None
     number: int = -1
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def read(cls, file: Location) -> _Version:
+        return cls(**json.loads(file.read_text()))
+
     def includes(self, batch: BatchId | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.writer, -1)
 
@@ -49,10 +56,21 @@ class VersionedTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._empty = _Version(schema, partition_by)
         self._write_options = write_options or {}
         self._data = Location(spark, f"{path}/data").absolute()
         self._log = Location(spark, f"{path}/versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the schema and layout that it was written with."""
+        log = Location(spark, f"{path}/versions")
+        names = log.names()
+        if not names:
+            raise FileNotFoundError(f"There is no versioned table at {path}")
+        latest = _Version.read(log / names[-1])
+        return cls(spark, path, latest.schema, latest.partition_by)
+
     def versions(self) -> list[int]:
         """The committed version numbers, from 0."""
         return [int(name.removesuffix(".json")) for name in self._log.names()]
@@ -68,8 +86,8 @@ class VersionedTable:
         return self._scan([folder for folder in latest.folders if folder not in earlier])
 
     def start_from(self, source: str) -> VersionedTable:
-        """Take the unpartitioned Parquet data at `source` as version 0, without copying it."""
-        self._commit(_Version(), [source], None)
+        """Refer to unpartitioned Parquet data, which must stay as it is, as version 0."""
+        self._commit(self._empty, [Location(self.spark, source).absolute()], None)
         return self
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
@@ -106,6 +124,11 @@ class VersionedTable:
             verify(self._scan(written))
         self._commit(base, sorted(set(base.folders) - set(replaced)) + written, batch)
 
+    def partitions(self) -> list[str]:
+        """The table's non-null partitions, as text."""
+        names = {_partition_name(folder) for folder in self._load().folders if self.partition_by}
+        return sorted(names - {_NULL_PARTITION})
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall in."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
@@ -123,7 +146,7 @@ class VersionedTable:
         if partitions is None:
             return folders
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        return [folder for folder in folders if _partition_name(folder) in wanted]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -132,7 +155,11 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*folders).select(*self.schema.names)
+        # A stream's output folder must be read on its own, or Spark ignores its commit log.
+        own = [folder for folder in folders if folder.startswith(self._data)]
+        groups = [own, *([folder] for folder in set(folders) - set(own))]
+        scans = (reader.parquet(*group).select(*self.schema.names) for group in groups if group)
+        return reduce(DataFrame.union, scans)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{self._data}/commit=c{uuid4().hex}"
@@ -149,13 +176,20 @@ class VersionedTable:
         if number is None:
             number = max(self.versions(), default=None)
         if number is None:
-            return _Version()
-        return _Version(**json.loads(self._file(number).read_text()))
+            return self._empty
+        version = _Version.read(self._file(number))
+        if version.partition_by != self.partition_by:
+            raise ValueError(f"{self._data} is partitioned by {version.partition_by}")
+        return version
 
     def _commit(self, base: _Version, folders: list[str], batch: BatchId | None) -> None:
         last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        version = _Version(base.number + 1, folders, last_batches)
+        version = replace(base, number=base.number + 1, folders=folders, last_batches=last_batches)
         self._file(version.number).create_text(json.dumps(asdict(version)))
 
     def _file(self, number: int) -> Location:
         return self._log / f"{number:010d}.json"
+
+
+def _partition_name(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -47,8 +47,8 @@ def test_a_polling_cycle_serves_failed_requests_without_the_token(spark, tmp_pat
     # The token is made up, and no request can leave the machine with this URL scheme.
     monkeypatch.setenv("QUOTE_TOKEN", "made-up")
     quotemill(
-        "cycle 1 --symbols A B --service-url none://quotes --token-env QUOTE_TOKEN --rounds 2 "
-        f"--pause 0s --topic-dir {tmp_path}/topic --landed {tmp_path}/landed "
+        "cycle 202502251325 --symbols A B --service-url none://quotes --token-env QUOTE_TOKEN "
+        f"--rounds 2 --pause 0s --topic-dir {tmp_path}/topic --landed {tmp_path}/landed "
         f"--serving-dir {tmp_path} --table served --progress {tmp_path}/progress"
     )
     served = VersionedTable(spark, f"{tmp_path}/served", SERVED).read()
@@ -102,12 +102,14 @@ def test_topic_maintenance_writes_where_it_is_told(spark, frame, tmp_path):
     assert_rows(rekeyed.select("msg_key", "msg_value"), [(b"A", values[0])])
     recovered = versioned_landed(spark, f"{tmp_path}/repair/recovered").read()
     assert_rows(recovered.select("price", "timestamp"), [(2, str(noon))])
-    bars = VersionedTable(spark, f"{tmp_path}/history/bars", f"{BARS}, month DATE", "month").read()
-    assert_rows(bars.select(*BAR_FIELDS), [(3, 3, 1, 1, 2)])
+    tables = f"--landed {tmp_path}/landed --table bars={tmp_path}/history/bars"
+    quotemill(f"sql 'SELECT * FROM bars' {tables} --output {tmp_path}/bars")
+    assert_rows(spark.read.parquet(f"{tmp_path}/bars").select(*BAR_FIELDS), [(3, 3, 1, 1, 2)])
 
 
 def test_named_jobs_are_listed_and_take_parameters(spark, awkward_dir, tmp_path, capsys):
-    quotemill("jobs")
+    with pytest.raises(SystemExit):
+        quotemill("run --help")
     assert "top_movers" in capsys.readouterr().out
     quotemill(f"run top_movers {awkward_dir} --set top=2 --output {tmp_path}/movers")
     assert_rows(spark.read.parquet(f"{tmp_path}/movers").select("rank").distinct(), [(1,), (2,)])

@@ -42,7 +42,7 @@ def prices(table) -> list[float]:
     return sorted(row.price for row in table.read().collect())
 
 
-def test_restarts_land_nothing_twice_and_stray_files_are_ignored(feed, table, tmp_path):
+def test_restarts_land_nothing_twice_and_stray_files_are_ignored(spark, feed, table, tmp_path):
     send_prices(feed, 1, 2)
     for _ in range(2):
         assert land(feed.topic, table, feed.run)
@@ -56,6 +56,10 @@ def test_restarts_land_nothing_twice_and_stray_files_are_ignored(feed, table, tm
     land(feed.topic, table, feed.run)
     assert prices(table) == [1, 2, 3]
 
+    copy = versioned_landed(spark, str(tmp_path / "copy")).start_from(table.path)
+    copy.append(table.read())
+    assert prices(copy) == [1, 1, 2, 2, 3, 3]
+
 
 @pytest.mark.parametrize(
     "start, expected",

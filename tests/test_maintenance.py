@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -52,6 +52,16 @@ def test_a_second_retention_run_changes_nothing(snapshot):
     assert_rows(table.read(2), rows_of(table.read(1)))
 
 
+def test_retention_leaves_the_files_of_recent_days_alone(snapshot, tmp_path):
+    rows, cutoff = snapshot.landed().where("symbol IN ('HOT', 'AAA')"), datetime(2024, 12, 23, 6)
+    table = landed.compact(rows, str(tmp_path))
+    recent = [date(2025, 1, 6), None]
+    before = table.read(partitions=recent).inputFiles()
+    landed.apply_retention(table, cutoff)
+    assert before and set(table.read(partitions=recent).inputFiles()) == set(before)
+    assert_rows(table.read().drop("day"), rows_of(landed.thin_old_quotes(rows, cutoff)))
+
+
 def test_storing_history_again_leaves_one_row_per_bar(spark, snapshot, tmp_path):
     table = VersionedTable(spark, str(tmp_path), BARS)
     for _ in range(2):

@@ -107,6 +107,15 @@ def test_versions_never_change_and_partitions_are_replaced_alone(spark, frame, t
     assert len(table.superseded_folders(oldest_kept=1)) == 2
 
 
+def test_a_table_remembers_its_schema_and_layout(spark, frame, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.open(spark, str(tmp_path))
+    VersionedTable(spark, str(tmp_path), DATED, "day").append(frame(DATED, [(1, MONDAY)]))
+    assert_rows(VersionedTable.open(spark, str(tmp_path)).read(), [(1, MONDAY)])
+    with pytest.raises(ValueError, match="partitioned by day"):
+        VersionedTable(spark, str(tmp_path), DATED).read()
+
+
 def test_an_overtaken_rewrite_fails_rather_than_lose_rows(spark, frame, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DATED)
 
