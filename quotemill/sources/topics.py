@@ -21,6 +21,9 @@ from quotemill.workspace import short_lived
 
 DEFAULT_PARTITIONS = 3
 
+# A longer backlog of one Kafka partition, such as that of the busiest key, is read in parallel.
+_MESSAGES_PER_TASK = 1_000_000
+
 # Topic -> partition -> the next offset to read.
 Offsets = Mapping[str, Mapping[int, int]]
 
@@ -68,7 +71,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._connection, subscribe=self.name)
+        reader = self.spark.read.format("kafka").options(**self._subscription)
         return from_kafka_columns(reader.load())
 
     def stream(self, checkpoint: str, options: ReadOptions) -> DataFrame:
@@ -80,8 +83,7 @@ class KafkaTopic:
         start = options.start
         limit = {"maxOffsetsPerTrigger": str(options.batch_limit)} if options.batch_limit else {}
         return {
-            **self._connection,
-            "subscribe": self.name,
+            **self._subscription,
             "startingOffsets": start if isinstance(start, str) else json.dumps(start),
             "failOnDataLoss": str(options.fail_on_data_loss).lower(),
             **limit,
@@ -96,6 +98,11 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
+    @property
+    def _subscription(self) -> dict[str, str]:
+        reading = {"subscribe": self.name, "maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
+        return reading | self._connection
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the connector's columns, one of which would clash with a quote's `timestamp`."""

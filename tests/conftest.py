@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from quotemill.session import build_session
+from quotemill.session import build_session, settings_applied
 from tests.snapshots import arrow_table, awkward_tables, write_snapshot
 
 
@@ -58,3 +58,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small data spread over all partitions, and Arrow batches tiny."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings_applied(spark, settings):
+        yield

@@ -42,7 +42,7 @@ def test_daily_price_lines(spark, data_dir):
 
 
 @pytest.mark.parametrize("max_points", [1000, 45], ids=["whole", "split"])
-def test_ties_close_calls_and_long_lines(frame, max_points):
+def test_ties_close_calls_and_long_lines(frame, many_tasks, max_points):
     rng = random.Random(3)
     day = 86_399_999_999
     lines = {

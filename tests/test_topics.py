@@ -57,6 +57,7 @@ def test_kafka_reads_from_the_start_and_tolerates_loss_by_default(spark):
     assert topic.stream_options(ReadOptions()) == {
         "kafka.bootstrap.servers": "broker:9092",
         "minPartitions": "64",
+        "maxRecordsPerPartition": "1000000",
         "subscribe": "quotes",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
