@@ -14,6 +14,7 @@ from quotemill.operators.numbering import number_rows, sorted_series
 from quotemill.operators.percentiles import exact_percentiles
 from quotemill.operators.series import Series, as_of_join
 from quotemill.operators.smoothing import with_exponential_averages
+from quotemill.session import settings_applied
 from tests.comparing import assert_rows, rows_of
 
 SCHEMA = "key STRING, at BIGINT, value BIGINT"
@@ -39,6 +40,17 @@ def fold(values: list) -> tuple:
 AGGREGATES = {"total": ("sum", "value"), "least": ("min", "value"), "most": ("max", "value")}
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small data spread over all partitions, and Arrow batches tiny."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings_applied(spark, settings):
+        yield
+
+
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_running(frame, strictly_before):
     rows = make_rows(unique=False)
