@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import HOUR, MICROSECOND, micros, period_start, utc_day
-from quotemill.operators.joins import join_lookup
 
 
 def bar_columns(time: str, period: timedelta) -> list[Column]:
@@ -62,13 +61,6 @@ def merge_bars(bars: DataFrame, start: Column, *keys: str) -> DataFrame:
     )
 
 
-def quotes_within(quotes: DataFrame, bars: DataFrame, period: timedelta) -> DataFrame:
-    """The quotes that fall in one of `bars`, which are of length `period`."""
-    keys = ["symbol", "period_start"]
-    keyed = quotes.withColumn("period_start", period_start("timestamp", period))
-    return join_lookup(keyed, bars.select(*keys), keys, "left_semi").select(*quotes.columns)
-
-
 def daily_closes(quotes: DataFrame) -> DataFrame:
     """Each symbol's last price per day, already partitioned by symbol for what follows."""
     return (

@@ -1,9 +1,9 @@
 """Finding every strongly correlated pair of symbols, without making a row for each pair.
 
-Each pair is correlated over its own common days, so no hash or bound can rule pairs out without
-losing some. Symbols are dealt into blocks instead, and one task compares two blocks by a few
-matrix products and emits only what passes. Arithmetic grows with the square of the number of
-symbols; memory per task stays fixed, and nothing grows with the number of quotes.
+Each pair is correlated over its own common days, so hashing whole series would miss some.
+Symbols are dealt into blocks instead, and a task compares two blocks, a tile, by a few matrix
+products and emits only what passes. Arithmetic grows with the square of the number of symbols;
+memory per task stays fixed, and nothing grows with the number of quotes.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.matrices import days_in, return_matrix
+from quotemill.operators.matrices import return_matrix, shared_days
 
 PAIRS = "symbol_a STRING, symbol_b STRING, n_days BIGINT, correlation DOUBLE"
 
@@ -73,6 +73,7 @@ class CorrelationSearch:
         )
 
     def _tile_links(self, tile: pa.Table) -> pa.Table:
+        """Each symbol with the least one that the tile's pairs connect it to."""
         a, b, _, _ = self._search(tile)
         root = np.arange(len(tile))
         while (root[a] != root[b]).any():
@@ -85,9 +86,10 @@ class CorrelationSearch:
 
     def _search(self, tile: pa.Table) -> tuple[np.ndarray, ...]:
         """Row numbers, common days and correlation of the tile's pairs that pass."""
-        returns = return_matrix(tile, days_in(tile), np.nan)
+        returns = return_matrix(tile, shared_days(tile), np.nan)
         block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-        left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+        eligible = (~np.isnan(returns)).sum(axis=1) >= self.min_days
+        left, right = (np.flatnonzero(eligible & side) for side in (block <= other, block >= other))
         possible = self._screen(returns[left], returns[right])
         i, j = np.nonzero(np.triu(possible, 1) if block[0] == other[0] else possible)
         a, b = left[i], right[j]
@@ -101,6 +103,8 @@ class CorrelationSearch:
 
     def _screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which rows of `left` and `right` could pass, giving rounding the benefit of the doubt."""
+        if not left.size or not right.size:
+            return np.zeros((len(left), len(right)), bool)
         y, has_y = (matrix.T.copy() for matrix in _normalised(right))
         y_squared = y**2
         least = self.threshold - _MARGIN_PER_DAY * len(y)

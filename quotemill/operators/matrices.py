@@ -5,18 +5,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def days_in(series: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The sorted distinct days in rows from `return_series`."""
-    return np.unique(pc.list_flatten(series["days"]).to_numpy())
+def shared_days(series: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The sorted days that occur in at least two of these rows from `return_series`."""
+    days, counts = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_counts=True)
+    return days[counts > 1]
 
 
 def return_matrix(
     series: pa.RecordBatch | pa.Table, days: np.ndarray, missing: float
 ) -> np.ndarray:
-    """One row per symbol and one column for each of the sorted `days`, which cover all series."""
-    lengths = pc.list_value_length(series["days"]).to_numpy()
-    rows = np.repeat(np.arange(len(series)), lengths)
-    columns = np.searchsorted(days, pc.list_flatten(series["days"]).to_numpy())
+    """One row per symbol and one column for each of the sorted `days`."""
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+    own_days, returns = (pc.list_flatten(series[name]).to_numpy() for name in ("days", "returns"))
+    wanted = np.isin(own_days, days)
     matrix = np.full((len(series), len(days)), missing, float)
-    matrix[rows, columns] = pc.list_flatten(series["returns"]).to_numpy()
+    matrix[rows[wanted], np.searchsorted(days, own_days[wanted])] = returns[wanted]
     return matrix

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.series import Series
 from quotemill.workspace import materialize
 
@@ -43,6 +44,6 @@ def number_rows(rows: DataFrame, counters: Mapping[str, str]) -> DataFrame:
             .agg(F.expr("count(*) AS n_rows"), F.expr("max(row_id) AS last_id"))
             .select(group, "chunk", (through - F.expr("last_id + 1")).alias(name))
         )
-        numbered = numbered.join(shifts, [group, "chunk"])
+        numbered = join_lookup(numbered, shifts, [group, "chunk"])
     shifted = {name: F.expr(f"row_id + {name}") for name in counters}
     return numbered.withColumns(shifted).drop("chunk", "row_id")

@@ -50,22 +50,6 @@ def clean_quotes(landed: DataFrame, patience: timedelta = 2 * CYCLE) -> DataFram
     return quotes.distinct()
 
 
-def unseen_quotes(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct `incoming` quotes that are not among the `known` ones.
-
-    One aggregation over both replaces a distinct and an anti join, and merges copies before they
-    are shuffled.
-    """
-    return (
-        incoming.selectExpr(*QUOTE_FIELDS, "false AS seen")
-        .unionByName(known.selectExpr(*QUOTE_FIELDS, "true AS seen"))
-        .groupBy(*QUOTE_FIELDS)
-        .agg(F.max("seen").alias("seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
-
-
 def enrich(quotes: DataFrame) -> DataFrame:
     """Add the day, the change since the open and the day's range, computed in 64 bits."""
     change = "(double(price) - double(open))"

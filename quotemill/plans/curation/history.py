@@ -9,7 +9,8 @@ from quotemill.functions.clock import CYCLE, DAY, HOUR, WEEK, month_start, perio
 from quotemill.operators.bars import merge_bars, price_bars
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.messages import quoted_messages
-from quotemill.operators.quotes import clean_quotes, unseen_quotes
+from quotemill.operators.overlap import unseen_quotes
+from quotemill.operators.quotes import clean_quotes
 from quotemill.schemas import BAR_FIELDS, BARS, QUOTE_FIELDS, QUOTES
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
@@ -31,17 +32,18 @@ class DailyHistory:
 
     A bar's count cannot tell a repeat from a new quote, so merged quotes are kept beside the
     bars. Both tables are laid out by month, and a merge rewrites only the months it touches.
+    If `base` comes from a table laid out by `day`, it also reads only those months.
     """
 
     def __init__(self, base: DataFrame, folder: str):
         spark = base.sparkSession
-        self._base = base.select(*QUOTE_FIELDS)
+        self._base = base
         self._merged = VersionedTable(spark, f"{folder}/merged", _MERGED_QUOTES, "month")
         self.bars = VersionedTable(spark, f"{folder}/bars", _DAILY_BARS, "month")
 
     def build(self) -> None:
         """Compute all bars afresh."""
-        self.bars.rewrite(lambda _: _daily_bars(self._known()))
+        self.bars.rewrite(lambda _: _daily_bars(_together(self._base, self._merged.read())))
 
     @short_lived()
     def merge(self, quotes: DataFrame) -> None:
@@ -67,8 +69,15 @@ class DailyHistory:
         compared = self.bars.read().join(before, _BAR_KEY, "left")
         return compared.selectExpr(*_BAR_KEY, *BAR_FIELDS, action)
 
-    def _known(self, months: list | None = None) -> DataFrame:
-        return self._base.unionByName(self._merged.read(partitions=months).drop("month"))
+    def _known(self, months: list) -> DataFrame:
+        base = self._base
+        if "day" in base.columns:
+            base = base.where(F.trunc("day", "month").isin(months))
+        return _together(base, self._merged.read(partitions=months))
+
+
+def _together(quotes: DataFrame, more: DataFrame) -> DataFrame:
+    return quotes.select(*QUOTE_FIELDS).union(more.select(*QUOTE_FIELDS))
 
 
 def _dated(rows: DataFrame, time: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, as_utc, instant, period_start
-from quotemill.operators.bars import price_bars, quotes_within
 from quotemill.operators.messages import parse_messages
+from quotemill.operators.overlap import quotes_near
 from quotemill.operators.quotes import latest_quotes, valid_quotes, with_day, with_time
 from quotemill.schemas import LANDED, LANDED_BY_DAY, NUMBERS, POSITION, QUOTE_FIELDS, SEND_ORDER
 from quotemill.session import settings_applied
@@ -38,10 +38,9 @@ def backfill(messages: DataFrame, landed: Table) -> DataFrame:
         *QUOTE_FIELDS, F.struct(*SEND_ORDER, "time_text").alias("message")
     )
     carried = materialize(carried, "carried")
-    firsts = carried.groupBy(*reversed(QUOTE_FIELDS)).agg(F.min("message").alias("message"))
-    nearby = quotes_within(valid_quotes(landed.read()), price_bars(carried, CYCLE), CYCLE)
-    known = nearby.select(*QUOTE_FIELDS).distinct()
-    same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in reversed(QUOTE_FIELDS)))
+    firsts = carried.groupBy(*QUOTE_FIELDS).agg(F.min("message").alias("message"))
+    known = quotes_near(valid_quotes(landed.read()), carried).select(*QUOTE_FIELDS).distinct()
+    same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in QUOTE_FIELDS))
     absent = firsts.alias("new").join(known.alias("known"), same, "left_anti")
     missing = materialize(absent.select("message.*", *QUOTE_FIELDS), "backfill")
     landed.append(with_day(_restore_time_text(missing)))

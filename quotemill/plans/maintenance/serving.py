@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import utc_day
 from quotemill.operators.quotes import to_served
 from quotemill.schemas import QUOTE_FIELDS, SERVED
+from quotemill.session import SHUFFLE_PARTITIONS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
 
@@ -33,7 +34,7 @@ def repeat_rows(rows: DataFrame, times: str, per_task: int = 1_000_000) -> DataF
     many = (
         rows.where(f"{times} > {per_task}")
         .withColumn("dealt", F.expr(f"explode(sequence(0, {times} - 1, {per_task}))"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
         .withColumn(times, F.expr(f"least({times} - dealt, {per_task})"))
         .drop("dealt")
     )

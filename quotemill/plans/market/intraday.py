@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, DAY, HOUR, SECOND, micros, utc_day
-from quotemill.operators.bars import price_bars, quotes_within
+from quotemill.operators.bars import price_bars
+from quotemill.operators.overlap import quotes_within
 from quotemill.operators.quotes import ticks
 from quotemill.operators.series import Series
 from quotemill.operators.simplify import LineSimplifier
@@ -119,7 +120,7 @@ def trailing_prices(quotes: DataFrame, span: timedelta = HOUR) -> DataFrame:
 def weigh_by_time(quotes: DataFrame, max_weight: timedelta = CYCLE) -> DataFrame:
     """Daily mean prices, each tick weighted by how long it stood, up to `max_weight` or midnight.
 
-    Ticks are weighed slice by slice, but for each slice's last, which waits for the next slice.
+    Ticks are weighed slice by slice, except each slice's last, which waits for the next slice.
     """
     cap = micros(max_weight)
     stood = F.lead("position").over(_PRICE_LINE.within_slice()) - F.col("position")

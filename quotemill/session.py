@@ -1,10 +1,12 @@
 """Session settings. The library works with any session; the command line builds its own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
@@ -27,7 +29,7 @@ def build_session(
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL `settings` within the block and put the earlier values back afterwards."""
+    """Apply SQL `settings` to the session, for all its threads, until the block ends."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -39,3 +41,17 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def state_settings(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> AbstractContextManager:
+    """`settings_applied` for starting a stream with state.
+
+    Such a stream keeps a store per shuffle partition and cannot merge them later. So a local
+    session that has not chosen their number gets one per core instead of Spark's 200.
+    """
+    context, settings = spark.sparkContext, dict(settings or {})
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        settings[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+    return settings_applied(spark, settings)

@@ -34,7 +34,8 @@ class ReadOptions:
 
     `start` applies only to a reader without saved progress; as offsets, Kafka needs it to name
     every partition. `fail_on_data_loss` stops the stream when messages vanish before it reads
-    them. `batch_limit` is the most messages in one micro-batch.
+    them. `batch_limit` is the most messages in one micro-batch, though a folder topic always
+    takes at least one file.
     """
 
     start: Literal["earliest", "latest"] | Offsets = "earliest"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
 from quotemill.operators.messages import is_error, parse_messages, quoted_messages
-from quotemill.operators.quotes import defect, enrich, latest_quotes, unseen_quotes, with_time
+from quotemill.operators.overlap import unseen_quotes
+from quotemill.operators.quotes import defect, enrich, latest_quotes, with_time
 from quotemill.schemas import POSITIONS, QUOTE_FIELDS, QUOTES, SEND_ORDER
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import BatchId

@@ -11,6 +11,7 @@ from quotemill.operators.messages import is_error, parse_messages
 from quotemill.operators.quotes import defect, with_time
 from quotemill.operators.series import as_of_join
 from quotemill.schemas import POSITION, POSITIONS, SEND_ORDER
+from quotemill.session import state_settings
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
@@ -66,7 +67,8 @@ def watch_error_bursts(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
             changed.count()
             table.rewrite(partial(_upserted, changed), batch)
 
-    run.each_batch(error_windows(run.read(topic)), write, mode="update")
+    with state_settings(topic.spark):
+        run.each_batch(error_windows(run.read(topic)), write, mode="update")
     return table.read()
 
 

@@ -9,7 +9,7 @@ from quotemill.functions.clock import CYCLE, interval, micros
 from quotemill.operators.bars import bar_columns
 from quotemill.operators.messages import quoted_messages
 from quotemill.schemas import BAR_FIELDS, NUMBERS, QUOTE_FIELDS
-from quotemill.session import settings_applied
+from quotemill.session import state_settings
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
 from quotemill.streaming.replay import replay
@@ -70,7 +70,7 @@ def stream_bars(
     patience: timedelta = DEFAULT_PATIENCE,
 ) -> DataFrame:
     """Append the topic's `closed_bars` to `folder`."""
-    with settings_applied(topic.spark, _STATE_ON_DISK):
+    with state_settings(topic.spark, _STATE_ON_DISK):
         return run.append_to(folder, closed_bars(run.read(topic), period, patience))
 
 

@@ -12,6 +12,7 @@ from quotemill.functions.clock import interval
 from quotemill.sources.files import Location
 from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import ReadOptions, Topic
+from quotemill.workspace import short_lived
 
 _POLL_SECONDS = 0.05
 
@@ -63,11 +64,12 @@ class StreamRun:
         """
         saved_id = Location(stream.sparkSession, f"{self.checkpoint}/writer-id")
         writer_id = saved_id.remember(lambda: uuid4().hex)
-        return self.write(
-            stream.writeStream.outputMode(mode).foreachBatch(
-                lambda rows, number: handle(rows, BatchId(writer_id, number))
-            )
-        )
+
+        @short_lived()
+        def on_batch(rows: DataFrame, number: int) -> None:
+            handle(rows, BatchId(writer_id, number))
+
+        return self.write(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
 
 def _finish_batch(query: StreamingQuery) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, MICROSECOND, interval
 from quotemill.operators.messages import quoted_messages
-from quotemill.session import settings_applied
+from quotemill.session import state_settings
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import Topic
 from quotemill.streaming.replay import replay
@@ -19,7 +19,8 @@ DEFAULT_SILENCE = 2 * CYCLE
 _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # Watermarks count whole milliseconds. On a clock stretched by this factor they count
-# microseconds, so a session ends exactly when the silence exceeds its limit.
+# microseconds, so a session ends exactly when the silence exceeds its limit. That clock has
+# room for send times from 1970 to 2262.
 _STRETCH = 1000
 
 
@@ -46,7 +47,7 @@ def track_sessions(
     topic: Topic, folder: str, run: StreamRun, silence: timedelta = DEFAULT_SILENCE
 ) -> DataFrame:
     """Append the topic's `ended_sessions` to `folder`."""
-    with settings_applied(topic.spark, _MERGE_EARLY):
+    with state_settings(topic.spark, _MERGE_EARLY):
         return run.append_to(folder, ended_sessions(run.read(topic), silence))
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from quotemill.operators.messages import quoted_messages
-from quotemill.operators.quotes import to_served, valid_quotes, with_time
+from quotemill.operators.quotes import to_served, valid_quotes, with_day, with_time
 from quotemill.plans.curation.history import DailyHistory, history_upsert, store_history
 from quotemill.plans.maintenance import dead_letters, landed, serving, topic
 from quotemill.schemas import BARS, LANDED, POSITION, QUOTE_FIELDS, SERVED
@@ -70,7 +70,7 @@ def test_storing_history_again_leaves_one_row_per_bar(spark, snapshot, tmp_path)
 
 
 def test_history_merged_in_overlapping_parts_equals_history_merged_at_once(snapshot, tmp_path):
-    history = DailyHistory(snapshot.quotes(), str(tmp_path))
+    history = DailyHistory(valid_quotes(with_day(snapshot.landed())), str(tmp_path))
     history.build()
     quotes = quoted_messages(snapshot.messages())
     history.merge(quotes.where("topic = 'new'"))
