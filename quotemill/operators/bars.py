@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import HOUR, MICROSECOND, micros, period_start, utc_day
 
 
-def bar_columns(time: str, period: timedelta) -> list[Column]:
-    """The aggregates of a bar over valid quotes of one `period`, with `time` in microseconds.
+def bar_columns(quotes: DataFrame, time: str, period: timedelta) -> list[Column]:
+    """The aggregates of a bar over valid `quotes` of one `period`, with `time` in microseconds.
 
-    Bars come from the 32-bit `price` alone, since a quote's other numbers describe its whole
-    day. Of quotes with equal times the lowest opens and the highest closes.
+    Bars come from `price` alone, since a quote's other numbers describe its whole day.
+    Of quotes with equal times the lowest opens and the highest closes.
     """
-    order = f"struct({time}, price)" if HOUR % period else _packed_order(time)
+    packs = not HOUR % period and ("price", "float") in quotes.dtypes
+    order = _packed_order(time) if packs else f"struct({time}, price)"
     return [
         F.expr(f"min_by(price, {order}) AS bar_open"),
         F.expr("max(price) AS bar_high"),
@@ -44,7 +45,7 @@ def price_bars(quotes: DataFrame, period: timedelta) -> DataFrame:
     """Open, high, low, close, count and `last_time` of valid quotes per symbol and period."""
     slot = gcd(micros(period), micros(HOUR)) * MICROSECOND
     slots = quotes.groupBy("symbol", period_start("timestamp", slot).alias("period_start")).agg(
-        *bar_columns("unix_micros(timestamp)", slot), F.expr("max(timestamp) AS last_time")
+        *bar_columns(quotes, "unix_micros(timestamp)", slot), F.expr("max(timestamp) AS last_time")
     )
     return slots if slot == period else merge_bars(slots, period_start("period_start", period))
 

@@ -32,7 +32,8 @@ class LandedTable:
 
     `file_format` may be "delta" where that connector is installed. `by_day` lays files out by
     the quote's day. `number_type` DOUBLE keeps prices in 64 bits. `extra_schema` declares
-    columns that are landed besides the six quote fields.
+    columns that are landed besides the six quote fields. `max_writers` limits the tasks, and so
+    the files, per batch, for a feed too slow to fill a file per partition.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class LandedTable:
     by_day: bool = False
     number_type: str = "FLOAT"
     extra_schema: str = ""
+    max_writers: int | None = None
 
     @property
     def schema(self) -> str:
@@ -58,6 +60,8 @@ class LandedTable:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream `rows`."""
+        if self.max_writers:
+            rows = rows.coalesce(self.max_writers)
         writer = with_day(rows).writeStream.partitionBy("day") if self.by_day else rows.writeStream
         return writer.format(self.file_format).option("path", self.path)
 
@@ -74,6 +78,7 @@ def land(
 
     `extra` are the columns of the table's `extra_schema`, such as a message's position.
     """
+    run.require_own_output(table.spark, table.path)
     parsed = parse_messages(run.read(topic), table.number_type)
     return run.write(table.writer(parsed.select(*extra, *QUOTE_FIELDS)))
 

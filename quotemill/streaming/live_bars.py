@@ -57,7 +57,7 @@ def closed_bars(
     )
     return (
         distinct.groupBy("symbol", "window")
-        .agg(*bar_columns("time", period))
+        .agg(*bar_columns(distinct, "time", period))
         .select("symbol", F.expr("window.start AS period_start"), *BAR_FIELDS)
     )
 

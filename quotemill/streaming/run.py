@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.clock import interval
@@ -50,8 +50,18 @@ class StreamRun:
         finally:
             query.stop()
 
+    def require_own_output(self, spark: SparkSession, folder: str) -> None:
+        """Refuse to start afresh into a folder that another stream has written.
+
+        Spark would take the first batches for replays of that stream's and silently drop them.
+        """
+        is_new = not Location(spark, f"{self.checkpoint}/offsets").exists()
+        if is_new and Location(spark, f"{folder}/_spark_metadata").names():
+            raise ValueError(f"{folder} was not written with the progress in {self.checkpoint}")
+
     def append_to(self, folder: str, stream: DataFrame) -> DataFrame:
         """Append `stream` to a Parquet folder, exactly once, and return what the folder holds."""
+        self.require_own_output(stream.sparkSession, folder)
         self.write(stream.writeStream.format("parquet").option("path", folder))
         return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from quotemill.functions.clock import HOUR
 from quotemill.operators.bars import price_bars
 from quotemill.plans.market.daily import adjust_for_splits
 from quotemill.schemas import BAR_FIELDS
@@ -28,10 +29,16 @@ def test_neighbouring_prices_and_times_are_told_apart_at_every_magnitude(frame):
         quotes += [(str(pattern), *quote) for quote in rng.sample(times, len(times))]
         expected.append((str(pattern), low, high))
     rows = frame("symbol STRING, price FLOAT, timestamp TIMESTAMP", quotes)
-    bars = price_bars(rows, timedelta(hours=1))
+    bars = price_bars(rows, HOUR)
     assert rows_of(bars.select("symbol", "bar_open", "bar_close")) == sorted(expected)
 
 
+def test_prices_in_64_bits_are_ordered_exactly_too(frame):
+    quotes = [("A", 1 + step * 2**-52, datetime(2025, 1, 1)) for step in (1, 0, 3, 2)]
+    bars = price_bars(frame("symbol STRING, price DOUBLE, timestamp TIMESTAMP", quotes), HOUR)
+    assert rows_of(bars.select("bar_open", "bar_close")) == [(1, 1 + 3 * 2**-52)]
+
+
 @pytest.mark.parametrize("minutes", [1, 45, 240])
 def test_any_period(spark, awkward_dir, minutes):
     expected = run_sql(

@@ -73,6 +73,13 @@ def test_the_start_position_holds_only_for_a_new_reader(feed, table, start, expe
     assert prices(table) == expected
 
 
+def test_new_progress_is_refused_for_a_table_that_has_rows(feed, table, tmp_path):
+    send_prices(feed, 1)
+    land(feed.topic, table, feed.run)
+    with pytest.raises(ValueError, match="was not written with"):
+        land(feed.topic, table, StreamRun(str(tmp_path / "other-progress")))
+
+
 def test_time_limited_runs_each_make_progress_until_drained(feed, table):
     for price in range(5):
         send_prices(feed, price)
@@ -95,12 +102,13 @@ def test_a_following_run_stops_at_its_time_limit(spark, feed):
     assert not spark.streams.active
 
 
-def test_the_table_format_is_a_parameter(spark, feed, tmp_path):
-    table = LandedTable(spark, feed.output, file_format="orc")
-    send_prices(feed, 1, 2)
+def test_the_format_and_the_number_of_files_are_parameters(spark, feed, tmp_path):
+    table = LandedTable(spark, feed.output, file_format="orc", max_writers=1)
+    send_prices(feed, 1)
+    send_prices(feed, 2)
     land(feed.topic, table, feed.run)
     assert prices(table) == [1, 2]
-    assert list((tmp_path / "output").glob("*.orc"))
+    assert len(list((tmp_path / "output").glob("*.orc"))) == 1
 
 
 def test_each_batch_is_one_version_and_a_replay_is_none(spark, feed):
