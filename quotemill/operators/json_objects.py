@@ -20,10 +20,11 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> D
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     numbers = [name for name, kind in fields.items() if kind != "STRING"]
-    mistyped = F.when(F.expr("parsed IS NOT NULL AND parsed.rejected IS NULL"), F.array())
-    checked = rows.withColumn("parsed", json_text.typed_object(text, schema)).withColumn(
-        "mistyped", mistyped.otherwise(json_text.non_numbers(text, *numbers))
-    )
+    accepted = F.expr("parsed IS NOT NULL AND parsed.rejected IS NULL")
+    # The names of the mistyped fields, or null if the text is no object at all.
+    mistyped = F.when(accepted, F.array()).otherwise(json_text.non_numbers(text, *numbers))
+    parsed = rows.withColumn("parsed", json_text.typed_object(text, schema))
+    checked = parsed.withColumn("mistyped", mistyped)
     columns = {
         name: F.expr(f"IF(NOT array_contains(mistyped, '{name}'), parsed.{name}, NULL)")
         for name in fields

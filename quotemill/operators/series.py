@@ -124,7 +124,9 @@ class Series:
         )
         by_phase = f"PARTITION BY {', '.join(['slice', *self.keys])} ORDER BY phase"
         later_phases = f"{by_phase} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        heads, tails, combined = {"needed": F.expr(f"max(NOT carried) OVER ({by_phase})")}, {}, {}
+        # A carried row is needed only if the slice has a row of its own at an earlier phase.
+        heads = {"needed": F.expr(f"max(NOT carried) OVER ({by_phase})")}
+        tails, combined = {}, {}
         for name, (function, value) in aggregates.items():
             head, tail = f"{name}_head", f"{name}_tail"
             heads[head] = F.expr(f"{function}(IF(carried, NULL, {value})) OVER ({by_phase})")

@@ -48,7 +48,10 @@ class LineSimplifier:
         return [*self.keys, "stretch"]
 
     def _short_stretches(self, points: DataFrame) -> Iterator[DataFrame]:
-        """Split lines until all stretches fit a task; neighbouring ones share their end point."""
+        """Split lines until all stretches fit a task; neighbouring ones share their end point.
+
+        A `stretch` is named by its first time. `base` is the first price of its whole line.
+        """
         starts = points.groupBy(*self.keys).agg(
             F.expr("min(time) AS stretch"), F.expr("min_by(price, time) AS base")
         )
@@ -151,13 +154,25 @@ def _farthest(
 
     for k in np.flatnonzero((contenders > 1) | ((contenders == 1) & (surely_reached <= allowed))):
         rows = slice(starts[k], starts[k] + sizes[k])
-        candidates = inner[rows][contends[rows]]
-        start, span = Fraction(prices[first[k]]), int(duration[k])
-        rise = Fraction(prices[last[k]]) - start
-        exact = [
-            abs((Fraction(prices[i]) - start) * span - rise * int(times[i] - times[first[k]]))
-            for i in candidates
-        ]
-        exceeds = max(exact) > Fraction(bases[first[k]]) * tolerance * span
-        cut[k] = candidates[exact.index(max(exact))] if exceeds else -1
+        allowance = Fraction(bases[first[k]]) * tolerance
+        cut[k] = _settle(times, prices, first[k], last[k], inner[rows][contends[rows]], allowance)
     return cut
+
+
+def _settle(
+    times: np.ndarray,
+    prices: np.ndarray,
+    first: int,
+    last: int,
+    candidates: np.ndarray,
+    allowance: Fraction,
+) -> int:
+    """The earliest of the exactly farthest `candidates` if it exceeds `allowance`, else -1."""
+    start = Fraction(prices[first])
+    slope = (Fraction(prices[last]) - start) / int(times[last] - times[first])
+
+    def distance(index: int) -> Fraction:
+        return abs(Fraction(prices[index]) - start - slope * int(times[index] - times[first]))
+
+    farthest = max(candidates, key=distance)
+    return farthest if distance(farthest) > allowance else -1

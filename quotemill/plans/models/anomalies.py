@@ -82,21 +82,24 @@ def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = 6.0)
     measured = _with_aspects(
         join_lookup(quotes, profiles, ["symbol"], "left").withColumn("anchor_age", age)
     )
-    trust = f"(n_days / (n_days + {_PRIOR_DAYS}))"
-    scores = {}
-    for aspect, market in zip(ASPECTS, typical):
-        market = f"{market or _SMALLEST_SCALE!r}D"
-        usual = f"coalesce({trust} * usual_{aspect} + (1 - {trust}) * {market}, {market})"
-        scores[aspect] = F.expr(f"coalesce({aspect}, 0) / ({_MEDIAN_TO_SIGMA} * {usual})")
-    worst = " ".join(f"WHEN score = {aspect} THEN '{aspect}'" for aspect in ASPECTS)
+    scores = {aspect: _in_sigmas(aspect, market) for aspect, market in zip(ASPECTS, typical)}
+    worst = F.coalesce(*(F.when(F.col(aspect) == F.col("score"), aspect) for aspect in ASPECTS))
     return (
         measured.withColumns(scores)
         .withColumn("score", F.greatest(*ASPECTS))
-        .withColumn("fault", F.expr(f"CASE WHEN score <= {threshold} THEN NULL {worst} END"))
+        .withColumn("fault", F.when(F.col("score") > threshold, worst))
         .select(*quotes.columns, "score", "fault")
     )
 
 
+def _in_sigmas(aspect: str, market_wide: float | None) -> Column:
+    """`aspect` relative to its usual size: the ticker's own, blended with the market's."""
+    market = F.lit(market_wide or _SMALLEST_SCALE)
+    trust = F.expr(f"n_days / (n_days + {_PRIOR_DAYS})")
+    usual = F.coalesce(trust * F.col(f"usual_{aspect}") + (1 - trust) * market, market)
+    return F.zeroifnull(aspect) / (usual * _MEDIAN_TO_SIGMA)
+
+
 def quote_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
     """How unusual each valid quote on the topic is for its ticker, in standard deviations.
 
