@@ -60,6 +60,7 @@ CONSUMERS = {
 }
 
 _ANY_LANDED = add_landed("parquet", "delta", "versioned")
+_SET = options.assignments("--set", "parameter of the job")
 _FOLDER = option("--output", required=True, help="folder for the tables that are written")
 _OUTPUT = option("--output", help="new Parquet folder for the result; else its start is printed")
 
@@ -142,10 +143,12 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
         ingestion.poll_cycle(args.number, watchlist, service, args.rounds, args.pause)
 
 
-@command("stream", option("consumer", choices=CONSUMERS), add_topic, _FOLDER, add_run)
+@command("stream", option("consumer", choices=CONSUMERS), add_topic, _FOLDER, add_run, _SET)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the topic's other consumers."""
-    CONSUMERS[args.consumer](options.topic(spark, args), args.output, options.run(args))
+    consumer = CONSUMERS[args.consumer]
+    parameters = options.job_parameters(consumer, args.set)
+    consumer(options.topic(spark, args), args.output, options.run(args), **parameters)
 
 
 @command(
@@ -231,13 +234,7 @@ def _add_job(parser: ArgumentParser) -> None:
     parser.epilog = "\n".join(f"{name:26}{catalog.purpose(job)}" for name, job in jobs.items())
 
 
-@command(
-    "run",
-    _add_job,
-    option("data_dir", help="snapshot folder"),
-    options.assignments("--set", "parameter of the job"),
-    _OUTPUT,
-)
+@command("run", _add_job, option("data_dir", help="snapshot folder"), _SET, _OUTPUT)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a named job over a snapshot folder, which it leaves untouched."""
     job = catalog.jobs()[args.job]

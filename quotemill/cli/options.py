@@ -6,6 +6,7 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from inspect import signature
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def assignments(name: str, description: str) -> OptionGroup:
 
 
 def job_parameters(job: Callable, given: list[tuple[str, str]]) -> dict[str, Any]:
-    """Convert NAME=VALUE pairs to the types that `job` declares for them."""
+    """Convert NAME=VALUE pairs to the types that `job` declares for its optional parameters."""
     readers = {
         timedelta: duration,
         date: date.fromisoformat,
@@ -61,7 +62,8 @@ def job_parameters(job: Callable, given: list[tuple[str, str]]) -> dict[str, Any
         bool: json.loads,
     }
     types = get_type_hints(job)
-    unknown = dict(given).keys() - (types.keys() - {"spark", "data_dir", "return"})
+    optional = {name for name, p in signature(job).parameters.items() if p.default is not p.empty}
+    unknown = dict(given).keys() - optional
     if unknown:
         raise SystemExit(f"{job.__name__} has no parameter {', '.join(sorted(unknown))}")
     return {name: readers.get(types[name], types[name])(value) for name, value in given}

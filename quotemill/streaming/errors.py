@@ -32,10 +32,10 @@ _RECOVERY_LOG = (
 
 def error_windows(
     messages: DataFrame,
+    min_errors: int,
+    min_share: float,
     length: timedelta = 3 * CYCLE,
     step: timedelta = CYCLE,
-    min_errors: int = 3,
-    min_share: float = 0.25,
 ) -> DataFrame:
     """Messages and errors per sliding window; an incident has enough errors by count and share.
 
@@ -57,7 +57,9 @@ def error_windows(
     )
 
 
-def watch_error_bursts(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
+def watch_error_bursts(
+    topic: Topic, folder: str, run: StreamRun, min_errors: int = 3, min_share: float = 0.25
+) -> DataFrame:
     """Keep a table of the topic's `error_windows` up to date."""
     table = VersionedTable(topic.spark, folder, ERROR_WINDOWS)
 
@@ -68,7 +70,7 @@ def watch_error_bursts(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
             table.rewrite(partial(_upserted, changed), batch)
 
     with state_settings(topic.spark):
-        run.each_batch(error_windows(run.read(topic)), write, mode="update")
+        run.each_batch(error_windows(run.read(topic), min_errors, min_share), write, mode="update")
     return table.read()
 
 

@@ -133,6 +133,19 @@ def parquet_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def delta_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic landed in a transactional table: Delta if the session has it, else versioned."""
+    folder = new_folder(spark, "landing")
+    topic, run = Snapshot(spark, data_dir).topic(), StreamRun(f"{folder}/progress")
+    if "DeltaSparkSessionExtension" in spark.conf.get("spark.sql.extensions", ""):
+        table = LandedTable(spark, f"{folder}/landed", file_format="delta")
+        land(topic, table, run)
+    else:
+        table = versioned_landed(spark, f"{folder}/landed")
+        land_versions(topic, table, run)
+    return table.read()
+
+
 def bounded_run(
     spark: SparkSession,
     data_dir: str,

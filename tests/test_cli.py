@@ -107,6 +107,14 @@ def test_topic_maintenance_writes_where_it_is_told(spark, frame, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/bars").select(*BAR_FIELDS), [(3, 3, 1, 1, 2)])
 
 
+def test_consumers_take_parameters(spark, tmp_path):
+    feed, noon = Feed(spark, tmp_path), datetime(2025, 1, 20, 12)
+    feed.send((noon, quote_json("A", price, noon, open=100)) for price in (102, 106))
+    places = f"--topic-dir {feed.topic.path} --output {feed.output} --progress {tmp_path}/progress"
+    quotemill(f"stream alerts {places} --set threshold_pct=5")
+    assert_rows(VersionedTable.open(spark, feed.output).read().select("price"), [(106,)])
+
+
 def test_named_jobs_are_listed_and_take_parameters(spark, awkward_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         quotemill("run --help")
