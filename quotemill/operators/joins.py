@@ -1,6 +1,8 @@
 """Joining a large, skewed table to a table with one row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from quotemill.workspace import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-_SALTS = 64
+HOT_ROWS = 100_000
+# A key outside the most frequent thousand holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
 
 
 def join_lookup(
@@ -17,16 +21,37 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Inner, left or left-semi join `facts` to `lookup`, without giving a hot key to one task.
+    """Inner, left, semi or anti join `facts` to `lookup`, without giving a hot key to one task.
 
-    `lookup` is stored and measured. Up to `broadcast_limit` bytes it is broadcast. Beyond that,
-    each fact gets a salt from its content and `lookup` is repeated once per salt.
+    `lookup` is stored and measured. Up to `broadcast_limit` bytes it is broadcast. Beyond that, the
+    keys of `facts` are counted. Rows of a key with `hot_rows` or more stay where they are and meet
+    its one lookup row by broadcast; all others take a plain join. No lookup row is repeated.
     """
+    keys = list(keys)
     row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
     lookup, size = materialize_measured(lookup, "lookup", F.sum(row_bytes))
     if (size or 0) <= broadcast_limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), F.lit(_SALTS)))
-    repeated = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}))"))
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+        return facts.join(F.broadcast(lookup), keys, how)
+
+    hot, n_hot = materialize_measured(_hot_keys(facts, keys, hot_rows), "hot", F.count("*"))
+    if not n_hot:
+        return facts.join(lookup, keys, how)
+    hot_facts, cold_facts = _split(facts, hot, keys)
+    hot_lookup, _ = _split(lookup, hot, keys)
+    in_place = hot_facts.join(F.broadcast(hot_lookup), keys, how)
+    return in_place.unionByName(cold_facts.join(lookup, keys, how))
+
+
+def _hot_keys(facts: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """The most frequent keys, as the struct `hot_key`."""
+    counts = facts.groupBy(F.struct(*keys).alias("hot_key")).count()
+    frequent = counts.where(F.col("count") >= hot_rows).orderBy(F.desc("count"))
+    return frequent.limit(_MOST_HOT_KEYS).select("hot_key")
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with a hot key, and the others. Null can be a hot key too."""
+    same = reduce(and_, (rows[key].eqNullSafe(hot["hot_key"][key]) for key in keys))
+    return tuple(rows.join(F.broadcast(hot), same, how) for how in ("left_semi", "left_anti"))
