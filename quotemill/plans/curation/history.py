@@ -69,10 +69,10 @@ class DailyHistory:
         compared = self.bars.read().join(before, _BAR_KEY, "left")
         return compared.selectExpr(*_BAR_KEY, *BAR_FIELDS, action)
 
-    def _known(self, months: list) -> DataFrame:
+    def _known(self, months: list[str]) -> DataFrame:
         base = self._base
         if "day" in base.columns:
-            base = base.where(F.trunc("day", "month").isin(months))
+            base = base.where(F.trunc("day", "month").cast("string").isin(months))
         return _together(base, self._merged.read(partitions=months))
 
 

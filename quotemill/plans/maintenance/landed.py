@@ -105,11 +105,10 @@ def thin_old_quotes(landed: DataFrame, cutoff: datetime) -> DataFrame:
 
 def apply_retention(landed: VersionedTable, cutoff: datetime) -> None:
     """Apply `thin_old_quotes` in one atomic step; in a table by day, to the old days only."""
-    last_day = as_utc(cutoff).date().isoformat()
-    old_days = [day for day in landed.partitions() if day <= last_day]
+    is_old = F.col("day") <= as_utc(cutoff).date()
     landed.rewrite(
         lambda rows: with_day(thin_old_quotes(rows, cutoff)),
-        partitions=old_days if landed.partition_by else None,
+        partitions=landed.partitions_where(is_old) if landed.partition_by else None,
     )
 
 

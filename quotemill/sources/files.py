@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._handle.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -74,6 +79,37 @@ class Location:
             raise OSError(f"Could not rename {staged.path} to {self.path}")
 
 
+class NumberedLog:
+    """A folder of JSON entries that are numbered from 0 without gaps and never change."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._known = -1
+
+    def last_number(self) -> int:
+        """Found by probing onwards from the last one seen, as a listing would slow with age.
+
+        An empty log gives -1.
+        """
+        step = 1
+        while self._name(self._known + step) in self._folder:
+            self._known, step = self._known + step, step * 2
+        while step := step // 2:
+            self._known += step * (self._name(self._known + step) in self._folder)
+        return self._known
+
+    def read(self, number: int) -> Any:
+        return json.loads((self._folder / self._name(number)).read_text())
+
+    def create(self, number: int, entry: Any) -> None:
+        """Raises `FileExistsError` if another writer has taken `number`."""
+        (self._folder / self._name(number)).create_text(json.dumps(entry))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+
 class TemporaryFolder(Location):
     """A new, uniquely named folder that is removed when the application ends, if not before."""
 

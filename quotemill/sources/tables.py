@@ -1,9 +1,12 @@
-"""What jobs expect of a table that they write to."""
+"""What jobs expect of a table that they write to, and tables of a few given rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -29,3 +32,10 @@ class Table(Protocol):
 
     def rewrite(self, transform: Transform, batch: BatchId | None = None) -> None:
         """Replace the content by `transform` of it, unless `batch` was written before."""
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """`rows` as a table whose size Spark knows, and which needs no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -1,39 +1,55 @@
 """Parquet tables with atomic, numbered versions, for clusters without a table format.
 
-Spark writes each commit to a folder of its own. A version is a small JSON file that lists the
-folders it consists of, and creating that file is the commit. No data is ever changed or removed,
+Spark writes each commit to a folder of its own. A version is a small JSON file that says which
+folders came and went, and creating that file is the commit. No data is ever changed or removed,
 so a reader sees one whole version and earlier ones stay readable.
 """
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.sources.files import Location
-from quotemill.sources.tables import BatchId, Transform
+from quotemill.sources.files import Location, NumberedLog
+from quotemill.sources.tables import BatchId, Transform, small_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMMIT_NAME = ".*/commit=(c[0-9a-f]+)|"
+
+
+class _Change(NamedTuple):
+    added: list[str]
+    removed: list[str]
+
+    def then(self, later: _Change) -> _Change:
+        passing = set(self.added) & set(later.removed)
+        lists = self.added + later.added, self.removed + later.removed
+        return _Change(*([name for name in folders if name not in passing] for folders in lists))
+
+    @property
+    def size(self) -> int:
+        return 1 + len(self.added) + len(self.removed)
 
 
 @dataclass(frozen=True)
 class _Version:
+    """What one commit did, and all that has changed since the earlier version `base`."""
+
     schema: str
     partition_by: str | None
     number: int = -1
-    folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def read(cls, file: Location) -> _Version:
-        return cls(**json.loads(file.read_text()))
+    change: _Change = _Change([], [])
+    base: int = -1
+    since_base: _Change = _Change([], [])
 
     def includes(self, batch: BatchId | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.writer, -1)
@@ -59,35 +75,48 @@ class VersionedTable:
         self._empty = _Version(schema, partition_by)
         self._write_options = write_options or {}
         self._data = Location(spark, f"{path}/data").absolute()
-        self._log = Location(spark, f"{path}/versions")
+        self._log = NumberedLog(Location(spark, f"{path}/versions"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the schema and layout that it was written with."""
-        log = Location(spark, f"{path}/versions")
-        names = log.names()
-        if not names:
+        log = NumberedLog(Location(spark, f"{path}/versions"))
+        if log.last_number() < 0:
             raise FileNotFoundError(f"There is no versioned table at {path}")
-        latest = _Version.read(log / names[-1])
-        return cls(spark, path, latest.schema, latest.partition_by)
+        first = log.read(0)
+        return cls(spark, path, first["schema"], first["partition_by"])
 
     def versions(self) -> list[int]:
         """The committed version numbers, from 0."""
-        return [int(name.removesuffix(".json")) for name in self._log.names()]
+        return list(range(self._log.last_number() + 1))
 
     def read(self, version: int | None = None, partitions: Iterable | None = None) -> DataFrame:
         """The table as of `version`, by default the latest; optionally only some partitions."""
-        return self._scan(self._select(self._load(version).folders, partitions))
+        return self._scan(self._folders(self._load(version), partitions))
 
     def last_added(self) -> DataFrame:
         """The rows that the latest commit wrote."""
-        latest = self._load()
-        earlier = set(self._load(latest.number - 1).folders) if latest.number > 0 else set()
-        return self._scan([folder for folder in latest.folders if folder not in earlier])
+        return self._scan(self._load().change.added)
+
+    def changes(self) -> DataFrame:
+        """From one scan, the rows that each `version` added (`sign` 1) and removed (`sign` -1)."""
+        events = [
+            (folder, number, sign)
+            for number in self.versions()
+            for sign, folders in zip((1, -1), self._load(number).change)
+            for folder in folders
+        ]
+        keyed = [(self._folder_key(folder), *event) for folder, *event in events]
+        log = small_table(self.spark, keyed, "folder_key STRING, version INT, sign INT")
+        key = F.regexp_extract("_metadata.file_path", _COMMIT_NAME, 1)
+        if self.partition_by:
+            key = F.concat(key, F.coalesce(self._partition_text(), F.lit(_NULL_PARTITION)))
+        rows = self._scan(sorted({folder for folder, *_ in events}), key.alias("folder_key"))
+        return rows.join(log, "folder_key").drop("folder_key")
 
     def start_from(self, source: str) -> VersionedTable:
         """Refer to unpartitioned Parquet data, which must stay as it is, as version 0."""
-        self._commit(self._empty, [Location(self.spark, source).absolute()], None)
+        self._commit(self._empty, _Change([Location(self.spark, source).absolute()], []), None)
         return self
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
@@ -96,12 +125,14 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Commit a version with `rows` added, unless `batch` was committed before."""
-        if self._load().includes(batch):
+        head = self._load()
+        if head.includes(batch):
             return
         written = self._write(rows)
-        base = self._load()
-        if not base.includes(batch):
-            self._commit(base, base.folders + written, batch)
+        if self._log.last_number() > head.number:
+            head = self._load()
+        if not head.includes(batch):
+            self._commit(head, _Change(written, []), batch)
 
     def rewrite(
         self,
@@ -115,50 +146,64 @@ class VersionedTable:
         Rows that `transform` returns for other partitions are added to those. `verify` is given
         the written rows before readers can see them, and stops the commit by raising.
         """
-        base = self._load()
-        if base.includes(batch):
+        head = self._load()
+        if head.includes(batch):
             return
-        replaced = self._select(base.folders, partitions)
+        replaced = self._folders(head, partitions)
         written = self._write(transform(self._scan(replaced)))
         if verify:
             verify(self._scan(written))
-        self._commit(base, sorted(set(base.folders) - set(replaced)) + written, batch)
+        self._commit(head, _Change(written, replaced), batch)
 
-    def partitions(self) -> list[str]:
-        """The table's non-null partitions, as text."""
-        names = {_partition_name(folder) for folder in self._load().folders if self.partition_by}
-        return sorted(names - {_NULL_PARTITION})
+    def partitions_where(self, condition: Column) -> list[str | None]:
+        """The table's partitions whose value meets `condition`; no data is read."""
+        names = {(_partition_name(folder),) for folder in self._folders(self._load())}
+        kind = self.schema[self.partition_by].dataType
+        value = F.nullif("name", F.lit(_NULL_PARTITION)).cast(kind).alias(self.partition_by)
+        values = small_table(self.spark, names, "name STRING").select(value)
+        return self.partitions_of(values.where(condition))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that `rows` fall in."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that `rows` fall in, as text, since Python's dates end in 9999."""
+        return [name for (name,) in rows.select(self._partition_text()).distinct().collect()]
 
     def superseded_folders(self, oldest_kept: int) -> list[str]:
         """The table's own folders that only versions before `oldest_kept` need.
 
         Whoever runs the table may delete them, once no reader uses those versions, to free space.
         """
-        earlier = {folder for n in range(oldest_kept) for folder in self._load(n).folders}
-        unused = earlier - set(self._load(oldest_kept).folders)
+        unused = (name for n in range(oldest_kept + 1) for name in self._load(n).change.removed)
         return sorted(folder for folder in unused if folder.startswith(self._data))
 
-    def _select(self, folders: list[str], partitions: Iterable | None) -> list[str]:
+    def _partition_text(self) -> Column:
+        return F.col(self.partition_by).cast("string")
+
+    def _folder_key(self, folder: str) -> str:
+        commit = re.match(_COMMIT_NAME, folder)[1] or ""
+        return commit + _partition_name(folder) if self.partition_by else commit
+
+    def _folders(self, version: _Version, partitions: Iterable | None = None) -> list[str]:
+        change = version.since_base
+        while version.base >= 0:
+            version = self._load(version.base)
+            change = version.since_base.then(change)
         if partitions is None:
-            return folders
+            return change.added
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if _partition_name(folder) in wanted]
+        return [folder for folder in change.added if _partition_name(folder) in wanted]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], *extra: Column) -> DataFrame:
+        columns = *self.schema.names, *extra
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            with_metadata = f"{self._empty.schema}, _metadata STRUCT<file_path: STRING>"
+            return small_table(self.spark, [], with_metadata).select(*columns)
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self._data)
         # A stream's output folder must be read on its own, or Spark ignores its commit log.
         own = [folder for folder in folders if folder.startswith(self._data)]
         groups = [own, *([folder] for folder in set(folders) - set(own))]
-        scans = (reader.parquet(*group).select(*self.schema.names) for group in groups if group)
+        scans = (reader.parquet(*group).select(*columns) for group in groups if group)
         return reduce(DataFrame.union, scans)
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -173,22 +218,31 @@ class VersionedTable:
         return [f"{folder}/{name}" for name in Location(self.spark, folder).names()]
 
     def _load(self, number: int | None = None) -> _Version:
-        if number is None:
-            number = max(self.versions(), default=None)
-        if number is None:
+        number = self._log.last_number() if number is None else number
+        if number < 0:
             return self._empty
-        version = _Version.read(self._file(number))
-        if version.partition_by != self.partition_by:
-            raise ValueError(f"{self._data} is partitioned by {version.partition_by}")
-        return version
-
-    def _commit(self, base: _Version, folders: list[str], batch: BatchId | None) -> None:
-        last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        version = replace(base, number=base.number + 1, folders=folders, last_batches=last_batches)
-        self._file(version.number).create_text(json.dumps(asdict(version)))
-
-    def _file(self, number: int) -> Location:
-        return self._log / f"{number:010d}.json"
+        entry = self._log.read(number)
+        if entry["partition_by"] != self.partition_by:
+            raise ValueError(f"{self._data} is partitioned by {entry['partition_by']}")
+        return _Version(**entry | {key: _Change(*entry[key]) for key in ("change", "since_base")})
+
+    def _commit(self, head: _Version, change: _Change, batch: BatchId | None) -> None:
+        """A version absorbs earlier changes until it meets one of twice its size.
+
+        So most versions are tiny, and any is read from a logarithmic number of files.
+        """
+        base, since_base = head, change
+        while base.number >= 0 and base.since_base.size < 2 * since_base.size:
+            base, since_base = self._load(base.base), base.since_base.then(since_base)
+        version = replace(
+            head,
+            number=head.number + 1,
+            last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
+            change=change,
+            base=base.number,
+            since_base=since_base,
+        )
+        self._log.create(version.number, vars(version))
 
 
 def _partition_name(folder: str) -> str:

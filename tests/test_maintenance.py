@@ -14,6 +14,7 @@ from quotemill.schemas import BARS, LANDED, POSITION, QUOTE_FIELDS, SERVED
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_definition, assert_rows, rows_of, run_sql
+from tests.snapshots import EXTREME_TIMES
 
 
 @pytest.fixture
@@ -78,6 +79,21 @@ def test_history_merged_in_overlapping_parts_equals_history_merged_at_once(snaps
     assert_matches_definition(history.changes_since(0), history_upsert, snapshot.folder)
 
 
+def test_history_and_retention_take_times_beyond_the_years_1_to_9999(frame, tmp_path):
+    quotes = [("A", price, None, None, None, time) for time in EXTREME_TIMES for price in (1, 2)]
+    rows = frame(LANDED, quotes)
+    history = DailyHistory(valid_quotes(with_day(rows.where("price = 1"))), str(tmp_path / "bars"))
+    history.build()
+    for _ in range(2):
+        history.merge(valid_quotes(rows))
+    assert rows_of(history.bars.read().selectExpr("year(day)", "n_quotes")) == [(0, 2), (10_000, 2)]
+
+    table = landed.compact(rows, str(tmp_path / "landed"))
+    landed.apply_retention(table, landed.DEFAULT_CUTOFF)
+    kept = table.read().selectExpr("year(day)", "price")
+    assert rows_of(kept) == [(0, 2), (10_000, 1), (10_000, 2)]
+
+
 def test_compaction_describes_every_day(spark, data_dir):
     days = landed.landed_compaction(spark, data_dir).toArrow()
     expected = run_sql(
