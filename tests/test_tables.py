@@ -1,5 +1,6 @@
 """The two kinds of writable table. The database is the in-process Derby that comes with Spark."""
 
+import random
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -7,12 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quotemill.plans.ingest.export import database_table, jdbc_append, serving_table
 from quotemill.plans.maintenance.serving import drop_copies
 from quotemill.schemas import SERVED
 from quotemill.sources.database import DatabaseTable
+from quotemill.sources.files import Location, NumberedLog
 from quotemill.sources.tables import BatchId
 from quotemill.sources.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 from tests.snapshots import INF, NAN
 
 DERBY = "jdbc:derby:memory:tables;create=true"
@@ -87,6 +90,25 @@ def test_non_finite_numbers_can_be_stored_as_null(spark, frame):
     assert_rows(table.read(), [("A", None, None, None, 1.0, None)])
 
 
+def test_only_derby_loses_non_finite_numbers(spark, frame):
+    rows = frame(SERVED, [("A", NAN, INF, -INF, 1.0, None)])
+    postgres, derby = (database_table(spark, url) for url in ("jdbc:postgresql://db/quotes", DERBY))
+    assert_rows(postgres.as_stored(rows), [("A", NAN, INF, -INF, 1.0, None)])
+    assert_rows(derby.as_stored(rows), [("A", None, None, None, 1.0, None)])
+
+
+def test_the_serving_table_is_created_in_a_database(spark, awkward_dir):
+    serving_table(spark, awkward_dir, DERBY, "created")
+    stored = DatabaseTable(spark, DERBY, "created").read()
+    assert_matches_definition(stored, jdbc_append, awkward_dir)
+
+
+def test_a_cluster_must_name_its_database(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="give a JDBC URL"):
+        jdbc_append(spark, empty_dir)
+
+
 def test_credentials_are_not_printed(spark):
     # The password is made up for this test.
     table = DatabaseTable(spark, "jdbc:x?password=made-up", "t", properties={"password": "made-up"})
@@ -105,6 +127,38 @@ def test_versions_never_change_and_partitions_are_replaced_alone(spark, frame, t
     assert_rows(table.last_added(), [(10, MONDAY), (30, None)])
     assert all(f"day={TUESDAY}" in file for file in table.read(partitions=[TUESDAY]).inputFiles())
     assert len(table.superseded_folders(oldest_kept=1)) == 2
+    assert table.partitions_where(F.col("day") > MONDAY) == [str(TUESDAY)]
+    came = [(1, 0, 1), (2, 0, 1), (3, 0, 1), (10, 1, 1), (30, 1, 1)]
+    assert_rows(table.changes().drop("day"), [*came, (1, 1, -1), (3, 1, -1)])
+
+
+@pytest.mark.parametrize("n_entries", [0, 1, 2, 7, 8, 10_000])
+def test_the_end_of_a_log_is_found_without_listing_it(spark, tmp_path, monkeypatch, n_entries):
+    for number in range(n_entries):
+        (tmp_path / f"{number:010d}.json").write_text("0")
+    monkeypatch.setattr(Location, "names", None)
+    log = NumberedLog(Location(spark, str(tmp_path)))
+    assert log.last_number() == n_entries - 1
+    log.create(n_entries, {"a": 1})
+    assert log.read(log.last_number()) == {"a": 1}
+
+
+def test_every_version_of_a_long_history_is_rebuilt_from_small_files(spark, tmp_path, monkeypatch):
+    rng, table = random.Random(1), VersionedTable(spark, str(tmp_path), DATED, partition_by="day")
+    monkeypatch.setattr(table, "_write", lambda folders: folders)
+    monkeypatch.setattr(table, "_scan", set)
+    live, history = set(), []
+    for number in range(300):
+        day = rng.randrange(40)
+        folder = f"commit=c{number}/day={day}"
+        if rng.random() < 0.8:
+            table.append([folder])
+        else:
+            table.rewrite(lambda _: [folder], partitions=[day])
+            live = {other for other in live if not other.endswith(f"={day}")}
+        history.append(live := live | {folder})
+    assert [table.read(number) for number in table.versions()] == history
+    assert sum(file.stat().st_size for file in tmp_path.glob("versions/*.json")) < 300 * 400
 
 
 def test_a_table_remembers_its_schema_and_layout(spark, frame, tmp_path):
