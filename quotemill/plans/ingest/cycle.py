@@ -1,10 +1,11 @@
 """The scheduled cycle: publish, land and export, serving each response exactly once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from quotemill.functions.clock import DAY
 from quotemill.plans.ingest.export import export_new
 from quotemill.plans.ingest.producer import publish
 from quotemill.sources.files import Location
@@ -21,8 +22,8 @@ class Ingestion:
     """The three stores of the feed, and the folder in which their progress is kept.
 
     Any scheduler can call `run_cycle`. A stage that fails raises and so stops the later ones;
-    running the cycle again repeats nothing that was finished. Only a stop in the middle of
-    publishing to Kafka can send messages twice.
+    running the cycle again repeats nothing that was finished. A stop in the middle of publishing
+    to Kafka sends messages twice, but those resent within `retry_horizon` are landed only once.
     """
 
     topic: Topic
@@ -30,6 +31,7 @@ class Ingestion:
     serving: Table
     progress: str
     reading: ReadOptions = ReadOptions()
+    retry_horizon: timedelta = DAY
 
     def run_cycle(self, cycle: int, responses: DataFrame) -> None:
         """Publish `responses` as cycle number `cycle`, then land and export all that is new."""
@@ -55,7 +57,8 @@ class Ingestion:
 
     def land(self) -> None:
         """Land the messages that are new on the topic."""
-        land(self.topic, self.landed, StreamRun(f"{self.progress}/landing", self.reading))
+        reading = replace(self.reading, retry_horizon=self.retry_horizon)
+        land(self.topic, self.landed, StreamRun(f"{self.progress}/landing", reading))
 
     def export(self, cycle: int) -> None:
         """Serve the rows that are new in the landed table."""

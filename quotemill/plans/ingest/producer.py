@@ -1,5 +1,7 @@
 """The producer: ask the quote service, and publish every answer as a quote or an error."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quotemill.schemas import QUOTE_FIELDS, RESPONSES
 from quotemill.sources.files import Location
 from quotemill.sources.quote_service import QuoteService, replay_latest
 from quotemill.sources.snapshot import Snapshot
-from quotemill.sources.topics import FolderTopic, Topic
+from quotemill.sources.topics import FolderTopic, KafkaTopic, Topic
 from quotemill.workspace import new_folder
 
 
@@ -42,19 +44,27 @@ def quote_fetch(spark: SparkSession, data_dir: str, parallelism: int = 8) -> Dat
     return answers.drop("request_id")
 
 
-def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all recorded responses to a folder topic and return its raw log."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    publish(Snapshot(spark, data_dir).responses(), topic, "recorded")
-    return topic.read()
+def kafka_sink(
+    spark: SparkSession, data_dir: str, brokers: str = "", topic: str = FolderTopic.name
+) -> DataFrame:
+    """Publish all recorded responses, and read back the key, value and time of what was sent.
+
+    They go to `topic` at the Kafka `brokers`, or without any to a new folder topic.
+    """
+    kind, place = (KafkaTopic, brokers) if brokers else (FolderTopic, new_folder(spark, "topic"))
+    target, delivery = kind(spark, place, topic), uuid4().hex
+    publish(Snapshot(spark, data_dir).responses(), target, delivery)
+    return target.sent(delivery)
 
 
-def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_quotes(
+    spark: SparkSession, data_dir: str, brokers: str = "", topic: str = FolderTopic.name
+) -> DataFrame:
     """The messages that the recorded responses are published as, decoded again from the topic.
 
-    `n_keys` is 6 for a quote and 2 for an error record.
+    `n_keys` is 6 for a quote and 2 for an error record. The topic is that of `kafka_sink`.
     """
-    return parse_messages(kafka_sink(spark, data_dir), number_type="DOUBLE").select(
+    return parse_messages(kafka_sink(spark, data_dir, brokers, topic), number_type="DOUBLE").select(
         F.expr("string(msg_key) AS msg_key"),
         *QUOTE_FIELDS,
         "error",

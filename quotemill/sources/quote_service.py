@@ -46,24 +46,19 @@ class QuoteService:
     timeout: timedelta = timedelta(seconds=10)
     parallelism: int = 8
 
-    def ask(self, watchlist: DataFrame, rounds: range = range(1, 2)) -> DataFrame:
-        """One answer per distinct watched symbol and round; a failed request gives a row too.
+    def ask(self, watchlist: DataFrame, round_no: int = 1) -> DataFrame:
+        """One answer per distinct watched symbol; a failed request gives a row too.
 
         Requests are sent whenever the result is computed, so store it before using it.
         """
-        requests = (
-            watchlist.select("symbol")
-            .dropna()
-            .distinct()
-            .withColumn("round_no", F.expr(f"explode(sequence({rounds[0]}, {rounds[-1]}))"))
-        )
+        symbols = watchlist.select("symbol").dropna().distinct()
+        requests = symbols.withColumn("round_no", F.lit(round_no))
         if self.transport.prepare:
             requests = self.transport.prepare(requests)
         schema = StructType.fromDDL(ANSWERS)
         answer = partial(_answer, self.transport.send, self.token, self.timeout.total_seconds())
         return (
             requests.repartition(self.parallelism, "symbol")
-            .sortWithinPartitions("round_no")
             .mapInArrow(partial(_answer_batches, answer, to_arrow_schema(schema)), schema)
             .withColumn("failure", mask_tokens("failure"))
         )

@@ -9,21 +9,24 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.numbering import number_rows
+from quotemill.functions.clock import interval
 from quotemill.schemas import MESSAGES
-from quotemill.sources.files import Location
-from quotemill.workspace import short_lived
+from quotemill.sources.files import Location, NumberedLog
+from quotemill.workspace import cached
 
 DEFAULT_PARTITIONS = 3
 
 # A longer backlog of one Kafka partition, such as that of the busiest key, is read in parallel.
 _MESSAGES_PER_TASK = 1_000_000
 
+_SENT = ("msg_key", "msg_value", "msg_time")
+
 # Topic -> partition -> the next offset to read.
 Offsets = Mapping[str, Mapping[int, int]]
 
@@ -34,13 +37,14 @@ class ReadOptions:
 
     `start` applies only to a reader without saved progress; as offsets, Kafka needs it to name
     every partition. `fail_on_data_loss` stops the stream when messages vanish before it reads
-    them. `batch_limit` is the most messages in one micro-batch, though a folder topic always
-    takes at least one file.
+    them. `batch_limit` is the most messages in one micro-batch. With `retry_horizon`, a message
+    that a retried delivery sends again within that time is read only once.
     """
 
     start: Literal["earliest", "latest"] | Offsets = "earliest"
     fail_on_data_loss: bool = False
     batch_limit: int | None = None
+    retry_horizon: timedelta | None = None
 
     def __post_init__(self):
         if isinstance(self.start, str) and self.start not in ("earliest", "latest"):
@@ -59,7 +63,13 @@ class Topic(Protocol):
         """The messages as a stream, for the reader that keeps its progress in `checkpoint`."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send rows of `msg_key`, `msg_value` and `msg_time`, as the delivery of that name."""
+        """Send rows of `msg_key`, `msg_value` and `msg_time`, as the delivery of that name.
+
+        Within a delivery, `request_id` and the key together tell the messages apart.
+        """
+
+    def sent(self, delivery: str) -> DataFrame:
+        """The key, value and time of each message of a delivery, read back."""
 
 
 @dataclass(frozen=True)
@@ -76,24 +86,33 @@ class KafkaTopic:
         return from_kafka_columns(reader.load())
 
     def stream(self, checkpoint: str, options: ReadOptions) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.stream_options(options))
-        return from_kafka_columns(reader.load())
+        records = self.spark.readStream.load(format="kafka", **self.stream_options(options))
+        if options.retry_horizon:
+            records = without_resent(records, options.retry_horizon)
+        return from_kafka_columns(records)
 
     def stream_options(self, options: ReadOptions) -> dict[str, str]:
         """`options` in the connector's terms."""
         start = options.start
         limit = {"maxOffsetsPerTrigger": str(options.batch_limit)} if options.batch_limit else {}
+        headers = {"includeHeaders": "true"} if options.retry_horizon else {}
         return {
             **self._subscription,
             "startingOffsets": start if isinstance(start, str) else json.dumps(start),
             "failOnDataLoss": str(options.fail_on_data_loss).lower(),
             **limit,
+            **headers,
         }
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send at least once: Kafka does not recognise a repeated `delivery`."""
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self._connection, topic=self.name).save()
+        """Send at least once, with headers by which readers recognise what a retry repeats."""
+        writer = to_kafka_columns(messages, delivery).write.format("kafka")
+        writer.options(**self._connection, topic=self.name).save()
+
+    def sent(self, delivery: str) -> DataFrame:
+        records = self.spark.read.load(format="kafka", includeHeaders=True, **self._subscription)
+        own = records.where(_header("delivery") == delivery).withColumn("id", _header("record"))
+        return from_kafka_columns(own.dropDuplicates(["id"])).select(*_SENT)
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -105,6 +124,36 @@ class KafkaTopic:
         return reading | self._connection
 
 
+def to_kafka_columns(messages: DataFrame, delivery: str) -> DataFrame:
+    """Key, value and the headers `delivery` and `record`, which a retry gives the same values."""
+    record = F.concat_ws(":", "request_id", F.hex("msg_key"))
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
+        for name, value in {"delivery": F.lit(delivery), "record": record}.items()
+    )
+    named = messages.withColumn("headers", F.array(*headers))
+    return named.selectExpr("msg_key AS key", "msg_value AS value", "headers")
+
+
+def without_resent(records: DataFrame, horizon: timedelta) -> DataFrame:
+    """A stream of Kafka records, less those whose headers were seen within `horizon`.
+
+    The clock is the reader's own, so no record is ever too late. Those without headers all stay.
+    """
+    sent_as = F.concat(_header("delivery"), F.lit("/"), _header("record"))
+    identity = F.coalesce(sent_as, F.concat_ws(":", "topic", "partition", "offset"))
+    return (
+        records.withColumns({"identity": identity, "read_at": F.current_timestamp()})
+        .withWatermark("read_at", interval(horizon))
+        .dropDuplicatesWithinWatermark(["identity"])
+        .drop("identity", "read_at")
+    )
+
+
+def _header(name: str) -> Column:
+    return F.expr(f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)")
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the connector's columns, one of which would clash with a quote's `timestamp`."""
     return records.selectExpr(
@@ -122,7 +171,8 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """Messages in Parquet files: an archived log, or a topic for one producer at a time.
 
-    Streams take whole files, so no file is written with more than `segment_size` messages.
+    No file is written with more than `segment_size` messages. Streams take whole files, and so
+    refuse to start with a batch limit that one of the files exceeds.
     """
 
     spark: SparkSession
@@ -140,8 +190,7 @@ class FolderTopic:
             recursiveFileLookup=True, ignoreMissingFiles=not options.fail_on_data_loss
         )
         if options.batch_limit:
-            segments = max(1, options.batch_limit // self.segment_size)
-            reader = reader.option("maxFilesPerTrigger", segments)
+            reader = reader.option("maxFilesPerTrigger", self._files_within(options.batch_limit))
         messages = reader.parquet(self.path)
         saved = Location(self.spark, f"{checkpoint}/start-offsets.json")
         start = json.loads(saved.remember(lambda: json.dumps(self._resolve(options.start))))
@@ -149,25 +198,29 @@ class FolderTopic:
             return messages
         return messages.where(F.col("msg_offset") >= F.coalesce(_offset_in(start), "msg_offset"))
 
-    @short_lived()
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send exactly once: partition by key, continue the offsets and skip a known delivery."""
+        """Send exactly once: partition by key, continue the offsets and skip a known delivery.
+
+        The offsets are noted beforehand in a log, so no earlier delivery has to be read.
+        """
         if self._location(delivery).exists():
             return
-        spread = "IF(msg_key IS NULL, xxhash64(msg_value, msg_time), xxhash64(msg_key))"
-        placed = (
-            messages.select("msg_key", "msg_value", "msg_time")
-            .withColumn("msg_partition", F.expr(f"pmod({spread}, {self.partitions})"))
-            .sortWithinPartitions("msg_partition", "msg_time")
-        )
-        numbered = number_rows(placed, {"number": "msg_partition"}).withColumns(
-            {"topic": F.lit(self.name), "msg_time_type": F.lit(0)}
-        )
-        offset = F.col("number") + F.coalesce(_offset_in(self.end_offsets()), F.lit(0))
-        self.deliver(numbered.withColumn("msg_offset", offset).drop("number"), delivery)
+        log = NumberedLog(self._location("_offsets"))
+        number = log.last_number()
+        starts = self._offsets_after(log.read(number)) if number >= 0 else self._found_offsets()
+        with cached(self._placed(messages)) as placed:
+            offset, ends = _numbered_from(starts, placed)
+            log.create(number + 1, {"delivery": delivery, "starts": starts, "ends": ends})
+            self.deliver(placed.withColumn("msg_offset", offset).drop("run", "row_id"), delivery)
+
+    def sent(self, delivery: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{delivery}").select(*_SENT)
 
     def deliver(self, messages: DataFrame, delivery: str) -> None:
-        """Add messages that already have their positions, all at once and only once."""
+        """Add messages that already have their positions, all at once and only once.
+
+        A topic that has been published to does not count these into its later offsets.
+        """
         target = self._location(delivery)
         if not target.exists():
             target.create_parquet(messages, maxRecordsPerFile=self.segment_size)
@@ -179,6 +232,35 @@ class FolderTopic:
         ranges = offset_ranges(self.read())
         return _collect_offsets(ranges.selectExpr("topic", "msg_partition", "last_offset + 1"))
 
+    def largest_file(self) -> int:
+        """The most messages in any one file; no column is read."""
+        sizes = self.read().groupBy("_metadata.file_path").count()
+        return sizes.agg(F.max("count")).first()[0] or 0
+
+    def _files_within(self, batch_limit: int) -> int:
+        largest = self.largest_file()
+        if largest > batch_limit:
+            raise ValueError(f"A file in {self.path} has {largest} messages, over the batch limit")
+        return batch_limit // (largest or batch_limit)
+
+    def _placed(self, messages: DataFrame) -> DataFrame:
+        """Add the partition. A task's messages for one partition are a `run` of adjacent rows."""
+        spread = "IF(msg_key IS NULL, xxhash64(msg_value, msg_time), xxhash64(msg_key))"
+        return (
+            messages.selectExpr(*_SENT, f"pmod({spread}, {self.partitions}) AS msg_partition")
+            .sortWithinPartitions("msg_partition", "msg_time")
+            .withColumns({"topic": F.lit(self.name), "msg_time_type": F.lit(0)})
+            .withColumn("run", F.expr(f"spark_partition_id() * {self.partitions} + msg_partition"))
+            .withColumn("row_id", F.monotonically_increasing_id())
+        )
+
+    def _offsets_after(self, entry: dict) -> list[int]:
+        return entry["ends" if self._location(entry["delivery"]).exists() else "starts"]
+
+    def _found_offsets(self) -> list[int]:
+        found = self.end_offsets().get(self.name, {})
+        return [found.get(partition, 0) for partition in range(self.partitions)]
+
     def _resolve(self, start: str | Offsets) -> Offsets:
         if start == "earliest":
             return {}
@@ -188,6 +270,17 @@ class FolderTopic:
         return Location(self.spark, f"{self.path}/{delivery}")
 
 
+def _numbered_from(starts: list[int], placed: DataFrame) -> tuple[Column, list[int]]:
+    """Each row's offset, and the partitions' end offsets, from one count per run."""
+    runs = sorted(placed.groupBy("run").agg(F.min("row_id"), F.count("*")).collect())
+    ends, shifts = list(starts), [0] * (runs[-1].run + 1 if runs else 0)
+    for run, first_id, n_rows in runs:
+        shifts[run] = ends[run % len(ends)] - first_id
+        ends[run % len(ends)] += n_rows
+    shift = F.from_json(F.lit(json.dumps(shifts)), "ARRAY<BIGINT>")[F.expr("int(run)")]
+    return F.col("row_id") + shift, ends
+
+
 def offset_ranges(messages: DataFrame, *keys: str) -> DataFrame:
     """How many messages, from which offset to which, there are per `keys` and partition."""
     return messages.groupBy(*keys, "topic", "msg_partition").agg(

@@ -18,7 +18,6 @@ from quotemill.workspace import new_folder
 DEFAULT_ROUNDS = 10
 DEFAULT_PAUSE = timedelta(seconds=5)
 
-_REPLAYED_PER_TICK = 5
 _POLL_SECONDS = 0.05
 
 
@@ -39,24 +38,15 @@ class Poller:
         self._stored = _last_round(self._answers)
         self._published = _last_round(self._receipts)
 
-    def run(
-        self,
-        rounds: int | None = DEFAULT_ROUNDS,
-        pause: timedelta = DEFAULT_PAUSE,
-        rounds_per_tick: int = 1,
-    ) -> None:
-        """Poll every `pause` until round `rounds` is published, or until stopped if that is None.
-
-        A replay, which need not wait for anything, can take several rounds at each tick.
-        """
+    def run(self, rounds: int | None = DEFAULT_ROUNDS, pause: timedelta = DEFAULT_PAUSE) -> None:
+        """Poll every `pause` until round `rounds` is published; if that is None, until stopped."""
 
         def finished() -> bool:
             return rounds is not None and self._published >= rounds
 
         def on_tick(tick: DataFrame, number: int) -> None:
             if not finished():
-                through = self._published + rounds_per_tick
-                self._advance(through if rounds is None else min(through, rounds))
+                self._next_round()
 
         timer = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         query = (
@@ -75,11 +65,11 @@ class Poller:
         """The quote and error records of all stored rounds."""
         return self._records_in(self._answers)
 
-    def _advance(self, through: int) -> None:
+    def _next_round(self) -> None:
         if self._stored == self._published:
-            answers = self._service.ask(self._watchlist, range(self._stored + 1, through + 1))
-            (self._answers / str(through)).create_parquet(answers)
-            self._stored = through
+            answers = self._service.ask(self._watchlist, self._stored + 1)
+            (self._answers / str(self._stored + 1)).create_parquet(answers)
+            self._stored += 1
         name = str(self._stored)
         poller_id = (self._receipts / "_poller-id").remember(lambda: uuid4().hex)
         messages = encode_records(self._records_in(self._answers / name))
@@ -110,7 +100,7 @@ def quote_poll(
     folder = new_folder(spark, "polling")
     service = QuoteService(replay_in_order(snapshot.responses(), rounds))
     poller = Poller(snapshot.watchlist(), service, FolderTopic(spark, f"{folder}/topic"), folder)
-    poller.run(rounds, pause=timedelta(0), rounds_per_tick=_REPLAYED_PER_TICK)
+    poller.run(rounds, pause=timedelta(0))
     return poller.records().select(
         "symbol",
         "round_no",

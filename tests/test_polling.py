@@ -13,7 +13,7 @@ from quotemill.plans.ingest.producer import fetch
 from quotemill.schemas import WATCHLIST
 from quotemill.sources.quote_service import QuoteService, Transport, http_transport
 from quotemill.sources.topics import FolderTopic
-from quotemill.streaming.polling import Poller
+from quotemill.streaming.polling import Poller, quote_poll
 from tests.comparing import assert_rows, rows_of
 
 
@@ -86,3 +86,10 @@ def test_a_restart_publishes_stored_answers_and_goes_on(
     assert calls.read_text().split() == ["A1", "A2", "A3"]
     published = parse_messages(topic.read()).select("msg_offset", "price")
     assert rows_of(published) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_a_replayed_cycle_publishes_each_of_its_ten_polls(spark, awkward_dir, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(FolderTopic, "publish", lambda _, sent, name: sizes.append(sent.count()))
+    assert quote_poll(spark, awkward_dir).count() == sum(sizes)
+    assert sizes == sizes[:1] * 10

@@ -2,24 +2,29 @@
 
 import json
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import Mock, call
 
 import pytest
 
-from quotemill.plans.ingest.producer import kafka_sink
+from quotemill.plans.ingest.producer import kafka_sink, publish
+from quotemill.plans.ingest.stages import json_encode
 from quotemill.schemas import MESSAGES, PROGRESS
+from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.topics import (
     FolderTopic,
     KafkaTopic,
     ReadOptions,
     committed_offsets,
     from_kafka_columns,
+    to_kafka_columns,
+    without_resent,
 )
-from tests.comparing import rows_of, run_sql
+from quotemill.streaming.run import StreamRun
+from tests.comparing import assert_rows, rows_of, run_sql
 
 NOON = datetime(2025, 1, 20, 12)
-OUTGOING = "msg_key BINARY, msg_value BINARY, msg_time TIMESTAMP"
+OUTGOING = "msg_key BINARY, msg_value BINARY, msg_time TIMESTAMP, request_id BIGINT"
 
 
 def assert_is_a_keyed_log(messages, n_messages: int) -> None:
@@ -33,9 +38,30 @@ def assert_is_a_keyed_log(messages, n_messages: int) -> None:
     assert all(len(found) == 1 for key, found in partitions.items() if key is not None)
 
 
-def test_every_response_gets_a_position(spark, sample_dir):
+def test_every_response_gets_a_position(spark, sample_dir, tmp_path):
     n_responses = len(run_sql(sample_dir, "SELECT 1 FROM api_responses"))
-    assert_is_a_keyed_log(kafka_sink(spark, sample_dir), n_responses)
+    topic = FolderTopic(spark, str(tmp_path))
+    publish(Snapshot(spark, sample_dir).responses().repartition(5), topic, "recorded")
+    assert_is_a_keyed_log(topic.read(), n_responses)
+
+
+def test_the_sink_returns_what_was_sent(spark, awkward_dir):
+    encoded = json_encode(spark, awkward_dir).drop("request_id")
+    assert_rows(kafka_sink(spark, awkward_dir).drop("msg_time"), rows_of(encoded))
+
+
+def test_publishing_reads_no_earlier_delivery_and_a_failed_one_leaves_no_gap(
+    spark, frame, tmp_path, monkeypatch
+):
+    topic, messages = FolderTopic(spark, str(tmp_path)), frame(OUTGOING, [(b"A", b"v", NOON)] * 2)
+    topic.publish(messages, "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "read", None)
+        with monkeypatch.context() as failing, pytest.raises(OSError):
+            failing.setattr(FolderTopic, "deliver", Mock(side_effect=OSError))
+            topic.publish(messages, "failed")
+        topic.publish(messages, "second")
+    assert_is_a_keyed_log(topic.read(), 4)
 
 
 def test_offsets_continue_and_a_repeated_delivery_is_skipped(spark, frame, tmp_path):
@@ -68,16 +94,37 @@ def test_kafka_reads_from_the_start_and_tolerates_loss_by_default(spark):
 
 
 def test_publishing_to_kafka_hands_over_keys_and_values(spark, frame, monkeypatch):
-    messages, writer, written = frame(OUTGOING, [(b"k", b"v", NOON)]), Mock(), []
+    messages, writer, written = frame(OUTGOING, [(b"k", b"v", NOON, 7)]), Mock(), []
     spy = property(lambda rows: written.append(rows) or writer)
     monkeypatch.setattr(type(messages), "write", spy)
     KafkaTopic(spark, "broker:9092", "quotes").publish(messages, "first")
 
-    assert written[0].toArrow().to_pylist() == [{"key": b"k", "value": b"v"}]
+    headers = [{"key": "delivery", "value": b"first"}, {"key": "record", "value": b"7:6B"}]
+    assert written[0].toArrow().to_pylist() == [{"key": b"k", "value": b"v", "headers": headers}]
     options = {"kafka.bootstrap.servers": "broker:9092", "topic": "quotes"}
     assert writer.mock_calls == call.format("kafka").options(**options).save().call_list()
 
 
+def test_a_delivery_that_was_sent_to_kafka_again_is_read_once(spark, frame, tmp_path):
+    equal_answers = frame(OUTGOING, [(b"A", b"v", NOON, 1), (b"A", b"v", NOON, 2), (b"B", b"v")])
+    log, run = str(tmp_path / "log"), StreamRun(str(tmp_path / "progress"))
+
+    def send_and_read(offset: int, records) -> int:
+        position = "'quotes' AS topic", f"{offset} + monotonically_increasing_id() AS offset"
+        records = records.selectExpr("*", "0 AS partition", *position)
+        records.write.parquet(log, mode="append")
+        stream = without_resent(spark.readStream.load(log, schema=records.schema), timedelta(1))
+        return run.append_to(str(tmp_path / "read"), stream).count()
+
+    first = to_kafka_columns(equal_answers, "cycle-1")
+    assert send_and_read(0, first.limit(2)) == 2
+    assert send_and_read(10, first.union(first)) == 3
+    foreign = first.selectExpr("key", "value", "IF(false, headers, NULL) AS headers")
+    assert send_and_read(20, to_kafka_columns(equal_answers, "cycle-2").union(foreign)) == 9
+    reading = ReadOptions(retry_horizon=timedelta(1))
+    assert KafkaTopic(spark, "broker:9092", "quotes").stream_options(reading)["includeHeaders"]
+
+
 def test_kafka_records_get_the_columns_of_a_folder_topic(frame):
     records = frame(
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
