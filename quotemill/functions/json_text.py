@@ -6,6 +6,7 @@ string is tagged with a leading `s` first; the first character of a parsed value
 here, then gives its kind.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -29,13 +30,18 @@ def _tagged(text: str) -> str:
     return f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"s$1"')"""
 
 
-def _members(text: str) -> str:
+def _tagged_and_quoted(text: str) -> str:
+    """Like `_tagged`, but numbers become strings too, with a trailing `s`."""
+    return rf"""regexp_replace({text}, r'"{_STRING_BODY}"|([-+0-9NI][^\s,\]}}]*)', '"$2s$1"')"""
+
+
+def _members(text: str, tagged: Callable[[str], str] = _tagged) -> str:
     last_of_each_key = """pairs -> IF(
         array_size(array_distinct(map_keys(pairs))) < array_size(map_keys(pairs)),
         filter(map_entries(pairs), (pair, i) ->
             array_position(reverse(map_keys(pairs)), pair.key) = size(pairs) - i),
         map_entries(pairs))"""
-    pairs = _parse(_tagged(text), "MAP<STRING, STRING>")
+    pairs = _parse(tagged(text), "MAP<STRING, STRING>")
     return f"transform(array({pairs}), {last_of_each_key})[0]"
 
 
@@ -85,6 +91,36 @@ def members(text: str) -> Column:
     return F.expr(_members(text))
 
 
+def may_be_respelt(value: str) -> Column:
+    """Whether the text that Spark parsed a value into could stem from, or hold, a number.
+
+    Spark writes numbers anew, so that 1e3 comes out as 1000.0 and NaN in quotes.
+    """
+    return F.expr(rf"""{value} RLIKE r'^([\[{{"]|-?[0-9]+[.E]|0$)'""")
+
+
+def members_as_sent(text: str) -> Column:
+    """An object's members with the spelling of all numbers kept, to be read by `text_as_sent`."""
+    return F.map_from_entries(F.expr(_members(text, _tagged_and_quoted)))
+
+
+def text_as_sent(entries: str, key: str) -> Column:
+    """Of the member `key`, a string's content or the JSON text of any other value."""
+    token = f"try_element_at({entries}, 's{key}')"
+    return F.expr(
+        f"""CASE WHEN startswith({token}, 's') THEN substr({token}, 2)
+            WHEN endswith({token}, 's') THEN left({token}, length({token}) - 1)
+            ELSE regexp_replace({token}, r'(")s{_STRING_BODY}"|"([^"]*)s"', '$1$2$1$3') END"""
+    )
+
+
+def whole_number(text: str, key: str) -> Column:
+    """The top-level `key` as BIGINT if it is a number without fraction or exponent, else null."""
+    token = member(_members(text), key)
+    number = F.regexp_extract(token, r"\A-?[0-9]+\z", 0).try_cast("bigint")
+    return F.when(has_keys(text, key), number)
+
+
 def non_numbers(text: str, *keys: str) -> Column:
     """Those of `keys` that hold neither a number nor null. Null unless `text` is an object."""
     wanted = ", ".join(f"'s{key}'" for key in keys)

@@ -1,6 +1,8 @@
 """Turning a column of JSON text into typed columns, or into one row per key."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> D
 
     Sound rows are parsed once. The few that Spark rejects get a second look, because it keeps
     parts of some broken texts, and the earlier value of a repeated key whose last is mistyped.
+    So do those with a number in a text field, which keeps its spelling.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     numbers = [name for name, kind in fields.items() if kind != "STRING"]
@@ -25,12 +28,18 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> D
     mistyped = F.when(accepted, F.array()).otherwise(json_text.non_numbers(text, *numbers))
     parsed = rows.withColumn("parsed", json_text.typed_object(text, schema))
     checked = parsed.withColumn("mistyped", mistyped)
+    values = {name: F.col(f"parsed.{name}") for name in fields}
+    if texts := [name for name in fields if name not in numbers]:
+        doubtful = reduce(or_, (json_text.may_be_respelt(f"parsed.{name}") for name in texts))
+        checked = checked.withColumn("as_sent", F.when(doubtful, json_text.members_as_sent(text)))
+        for name in texts:
+            values[name] = F.coalesce(json_text.text_as_sent("as_sent", name), values[name])
     columns = {
-        name: F.expr(f"IF(NOT array_contains(mistyped, '{name}'), parsed.{name}, NULL)")
-        for name in fields
+        name: F.when(F.expr(f"NOT array_contains(mistyped, '{name}')"), value)
+        for name, value in values.items()
     }
     columns["well_formed"] = F.expr("array_size(mistyped) <=> 0")
-    return with_columns_once(checked, columns).drop("parsed", "mistyped")
+    return with_columns_once(checked, columns).drop("parsed", "mistyped", "as_sent")
 
 
 def explode_members(rows: DataFrame, text: str) -> DataFrame:

@@ -97,10 +97,15 @@ def test_every_message_lands_and_takes_one_route(frame):
     )
 
 
-def test_a_number_in_a_text_field_keeps_its_value_if_not_its_spelling(frame):
-    message = frame("msg_value BINARY", [(b'{"symbol":12,"timestamp":1737003111.250}',)])
-    parsed = parse_messages(message).first()
-    assert (parsed.symbol, json.loads(parsed.timestamp)) == ("12", 1737003111.25)
+def test_a_non_string_in_a_text_field_keeps_its_spelling(frame):
+    spellings = ["1737003111.25", "1e3", "NaN", '{"retry":0.0001}', "-0", "1.50", "-Infinity", "12"]
+    spellings += ["true", '[1E+2,"s","1.0s",{"a\\"1e3":null,"":[NaN]}]']
+    strings = ["1e3", "1.50", "s", "[1.0]", '"NaN"', "0", '{"a":1e3}']
+    sent = {text: text for text in spellings} | {json.dumps(text): text for text in strings}
+    template = '{"symbol":9.0,"symbol":_,"x":{"error":2.0},"timestamp": _ ,"price":1e1,"error":_}'
+    messages = frame("msg_value BINARY", [(template.replace("_", raw).encode(),) for raw in sent])
+    parsed = parse_messages(messages).select("symbol", "timestamp", "error", "price")
+    assert_rows(parsed, [(text, text, text, 10.0) for text in sent.values()])
 
 
 def test_responses_become_quotes_or_errors(frame):
