@@ -34,7 +34,8 @@ def land_and_report_loss(topic: Topic, folder: str, run: StreamRun) -> DataFrame
 
     Only the messages at which a range of consecutive offsets begins or ends are remembered, so a
     batch costs the same however much has landed, and a late offset shrinks or closes its gap.
-    With `fail_on_data_loss`, a gap that is still open after the run raises `DataLossError`.
+    With `fail_on_data_loss`, a gap raises `DataLossError` as soon as the stream has caught up with
+    the topic, since only then is it certain that no waiting message fills it.
     """
     landed = VersionedTable(topic.spark, f"{folder}/landed", TRACED)
     edges = VersionedTable(topic.spark, f"{folder}/edges", _EDGES)
@@ -45,14 +46,16 @@ def land_and_report_loss(topic: Topic, folder: str, run: StreamRun) -> DataFrame
         edges.rewrite(lambda known: _range_edges(known, landed.last_added()), batch)
         report.rewrite(lambda _: _gaps(edges.read()), batch)
 
-    run.each_batch(parse_messages(run.read(topic)).select(*SEND_ORDER, *QUOTE_FIELDS), write)
-    gaps = report.read()
-    if run.reading.fail_on_data_loss and (gap := gaps.orderBy(*gaps.columns).first()):
-        raise DataLossError(
-            f"Offsets {gap.first_missing} to {gap.last_missing} are missing from partition "
-            f"{gap.msg_partition} of {gap.topic}"
-        )
-    return gaps
+    def refuse_gaps() -> None:
+        if gap := report.read().orderBy("topic", "msg_partition", "first_missing").first():
+            raise DataLossError(
+                f"Offsets {gap.first_missing} to {gap.last_missing} are missing from partition "
+                f"{gap.msg_partition} of {gap.topic}"
+            )
+
+    traced = parse_messages(run.read(topic)).select(*SEND_ORDER, *QUOTE_FIELDS)
+    run.each_batch(traced, write, refuse_gaps if run.reading.fail_on_data_loss else None)
+    return report.read()
 
 
 def _range_edges(known: DataFrame, messages: DataFrame) -> DataFrame:

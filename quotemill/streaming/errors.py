@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, interval, micros
+from quotemill.functions.clock import CYCLE, interval, micros, utc_day
 from quotemill.operators.messages import is_error, parse_messages
 from quotemill.operators.quotes import defect, with_time
 from quotemill.operators.series import as_of_join
 from quotemill.schemas import POSITION, POSITIONS, SEND_ORDER
-from quotemill.session import state_settings
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
@@ -22,7 +21,7 @@ from quotemill.workspace import cached
 
 ERROR_WINDOWS = (
     "window_start TIMESTAMP, n_messages BIGINT, n_errors BIGINT, error_share DOUBLE, "
-    "incident BOOLEAN"
+    "incident BOOLEAN, day DATE"
 )
 _RECOVERY_LOG = (
     f"{POSITIONS}, symbol STRING, msg_time TIMESTAMP, recovered_at TIMESTAMP, "
@@ -31,53 +30,43 @@ _RECOVERY_LOG = (
 
 
 def error_windows(
-    messages: DataFrame,
-    min_errors: int,
-    min_share: float,
-    length: timedelta = 3 * CYCLE,
-    step: timedelta = CYCLE,
+    messages: DataFrame, length: timedelta = 3 * CYCLE, step: timedelta = CYCLE
 ) -> DataFrame:
-    """Messages and errors per sliding window; an incident has enough errors by count and share.
-
-    There is no watermark, so every late message counts. The state is two numbers per `step`,
-    whatever the traffic.
-    """
-    window = F.window("msg_time", interval(length), interval(step))
+    """Messages and errors per sliding window, with the `day` on which that starts."""
     return (
         messages.select("msg_time", is_error().alias("is_error"))
-        .groupBy(window)
+        .groupBy(F.window("msg_time", interval(length), interval(step)))
         .agg(F.count("*").alias("n_messages"), F.count_if("is_error").alias("n_errors"))
-        .selectExpr(
-            "window.start AS window_start",
-            "n_messages",
-            "n_errors",
-            "n_errors / n_messages AS error_share",
-            f"n_errors >= {min_errors} AND n_errors >= {min_share} * n_messages AS incident",
-        )
+        .selectExpr("window.start AS window_start", "n_messages", "n_errors")
+        .withColumn("day", utc_day("window_start"))
     )
 
 
 def watch_error_bursts(
     topic: Topic, folder: str, run: StreamRun, min_errors: int = 3, min_share: float = 0.25
 ) -> DataFrame:
-    """Keep a table of the topic's `error_windows` up to date."""
-    table = VersionedTable(topic.spark, folder, ERROR_WINDOWS)
+    """Keep a table of `error_windows`; an incident has enough errors by count and by share.
 
-    def write(changed: DataFrame, batch: BatchId) -> None:
-        with cached(changed):
-            # Spark saves its state only if the batch is computed, also when the table skips it.
-            changed.count()
-            table.rewrite(partial(_upserted, changed), batch)
-
-    with state_settings(topic.spark):
-        run.each_batch(error_windows(run.read(topic), min_errors, min_share), write, mode="update")
-    return table.read()
+    The table, laid out by day, is the only state. A batch adds its counts to the days that it
+    touches, so every late message counts and a batch costs the same however old the table is.
+    """
+    table = VersionedTable(topic.spark, folder, ERROR_WINDOWS, partition_by="day")
+    incident = f"n_errors >= {min_errors} AND n_errors >= {min_share} * n_messages"
+
+    def added_up(new: DataFrame, stored: DataFrame) -> DataFrame:
+        return (
+            new.unionByName(stored.select(*new.columns))
+            .groupBy("day", "window_start")
+            .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_errors").alias("n_errors"))
+            .selectExpr("*", "n_errors / n_messages AS error_share", f"{incident} AS incident")
+        )
 
+    def write(messages: DataFrame, batch: BatchId) -> None:
+        with cached(error_windows(messages)) as new:
+            table.rewrite(partial(added_up, new), batch, table.partitions_of(new))
 
-def _upserted(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each window's newest row, which is its fullest since counts only grow."""
-    windows = stored.unionByName(changed).groupBy("window_start")
-    return windows.agg(F.expr("max_by(struct(*), n_messages) AS fullest")).select("fullest.*")
+    run.each_batch(run.read(topic).select("msg_time", "msg_value"), write)
+    return table.read().drop("day")
 
 
 def track_recoveries(

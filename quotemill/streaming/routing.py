@@ -22,6 +22,7 @@ def route(topic: Topic, folder: str, run: StreamRun) -> DataFrame:
     Errors and malformed messages keep their raw bytes. The three outputs share one pass over
     the topic and one commit, so they always agree on how far it has been read.
     """
+    run.require_own_output(topic.spark, folder)
     routed = route_messages(run.read(topic)).select(
         *POSITION,
         *QUOTE_FIELDS,

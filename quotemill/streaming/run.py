@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from math import inf
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +37,24 @@ class StreamRun:
         """The messages of `topic` as a stream."""
         return topic.stream(self.checkpoint, self.reading)
 
-    def write(self, writer: DataStreamWriter) -> bool:
-        """Run `writer`; true if it drained the backlog, false if the time limit stopped it."""
+    def write(self, writer: DataStreamWriter, check: Callable[[], None] | None = None) -> bool:
+        """Run `writer`; true if it drained the backlog, false if the time limit stopped it.
+
+        `check` is called whenever the stream has caught up with its source, and stops it by
+        raising.
+        """
         if self.follow_every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.follow_every))
         query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
-            if self.time_limit is None:
-                query.awaitTermination()
-                return True
-            return query.awaitTermination(self.time_limit.total_seconds()) or _finish_batch(query)
+            drained = self._await(query, check)
         finally:
             query.stop()
+        if drained and check:
+            check()
+        return drained
 
     def require_own_output(self, spark: SparkSession, folder: str) -> None:
         """Refuse to start afresh into a folder that another stream has written.
@@ -66,7 +72,10 @@ class StreamRun:
         return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, BatchId], None],
+        check: Callable[[], None] | None = None,
     ) -> bool:
         """Run `handle` on every micro-batch, with the id that lets tables ignore a replay.
 
@@ -79,7 +88,25 @@ class StreamRun:
         def on_batch(rows: DataFrame, number: int) -> None:
             handle(rows, BatchId(writer_id, number))
 
-        return self.write(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        return self.write(stream.writeStream.foreachBatch(on_batch), check)
+
+    def _await(self, query: StreamingQuery, check: Callable[[], None] | None) -> bool:
+        deadline = inf if self.time_limit is None else monotonic() + self.time_limit.total_seconds()
+        checked = None
+        while not query.awaitTermination(_POLL_SECONDS):
+            if check and (batch := _last_batch(query)) != checked and self._has_caught_up(query):
+                checked = batch
+                check()
+            if monotonic() >= deadline:
+                return _finish_batch(query)
+        return True
+
+    def _has_caught_up(self, query: StreamingQuery) -> bool:
+        """An unlimited batch takes all there is. Else Kafka tells the lag, or the stream idles."""
+        if not self.reading.batch_limit or not query.status["isDataAvailable"]:
+            return True
+        sources = query.lastProgress.sources
+        return all(source.metrics.get("maxOffsetsBehindLatest") == "0" for source in sources)
 
 
 def _finish_batch(query: StreamingQuery) -> bool:

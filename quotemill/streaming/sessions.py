@@ -1,54 +1,97 @@
 """Tracking when each ticker's quotes were flowing, and when they fell silent."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import CYCLE, MICROSECOND, interval
+from quotemill.functions.clock import CYCLE, DAY, micros, period_start, utc_day
 from quotemill.operators.messages import quoted_messages
-from quotemill.session import state_settings
 from quotemill.sources.snapshot import Snapshot
+from quotemill.sources.tables import BatchId
 from quotemill.sources.topics import Topic
+from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
+from quotemill.workspace import cached
 
+# `ended_on` is null while a session is open.
+SESSIONS = (
+    "symbol STRING, session_start TIMESTAMP, silent_since TIMESTAMP, n_quotes BIGINT, ended_on DATE"
+)
 DEFAULT_SILENCE = 2 * CYCLE
 
-# Merging sessions before the shuffle keeps a busy ticker's quotes from meeting in one task.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_START, _END = "unix_micros(session_start)", "unix_micros(silent_since)"
 
-# Watermarks count whole milliseconds. On a clock stretched by this factor they count
-# microseconds, so a session ends exactly when the silence exceeds its limit. That clock has
-# room for send times from 1970 to 2262.
-_STRETCH = 1000
 
-
-def ended_sessions(messages: DataFrame, silence: timedelta = DEFAULT_SILENCE) -> DataFrame:
-    """A stream of each symbol's runs of quotes, reported after more than `silence` without one.
+def track_sessions(
+    topic: Topic, folder: str, run: StreamRun, silence: timedelta = DEFAULT_SILENCE
+) -> DataFrame:
+    """Keep a table of each symbol's runs of quotes; returns those silent for more than `silence`.
 
     The quotes of all symbols drive the clock, so a ticker that never sends again is reported too.
+    A batch shrinks to one piece per symbol and span of `silence` before any shuffle, and is merged
+    with the open sessions. Senders set the times, so no watermark is trusted: a late quote restates
+    the ended session that it belongs to.
     """
+    table = VersionedTable(topic.spark, folder, SESSIONS, partition_by="ended_on")
+
+    def write(quotes: DataFrame, batch: BatchId) -> None:
+        with cached(_pieces(quotes, silence)) as pieces:
+            first, last = pieces.selectExpr(f"min({_START})", f"max({_END})").first()
+            if first is None:
+                return
+            (clock,) = table.read(partitions=[None]).selectExpr(f"max({_END})").first()
+            clock = first if clock is None else clock
+            late = pieces.where(f"{_START} < {clock}")
+            reopened = _days_reached(table, late, first, silence) if first < clock else []
+            merge = partial(_merged, pieces, max(clock, last), silence)
+            table.rewrite(merge, batch, partitions=[None, *reopened])
+
+    run.each_batch(quoted_messages(run.read(topic)).select("symbol", "msg_time"), write)
+    return table.read().where("ended_on IS NOT NULL").drop("ended_on")
+
+
+def _pieces(quotes: DataFrame, silence: timedelta) -> DataFrame:
+    spans = quotes.groupBy("symbol", period_start("msg_time", silence).alias("span"))
+    return spans.agg(
+        F.expr("min(msg_time) AS session_start"),
+        F.expr("max(msg_time) AS silent_since"),
+        F.expr("count(*) AS n_quotes"),
+    ).drop("span")
+
+
+def _days_reached(table: VersionedTable, late: DataFrame, first: int, silence: timedelta) -> list:
+    """The days with an ended session within `silence` of a `late` piece, none before `first`."""
+    gap = micros(silence)
+    days = table.partitions_where(F.unix_date("ended_on") >= (first - gap) // micros(DAY))
+    timeline = table.read(partitions=days).unionByName(late, allowMissingColumns=True)
+    has_late = F.expr("any(ended_on IS NULL) OVER (PARTITION BY symbol, session)")
+    grouped = _with_session(timeline, gap).withColumn("has_late", has_late)
+    return table.partitions_of(grouped.where("has_late AND ended_on IS NOT NULL"))
+
+
+def _merged(pieces: DataFrame, clock: int, silence: timedelta, stored: DataFrame) -> DataFrame:
+    has_ended = F.expr(f"{_END} < {clock - micros(silence)}")
     return (
-        quoted_messages(messages)
-        .withColumn("clock", F.expr(f"timestamp_micros(unix_micros(msg_time) * {_STRETCH})"))
-        .withWatermark("clock", interval(MICROSECOND * _STRETCH))
-        .groupBy("symbol", F.session_window("clock", interval(silence * _STRETCH)))
+        _with_session(pieces.unionByName(stored.drop("ended_on")), micros(silence))
+        .groupBy("symbol", "session")
         .agg(
-            F.min("msg_time").alias("session_start"),
-            F.max("msg_time").alias("silent_since"),
-            F.count("*").alias("n_quotes"),
+            F.expr("min(session_start) AS session_start"),
+            F.expr("max(silent_since) AS silent_since"),
+            F.expr("sum(n_quotes) AS n_quotes"),
         )
-        .drop("session_window")
+        .withColumn("ended_on", F.when(has_ended, utc_day("silent_since")))
     )
 
 
-def track_sessions(
-    topic: Topic, folder: str, run: StreamRun, silence: timedelta = DEFAULT_SILENCE
-) -> DataFrame:
-    """Append the topic's `ended_sessions` to `folder`."""
-    with state_settings(topic.spark, _MERGE_EARLY):
-        return run.append_to(folder, ended_sessions(run.read(topic), silence))
+def _with_session(pieces: DataFrame, gap: int) -> DataFrame:
+    """Number each symbol's chains of pieces that lie within `gap` microseconds of one another."""
+    in_order = "PARTITION BY symbol ORDER BY session_start"
+    reached = f"max({_END}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = pieces.withColumn("begins", F.expr(f"{_START} - {gap} > {reached}"))
+    return marked.withColumn("session", F.expr(f"count_if(begins) OVER ({in_order})"))
 
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

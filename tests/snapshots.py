@@ -58,6 +58,7 @@ ODD_TIMES = [
     "1970-01-01 00:00:00",
     "1969-12-31 23:59:59.5",
 ]
+EXTREME_TIMES = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
 ODD_VALUES = [
     None,
     b"",

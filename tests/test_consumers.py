@@ -22,9 +22,10 @@ from quotemill.streaming import (
     routing,
     sessions,
 )
+from quotemill.streaming.run import StreamRun
 from tests.comparing import assert_matches_definition, assert_rows, rows_of
 from tests.feeding import Feed, forget_last_commit
-from tests.snapshots import as_log, awkward_tables, quote_json
+from tests.snapshots import EXTREME_TIMES, as_log, awkward_tables, quote_json
 
 TEN = datetime(2025, 1, 20, 10)
 
@@ -122,6 +123,49 @@ def test_strict_landing_names_the_gap_until_late_offsets_fill_it(spark, feed):
     assert VersionedTable(spark, f"{feed.output}/landed", data_loss.TRACED).read().count() == 6
 
 
+@pytest.mark.parametrize("batch_limit", [None, 2])
+def test_a_strict_stream_that_follows_the_topic_fails_once_it_has_caught_up(feed, batch_limit):
+    feed.deliver(as_log([quote(minute, 10) for minute in range(3)])[::2])
+    reading = ReadOptions(fail_on_data_loss=True, batch_limit=batch_limit)
+    feed.run = StreamRun(feed.run.checkpoint, reading, timedelta(minutes=5), timedelta(0))
+    with pytest.raises(data_loss.DataLossError, match="Offsets 1 to 1"):
+        feed.consume(data_loss.land_and_report_loss)
+
+
+def test_sessions_hold_for_any_send_time_and_arrival_order(feed):
+    def ended(*sent: tuple[str, datetime]) -> list[tuple]:
+        feed.send((time, quote_json(symbol, 1, TEN)) for symbol, time in sent)
+        return rows_of(feed.consume(sessions.track_sessions))
+
+    early, far = datetime(1969, 12, 31, 23, 55), datetime(2300, 1, 1)
+    in_1969 = ("A", early, datetime(1970, 1, 1, 0, 5), 2)
+    assert ended(("A", early), ("A", in_1969[2]), ("A", at(0)), ("B", at(10))) == [in_1969]
+    apart = [in_1969, ("A", at(0), at(0), 1), ("A", at(20), at(20), 1), ("B", at(10), at(10), 1)]
+    assert ended(("A", at(20)), ("C", far)) == apart
+    assert ended(("A", at(10))) == [in_1969, ("A", at(0), at(20), 3), apart[-1]]
+
+
+@pytest.mark.parametrize("consumer", [curation.refine, alerts.raise_alerts])
+def test_times_beyond_the_years_1_to_9999_are_kept_once_even_if_resent(feed, consumer):
+    for _ in range(2):
+        feed.send((TEN, quote_json("A", 2, time, open=1)) for time in EXTREME_TIMES)
+        assert rows_of(feed.consume(consumer).selectExpr("year(day)")) == [(0,), (10_000,)]
+
+
+def test_routing_refuses_the_output_of_another_stream(feed, tmp_path):
+    feed.send([quote(0, 10)])
+    feed.consume(routing.route)
+    with pytest.raises(ValueError, match="was not written with"):
+        routing.route(feed.topic, feed.output, StreamRun(str(tmp_path / "other-progress")))
+
+
+def test_a_batch_of_errors_rewrites_only_its_own_day(feed):
+    feed.send([quote(0, 10)])
+    first_day = feed.consume(errors.watch_error_bursts).inputFiles()
+    feed.send([quote(24 * 60, 10)])
+    assert set(first_day) < set(feed.consume(errors.watch_error_bursts).inputFiles())
+
+
 # These broken values are made up for the tests.
 REJECTS = {
     b"\xff cut off": "malformed",
