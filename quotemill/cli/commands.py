@@ -39,6 +39,7 @@ from quotemill.streaming import alerts, curation, data_loss, errors, live_bars,
 from quotemill.streaming.landing import archive, land, land_versions
 from quotemill.streaming.polling import Poller
 from quotemill.streaming.routing import route
+from quotemill.streaming.upgrade import land_in_version
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -47,6 +48,7 @@ COMMANDS: dict[str, tuple[Handler, tuple[OptionGroup, ...]]] = {}
 # Streams of the form (topic, output folder, run).
 CONSUMERS = {
     "archive": archive,
+    "upgrade": land_in_version,
     "route": route,
     "refine": curation.refine,
     "current": curation.track_current,

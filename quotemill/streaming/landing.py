@@ -3,9 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from itertools import count
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +13,14 @@ from quotemill.operators.quotes import with_day
 from quotemill.schemas import LANDED, LANDED_BY_DAY, POSITION, POSITIONS, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
 from quotemill.sources.tables import Table
-from quotemill.sources.topics import FolderTopic, ReadOptions, Topic
+from quotemill.sources.topics import ReadOptions, Topic
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.replay import replay
 from quotemill.streaming.run import StreamRun
 from quotemill.workspace import new_folder
 
 DEFAULT_TIME_LIMIT = timedelta(seconds=15)
-_BATCH_SEGMENTS = 16
+_USUAL_BATCH_LIMIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -98,12 +95,16 @@ def land_versions(topic: Topic, table: Table, run: StreamRun) -> bool:
 
 def rows_by_version(table: VersionedTable) -> DataFrame:
     """How many rows, and how many with a price, each symbol has in each version of `table`."""
-    versions = (table.read(n).withColumn("version", F.lit(n)) for n in table.versions())
-    none = table.read().limit(0).withColumn("version", F.lit(0))
+    so_far = "OVER (PARTITION BY symbol ORDER BY version)"
     return (
-        reduce(DataFrame.union, versions, none)
+        table.changes()
         .groupBy("version", "symbol")
-        .agg(F.count("*").alias("n_rows"), F.count("price").alias("n_priced"))
+        .agg(F.expr("sum(sign) AS n_rows"), F.expr("sum(IF(price IS NULL, 0, sign)) AS n_priced"))
+        .withColumns({name: F.expr(f"sum({name}) {so_far}") for name in ("n_rows", "n_priced")})
+        .withColumn("next_change", F.expr(f"lead(version, 1, {len(table.versions())}) {so_far}"))
+        .where("n_rows > 0")
+        .withColumn("version", F.expr("explode(sequence(version, next_change - 1))"))
+        .drop("next_change")
     )
 
 
@@ -133,16 +134,23 @@ def parquet_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def delta_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic landed in a transactional table: Delta if the session has it, else versioned."""
+def delta_stream_sink(
+    spark: SparkSession, data_dir: str, table_format: str = "versioned"
+) -> DataFrame:
+    """The topic landed in a transactional table, whose `table_format` is "versioned" or "delta".
+
+    Delta Lake needs its connector in the session; without it the job fails.
+    """
     folder = new_folder(spark, "landing")
     topic, run = Snapshot(spark, data_dir).topic(), StreamRun(f"{folder}/progress")
-    if "DeltaSparkSessionExtension" in spark.conf.get("spark.sql.extensions", ""):
+    if table_format == "delta":
         table = LandedTable(spark, f"{folder}/landed", file_format="delta")
         land(topic, table, run)
-    else:
+    elif table_format == "versioned":
         table = versioned_landed(spark, f"{folder}/landed")
         land_versions(topic, table, run)
+    else:
+        raise ValueError(f"Unknown table format {table_format!r}")
     return table.read()
 
 
@@ -150,17 +158,16 @@ def bounded_run(
     spark: SparkSession,
     data_dir: str,
     time_limit: timedelta = DEFAULT_TIME_LIMIT,
-    batch_limit: int = 1_000_000,
+    batch_limit: int = 0,
+    folder: str = "",
 ) -> DataFrame:
-    """Land the topic in as many time-limited runs as it takes; `run` tells which landed a row.
+    """The landed table, with positions, after one run that stops when drained or at `time_limit`.
 
-    An archived log may have files of any size, so it is first cut into segments that fit a batch.
+    A further call with the same `folder` continues where this one stopped. Unless `batch_limit` is
+    given, a batch has at most a million messages, or those of the log's largest file.
     """
-    folder = new_folder(spark, "landing")
-    topic = FolderTopic(spark, f"{folder}/topic", segment_size=ceil(batch_limit / _BATCH_SEGMENTS))
-    topic.deliver(Snapshot(spark, data_dir).messages(), "archive")
-    table = LandedTable(spark, f"{folder}/landed", extra_schema=f"run INT, {POSITIONS}")
-    run = StreamRun(f"{folder}/progress", ReadOptions(batch_limit=batch_limit), time_limit)
-    for number in count(1):
-        if land(topic, table, run, [F.lit(number).alias("run"), *POSITION]):
-            return table.read()
+    topic, folder = Snapshot(spark, data_dir).topic(), folder or new_folder(spark, "landing")
+    reading = ReadOptions(batch_limit=batch_limit or max(_USUAL_BATCH_LIMIT, topic.largest_file()))
+    table = LandedTable(spark, f"{folder}/landed", extra_schema=POSITIONS)
+    land(topic, table, StreamRun(f"{folder}/progress", reading, time_limit), POSITION)
+    return table.read()

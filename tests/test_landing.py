@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime, timedelta
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -11,12 +12,15 @@ from quotemill.sources.database import DatabaseTable
 from quotemill.sources.topics import FolderTopic, ReadOptions
 from quotemill.streaming.landing import (
     LandedTable,
+    bounded_run,
+    delta_stream_sink,
     land,
     land_versions,
     rows_by_version,
     versioned_landed,
 )
 from quotemill.streaming.run import StreamRun
+from quotemill.streaming.upgrade import land_in_version
 from tests.comparing import assert_rows
 from tests.feeding import Feed, forget_last_commit
 from tests.snapshots import quote_json
@@ -93,6 +97,47 @@ def test_time_limited_runs_each_make_progress_until_drained(feed, table):
     assert prices(table) == [0, 1, 2, 3, 4]
 
 
+def test_a_bounded_run_stops_after_small_batches_and_the_next_continues(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    for first in range(0, 80, 10):
+        send_prices(feed, *range(first, first + 10))
+    (tmp_path / "topic_messages.parquet").symlink_to(feed.topic.path)
+
+    def run(**limits):
+        return bounded_run(spark, str(tmp_path), folder=str(tmp_path / "landing"), **limits)
+
+    with pytest.raises(ValueError, match="has 10 messages, over the batch limit"):
+        run(batch_limit=9)
+    assert run(time_limit=timedelta(0), batch_limit=19).count() in range(10, 80, 10)
+    assert_rows(run(batch_limit=19).select("msg_offset", "price"), [(n, n) for n in range(80)])
+    assert len(list(tmp_path.glob("landing/progress/commits/[0-9]"))) == 8
+
+
+def test_delta_is_written_by_its_connector_and_never_replaced_unasked(spark, empty_dir):
+    session, rows = Mock(), Mock()
+    table = LandedTable(session, "/landed", file_format="delta")
+    table.writer(rows)
+    table.read()
+    assert rows.mock_calls == call.writeStream.format("delta").option("path", "/landed").call_list()
+    assert session.mock_calls == [call.read.load("/landed", "delta", None)]
+    with pytest.raises(Exception, match="Failed to find the data source: delta"):
+        delta_stream_sink(spark, empty_dir, table_format="delta")
+
+
+def test_an_upgrade_widens_old_rows_without_touching_their_files(feed):
+    feed.send([(NOON, quote_json("A", 247.1, NOON, volume=5))])
+    old_files = feed.consume(land_in_version, schema_version=1).inputFiles()
+    volumes = {"7": 7, "-1": -1, str(2**63 - 1): 2**63 - 1}
+    volumes |= dict.fromkeys([str(2**63), "7.0", "1e3", '"7"', "[7]", "null"])
+    feed.send((NOON, f'{{"price":247.1,"volume":{text}}}'.encode()) for text in volumes)
+    table = feed.consume(land_in_version)
+    assert set(old_files) < set(table.inputFiles())
+    assert sorted(table.select("msg_offset", "schema_version", "price", "volume").collect()) == [
+        (0, 1, 247.10000610351562, None),
+        *((offset, 2, 247.1, volume) for offset, volume in enumerate(volumes.values(), 1)),
+    ]
+
+
 def test_a_following_run_stops_at_its_time_limit(spark, feed):
     table = LandedTable(spark, feed.output, number_type="DOUBLE")
     send_prices(feed, 712345.67)
