@@ -4,21 +4,23 @@ A quote can pass every fixed rule and still be wrong: another ticker's numbers,
 point, a stale open, an inflated range. Those show only against the ticker's own history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import utc_day
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.messages import quoted_messages
-from quotemill.operators.quotes import latest_quotes
 from quotemill.schemas import POSITION, QUOTE_FIELDS
 from quotemill.sources.snapshot import Snapshot
-from quotemill.workspace import materialize_measured
+from quotemill.workspace import materialize
 
 # Turns the median absolute value of a normal variable into its standard deviation.
 _MEDIAN_TO_SIGMA = 1.4826
 _SMALLEST_SCALE = 1e-4
 _ANCHOR_DAYS = 5
+_SCALE_DAYS = 60
+# No single quote counts for more than this in what is usual for its day.
+_LARGEST_LEARNT = 0.2
 # A ticker's own scale counts as much as the market's once it has this many days of history.
 _PRIOR_DAYS = 5
 
@@ -32,41 +34,45 @@ def _log_ratio(a: str, b: str) -> Column:
     return F.expr(f"IF({size} < double('Infinity'), {size}, NULL)")
 
 
-def _with_aspects(quotes: DataFrame) -> DataFrame:
-    """Measure quotes against an `anchor` price that is `anchor_age` days away.
+def _aspects() -> dict[str, Column]:
+    """The measures of a quote, given an `anchor` price that is `anchor_age` days old.
 
     Prices drift with the square root of time, which `level` allows for.
     """
-    return quotes.withColumns(
-        {
-            "level": _log_ratio("price", "anchor") / F.expr("sqrt(anchor_age)"),
-            "move": _log_ratio("price", "open"),
-            "range": _log_ratio("high", "low"),
-        }
-    )
+    return {
+        "level": _log_ratio("price", "anchor") / F.expr("sqrt(anchor_age)"),
+        "move": _log_ratio("price", "open"),
+        "range": _log_ratio("high", "low"),
+    }
 
 
 def learn_profiles(history: DataFrame) -> DataFrame:
-    """Per symbol: a recent `anchor` price and the usual size of each aspect.
+    """Per symbol, as of the end of each day: an `anchor` price and the usual size of each aspect.
 
-    Learnt from each day's last quote, by medians, so that faults in the history do not count.
+    All quotes of a day are averaged, which merges before the shuffle. Recent days are then combined
+    by medians, so that faults in the history do not count.
     """
-    by_day = "OVER (PARTITION BY symbol ORDER BY day)"
-    closes = latest_quotes(history.withColumn("day", utc_day("timestamp")), ["day", "symbol"])
-    compared = closes.selectExpr(
-        "*",
-        f"lag(price) {by_day} AS anchor",
-        f"datediff(day, lag(day) {by_day}) AS anchor_age",
-        f"lead(day, {_ANCHOR_DAYS}) {by_day} IS NULL AS is_recent",
-    )
+    by_day, aspects = "PARTITION BY symbol ORDER BY day", _aspects()
+
+    def capped_mean(aspect: str) -> Column:
+        size = aspects[aspect]
+        return F.avg(F.when(size > _LARGEST_LEARNT, _LARGEST_LEARNT).otherwise(size)).alias(aspect)
+
+    def recent_median(name: str, days: int) -> Column:
+        return F.expr(f"percentile({name}, 0.5) OVER ({by_day} ROWS {days - 1} PRECEDING)")
+
     return (
-        _with_aspects(compared)
-        .groupBy("symbol")
-        .agg(
-            F.expr("count(*) AS n_days"),
-            F.expr("max(day) AS last_day"),
-            F.expr("median(IF(is_recent, price, NULL)) AS anchor"),
-            *(F.expr(f"median({aspect}) AS usual_{aspect}") for aspect in ASPECTS),
+        history.groupBy("symbol", utc_day("timestamp").alias("day"))
+        .agg(F.expr("exp(avg(ln(price))) AS price"), capped_mean("move"), capped_mean("range"))
+        .withColumn("anchor", F.expr(f"lag(price) OVER ({by_day})"))
+        .withColumn("anchor_age", F.expr(f"datediff(day, lag(day) OVER ({by_day}))"))
+        .withColumn("level", aspects["level"])
+        .select(
+            "symbol",
+            "day",
+            F.expr(f"row_number() OVER ({by_day}) AS n_days"),
+            recent_median("price", _ANCHOR_DAYS).alias("anchor"),
+            *(recent_median(aspect, _SCALE_DAYS).alias(f"usual_{aspect}") for aspect in ASPECTS),
         )
     )
 
@@ -74,30 +80,62 @@ def learn_profiles(history: DataFrame) -> DataFrame:
 def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Add `score`, the most unusual aspect in standard deviations, and above `threshold` its name.
 
-    Tickers with little or no history are measured by what is usual in the whole market.
+    A quote is held against the days before its own, so nothing later can change its score. Tickers
+    with little or no history are measured by what is usual in the whole market. Before any history
+    at all, the score is 0.
     """
-    market_wide = F.array(*(F.expr(f"exp(avg(ln(usual_{aspect})))") for aspect in ASPECTS))
-    profiles, typical = materialize_measured(profiles, "profiles", market_wide)
-    age = F.abs(F.datediff(utc_day("timestamp"), "last_day")) + _ANCHOR_DAYS
-    measured = _with_aspects(
-        join_lookup(quotes, profiles, ["symbol"], "left").withColumn("anchor_age", age)
-    )
-    scores = {aspect: _in_sigmas(aspect, market) for aspect, market in zip(ASPECTS, typical)}
+    dated = materialize(quotes.withColumn("day", utc_day("timestamp")), "incoming")
+    profiles = materialize(profiles.withColumn("last_day", F.col("day")), "profiles")
+    asked = dated.select("symbol", "day").distinct()
+    market = _as_of_day_before(asked.select("day").distinct(), _market_profiles(profiles))
+    known = join_lookup(_as_of_day_before(asked, profiles), market, ["day"])
+
+    age = F.datediff("day", "last_day") + _ANCHOR_DAYS
+    scores = {aspect: _in_sigmas(aspect, size) for aspect, size in _aspects().items()}
     worst = F.coalesce(*(F.when(F.col(aspect) == F.col("score"), aspect) for aspect in ASPECTS))
     return (
-        measured.withColumns(scores)
+        join_lookup(dated, known, ["symbol", "day"])
+        .withColumn("anchor_age", age)
+        .withColumns(scores)
         .withColumn("score", F.greatest(*ASPECTS))
         .withColumn("fault", F.when(F.col("score") > threshold, worst))
         .select(*quotes.columns, "score", "fault")
     )
 
 
-def _in_sigmas(aspect: str, market_wide: float | None) -> Column:
-    """`aspect` relative to its usual size: the ticker's own, blended with the market's."""
-    market = F.lit(market_wide or _SMALLEST_SCALE)
-    trust = F.expr(f"n_days / (n_days + {_PRIOR_DAYS})")
+def _market_profiles(profiles: DataFrame) -> DataFrame:
+    """One row per day: the geometric mean of each aspect's usual size in all profiles so far."""
+
+    def so_far(total: Column) -> Column:
+        return F.sum(total).over(Window.orderBy("day"))
+
+    def mean(log: Column) -> Column:
+        average = F.try_divide(so_far(F.sum(log)), so_far(F.count(log)))
+        return F.greatest(F.exp(average), F.lit(_SMALLEST_SCALE))
+
+    means = (mean(F.ln(f"usual_{aspect}")).alias(f"market_{aspect}") for aspect in ASPECTS)
+    return profiles.groupBy("day").agg(*means)
+
+
+def _as_of_day_before(asked: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each distinct row of `asked`, a `day` and any keys, the latest earlier `facts`."""
+    keys = [name for name in asked.columns if name != "day"]
+    fact = F.struct(*(name for name in facts.columns if name not in asked.columns))
+    timeline = facts.select(*asked.columns, fact.alias("fact"))
+    in_order = Window.partitionBy(*keys).orderBy("day", F.isnotnull("fact"))
+    return (
+        timeline.unionByName(asked, allowMissingColumns=True)
+        .withColumn("latest", F.last("fact", ignorenulls=True).over(in_order))
+        .where("fact IS NULL")
+        .select(*asked.columns, "latest.*")
+    )
+
+
+def _in_sigmas(aspect: str, size: Column) -> Column:
+    """`size` relative to the usual `aspect`: the ticker's own, blended with the market's."""
+    market, trust = F.col(f"market_{aspect}"), F.expr(f"n_days / (n_days + {_PRIOR_DAYS})")
     usual = F.coalesce(trust * F.col(f"usual_{aspect}") + (1 - trust) * market, market)
-    return F.zeroifnull(aspect) / (usual * _MEDIAN_TO_SIGMA)
+    return F.zeroifnull(size / (usual * _MEDIAN_TO_SIGMA))
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:

@@ -29,9 +29,9 @@ _PRIOR_RETURNS = 4
 _MEDIAN_SQUARE = 0.455
 
 
-def turbulence_chances(returns: DataFrame, min_days: int = 10) -> DataFrame:
+def turbulence_chances(returns: DataFrame) -> DataFrame:
     """Each day's return with `p_turbulent`, given the symbol's whole history."""
-    series = return_series(returns, min_days)
+    series = return_series(returns, min_days=1)
     schema = series.withColumn("chances", F.col("returns")).schema
     return (
         series.mapInArrow(_fit_batches, schema)
@@ -116,10 +116,10 @@ def _shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def volatility_regimes(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's alternating calm and turbulent periods, with their volatility and confidence.
 
-    Tickers with fewer than `min_days` returns are left out.
+    Every ticker with a return takes part; a short history is judged mostly by the priors.
     """
     returns = clipped_returns(Snapshot(spark, data_dir).quotes())
-    return regime_periods(turbulence_chances(returns, min_days))
+    return regime_periods(turbulence_chances(returns))

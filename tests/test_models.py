@@ -167,6 +167,33 @@ def test_planted_faults_stand_out_and_sound_quotes_do_not(frame):
     assert rows_of(scored.where("NOT planted <=> fault")) == []
 
 
+def ranging(day: int, hour: int, spread: float, symbol: str = "A") -> tuple:
+    time = datetime(2025, 1, 1, hour) + timedelta(days=day)
+    return symbol, 100.0 + day % 2, 101.0 + spread, 100.0 - spread, 100.5, time
+
+
+def scores_of(frame, history: list[tuple], incoming: list[tuple]) -> list[tuple]:
+    profiles = anomalies.learn_profiles(frame(QUOTES, history))
+    scored = anomalies.score_quotes(frame(QUOTES, incoming), profiles)
+    return rows_of(scored.select("timestamp", "symbol", "score"))
+
+
+def test_no_quote_of_the_same_or_a_later_day_changes_a_score(frame):
+    history = [ranging(day, 15, 1) for day in range(10)]
+    incoming = [ranging(0, 20, 3), ranging(10, 20, 3), ranging(10, 20, 3, "NEW")]
+    later = [ranging(day, 9, 9, symbol) for day in (10, 11) for symbol in ("A", "NEW", "B")]
+    scores = scores_of(frame, history, incoming)
+    assert [score > 0 for *_, score in scores] == [False, True, True]
+    assert scores_of(frame, history + later, incoming) == scores
+
+
+def test_quotes_within_the_day_shape_the_profile(frame):
+    closes, incoming = [ranging(day, 20, 1) for day in range(10)], [ranging(10, 12, 5)]
+    mornings = [ranging(day, 12, 5) for day in range(10)]
+    by_closes, by_all = (scores_of(frame, closes + more, incoming)[0][2] for more in ([], mornings))
+    assert by_all < by_closes / 2
+
+
 def test_every_valid_quote_gets_a_finite_score(spark, data_dir):
     scored = anomalies.quote_anomaly_scores(spark, data_dir)
     sql = "SELECT topic, msg_partition, msg_offset, true FROM parsed_messages WHERE is_valid"
@@ -196,9 +223,15 @@ def test_hidden_states_are_recovered(planted_regimes):
     assert np.mean([a == b for a, b in zip(found, sorted(states), strict=True)]) > 0.93
 
 
+def test_a_single_return_is_a_period(frame):
+    days = regimes.turbulence_chances(frame(RETURNS, as_returns({"NEW": [0.01], "FLAT": [0.0]})))
+    periods = regimes.regime_periods(days).select("symbol", "regime", "n_days")
+    assert rows_of(periods) == [("FLAT", "calm", 1), ("NEW", "calm", 1)]
+
+
 def test_periods_alternate_and_cover_each_history(spark, data_dir):
     periods = regimes.volatility_regimes(spark, data_dir).toArrow().to_pandas()
-    returns = exact_returns(data_dir, 10)
+    returns = exact_returns(data_dir, 1)
     assert periods.groupby("symbol").n_days.sum().to_dict() == returns.count().to_dict()
     assert periods.confidence.between(0.5, 1).all()
     for _, own in periods.sort_values("first_day").groupby("symbol"):
