@@ -10,6 +10,9 @@ from quotemill.sources.snapshot import Snapshot
 
 _BY_DAY = "PARTITION BY symbol ORDER BY day"
 
+# The usual splits that are not whole numbers: 4 for 3, 3 for 2, 5 for 3 and 5 for 2.
+_FRACTIONAL_SPLITS = (4 / 3, 3 / 2, 5 / 3, 5 / 2)
+
 # Estimated quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1000
 
@@ -91,24 +94,40 @@ def strength_index(closes: DataFrame, days: int = 14) -> DataFrame:
 
 
 def adjust_for_splits(closes: DataFrame, tolerance: float = 0.08) -> DataFrame:
-    """Add `split_ratio` on the day of a split, and `adjusted_close` in today's shares.
+    """Add `adjusted_close` in today's shares, and on a split's day `split_ratio` and `confirmed`.
 
-    A split divides, and a reverse split multiplies, the price overnight by a whole number, give
-    or take `tolerance`. The closes one day further out must agree, which rules out bad prints.
+    A split divides, and a reverse split multiplies, the price overnight by a whole number, give or
+    take `tolerance`, or by a usual fraction, give or take half of it. The closes one day further
+    out must agree, which rules out bad prints. On a symbol's second and latest day one of these is
+    missing, so a split there is applied but not `confirmed`.
     """
-    whole = "IF(overnight >= 1, round(overnight), 1 / round(1 / overnight))"
-    agree = f"greatest(abs(overnight / whole - 1), abs(wider / whole - 1)) <= {tolerance}"
-    is_split = f"whole <> 1 AND wider IS NOT NULL AND {agree}"
+    ratios = ", ".join(["round(factor)", *(f"{ratio}D" for ratio in _FRACTIONAL_SPLITS)])
+    nearest = f"array_min(transform(array({ratios}), r -> (abs(factor / r - 1), r AS r))).r"
+    misfit = "greatest(abs(overnight / ratio - 1), abs(wider / ratio - 1))"
+    allowed = f"{tolerance}D / IF(nearest = round(nearest), 1, 2)"
+    is_split = f"previous IS NOT NULL AND ratio <> 1 AND {misfit} <= {allowed}"
     later = Window.partitionBy("symbol").orderBy(F.desc("day"))
     later_splits = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
     return (
         closes.selectExpr(
             "*",
-            f"lag(close) OVER ({_BY_DAY}) / double(close) AS overnight",
-            f"lag(close, 2) OVER ({_BY_DAY}) / double(lead(close) OVER ({_BY_DAY})) AS wider",
+            f"lag(double(close), 2) OVER ({_BY_DAY}) AS earlier",
+            f"lag(double(close)) OVER ({_BY_DAY}) AS previous",
+            f"lead(double(close)) OVER ({_BY_DAY}) AS following",
+        )
+        .selectExpr(
+            "*",
+            "previous / close AS overnight",
+            "coalesce(earlier, previous) / coalesce(following, close) AS wider",
+            "greatest(previous / close, close / previous) AS factor",
+        )
+        .withColumn("nearest", F.expr(nearest))
+        .withColumn("ratio", F.expr("IF(overnight >= 1, nearest, 1 / nearest)"))
+        .selectExpr(
+            *closes.columns,
+            f"IF({is_split}, ratio, NULL) AS split_ratio",
+            f"IF({is_split}, earlier IS NOT NULL AND following IS NOT NULL, NULL) AS confirmed",
         )
-        .withColumn("whole", F.expr(whole))
-        .selectExpr(*closes.columns, f"IF({is_split}, whole, NULL) AS split_ratio")
         .withColumn("adjusted_close", F.col("close") / F.coalesce(later_splits, F.lit(1.0)))
     )
 
