@@ -1,5 +1,6 @@
 """Douglas-Peucker simplification of price lines of any length, with exact comparisons."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import join_lookup
-from quotemill.workspace import materialize
+from quotemill.operators.numbering import number_rows
+from quotemill.operators.polylines import LOWER, UPPER, ExactLine, kept_points
+from quotemill.sources.tables import small_table
+from quotemill.workspace import materialize, materialize_measured
 
-# A generous bound on the relative rounding error of a distance computed in 64 bits.
-_ROUNDING = 1e-13
+# The places of two kept points, between which a line has still to be thinned.
+Stretch = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -23,9 +27,12 @@ class LineSimplifier:
     """Thins lines, identified by `keys`, of points with a distinct integer `time` and a `price`.
 
     Between two kept points, the one vertically farthest from the straight line is kept if it is
-    farther than `tolerance` times the line's first price; the earliest wins ties. A task thins
-    stretches of up to `max_points`. Longer ones are first split, in parallel, at exactly the
-    points that the method would keep.
+    farther than `tolerance` times the line's first price; the earliest wins ties.
+
+    A task thins lines of up to `max_points`. Longer ones are cut into slices of half that size.
+    For a stretch of such a line, a task gets the two slices at its ends, and of those between only
+    the corners of their convex hulls, among which is their farthest point. It settles all cuts in
+    the end slices, and hands on the two stretches beside any other cut to the next pass.
     """
 
     keys: Sequence[str]
@@ -34,145 +41,120 @@ class LineSimplifier:
 
     def simplify(self, points: DataFrame) -> DataFrame:
         """The points that are kept."""
-        points = materialize(points.select(*self.keys, "time", "price"), "points")
-        lengths = points.groupBy(*self.keys).count()
-        if lengths.where(f"count > {self.max_points}").isEmpty():
-            kept = self._thin(points.withColumn("base", F.col("price")), self.keys)
-        else:
-            stretches = reduce(DataFrame.unionByName, self._short_stretches(points))
-            kept = self._thin(stretches, self._stretch).drop("stretch").distinct()
-        return kept.select(*points.columns)
+        points = points.select(*self.keys, "time", "price")
+        points, n_points = materialize_measured(points, "points", F.count("*"))
+        lines = points.groupBy(*self.keys).agg(
+            F.expr(f"count(*) > {self.max_points} AS is_long"),
+            F.expr("min_by(price, time) AS base"),
+        )
+        long_lines = lines.where("is_long").drop("is_long")
+        if n_points <= self.max_points or long_lines.isEmpty():
+            return self._thin_whole(points)
+        marked = join_lookup(points, long_lines, self.keys, "left")
+        of_long = self._thin_in_passes(marked.where("base IS NOT NULL")).select(*points.columns)
+        return self._thin_whole(marked.where("base IS NULL")).union(of_long.distinct())
 
     @property
-    def _stretch(self) -> list[str]:
-        return [*self.keys, "stretch"]
-
-    def _short_stretches(self, points: DataFrame) -> Iterator[DataFrame]:
-        """Split lines until all stretches fit a task; neighbouring ones share their end point.
-
-        A `stretch` is named by its first time. `base` is the first price of its whole line.
+    def _slice_size(self) -> int:
+        return max(1, self.max_points // 2)
+
+    def _thin_whole(self, points: DataFrame) -> DataFrame:
+        plain = {"base": F.col("price"), "place": F.lit(0), "stops": F.lit(False)}
+        return self._thin(points.withColumns(plain), self.keys).select(*self.keys, "time", "price")
+
+    def _thin_in_passes(self, points: DataFrame) -> DataFrame:
+        """Only stretches are collected, of which there are a few per slice."""
+        ordered = points.withColumn("all", F.lit(0)).orderBy(*self.keys, "time")
+        numbered = number_rows(ordered, {"place": "all"}).drop("all")
+        sliced = numbered.withColumn("slice", F.expr(f"place DIV {self._slice_size}"))
+        sliced = materialize(sliced, "slices")
+        corners = sliced.groupBy("slice", *self.keys).applyInArrow(_hull_corners, sliced.schema)
+        corners = materialize(corners, "hulls")
+        extents = corners.groupBy(*self.keys).agg(F.min("place"), F.max("place"))
+        roots = {tuple(row[-2:]) for row in extents.collect()}
+
+        handed_on, passes, guessed = {}, [], set()
+        while needed := _reachable(roots, handed_on) - handed_on.keys():
+            stretches = needed | _reachable(guessed, handed_on) - handed_on.keys()
+            passes.append(materialize(self._one_pass(sliced, corners, stretches), "cuts"))
+            handed_on |= dict.fromkeys(stretches, ()) | _open_stretches(passes[-1])
+            guessed.update(*(self._guesses(stretch, handed_on[stretch]) for stretch in needed))
+        real = _stretch_table(sliced, _reachable(roots, handed_on))
+        return reduce(DataFrame.union, passes).join(real, ["first", "last"])
+
+    def _guesses(self, stretch: Stretch, parts: Sequence[Stretch]) -> Iterator[Stretch]:
+        """Where a stretch that is being peeled from one end, slice by slice, is heading.
+
+        A zigzag would take a pass per slice. Begun at any point, its cuts soon fall in with the
+        true ones, so all slices are begun at once. A guess counts only if true cuts lead to it.
         """
-        starts = points.groupBy(*self.keys).agg(
-            F.expr("min(time) AS stretch"), F.expr("min_by(price, time) AS base")
-        )
-        pending = join_lookup(points, starts, self.keys)
-        while not pending.isEmpty():
-            extents = pending.groupBy(*self._stretch).agg(
-                F.expr("max(time) AS end"), F.expr(f"ceil(count(*) / {self.max_points}) AS parts")
-            )
-            sized = join_lookup(pending, extents, self._stretch)
-            yield sized.where("parts = 1").select(*pending.columns)
-            pending = materialize(self._split(sized.where("parts > 1")), "stretches")
-
-    def _split(self, points: DataFrame) -> DataFrame:
-        """Halve each stretch at its farthest point, or cut it down to its ends if none is kept."""
-        is_end = "time IN (stretch, end)"
-        part = f"explode(IF({is_end}, sequence(0, parts - 1), array(pmod(xxhash64(time), parts))))"
-        dealt = points.withColumn("part", F.expr(part))
-        finalists = self._thin(dealt, [*self._stretch, "part"], once=True).drop("part").distinct()
-        cuts = (
-            self._thin(finalists, self._stretch, once=True)
-            .groupBy(*self._stretch)
-            .agg(F.expr("IF(count(*) = 3, min(nullif(time, stretch)), NULL) AS cut"))
-        )
-        halves = "IF(time = cut, array(stretch, cut), array(IF(time > cut, cut, stretch)))"
-        return (
-            join_lookup(points, cuts, self._stretch)
-            .where(f"cut IS NOT NULL OR {is_end}")
-            .selectExpr(*self.keys, "time", "price", "base", f"explode({halves}) AS stretch")
-        )
-
-    def _thin(self, points: DataFrame, group: Sequence[str], once: bool = False) -> DataFrame:
+        size = self._slice_size
+        for first, last in parts:
+            starts = range((first // size + 1) * size, last - size, size)
+            if last == stretch[1] and first // size == stretch[0] // size + 1:
+                yield from ((start, last) for start in starts)
+            if first == stretch[0] and last // size == stretch[1] // size - 1:
+                yield from ((first, start + size - 1) for start in starts)
+
+    def _one_pass(self, sliced: DataFrame, corners: DataFrame, pending: set[Stretch]) -> DataFrame:
+        head, tail = (f"{end} DIV {self._slice_size}" for end in ("first", "last"))
+        spans = _stretch_table(sliced, pending)
+        spans = spans.withColumn("slice", F.expr(f"explode(sequence({head}, {tail}))"))
+        spans = spans.withColumn("stops", F.expr(f"slice NOT IN ({head}, {tail})"))
+        at_ends = join_lookup(sliced, spans.where("NOT stops"), ["slice"])
+        points = at_ends.unionByName(corners.join(spans.where("stops"), "slice"))
+        inside = points.where("place BETWEEN first AND last")
+        return self._thin(inside, ["first", "last", *self.keys])
+
+    def _thin(self, points: DataFrame, group: Sequence[str]) -> DataFrame:
         lines = points.groupBy(*group).agg(
             F.expr("min_by(base, time) AS base"),
-            F.expr("sort_array(collect_list(struct(time, price))) AS points"),
+            F.expr("sort_array(collect_list(struct(time, price, place, stops))) AS points"),
         )
-        schema = points.select(*group, "base", "time", "price").schema
-        return lines.mapInArrow(partial(_thin_lines, self.tolerance, once), schema)
+        schema = points.selectExpr(*group, "time", "price", "place", "nullif(place, 0) AS open_to")
+        return lines.mapInArrow(partial(_thin_lines, self.tolerance), schema.schema)
+
 
+def _stretch_table(like: DataFrame, stretches: set[Stretch]) -> DataFrame:
+    return small_table(like.sparkSession, stretches, "first BIGINT, last BIGINT")
 
-def _thin_lines(
-    tolerance: Fraction, once: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Thin all lines of a batch together, one level of splits at a time."""
+
+def _open_stretches(kept: DataFrame) -> dict[Stretch, list[Stretch]]:
+    found, unfinished = defaultdict(list), kept.where("open_to IS NOT NULL")
+    for row in unfinished.select("first", "last", "place", "open_to").collect():
+        found[row[:2]].append(row[2:])
+    return found
+
+
+def _reachable(starts: set[Stretch], handed_on: dict[Stretch, Sequence[Stretch]]) -> set[Stretch]:
+    found, newest = set(), starts
+    while newest:
+        found |= newest
+        newest = {part for stretch in newest for part in handed_on.get(stretch, ())} - found
+    return found
+
+
+def _hull_corners(points: pa.Table) -> pa.Table:
+    points = points.sort_by("time")
+    line = ExactLine(points["time"].to_numpy(), points["price"].to_numpy())
+    corners = {at for side in (UPPER, LOWER) for at in line.corners(range(len(points)), side)}
+    return points.take(sorted(corners))
+
+
+def _thin_lines(tolerance: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kept points; `open_to` is the next one's place if the line up to there is unfinished."""
     for batch in batches:
         points = batch["points"].flatten()
-        times, prices = points.field("time").to_numpy(), points.field("price").to_numpy()
         lengths = pc.list_value_length(batch["points"]).to_numpy()
+        times, prices, places, stops = (np.asarray(column) for column in points.flatten())
         line = np.repeat(np.arange(len(batch)), lengths)
-        bases = batch["base"].to_numpy()[line]
-        farthest = partial(_farthest, times, prices.astype(float), bases.astype(float), tolerance)
-
-        last = np.cumsum(lengths) - 1
-        first = last - lengths + 1
-        keep = np.zeros(len(points), bool)
-        keep[first] = keep[last] = True
-        while (has_inner := last - first > 1).any():
-            first, last = first[has_inner], last[has_inner]
-            cut = farthest(first, last)
-            first, cut, last = first[cut >= 0], cut[cut >= 0], last[cut >= 0]
-            keep[cut] = True
-            if once:
-                break
-            first, last = np.append(first, cut), np.append(cut, last)
-
-        kept = batch.drop_columns(["points"]).take(line[keep])
-        kept = kept.append_column("time", pa.array(times[keep]))
-        yield kept.append_column("price", pa.array(prices[keep]))
-
-
-def _farthest(
-    times: np.ndarray,
-    prices: np.ndarray,
-    bases: np.ndarray,
-    tolerance: Fraction,
-    first: np.ndarray,
-    last: np.ndarray,
-) -> np.ndarray:
-    """For each pair of ends, the index of the inner point to keep, or -1.
-
-    Distances are scaled by the duration to avoid dividing. Floating point decides where it can
-    tell; ties and close calls are settled in rational arithmetic.
-    """
-    sizes = last - first - 1
-    starts = np.cumsum(sizes) - sizes
-    pair = np.repeat(np.arange(len(sizes)), sizes)
-    origin = first[pair]
-    inner = np.arange(sizes.sum()) - starts[pair] + origin + 1
-    duration = times[last] - times[first]
-    actual = (prices[inner] - prices[origin]) * duration[pair]
-    on_line = (prices[last] - prices[first])[pair] * (times[inner] - times[origin])
-    distance = np.abs(actual - on_line)
-    slack = _ROUNDING * (np.abs(actual) + np.abs(on_line))
-
-    allowed = bases[first] * float(tolerance) * duration
-    surely_reached = np.maximum.reduceat(distance - slack, starts)
-    contends = distance + slack >= np.maximum(surely_reached, allowed)[pair]
-    contenders = np.bincount(pair[contends], minlength=len(sizes))
-    cut = np.full(len(sizes), -1)
-    cut[pair[contends]] = inner[contends]
-
-    for k in np.flatnonzero((contenders > 1) | ((contenders == 1) & (surely_reached <= allowed))):
-        rows = slice(starts[k], starts[k] + sizes[k])
-        allowance = Fraction(bases[first[k]]) * tolerance
-        cut[k] = _settle(times, prices, first[k], last[k], inner[rows][contends[rows]], allowance)
-    return cut
-
-
-def _settle(
-    times: np.ndarray,
-    prices: np.ndarray,
-    first: int,
-    last: int,
-    candidates: np.ndarray,
-    allowance: Fraction,
-) -> int:
-    """The earliest of the exactly farthest `candidates` if it exceeds `allowance`, else -1."""
-    start = Fraction(prices[first])
-    slope = (Fraction(prices[last]) - start) / int(times[last] - times[first])
-
-    def distance(index: int) -> Fraction:
-        return abs(Fraction(prices[index]) - start - slope * int(times[index] - times[first]))
-
-    farthest = max(candidates, key=distance)
-    return farthest if distance(farthest) > allowance else -1
+        bases = batch["base"].to_numpy().astype(float)[line]
+        keep = kept_points(times, prices.astype(float), bases, stops, lengths, tolerance)
+
+        line, places, stops = line[keep], places[keep], stops[keep]
+        following = np.roll(places, -1)
+        is_open = (stops | np.roll(stops, -1)) & (following > places + 1)
+        kept = batch.drop_columns(["base", "points"]).take(line)
+        columns = [times[keep], prices[keep], places, pa.array(following, mask=~is_open)]
+        names = [*kept.schema.names, "time", "price", "place", "open_to"]
+        yield pa.record_batch([*kept.columns, *columns], names)

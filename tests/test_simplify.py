@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 
@@ -58,3 +58,27 @@ def test_ties_close_calls_and_long_lines(frame, max_points):
     rows = frame(SCHEMA, points)
     kept = LineSimplifier(["line"], TOLERANCE, max_points).simplify(rows)
     assert rows_of(kept) == all_simplified(rows_of(rows))
+
+
+@pytest.mark.parametrize("n_points", [400, 1601])
+def test_a_long_zigzag_takes_few_passes(frame, monkeypatch, n_points):
+    passes, one_pass = [], LineSimplifier._one_pass
+    monkeypatch.setattr(LineSimplifier, "_one_pass", lambda *a: passes.append(1) or one_pass(*a))
+    points = [("zigzag", time, 1000.0 + time % 2 * 5) for time in range(n_points)]
+    kept = LineSimplifier(["line"], TOLERANCE, max_points=40).simplify(frame(SCHEMA, points))
+    assert rows_of(kept) == points and len(passes) <= 4
+
+
+@pytest.mark.parametrize("max_points", [1000, 120], ids=["whole", "split"])
+def test_bouncing_wandering_and_curved_lines(frame, max_points):
+    rng = random.Random(4)
+    times = list(accumulate(rng.choices([1, 1, 2, 9], k=400)))
+    lines = {
+        "bouncing": [1000.0 + 2 * rng.randrange(2) for _ in times],
+        "wandering": accumulate(rng.choices([-1, 0, 1], k=399), initial=1000.0),
+        "curved": [1000.0 + (time - 500) ** 2 / 512 for time in times],
+        "short": [1.0, 2.0, 1.0],
+    }
+    rows = frame(SCHEMA, [(name, *at) for name in lines for at in zip(times, lines[name])])
+    kept = LineSimplifier(["line"], TOLERANCE, max_points).simplify(rows)
+    assert rows_of(kept) == all_simplified(rows_of(rows))
