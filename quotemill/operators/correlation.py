@@ -2,11 +2,12 @@
 
 Each pair is correlated over its own common days, so hashing whole series would miss some.
 Symbols are dealt into blocks instead, and a task compares two blocks, a tile, by a few matrix
-products and emits only what passes. Arithmetic grows with the square of the number of symbols;
-memory per task stays fixed, and nothing grows with the number of quotes.
+products and emits only what passes. Tiles that an exact bound rules out are never formed. Where it
+rules out none, arithmetic grows with the square of the number of symbols; memory per task stays
+fixed, and nothing grows with the number of quotes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.matrices import return_matrix, shared_days
+from quotemill.operators.tiles import deal_into_tiles
 
 PAIRS = "symbol_a STRING, symbol_b STRING, n_days BIGINT, correlation DOUBLE"
 
@@ -24,7 +26,9 @@ PAIRS = "symbol_a STRING, symbol_b STRING, n_days BIGINT, correlation DOUBLE"
 _TRUSTED_SHARE = 0.05
 _MARGIN_PER_DAY = 100 * float(np.finfo(np.float32).eps)
 _NEGLIGIBLE = 1e-15
-_SCREEN_ROWS = 64
+# A strip of this many pairs keeps its matrices in the processor's cache.
+_STRIP_PAIRS = 2**17
+_CONFIRMED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class CorrelationSearch:
 
     min_days: int = 30
     threshold: float = 0.8
-    block_size: int = 1024
+    block_size: int = 8192
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -51,76 +55,73 @@ class CorrelationSearch:
         return self._per_tile(series, self._tile_links, "member STRING, root STRING")
 
     def _per_tile(
-        self, series: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str
+        self, series: DataFrame, search: Callable[[pa.Table], Iterator[pa.Table]], schema: str
     ) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in search(pa.Table.from_batches(batches).sort_by("symbol")):
+                yield from found.to_batches()
+
         blocks = max(1, ceil(series.count() / self.block_size))
         tasks = max(blocks, series.sparkSession.sparkContext.defaultParallelism)
+        ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return (
-            series.withColumn("block", F.expr(f"pmod(xxhash64(symbol), {blocks})"))
-            .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-            .withColumn("tile", F.expr(f"least(block, other) * {blocks} + greatest(block, other)"))
-            .repartition(min(tasks, blocks * (blocks + 1) // 2), "tile")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: search(tile.sort_by("symbol")), schema)
+            deal_into_tiles(series, self.threshold, self.block_size)
+            .withColumns(ends)
+            .repartition(min(tasks, blocks * (blocks + 1) // 2), *ends)
+            .groupBy(*ends)
+            .applyInArrow(run, schema)
         )
 
-    def _tile_pairs(self, tile: pa.Table) -> pa.Table:
-        a, b, n_days, correlation = self._search(tile)
-        symbols = tile["symbol"]
-        columns = [symbols.take(np.minimum(a, b)), symbols.take(np.maximum(a, b))]
-        return pa.table(
-            [*columns, n_days, correlation], ["symbol_a", "symbol_b", "n_days", "correlation"]
-        )
+    def _tile_pairs(self, tile: pa.Table) -> Iterator[pa.Table]:
+        names = ["symbol_a", "symbol_b", "n_days", "correlation"]
+        for a, b, *measures in self._search(tile):
+            symbols = (tile["symbol"].take(rows) for rows in (np.minimum(a, b), np.maximum(a, b)))
+            yield pa.table([*symbols, *measures], names)
 
-    def _tile_links(self, tile: pa.Table) -> pa.Table:
+    def _tile_links(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Each symbol with the least one that the tile's pairs connect it to."""
-        a, b, _, _ = self._search(tile)
         root = np.arange(len(tile))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        for a, b, _, _ in self._search(tile):
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
         members = np.flatnonzero(root != np.arange(len(tile)))
         symbols = tile["symbol"]
-        return pa.table({"member": symbols.take(members), "root": symbols.take(root[members])})
+        yield pa.table({"member": symbols.take(members), "root": symbols.take(root[members])})
 
-    def _search(self, tile: pa.Table) -> tuple[np.ndarray, ...]:
-        """Row numbers, common days and correlation of the tile's pairs that pass."""
+    def _search(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Row numbers, common days and correlation of the pairs that pass, some at a time."""
         returns = return_matrix(tile, shared_days(tile), np.nan)
         block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
         eligible = (~np.isnan(returns)).sum(axis=1) >= self.min_days
         left, right = (np.flatnonzero(eligible & side) for side in (block <= other, block >= other))
-        possible = self._screen(returns[left], returns[right])
-        i, j = np.nonzero(np.triu(possible, 1) if block[0] == other[0] else possible)
-        a, b = left[i], right[j]
-
-        n_days, correlation = np.empty(len(a), np.int64), np.empty(len(a))
-        for start in range(0, len(a), self.block_size):
-            part = slice(start, start + self.block_size)
-            n_days[part], correlation[part] = _pearson(returns[a[part]], returns[b[part]])
-        passed = correlation >= self.threshold
-        return a[passed], b[passed], n_days[passed], correlation[passed]
-
-    def _screen(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which rows of `left` and `right` could pass, giving rounding the benefit of the doubt."""
+        for i, j in self._screen(returns[left], returns[right]):
+            once = (i < j) | (block[0] != other[0])
+            possible = np.column_stack([left[i[once]], right[j[once]]])
+            for start in range(0, len(possible), _CONFIRMED_AT_ONCE):
+                a, b = possible[start : start + _CONFIRMED_AT_ONCE].T
+                n_days, correlation = _pearson(returns[a], returns[b])
+                passed = correlation >= self.threshold
+                yield a[passed], b[passed], n_days[passed], correlation[passed]
+
+    def _screen(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Strip by strip, the rows that could pass, giving rounding the benefit of the doubt."""
         if not left.size or not right.size:
-            return np.zeros((len(left), len(right)), bool)
+            return
         y, has_y = (matrix.T.copy() for matrix in _normalised(right))
-        y_squared = y**2
-        least = self.threshold - _MARGIN_PER_DAY * len(y)
-
-        def screen(x: np.ndarray, has_x: np.ndarray) -> np.ndarray:
+        y_squared, least = y**2, self.threshold - _MARGIN_PER_DAY * len(y)
+        normalised, step = _normalised(left), ceil(_STRIP_PAIRS / len(right))
+        for start in range(0, len(left), step):
+            x, has_x = (matrix[start : start + step] for matrix in normalised)
             n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
             square_x, square_y = n * (x**2 @ has_y), n * (has_x @ y_squared)
             spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
             strong = n * (x @ y) - sum_x * sum_y >= least * np.sqrt(np.abs(spread_x * spread_y))
             unsure = spread_x <= _TRUSTED_SHARE * square_x + _NEGLIGIBLE
             unsure |= spread_y <= _TRUSTED_SHARE * square_y + _NEGLIGIBLE
-            return (n >= self.min_days) & (strong | unsure)
-
-        # A few rows at a time keep the intermediate matrices in the processor's cache.
-        strips = len(left) // _SCREEN_ROWS + 1
-        return np.vstack(list(map(screen, *(np.array_split(m, strips) for m in _normalised(left)))))
+            i, j = np.nonzero((n >= self.min_days) & (strong | unsure))
+            yield i + start, j
 
 
 def _normalised(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import numpy as np
 from quotemill.operators.bars import close_returns, return_series
 from quotemill.operators.components import connected_components
 from quotemill.operators.correlation import CorrelationSearch
+from quotemill.operators.tiles import deal_into_tiles
 from quotemill.plans.market.breadth import comovement_groups, correlated_pairs, linked_groups
 from quotemill.sources.snapshot import Snapshot
 from tests.comparing import assert_matches_definition, assert_rows
@@ -57,12 +58,29 @@ def test_screening_in_32_bits_loses_no_pair_at_any_scale(spark):
             returns[rng.integers(50)] = 10 ** rng.uniform(0, 70)
         days = np.flatnonzero(rng.random(50) < 0.85)
         rows.append((f"S{number:02}", days.tolist(), returns[days].tolist()))
+    series = spark.createDataFrame(rows, SERIES)
+    assert_rows(CorrelationSearch(block_size=40).pairs(series), pairs_by_brute_force(rows))
+
+
+def test_tiles_between_distant_sectors_are_skipped_and_no_pair_is_lost(spark):
+    rng, rows = np.random.default_rng(8), []
+    sectors = rng.normal(size=(6, 60))
+    for number in range(200):
+        blend = sectors[number % 6] + (number >= 180) * rng.uniform(0.3, 1) * sectors[0]
+        returns = blend + rng.normal(size=60) * rng.uniform(0.1, 0.6)
+        days = np.arange(number % 50 == 0, 60)
+        rows.append((f"S{number:03}", days.tolist(), returns[days].tolist()))
+    series = spark.createDataFrame(rows, SERIES).coalesce(2)
+    dealt = deal_into_tiles(series, 0.8, block_size=20).toArrow()
+    assert len(dealt) < 0.5 * len(rows) * len(dealt["block"].unique())
+    assert_rows(CorrelationSearch(block_size=20).pairs(series), pairs_by_brute_force(rows))
 
+
+def pairs_by_brute_force(rows: list[tuple]) -> list[tuple]:
     expected = []
     for (a, days_a, returns_a), (b, days_b, returns_b) in combinations(rows, 2):
         days, in_a, in_b = np.intersect1d(days_a, days_b, return_indices=True)
         correlation = np.corrcoef(np.take(returns_a, in_a), np.take(returns_b, in_b))[0, 1]
         if len(days) >= 30 and correlation >= 0.8:
             expected.append((a, b, len(days), correlation))
-    series = spark.createDataFrame(rows, SERIES)
-    assert_rows(CorrelationSearch(block_size=40).pairs(series), expected)
+    return expected
