@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import join_lookup
 from quotemill.workspace import materialize
 
 _BOTH_WAYS = "stack(2, member, root, root, member) AS (node, neighbour)"
@@ -29,14 +30,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
-    edges = links.selectExpr(_BOTH_WAYS)
-    least = edges.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS least"))
-    moved = edges.where("neighbour > node").join(least, "node")
-    return moved.selectExpr("neighbour AS member", "least AS root").distinct()
+    least = links.groupBy(F.col("member").alias("root")).agg(F.min("root").alias("least"))
+    moved = join_lookup(links, least, ["root"], "left")
+    return moved.selectExpr("member", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = links.groupBy("member").agg(F.min("root").alias("least"))
-    moved = links.join(least, "member")
+    moved = join_lookup(links, least, ["member"])
     return moved.selectExpr("IF(root = least, member, root) AS member", "least AS root").distinct()

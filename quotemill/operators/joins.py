@@ -1,4 +1,4 @@
-"""Joining a large, skewed table to a table with one row per key."""
+"""Joining a large, skewed table to a table with one row, or a few, per key."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -27,7 +27,7 @@ def join_lookup(
 
     `lookup` is stored and measured. Up to `broadcast_limit` bytes it is broadcast. Beyond that, the
     keys of `facts` are counted. Rows of a key with `hot_rows` or more stay where they are and meet
-    its one lookup row by broadcast; all others take a plain join. No lookup row is repeated.
+    its lookup rows by broadcast; all others take a plain join. No lookup row is repeated.
     """
     keys = list(keys)
     row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))

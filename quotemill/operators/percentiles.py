@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import join_lookup
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bin_width: int
@@ -33,7 +35,7 @@ def exact_percentiles(
     )
     ascending = Window.partitionBy(*keys, "percent").orderBy(value)
     return (
-        binned.join(targets, [*keys, "bin"])
+        join_lookup(binned, targets, [*keys, "bin"])
         .groupBy(*keys, "percent", "rank_in_bin", value)
         .agg(F.count("*").alias("n_equal"))
         .withColumn("n_through", F.sum("n_equal").over(ascending))

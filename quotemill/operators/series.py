@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, HOUR, micros
+from quotemill.operators.joins import join_lookup
 
 # Output column -> (aggregate function, SQL expression that it aggregates).
 Aggregates = Mapping[str, tuple[Literal["sum", "min", "max"], str]]
@@ -167,4 +168,4 @@ def as_of_join(
     )
     series = Series(keys, f"{'-' if ahead else ''}unix_micros({time})", micros(CYCLE))
     answers = series.running(instants, folds, strictly_before=ahead).where("probed")
-    return probes.join(answers.select(*keys, time, *aggregates), [*keys, time], "left")
+    return join_lookup(probes, answers.select(*keys, time, *aggregates), [*keys, time], "left")

@@ -64,7 +64,7 @@ def linked_groups(returns: DataFrame, search: CorrelationSearch) -> DataFrame:
     labelled = series.join(roots, "symbol", "left").selectExpr(
         "symbol", "coalesce(root, symbol) AS root"
     )
-    return labelled.join(roots.groupBy("root").count(), "root", "left").selectExpr(
+    return join_lookup(labelled, roots.groupBy("root").count(), ["root"], "left").selectExpr(
         "symbol", "root AS group_symbol", "coalesce(count, 0) + 1 AS group_size"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import DAY, HOUR, MINUTE, SECOND, micros, period_start, utc_day
 from quotemill.functions.numbers import is_usable_price
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.messages import parse_messages, quoted_messages
 from quotemill.operators.percentiles import exact_percentiles
 from quotemill.operators.quotes import defect
@@ -54,7 +55,7 @@ def audit_deliveries(
     topic_head = messages.selectExpr("unix_micros(max(msg_time))").scalar()
     overdue = topic_head >= F.expr(f"unix_micros(time) + {micros(within)}")
     state = F.when(F.expr("n_matches > 0"), "delivered").when(overdue, "lost").otherwise("pending")
-    return fetched.join(matches, key).select(
+    return join_lookup(fetched, matches, key).select(
         "request_id", "symbol", "n_matches", "first_sent", state.alias("state")
     )
 

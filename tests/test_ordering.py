@@ -127,14 +127,29 @@ def test_exact_percentiles(frame):
     assert_rows(exact_percentiles(frame(SCHEMA, rows), ["key"], "value", percents, 4), expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6], ids=["salted", "broadcast"])
-def test_lookup_joins_keep_every_row_once(frame, broadcast_limit):
+@pytest.mark.parametrize(
+    "broadcast_limit, hot_rows", [(10**6, 1), (0, 50), (0, 10**6)], ids=["small", "split", "cold"]
+)
+def test_lookup_joins_keep_every_row_once(frame, broadcast_limit, hot_rows):
     rows, labels = make_rows(unique=False), {"hot": "h", "sparse": "s", "absent": "a"}
+    rows += [(None, 0, 0)] * 60
     lookup = frame("key STRING, label STRING", labels.items())
-    joined = join_lookup(frame(SCHEMA, rows), lookup, ["key"], "left", broadcast_limit)
+    joined = join_lookup(frame(SCHEMA, rows), lookup, ["key"], "left", broadcast_limit, hot_rows)
     assert Counter(rows_of(joined)) == Counter((*row, labels.get(row[0])) for row in rows)
 
 
+def test_a_large_lookup_is_not_repeated_and_copies_of_one_row_stay_spread(spark, capsys):
+    facts = spark.range(0, 6000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(6000).selectExpr("id AS key", "-id AS label")
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_lookup(facts, lookup, ["key"], broadcast_limit=0, hot_rows=100)
+        found = rows_of(joined.selectExpr("key", "label", "spark_partition_id()"))
+        joined.explain()
+    assert [row[:2] for row in found] == [(key, -key) for (key,) in rows_of(facts)]
+    assert list(Counter(task for key, _, task in found if key == 0).values()) == [500] * 4
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_exponential_averages_carry_across_batches(frame, many_tasks):
     rows = sorted((key, at, value or 0) for key, at, value in make_rows(unique=True) if key)
     expected, previous = [], {}

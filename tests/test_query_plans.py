@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quotemill.catalog import jobs
+from quotemill.operators import joins
 
 JOBS = jobs()
 
@@ -68,7 +69,12 @@ def test_branches_share_one_scan_and_join_nothing(plan_of, name):
         "trailing_price_stats",
     ],
 )
-def test_series_are_shuffled_by_slice(plan_of, name):
+def test_series_are_shuffled_by_slice(plan_of, name, monkeypatch):
+    def store_explained(lookup, *arguments, store=joins.materialize_measured):
+        lookup.explain("formatted")
+        return store(lookup, *arguments)
+
+    monkeypatch.setattr(joins, "materialize_measured", store_explained)
     plan = plan_of(name)
     assert re.search(r"hashpartitioning\(slice#\w+, symbol#", plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
