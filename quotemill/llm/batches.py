@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.llm.corpus import valid_text
+
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 2**18
 SLICE_ROWS = 4096
@@ -122,7 +124,7 @@ def with_text_results(
     # The mark stops Spark from copying the call into every filter on one of its results.
     once, name = text_results.asNondeterministic(), f"results_{uuid4().hex}"
     results = {field: F.col(name)[field] for field in arrow_schema.names}
-    return docs.withColumn(name, once("text")).withColumns(results).drop(name)
+    return docs.withColumn(name, once(valid_text())).withColumns(results).drop(name)
 
 
 def sum_over_texts(
@@ -140,7 +142,7 @@ def sum_over_texts(
                 add(total, texts)
         return total
 
-    return sum_over_partitions(docs.select("text"), length, partial_sum)
+    return sum_over_partitions(docs.select(valid_text()), length, partial_sum)
 
 
 def sum_over_partitions(

@@ -37,7 +37,12 @@ class Corpus:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def valid_text() -> Column:
+    """The text for Python, which cannot hold broken UTF-8 and gets replacement characters."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
 def content_digest() -> Column:
@@ -46,7 +51,7 @@ def content_digest() -> Column:
 
 
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows with the highest `count`; rows of nearly equal count go or stay together.
+    """At most `limit` rows with the highest `count`; nearly equal ones go or stay together.
 
     The cut is read from a histogram of under 700 logarithmic levels, so nothing is sorted.
     """

@@ -21,7 +21,7 @@ from quotemill.llm.batches import (
     utf8_bytes,
     with_text_results,
 )
-from quotemill.llm.corpus import most_frequent
+from quotemill.llm.corpus import most_frequent, valid_text
 from quotemill.llm.terms import hashed_terms
 from quotemill.llm.window_network import WindowNetwork
 from quotemill.workspace import materialize, materialize_measured, short_lived
@@ -123,10 +123,10 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def _lexicon(docs: DataFrame, settings: TrainingSettings) -> Lexicon:
     def count_batches(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
-            hashes = np.concatenate([hashed_terms(part).hashes for part in text_slices(batch["text"])])
-            yield np.unique(hashes.view(np.int64), return_counts=True)
+            hashes = [hashed_terms(part).hashes for part in text_slices(batch["text"])]
+            yield np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
 
-    partial = map_batches(docs.select("text"), "term BIGINT, count BIGINT", count_batches)
+    partial = map_batches(docs.select(valid_text()), "term BIGINT, count BIGINT", count_batches)
     totals = F.expr("struct(count(*), coalesce(sum(count), 0))")
     counted, (n_terms, n_tokens) = materialize_measured(
         partial.groupBy("term").agg(F.sum("count").alias("count")), "terms", totals

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, map_batches, owners, share, text_slices
-from quotemill.llm.corpus import content_digest, most_frequent, text_or_empty
+from quotemill.llm.corpus import content_digest, most_frequent, valid_text
 from quotemill.llm.tokenizer import ChunkTokenizer
 from quotemill.workspace import materialize
 
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_00
     columns are ignored, and no documents give no rows.
     """
     tokenizer = share(docs.sparkSession, ChunkTokenizer(tokenizer_path))
-    texts = docs.select("doc_id", content_digest().alias("digest"), text_or_empty().alias("text"))
+    texts = docs.select("doc_id", content_digest().alias("digest"), valid_text())
     vocabulary = materialize(_vocabulary(texts, tokenizer), "pre-tokens")
     short = vocabulary.where(F.octet_length("pre_token") <= _BROADCAST_TOKEN_BYTES)
     common = most_frequent(short, n_broadcast).select("pre_token", "n_pieces")
