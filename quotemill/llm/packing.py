@@ -25,7 +25,7 @@ from quotemill.llm.batches import (
     with_text_results,
 )
 from quotemill.llm.bm25 import STATISTICS_BITS, Bm25Index, CorpusStatistics
-from quotemill.llm.corpus import text_or_empty
+from quotemill.llm.corpus import valid_text
 from quotemill.llm.terms import GOLDEN, Terms, hashed_terms, leading_bits, scramble
 from quotemill.llm.tokenizer import ChunkTokenizer
 
@@ -37,6 +37,8 @@ _ANCHOR_BITS = 10
 _N_CELLS = 2 ** (2 * _ANCHOR_BITS)
 # Counted on top of each text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 512
+# Above any BM25 score, so that a repeat of a row in the window ranks last.
+_COPY_PENALTY = 1e9
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,22 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, settings: PackingSet
     One pass gathers BM25's corpus statistics. Documents are then routed to shards by min-hashes of
     their terms, so similar ones meet, while a crowded route is spread over many shards. In a shard,
     a window starts with a seed, and the index supplies unused neighbours, best first, until it is
-    full. The rest of a document that was cut seeds the next window. Only a shard's last sequence
-    can be short; it is padded to the window unless its length is a power of two.
+    full or they run out and a new seed takes over. The rest of a document that was cut seeds the
+    next window. Only a shard's last sequence can be short; it is padded to the window unless its
+    length is a power of two.
 
     `token_ids` holds little-endian unsigned 32-bit ids, of which `n_tokens` are not padding. A
     piece covers `length` ids from `start` in its document and from `offset` in the sequence; its
-    `score` against the seed is null for the seed itself. The result does not depend on partitioning.
+    `score` against the seed is null for the seed itself. The result does not depend on
+    partitioning.
 
     A null or empty text is just the separator, and a long one spans many sequences. Every row is
     packed, also with a null or repeated id. Rows equal in id and text are numbered by `copy`, and
     share a window only if nothing else is left. Further columns are ignored; no documents give no
     rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    statistics, cell_bytes = _measure_corpus(texts)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+    statistics, cell_bytes = _measure_corpus(docs)
     shared = share(docs.sparkSession, (ChunkTokenizer(tokenizer_path), statistics))
     schema = arrow_schema_of(SEQUENCES)
 
@@ -90,7 +94,7 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, settings: PackingSet
     return sharded.groupBy("shard").applyInArrow(pack, SEQUENCES)
 
 
-def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
+def _measure_corpus(docs: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     """The statistics of the whole corpus, and the bytes in each routing cell."""
     sections = np.cumsum([2**STATISTICS_BITS, _N_CELLS, 2])
 
@@ -101,7 +105,7 @@ def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
         np.add.at(cell_bytes, _cells(terms), pc.binary_length(part).to_numpy() + _ROW_BYTES)
         sizes += len(part), len(terms.hashes)
 
-    total = sum_over_texts(texts, int(sections[-1]), add)
+    total = sum_over_texts(docs, int(sections[-1]), add)
     frequencies, cell_bytes, sizes = np.split(total, sections[:-1])
     return CorpusStatistics.of(frequencies, *sizes), cell_bytes
 
@@ -176,24 +180,25 @@ def _fill_windows(
     index: Bm25Index, sizes: list[int], copies: list[list[int]], window: int
 ) -> Iterator[Piece]:
     """Place every id of the documents, in order of sequence and offset."""
-    barred = np.zeros(len(sizes))
+    used = np.zeros(len(sizes), bool)
     doc = sequence = offset = 0
-    score, ranking = np.nan, None
     for _ in sizes:
-        barred[doc], start = -np.inf, 0
+        start = 0
         while start < sizes[doc]:
             if offset == 0:
-                score, ranking = np.nan, None
+                relevance, penalties = None, np.where(used, np.inf, 0.0)
             length = min(sizes[doc] - start, window - offset)
+            score = np.nan if relevance is None else relevance[doc]
             yield Piece(sequence, doc, start, length, offset, score)
             start += length
             sequence, offset = divmod(sequence * window + offset + length, window)
-        if ranking is None:
-            ranking = index.scores(doc) + barred
-        first, last = copies[doc]
-        ranking[first:last] = barred[first:last] - 1
-        doc = int(ranking.argmax())
-        score = max(ranking[doc], 0.0)
+        used[doc], penalties[doc] = True, np.inf
+        penalties[slice(*copies[doc])] += _COPY_PENALTY
+        if relevance is None:
+            relevance = index.scores(doc)
+        doc = int((relevance - penalties).argmax())
+        if not relevance[doc]:
+            relevance = None
 
 
 def _sequence_ids(
