@@ -17,6 +17,8 @@ from quotemill.llm.batches import (
     utf8_bytes,
     with_text_results,
 )
+from quotemill.llm.corpus import valid_text
+from quotemill.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 
@@ -48,10 +50,10 @@ def fit_language_model(
 
     Texts are vectors of hashed character n-grams, from one to three. Document frequencies come from
     all these rows. Centroids come from spherical k-means on at most `examples_per_language` whole
-    texts, drawn by hash. A language's radius holds the share `coverage` of its examples, and reaches
-    halfway from there to unrelated text. Without such rows the model knows no language.
+    texts, drawn by hash. A language's radius holds the share `coverage` of its examples, and
+    reaches halfway from there to unrelated text. Without such rows the model knows no language.
     """
-    labelled = docs.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(examples: pa.Table) -> pa.Table:
@@ -62,14 +64,9 @@ def fit_language_model(
         described = {"lang": examples["lang"][0].as_py(), "radius": float(1 + covering) / 2}
         return pa.Table.from_pylist([described | {"centroid": row.tobytes()} for row in centroids])
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = labelled.withColumn("draw", F.xxhash64("text")).withColumn("place", place)
-    found = sorted(
-        sample.where(F.col("place") <= examples_per_language)
-        .groupBy("lang")
-        .applyInArrow(cluster, "lang STRING, radius DOUBLE, centroid BINARY")
-        .collect()
-    )
+    examples = _sample(labelled, examples_per_language).groupBy("lang")
+    found = examples.applyInArrow(cluster, "lang STRING, radius DOUBLE, centroid BINARY").collect()
+    found.sort()
     centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
     languages, radii = [row.lang for row in found], np.array([row.radius for row in found])
     return LanguageModel(idf, centroids.reshape(-1, _DIMENSIONS), languages, radii)
@@ -79,10 +76,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its cosine `score` from 0 to 1, and whether that guess is `rejected`.
 
     The guess is the language of the centroid nearest to the whole text, the first by name on a tie.
-    It is rejected if the text lies beyond that centroid's radius, as one in an unknown language does.
-    A null text, one without a letter, and any text if the model is empty, is `und`, scores 0 and is
-    rejected. Every row gets its result, columns of these names are replaced, and no documents give
-    no rows.
+    It is rejected if the text lies beyond that centroid's radius, as one in an unknown language
+    does. A null text, one without a letter, and any text if the model is empty, is `und`, scores 0
+    and is rejected. Every row gets its result, columns of these names are replaced, and no
+    documents give no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -100,6 +97,16 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, schema, predict, _SLICE_ROWS)
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Each language is thinned to about twice `per_language` texts before any text is shuffled."""
+    shares = labelled.groupBy("lang").agg((2 * (per_language + 20) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53
+    drawn = labelled.select("lang", valid_text(), draw.alias("draw"))
+    thinned = join_lookup(drawn, shares, ["lang"]).where("draw < share").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.withColumn("place", place).where(F.col("place") <= per_language)
+
+
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     def add(total: np.ndarray, texts: pa.LargeStringArray) -> None:
         total[:-1] += np.count_nonzero(_gram_counts(texts), axis=0)
