@@ -23,7 +23,7 @@ MAX_RULES = 11
 # document. It counts as this share of the corpus, which keeps the two classes from changing places
 # and from splitting a corpus without bad documents.
 _EXPECTED_VOTES = np.array([[0.3, 0.3, 0.4], [0.01, 0.29, 0.7]])
-_EXPECTATION_SHARE = 0.02
+_EXPECTATION_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ RULES = (
     QualityRule(
         "word_length",
         "word_chars < 2.5 * n_words OR word_chars > 12 * n_words",
-        "word_chars BETWEEN 3.5 * n_words AND 7 * n_words AND n_words > 0",
+        "word_chars BETWEEN 3 * n_words AND 10 * n_words AND n_words > 0",
     ),
     QualityRule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     QualityRule("letters", "n_letterless > 0.2 * n_words", "n_letterless < 0.1 * n_words"),
