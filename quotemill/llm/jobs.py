@@ -114,5 +114,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = pack_by_retrieval(docs, tokenizer_file(PACKING_TOKENIZER), PACKING)
     checksum = "crc32(substring(token_ids, 4 * offset + 1, 4 * length)) AS ids_crc32"
     return sequences.selectExpr("sequence_id", "token_ids", "inline(pieces)").selectExpr(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "score"
+        *("doc_id", "start", "length", checksum, "doc_tokens"),
+        *("sequence_id", "offset", "copy", "score"),
     )

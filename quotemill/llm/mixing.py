@@ -55,13 +55,14 @@ def mixing_plan(
     copies. The fractions are rounded in pairs that trade words at random until one of the two is
     whole, which changes neither a document's expected copies nor the source's words. What is left
     climbs a tree of small groups, and the one fraction at its root goes to the nearer whole number.
-    So a source misses its target by at most half of one document. Reruns agree, however the input is
-    partitioned.
+    So a source misses its target by at most half of one document. Reruns agree, however the input
+    is partitioned.
 
     Returns `doc_id`, `source`, `digest` (of the text), `n_rows`, `size` (in words), `source_size`,
-    `target` and `copies`. Rows equal in id, source and text are one document whose `n_rows` rows get
-    `copies` each. A null source is a source, and a null id an id. Null and blank texts have size 0
-    and get only the whole copies due. Further columns are ignored; no documents give no rows.
+    `target` and `copies`. Rows equal in id, source and text are one document whose `n_rows` rows
+    get `copies` each. A null source is a source, and a null id an id. Null and blank texts have
+    size 0 and get only the whole copies due. Further columns are ignored; no documents give no
+    rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
     measured = docs.select("doc_id", "source", content_digest().alias("digest"), size.alias("size"))
@@ -134,7 +135,8 @@ def _round_in_tree(due: DataFrame, largest: int, seed: int) -> DataFrame:
         left_over = outcome.where("chance NOT IN (0, 1)")
         open_units, level = left_over.withColumn("node", F.expr(f"node DIV {_FAN_IN}")), level + 1
     rounded = reduce(DataFrame.unionByName, [*settled, open_units])
-    return rounded.selectExpr("unit.*", "unit.whole + bigint(round(chance)) AS copies").drop("whole")
+    copies = "unit.whole + bigint(round(chance)) AS copies"
+    return rounded.selectExpr("unit.*", copies).drop("whole")
 
 
 def _settle_nodes(units: DataFrame, level: int) -> DataFrame:
@@ -156,7 +158,7 @@ def _settle_nodes(units: DataFrame, level: int) -> DataFrame:
     start = F.struct(nobody.alias("holder"), F.array(nobody).alias("done"))
     results = F.aggregate(players, start, _pivot, lambda end: F.array_append(end.done, end.holder))
     in_order = F.sort_array(F.filter(results, lambda result: result.place >= 0))
-    updated = F.zip_with("entries", in_order, lambda item, new: item.withField("chance", new.chance))
+    updated = F.zip_with("entries", in_order, lambda old, new: old.withField("chance", new.chance))
     return nodes.select("node", F.inline(updated))
 
 

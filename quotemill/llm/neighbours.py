@@ -179,8 +179,8 @@ def _search_tile(
     if not len(indexed):
         return
     codes, _ = utf8_bytes(indexed["code"].cast(pa.large_binary()).combine_chunks())
-    ids, radii, alignments = (indexed[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
-    block, vectors = CodeBlock(codes.reshape(len(ids), -1), radii, alignments), _matrix(indexed)
+    ids, *scalars = (indexed[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
+    block, vectors = CodeBlock(codes.reshape(len(ids), -1), *scalars), _matrix(indexed)
 
     for part in asked.combine_chunks().to_batches(max(1, _CELLS // len(ids))):
         query_ids, queries = part["vec_id"].to_numpy(), _matrix(part)

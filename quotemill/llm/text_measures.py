@@ -16,7 +16,7 @@ def text_measures(text: Column) -> Column:
     - `n_letterless`: words without a letter. `n_shouted`: words with capitals and no small letter.
     - `n_symbols`: characters among `#*$%&|<>`. `n_stops`: words that end a sentence.
     - `n_lines`: lines with a word. `n_dup_lines`: those equal to an earlier one.
-    - `n_repeat_words`: words in a window of five that occurs twice or more, its first time included.
+    - `n_repeat_words`: words in a window of five that recurs, its first occurrence included.
     """
 
     def count(pattern: str) -> Column:

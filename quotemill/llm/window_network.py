@@ -57,8 +57,9 @@ class WindowNetwork:
         weights = self.views(flat)
         weights.embeddings[:] = generator.normal(0, 0.1, weights.embeddings.shape)
         weights.hidden[:] = generator.normal(0, len(weights.hidden) ** -0.5, weights.hidden.shape)
-        weights.token_bias[:] = np.log(counts / counts.sum())
-        weights.class_bias[:] = np.log(np.add.reduceat(counts, self.class_edges[:-1]) / counts.sum())
+        shares = counts / counts.sum()
+        weights.token_bias[:] = np.log(shares)
+        weights.class_bias[:] = np.log(np.add.reduceat(shares, self.class_edges[:-1]))
         return flat
 
     def spaced(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +111,8 @@ class WindowNetwork:
         by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
         for rows, start, end in zip(by_class, edges, edges[1:]):
             if len(rows):
-                members = slice(start, end)
-                yield rows, targets[rows] - start, weights.tokens[members], weights.token_bias[members]
+                own = slice(start, end)
+                yield rows, targets[rows] - start, weights.tokens[own], weights.token_bias[own]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         n_classes = len(self.class_edges) - 1
