@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each store their result."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from quotemill.llm.quality import fit_quality_model, grades_from_labels, select_
 from quotemill.llm.secret_scan import mask_secrets
 from quotemill.llm.simhash import drop_near_duplicates
 from quotemill.llm.tokenizer import tokenizer_file
+from quotemill.session import build_session
 from quotemill.workspace import materialize
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
