@@ -135,10 +135,13 @@ def add_reading(parser: ArgumentParser) -> None:
     )
     group.add_argument("--fail-on-data-loss", action="store_true")
     group.add_argument("--batch-limit", type=int, help="most messages in one batch")
+    group.add_argument(
+        "--retry-horizon", type=duration, help="read once what is resent to Kafka within this time"
+    )
 
 
 def reading(args: Namespace) -> ReadOptions:
-    return ReadOptions(args.start, args.fail_on_data_loss, args.batch_limit)
+    return ReadOptions(args.start, args.fail_on_data_loss, args.batch_limit, args.retry_horizon)
 
 
 def add_run(parser: ArgumentParser) -> None:

@@ -23,7 +23,8 @@ class Ingestion:
 
     Any scheduler can call `run_cycle`. A stage that fails raises and so stops the later ones;
     running the cycle again repeats nothing that was finished. A stop in the middle of publishing
-    to Kafka sends messages twice, but those resent within `retry_horizon` are landed only once.
+    to Kafka sends messages twice, but they land once if resent within the `retry_horizon` of
+    `reading`, by default a day.
     """
 
     topic: Topic
@@ -31,7 +32,6 @@ class Ingestion:
     serving: Table
     progress: str
     reading: ReadOptions = ReadOptions()
-    retry_horizon: timedelta = DAY
 
     def run_cycle(self, cycle: int, responses: DataFrame) -> None:
         """Publish `responses` as cycle number `cycle`, then land and export all that is new."""
@@ -57,7 +57,7 @@ class Ingestion:
 
     def land(self) -> None:
         """Land the messages that are new on the topic."""
-        reading = replace(self.reading, retry_horizon=self.retry_horizon)
+        reading = replace(self.reading, retry_horizon=self.reading.retry_horizon or DAY)
         land(self.topic, self.landed, StreamRun(f"{self.progress}/landing", reading))
 
     def export(self, cycle: int) -> None:
