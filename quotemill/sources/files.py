@@ -39,6 +39,9 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def n_bytes(self) -> int:
+        return self._system.getContentSummary(self._handle).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:

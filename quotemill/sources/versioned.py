@@ -8,6 +8,7 @@ so a reader sees one whole version and earlier ones stay readable.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -22,6 +23,8 @@ from quotemill.sources.files import Location, NumberedLog
 from quotemill.sources.tables import BatchId, Transform, small_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MERGE_EVERY = 32
+_SMALL_BYTES = 32 * 2**20
 _COMMIT_NAME = ".*/commit=(c[0-9a-f]+)|"
 
 
@@ -41,13 +44,14 @@ class _Change(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """What one commit did, and all that has changed since the earlier version `base`."""
+    """A commit's `change` and `merge` of small folders, and all changes since version `base`."""
 
     schema: str
     partition_by: str | None
     number: int = -1
     last_batches: dict[str, int] = field(default_factory=dict)
     change: _Change = _Change([], [])
+    merge: _Change = _Change([], [])
     base: int = -1
     since_base: _Change = _Change([], [])
 
@@ -172,7 +176,8 @@ class VersionedTable:
 
         Whoever runs the table may delete them, once no reader uses those versions, to free space.
         """
-        unused = (name for n in range(oldest_kept + 1) for name in self._load(n).change.removed)
+        versions = map(self._load, range(oldest_kept + 1))
+        unused = (name for old in versions for name in old.change.removed + old.merge.removed)
         return sorted(folder for folder in unused if folder.startswith(self._data))
 
     def _partition_text(self) -> Column:
@@ -224,14 +229,16 @@ class VersionedTable:
         entry = self._log.read(number)
         if entry["partition_by"] != self.partition_by:
             raise ValueError(f"{self._data} is partitioned by {entry['partition_by']}")
-        return _Version(**entry | {key: _Change(*entry[key]) for key in ("change", "since_base")})
+        changes = {key: _Change(*entry[key]) for key in ("change", "merge", "since_base")}
+        return _Version(**entry | changes)
 
     def _commit(self, head: _Version, change: _Change, batch: BatchId | None) -> None:
         """A version absorbs earlier changes until it meets one of twice its size.
 
         So most versions are tiny, and any is read from a logarithmic number of files.
         """
-        base, since_base = head, change
+        merge = self._merge_small(head, change)
+        base, since_base = head, change.then(merge)
         while base.number >= 0 and base.since_base.size < 2 * since_base.size:
             base, since_base = self._load(base.base), base.since_base.then(since_base)
         version = replace(
@@ -239,11 +246,32 @@ class VersionedTable:
             number=head.number + 1,
             last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
             change=change,
+            merge=merge,
             base=base.number,
             since_base=since_base,
         )
         self._log.create(version.number, vars(version))
 
+    def _merge_small(self, head: _Version, change: _Change) -> _Change:
+        """Every 32nd version merges the small folders of the last 32, every 1,024th those of the
+        last 1,024, and so on. A table that a stream appends to thus stays quick to read."""
+        span = 1
+        while (head.number + 2) % (span * _MERGE_EVERY) == 0:
+            span *= _MERGE_EVERY
+        if span == 1:
+            return _Change([], [])
+        older = {*self._folders(self._load(head.number + 1 - span)), *change.removed}
+        partition_of = {
+            folder: self.partition_by and _partition_name(folder)
+            for folder in self._folders(head) + change.added
+            if folder not in older
+            and folder.startswith(self._data)
+            and Location(self.spark, folder).n_bytes() < _SMALL_BYTES
+        }
+        n_folders = Counter(partition_of.values())
+        small = [folder for folder, partition in partition_of.items() if n_folders[partition] > 1]
+        return _Change(self._write(self._scan(small).hint("rebalance")) if small else [], small)
+
 
 def _partition_name(folder: str) -> str:
     return folder.rpartition("=")[2]

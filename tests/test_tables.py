@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.plans.ingest.export import database_table, jdbc_append, serving_table
 from quotemill.plans.maintenance.serving import drop_copies
 from quotemill.schemas import SERVED
+from quotemill.sources import versioned
 from quotemill.sources.database import DatabaseTable
 from quotemill.sources.files import Location, NumberedLog
 from quotemill.sources.tables import BatchId
@@ -147,6 +148,7 @@ def test_every_version_of_a_long_history_is_rebuilt_from_small_files(spark, tmp_
     rng, table = random.Random(1), VersionedTable(spark, str(tmp_path), DATED, partition_by="day")
     monkeypatch.setattr(table, "_write", lambda folders: folders)
     monkeypatch.setattr(table, "_scan", set)
+    monkeypatch.setattr(versioned, "_MERGE_EVERY", 1000)
     live, history = set(), []
     for number in range(300):
         day = rng.randrange(40)
@@ -161,6 +163,21 @@ def test_every_version_of_a_long_history_is_rebuilt_from_small_files(spark, tmp_
     assert sum(file.stat().st_size for file in tmp_path.glob("versions/*.json")) < 300 * 400
 
 
+@pytest.mark.parametrize("partition_by, n_files", [(None, 1), ("day", 2)])
+def test_small_commits_are_merged(spark, frame, tmp_path, monkeypatch, partition_by, n_files):
+    monkeypatch.setattr(versioned, "_MERGE_EVERY", 2)
+    table = VersionedTable(spark, str(tmp_path), DATED, partition_by)
+    rows = [(0, MONDAY), (1, MONDAY), (2, MONDAY), (3, TUESDAY)]
+    for row in rows:
+        table.append(frame(DATED, [row]))
+    assert len(table.read().inputFiles()) == n_files
+    assert_rows(table.last_added(), rows[-1:])
+    assert_rows(table.changes().drop("day"), [(n, n, 1) for n in table.versions()])
+    for number in table.versions():
+        assert_rows(table.read(number), rows[: number + 1])
+    assert len(table.superseded_folders(oldest_kept=1)) == 2
+
+
 def test_a_table_remembers_its_schema_and_layout(spark, frame, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable.open(spark, str(tmp_path))
