@@ -1,4 +1,4 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Documents are rows with a `doc_id` and a `text`. Nothing else in the library imports this package.
+Documents are rows with an integer `doc_id` and a `text`. No other package imports this one.
 """

@@ -13,6 +13,7 @@ TERM_BITS = 36
 STATISTICS_BITS = 20
 _ENTRY_BITS = 63 - TERM_BITS
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
+_IDF_OF_HALF = np.float32(np.log(2))
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class CorpusStatistics:
 
 class Bm25Index:
     """Postings of every term in `texts`. A document's query is its `query_terms` weightiest terms
-    among those that another document has too."""
+    among those that another of the texts has too, but less than half the corpus."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics, query_terms: int):
         self.n_docs = len(texts)
@@ -45,7 +46,8 @@ class Bm25Index:
         firsts = np.flatnonzero(np.diff(terms[by_term], prepend=-1))
         sizes = np.diff(firsts, append=len(terms))
         self._postings = np.column_stack([firsts, firsts + sizes])
-        self._choose_queries(sizes, query_terms)
+        telling = np.repeat(sizes > 1, sizes) & (idf > _IDF_OF_HALF)[by_term]
+        self._choose_queries(sizes, telling, query_terms)
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for the query of the document `seed`."""
@@ -57,10 +59,9 @@ class Bm25Index:
         weights = np.concatenate([self._weights[start:end] for start, end in lists])
         return np.bincount(docs, weights, self.n_docs)
 
-    def _choose_queries(self, sizes: np.ndarray, query_terms: int) -> None:
-        shared = np.repeat(sizes > 1, sizes)
-        terms, docs = np.repeat(np.arange(len(sizes)), sizes)[shared], self._docs[shared]
-        lightness = 2**14 - 1 - (self._weights[shared] * 128).astype(np.int64)
+    def _choose_queries(self, sizes: np.ndarray, telling: np.ndarray, query_terms: int) -> None:
+        terms, docs = np.repeat(np.arange(len(sizes)), sizes)[telling], self._docs[telling]
+        lightness = 2**14 - 1 - (self._weights[telling] * 128).astype(np.int64)
         self._queries = terms[_stable_order(docs << 14 | lightness)]
         offsets = offsets_of(np.bincount(docs, minlength=self.n_docs))
         self._query_starts = offsets[:-1].tolist()

@@ -25,9 +25,11 @@ from quotemill.llm.batches import (
     with_text_results,
 )
 from quotemill.llm.bm25 import STATISTICS_BITS, Bm25Index, CorpusStatistics
-from quotemill.llm.corpus import valid_text
+from quotemill.llm.corpus import content_digest, valid_text
 from quotemill.llm.terms import GOLDEN, Terms, hashed_terms, leading_bits, scramble
 from quotemill.llm.tokenizer import ChunkTokenizer
+from quotemill.operators.joins import join_lookup
+from quotemill.workspace import materialize_measured
 
 SEQUENCES = """sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY, pieces ARRAY<STRUCT<
     doc_id: BIGINT, copy: BIGINT, doc_tokens: BIGINT, start: BIGINT, length: BIGINT,
@@ -90,7 +92,7 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_path: str, settings: PackingSet
         columns = _pack_shard(key[0].as_py(), shard, *shared.value, settings)
         return pa.Table.from_batches([record_batch(columns, schema)])
 
-    sharded = _with_shard(texts, cell_bytes, settings.shard_bytes)
+    sharded = _with_shard(_in_lots(texts, settings.shard_bytes), cell_bytes, settings.shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack, SEQUENCES)
 
 
@@ -120,6 +122,25 @@ def _cells(terms: Terms) -> np.ndarray:
     return cells
 
 
+def _in_lots(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add `first_copy`, which parts the repeats of a row into lots if they crowd a shard."""
+    keyed = texts.withColumn("key", F.struct("doc_id", content_digest()))
+    per_lot = F.expr(f"{shard_bytes} DIV (4 * (octet_length(text) + {_ROW_BYTES}L)) + 1 AS per_lot")
+    repeats = keyed.groupBy("key", per_lot).count().where("count > 4 * per_lot")
+    crowded, n_crowded = materialize_measured(repeats, "repeats", F.count("*"))
+    if not n_crowded:
+        return texts.withColumn("first_copy", F.lit(0))
+    lots = (
+        join_lookup(keyed, crowded, ["key"])
+        .distinct()
+        .withColumn("first_copy", F.expr("explode(sequence(0, count - 1, per_lot))"))
+        .repartition("key", "first_copy")
+        .withColumn("copy", F.expr("explode(sequence(1, least(per_lot, count - first_copy)))"))
+    )
+    others = join_lookup(keyed, crowded, ["key"], "left_anti").withColumn("first_copy", F.lit(0))
+    return others.unionByName(lots.select(*others.columns)).drop("key")
+
+
 def _with_shard(texts: DataFrame, cell_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
     """Lay the cells end to end, scatter each one's documents over it, and cut equal shards."""
     total = max(cell_bytes.sum(), 1)
@@ -130,9 +151,9 @@ def _with_shard(texts: DataFrame, cell_bytes: np.ndarray, shard_bytes: int) -> D
         cells = _cells(hashed_terms(part))
         return shared.value[cells], shared.value[cells + 1]
 
-    fraction = "pmod(xxhash64(doc_id, text), 16777216) / 16777216"
+    fraction = "pmod(xxhash64(doc_id, text, first_copy), 16777216) / 16777216"
     return with_text_results(texts, "low DOUBLE, high DOUBLE", cell_extent).selectExpr(
-        "doc_id", "text", f"floor(low + (high - low) * {fraction}) AS shard"
+        "doc_id", "text", "first_copy", f"floor(low + (high - low) * {fraction}) AS shard"
     )
 
 
@@ -144,19 +165,19 @@ def _pack_shard(
     settings: PackingSettings,
 ) -> tuple:
     """The columns of `SEQUENCES` for one shard."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "text", "first_copy")])
     texts, doc_ids = whole_texts(shard["text"]), shard["doc_id"].combine_chunks()
     ids, offsets = tokenizer.encode(texts)
     ids = np.insert(ids, offsets[1:], settings.separator_id)
     offsets += np.arange(len(offsets))
-    sizes, copies = np.diff(offsets), _runs_of_copies(doc_ids, texts)
+    sizes, (copies, copy_numbers) = np.diff(offsets), _runs_of_copies(shard)
 
     index = Bm25Index(texts, statistics, settings.query_terms)
     plan = list(_fill_windows(index, sizes.tolist(), copies.tolist(), settings.window))
     sequences, docs, *extents, scores = map(np.array, zip(*plan))
     firsts = np.searchsorted(sequences, np.arange(sequences[-1] + 2))
     pieces = pa.StructArray.from_arrays(
-        [doc_ids.take(docs), docs - copies[docs, 0], sizes[docs], *extents]
+        [doc_ids.take(docs), copy_numbers[docs], sizes[docs], *extents]
         + [pa.array(scores, mask=np.isnan(scores))],
         ["doc_id", "copy", "doc_tokens", "start", "length", "offset", "score"],
     )
@@ -168,12 +189,14 @@ def _pack_shard(
     )
 
 
-def _runs_of_copies(doc_ids: pa.Array, texts: pa.Array) -> np.ndarray:
-    """For each of the sorted rows, the start and end of the run of rows that equal it."""
-    codes = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    new_text = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
-    runs = offsets_of(new_text | (codes[1:] != codes[:-1]))
-    return np.column_stack([np.searchsorted(runs, runs, side) for side in ("left", "right")])
+def _runs_of_copies(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each sorted row, the extent of the run of rows equal to it, and its copy number."""
+    codes = shard["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices
+    new_row = pc.not_equal(shard["text"][1:], shard["text"][:-1]).to_numpy() | (np.diff(codes) != 0)
+    first_copies = shard["first_copy"].to_numpy()
+    runs, lots = offsets_of(new_row), offsets_of(new_row | (np.diff(first_copies) != 0))
+    extents = np.column_stack([np.searchsorted(runs, runs, side) for side in ("left", "right")])
+    return extents, first_copies + np.arange(len(lots)) - np.searchsorted(lots, lots)
 
 
 def _fill_windows(

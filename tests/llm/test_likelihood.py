@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from quotemill.llm.corpus import Corpus
 from quotemill.llm.likelihood import TrainingSettings, fit_masked_model, with_pseudo_likelihood
 from quotemill.llm.window_network import WindowNetwork
 from tests.comparing import assert_rows, rows_of
@@ -62,6 +63,17 @@ def test_held_out_texts_score_far_better_than_their_shuffled_words(documents):
     assert max(perplexities[:10]) < 3 and min(perplexities[10:]) > 40
 
 
+def test_context_beats_frequencies_on_held_out_documents_of_the_sample(spark, sample_dir):
+    docs = Corpus(spark, sample_dir).documents()
+
+    def perplexity(settings: TrainingSettings) -> float:
+        model = fit_masked_model(docs.where("doc_id % 5 > 0"), settings)
+        scored = with_pseudo_likelihood(docs.where("doc_id % 5 = 0"), model)
+        return scored.selectExpr("exp(-sum(log_likelihood) / sum(n_tokens))").first()[0]
+
+    assert perplexity(TrainingSettings()) < perplexity(TrainingSettings(passes=0)) / 2
+
+
 @pytest.mark.parametrize("training_rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_odd_row_is_scored(documents, odd_docs, training_rows):
     model = fit_masked_model(documents(training_rows), TrainingSettings(passes=1))

@@ -85,8 +85,9 @@ def test_scores_follow_the_formula():
         idf = math.log(1 + (30 - n_having + 0.5) / (n_having + 0.5))
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) * 30 / n_terms))
 
-    for seed, query in enumerate(docs):
-        expected = [sum(weight(term, words) for term in set(query)) for words in docs]
+    for seed, own in enumerate(docs):
+        query = {term for term in own if sum(term in other for other in docs) < 15}
+        expected = [sum(weight(term, words) for term in query) for words in docs]
         assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
 
 
@@ -104,13 +105,14 @@ def test_a_shard_leaves_a_topic_only_when_that_is_used_up(documents):
     assert n_runs < 10 * (1 + (sequences[-1]["sequence_id"] >> 32))
 
 
-def test_a_hot_group_of_copies_is_spread_over_shards(documents):
-    sequences = pack(documents((n, "the very same text") for n in range(600)), SMALL)
+@pytest.mark.parametrize("doc_ids", [range(600), [None] * 599 + [7]], ids=["own ids", "one id"])
+def test_a_hot_group_of_copies_is_spread_over_shards(documents, doc_ids):
+    sequences = pack(documents((n, "the very same text") for n in doc_ids), SMALL)
     per_shard = defaultdict(set)
     for sequence in sequences:
         shard = sequence["sequence_id"] >> 32
-        per_shard[shard] |= {piece["doc_id"] for piece in sequence["pieces"]}
-    assert sum(map(len, per_shard.values())) == 600 and max(map(len, per_shard.values())) < 30
+        per_shard[shard] |= {(piece["doc_id"], piece["copy"]) for piece in sequence["pieces"]}
+    assert len(set().union(*per_shard.values())) == 600 and max(map(len, per_shard.values())) < 30
 
 
 def test_repeats_of_a_row_are_numbered_and_kept_apart(documents):

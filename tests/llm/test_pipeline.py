@@ -34,7 +34,7 @@ def run_stages(spark, docs, folder: str) -> tuple[list[list[tuple]], Counter]:
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder), name)
         assert docs.dtypes == columns
-        kept.append(rows_of(docs.select("doc_id", "text")))
+        kept.append(rows_of(docs.selectExpr("doc_id", "make_valid_utf8(text)")))
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, folder).toArrow().sort_by("sequence_id")
     return kept, unpacked(sequences.to_pylist(), 2048)
