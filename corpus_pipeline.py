@@ -40,8 +40,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids and the pieces of documents in it."""
-    return pack_by_retrieval(docs, tokenizer_file(jobs.PACKING_TOKENIZER), jobs.PACKING)
+    """One row per training sequence, with its token ids, its pieces and their `doc_ids`."""
+    sequences = pack_by_retrieval(docs, tokenizer_file(jobs.PACKING_TOKENIZER), jobs.PACKING)
+    return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
