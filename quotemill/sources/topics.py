@@ -65,7 +65,7 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send rows of `msg_key`, `msg_value` and `msg_time`, as the delivery of that name.
 
-        Within a delivery, `request_id` and the key together tell the messages apart.
+        Within a delivery, `request_id`, key and time together tell the messages apart.
         """
 
     def sent(self, delivery: str) -> DataFrame:
@@ -126,7 +126,7 @@ class KafkaTopic:
 
 def to_kafka_columns(messages: DataFrame, delivery: str) -> DataFrame:
     """Key, value and the headers `delivery` and `record`, which a retry gives the same values."""
-    record = F.concat_ws(":", "request_id", F.hex("msg_key"))
+    record = F.concat_ws(":", "request_id", F.hex("msg_key"), F.unix_micros("msg_time"))
     headers = (
         F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
         for name, value in {"delivery": F.lit(delivery), "record": record}.items()

@@ -99,7 +99,8 @@ def test_publishing_to_kafka_hands_over_keys_and_values(spark, frame, monkeypatc
     monkeypatch.setattr(type(messages), "write", spy)
     KafkaTopic(spark, "broker:9092", "quotes").publish(messages, "first")
 
-    headers = [{"key": "delivery", "value": b"first"}, {"key": "record", "value": b"7:6B"}]
+    record = b"7:6B:1737374400000000"
+    headers = [{"key": "delivery", "value": b"first"}, {"key": "record", "value": record}]
     assert written[0].toArrow().to_pylist() == [{"key": b"k", "value": b"v", "headers": headers}]
     options = {"kafka.bootstrap.servers": "broker:9092", "topic": "quotes"}
     assert writer.mock_calls == call.format("kafka").options(**options).save().call_list()
