@@ -12,6 +12,8 @@ _BY_DAY = "PARTITION BY symbol ORDER BY day"
 
 # The usual splits that are not whole numbers: 4 for 3, 3 for 2, 5 for 3 and 5 for 2.
 _FRACTIONAL_SPLITS = (4 / 3, 3 / 2, 5 / 3, 5 / 2)
+# Over a longer gap between closes, a price can get anywhere without a split.
+_LONGEST_HALT_DAYS = 31
 
 # Estimated quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1000
@@ -105,7 +107,7 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.08) -> DataFrame:
     nearest = f"array_min(transform(array({ratios}), r -> (abs(factor / r - 1), r AS r))).r"
     misfit = "greatest(abs(overnight / ratio - 1), abs(wider / ratio - 1))"
     allowed = f"{tolerance}D / IF(nearest = round(nearest), 1, 2)"
-    is_split = f"previous IS NOT NULL AND ratio <> 1 AND {misfit} <= {allowed}"
+    is_split = f"days_apart <= {_LONGEST_HALT_DAYS} AND ratio <> 1 AND {misfit} <= {allowed}"
     later = Window.partitionBy("symbol").orderBy(F.desc("day"))
     later_splits = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -114,6 +116,7 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.08) -> DataFrame:
             f"lag(double(close), 2) OVER ({_BY_DAY}) AS earlier",
             f"lag(double(close)) OVER ({_BY_DAY}) AS previous",
             f"lead(double(close)) OVER ({_BY_DAY}) AS following",
+            f"datediff(day, lag(day) OVER ({_BY_DAY})) AS days_apart",
         )
         .selectExpr(
             "*",

@@ -3,7 +3,8 @@ WITH compared AS (
     SELECT *, lag(close::DOUBLE, 2) OVER by_day AS earlier, lag(close::DOUBLE) OVER by_day AS previous,
            lead(close::DOUBLE) OVER by_day AS next_close, previous / close AS overnight,
            coalesce(earlier, previous) / coalesce(next_close, close) AS wider,
-           greatest(previous / close, close / previous) AS factor
+           greatest(previous / close, close / previous) AS factor,
+           day - lag(day) OVER by_day AS days_apart
     FROM daily_closes
     WINDOW by_day AS (PARTITION BY symbol ORDER BY day)
 ),
@@ -14,7 +15,7 @@ matched AS (
 ),
 detected AS (
     SELECT *, IF(nearest = round(nearest), 0.08, 0.04) AS tolerance,
-           IF(ratio <> 1 AND abs(overnight / ratio - 1) <= tolerance
+           IF(days_apart <= 31 AND ratio <> 1 AND abs(overnight / ratio - 1) <= tolerance
               AND abs(wider / ratio - 1) <= tolerance, ratio, NULL) AS split_ratio
     FROM matched
 )

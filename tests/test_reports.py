@@ -175,6 +175,7 @@ def test_split_adjusted_closes(report):
         BAD_PRINT=[50, 50, 500, 50, 50],
         CRASH=[100, 100, 44, 44],
     )
+    quotes.append(landed("CRASH", 200, date(1970, 1, 1)))
     adjusted = report("split_adjusted_closes", landed_quotes=quotes)
     assert_rows(
         adjusted.where("split_ratio IS NOT NULL").select("day", "split_ratio", "confirmed"),
