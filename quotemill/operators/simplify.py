@@ -91,9 +91,10 @@ class LineSimplifier:
         size = self._slice_size
         for first, last in parts:
             starts = range((first // size + 1) * size, last - size, size)
-            if last == stretch[1] and first // size == stretch[0] // size + 1:
+            slices_shed = first // size - stretch[0] // size, stretch[1] // size - last // size
+            if slices_shed == (1, 0):
                 yield from ((start, last) for start in starts)
-            if first == stretch[0] and last // size == stretch[1] // size - 1:
+            elif slices_shed == (0, 1):
                 yield from ((first, start + size - 1) for start in starts)
 
     def _one_pass(self, sliced: DataFrame, corners: DataFrame, pending: set[Stretch]) -> DataFrame:
