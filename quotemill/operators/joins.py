@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.workspace import materialize_measured
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_BYTES = 32 * 2**20
 HOT_ROWS = 100_000
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
