@@ -46,7 +46,8 @@ RULES = (
         "word_chars BETWEEN 3 * n_words AND 10 * n_words AND n_words > 0",
     ),
     QualityRule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    QualityRule("letters", "n_letterless > 0.2 * n_words", "n_letterless < 0.1 * n_words"),
+    QualityRule("letters", "n_nonletters > 0.25 * word_chars", "n_nonletters < 0.1 * word_chars"),
+    QualityRule("real_words", "n_letterless > 0.2 * n_words", "n_letterless < 0.1 * n_words"),
     QualityRule("shouting", "n_shouted > 0.3 * n_words", "n_shouted < 0.1 * n_words"),
     QualityRule("sentences", "n_words >= 60 * (n_stops + 1)", "n_words < 30 * n_stops"),
     QualityRule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),

@@ -14,7 +14,8 @@ def text_measures(text: Column) -> Column:
     - `n_words`, `word_chars`, `n_distinct_words`: runs of anything but ASCII white space, their
       code points, and how many of them differ.
     - `n_letterless`: words without a letter. `n_shouted`: words with capitals and no small letter.
-    - `n_symbols`: characters among `#*$%&|<>`. `n_stops`: words that end a sentence.
+    - `n_nonletters`: characters in words that are no letter. `n_symbols`: those among `#*$%&|<>`.
+    - `n_stops`: words that end a sentence.
     - `n_lines`: lines with a word. `n_dup_lines`: those equal to an earlier one.
     - `n_repeat_words`: words in a window of five that recurs, its first occurrence included.
     """
@@ -29,6 +30,7 @@ def text_measures(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_letterless": count(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+            "n_nonletters": count(r"[^\p{L}\s\p{M}]"),
             "n_shouted": count(r"(?<!\S)\p{Lu}[^\s\p{Ll}]++(?!\S)"),
             "n_symbols": count(r"[#*$%&|<>]"),
             "n_stops": count(r"[.!?](?!\S)|[。！？]"),
