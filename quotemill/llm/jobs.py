@@ -7,7 +7,7 @@ from quotemill.llm.corpus import Corpus
 from quotemill.llm.language import fit_language_model, with_language
 from quotemill.llm.likelihood import fit_masked_model, with_pseudo_likelihood
 from quotemill.llm.mixing import mixing_plan, repeating_weights
-from quotemill.llm.neighbours import nearest_neighbours
+from quotemill.llm.neighbours import VectorIndex
 from quotemill.llm.packing import PackingSettings, pack_by_retrieval
 from quotemill.llm.quality import fit_quality_model, grades_from_labels, with_quality
 from quotemill.llm.rules import judge_by_rules
@@ -26,7 +26,7 @@ PACKING_TOKENIZER, PACKING = "word_bpe_49k.json", PackingSettings(separator_id=1
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     vectors = Corpus(spark, data_dir).embeddings()
-    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    return VectorIndex(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import (
@@ -27,7 +27,7 @@ from quotemill.llm.batches import (
     sum_over_partitions,
     utf8_bytes,
 )
-from quotemill.workspace import materialize_measured
+from quotemill.workspace import materialize, materialize_measured
 
 _PAIRS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 # The size of the largest matrices in a task.
@@ -90,43 +90,55 @@ class CodeBlock:
         return radii**2 + self._radii**2 - radii * products, radii * self._deviations
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, settings: SearchSettings | None = None
-) -> DataFrame:
-    """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` nearest vectors found.
+class VectorIndex:
+    """The stored `codes` of a table with a `vec_id` and an `embedding`, for any number of searches.
 
-    Both tables have a `vec_id` and an `embedding`. The score is the exact Euclidean distance in
-    double precision; ties go to the smaller id, and a query never finds its own id. Every vector is
-    indexed and every block of queries meets every block of codes, so neither side is broadcast.
-
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
-    component, or lacks the commonest length. Of several vectors with one id the least counts.
-    Further columns are ignored. With fewer than `k` candidates all are returned; none give no rows.
+    Rows take no part, as vectors or as queries, if their id is null, or their vector is null, zero,
+    holds a null or non-finite component, or lacks the commonest length. Of several vectors with one
+    id the least counts. All others are indexed. Further columns are ignored.
     """
-    settings, spark = settings or SearchSettings(), vectors.sparkSession
-    vectors, queries = _usable(vectors), _usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    width, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors, n_vectors = materialize_measured(_one_per_id(vectors, width), "vectors", F.count("*"))
-    queries, n_queries = materialize_measured(_one_per_id(queries, width), "queries", F.count("*"))
-
-    centre = _sum_of(vectors, width) / max(n_vectors, 1)
-    quantizer = Quantizer.random(centre, settings.min_bits, settings.seed)
-    shared, schema = share(spark, quantizer), arrow_schema_of(_PAIRS)
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = _search_tile(asked, indexed, shared.value, k, settings.confidence)
-        return pa.Table.from_batches((record_batch(columns, schema) for columns in found), schema)
-
-    n_query_blocks, n_code_blocks = (
-        max(1, ceil(n_rows * width / settings.block_values)) for n_rows in (n_queries, n_vectors)
-    )
-    asked = _in_tiles(queries, "query_block", n_query_blocks, "code_block", n_code_blocks)
-    codes = _encode(vectors, shared)
-    indexed = _in_tiles(codes, "code_block", n_code_blocks, "query_block", n_query_blocks)
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-    pairs = asked.cogroup(indexed).applyInArrow(search, _PAIRS)
-    return pairs.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def __init__(self, vectors: DataFrame, settings: SearchSettings | None = None):
+        self._settings = settings = settings or SearchSettings()
+        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+        self._width, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        vectors, n_vectors = self._prepared(vectors)
+        centre = _sum_of(vectors, self._width) / max(n_vectors, 1)
+        quantizer = Quantizer.random(centre, settings.min_bits, settings.seed)
+        self._quantizer = share(vectors.sparkSession, quantizer)
+        self._n_blocks = self._blocks_for(n_vectors)
+        self.codes = materialize(_encode(vectors, self._quantizer), "codes")
+
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` nearest found.
+
+        The score is the exact Euclidean distance in double precision; ties go to the smaller id,
+        and a query never finds its own id. Every block of queries meets every block of codes, so
+        neither side is broadcast. With fewer than `k` candidates all are returned; none give no
+        rows.
+        """
+        quantizer, confidence = self._quantizer, self._settings.confidence
+        schema = arrow_schema_of(_PAIRS)
+
+        def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+            found = _search_tile(asked, indexed, quantizer.value, k, confidence)
+            return pa.Table.from_batches((record_batch(part, schema) for part in found), schema)
+
+        queries, n_queries = self._prepared(queries)
+        n_blocks = {"query_block": self._blocks_for(n_queries), "code_block": self._n_blocks}
+        asked = _in_tiles(queries, "query_block", "code_block", n_blocks)
+        indexed = _in_tiles(self.codes, "code_block", "query_block", n_blocks)
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+        pairs = asked.cogroup(indexed).applyInArrow(search_tile, _PAIRS)
+        return pairs.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    def _prepared(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        fitting = _usable(rows).where(F.size("embedding") == self._width)
+        one_per_id = fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        return materialize_measured(one_per_id, "vectors", F.count("*"))
+
+    def _blocks_for(self, n_rows: int) -> int:
+        return max(1, ceil(n_rows * self._width / self._settings.block_values))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -136,11 +148,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_id(rows: DataFrame, width: int) -> DataFrame:
-    fitting = rows.where(F.size("embedding") == width)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
 def _sum_of(vectors: DataFrame, width: int) -> np.ndarray:
     def partial_sum(batches: Batches) -> np.ndarray:
         return sum((_matrix(batch).sum(axis=0) for batch in batches), np.zeros(width))
@@ -159,12 +166,12 @@ def _encode(vectors: DataFrame, quantizer: Broadcast) -> DataFrame:
     return map_batches(vectors, schema, encode)
 
 
-def _in_tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _in_tiles(rows: DataFrame, own: str, other: str, n_blocks: dict[str, int]) -> GroupedData:
     """`rows` hashed to their `own` block, and grouped with each block of the `other` side."""
     return rows.selectExpr(
         "*",
-        f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}",
-        f"explode(sequence(0, {n_other - 1})) AS {other}",
+        f"int(pmod(xxhash64(vec_id), {n_blocks[own]})) AS {own}",
+        f"explode(sequence(0, {n_blocks[other] - 1})) AS {other}",
     ).groupBy("query_block", "code_block")
 
 

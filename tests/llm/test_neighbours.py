@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import jobs
-from quotemill.llm.neighbours import CodeBlock, Quantizer, SearchSettings, nearest_neighbours
+from quotemill.llm.neighbours import CodeBlock, Quantizer, SearchSettings, VectorIndex
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import read_rows, vector_table
 from tests.snapshots import INF, NAN
@@ -27,7 +27,7 @@ def search(spark):
     def run(rows: list[tuple], k: int, **settings):
         clashing = dict.fromkeys(["score", "rank", "code", "length"], F.lit("extra"))
         vectors = spark.createDataFrame(vector_table(rows)).withColumns(clashing)
-        return nearest_neighbours(vectors, vectors, k, SearchSettings(**settings))
+        return VectorIndex(vectors, SearchSettings(**settings)).search(vectors, k)
 
     return run
 
