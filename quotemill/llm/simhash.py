@@ -26,9 +26,11 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     repeats included, is joined by spaces and hashed with XXH64; a text with fewer words is one
     shingle. A bit is set if over half the hashes have it, so a null or blank text gives zero.
     """
-    return with_text_results(
-        docs, "fingerprint BIGINT", lambda texts: [_majority(*_shingle_hashes(texts, shingle_words))]
-    )
+
+    def fingerprints(texts: pa.LargeStringArray) -> list[np.ndarray]:
+        return [_majority(*_shingle_hashes(texts, shingle_words))]
+
+    return with_text_results(docs, "fingerprint BIGINT", fingerprints)
 
 
 def near_duplicate_groups(
@@ -46,18 +48,20 @@ def near_duplicate_groups(
     """
     keyed = docs.select("doc_id", "text", content_digest().alias("digest"))
     rows = materialize(with_fingerprint(keyed, shingle_words).drop("text"), "fingerprints")
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "nodes")
+    nodes = rows.groupBy("fingerprint").agg(F.expr("min(doc_id) least"), F.expr("count(*) n_rows"))
+    nodes = materialize(nodes, "nodes")
 
     stars = connected_components(fingerprint_links(nodes, max_distance))
     members = stars.selectExpr("explode(array(member, root)) AS fingerprint", "root").distinct()
     linked = materialize(members.join(nodes, "fingerprint"), "linked")
     names = linked.groupBy("root").agg(F.min("least").alias("reached"))
     named = join_lookup(linked, names, ["root"]).select("fingerprint", "reached")
-    components = nodes.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "least").alias("component_id")
+    # Most documents have neither a copy nor a link, and so name their own component.
+    grouped = nodes.join(named, "fingerprint", "left").where("n_rows > 1 OR reached IS NOT NULL")
+    components = grouped.selectExpr("fingerprint", "coalesce(reached, least) AS component_id")
+    return join_lookup(rows, components, ["fingerprint"], "left").selectExpr(
+        "doc_id", "digest", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
-    labelled = join_lookup(rows, components, ["fingerprint"])
-    return labelled.select("doc_id", "digest", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
