@@ -13,7 +13,7 @@ from quotemill.llm.batches import offsets_of, owners, positions, with_text_resul
 from quotemill.llm.corpus import content_digest
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import join_lookup
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, materialize_measured
 
 _SEED = 42
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -73,9 +73,18 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     key = f"key_{uuid4().hex}"
-    kept = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "digest").alias(key))
+    verdicts = groups.groupBy(F.struct("doc_id", "digest").alias(key)).agg(
+        F.expr("count(*) > 1 AS repeated"), F.expr("any(doc_id <=> component_id) AS stays")
+    )
+    affected, n_to_thin = materialize_measured(
+        verdicts.where("repeated OR NOT stays"), "duplicates", F.count_if("stays")
+    )
     keyed = docs.withColumn(key, F.struct("doc_id", content_digest().alias("digest")))
-    return keyed.dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
+    kept = join_lookup(keyed, affected.select(key), [key], "left_anti")
+    if n_to_thin:
+        repeats = join_lookup(keyed, affected.where("stays").select(key), [key], "left_semi")
+        kept = kept.union(repeats.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, segment_bits: int = 2) -> DataFrame:
