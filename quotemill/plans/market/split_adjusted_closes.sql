@@ -19,8 +19,8 @@ detected AS (
               AND abs(wider / ratio - 1) <= tolerance, ratio, NULL) AS split_ratio
     FROM matched
 )
-SELECT symbol, day, close, split_ratio,
+SELECT symbol, day, close,
        IF(split_ratio IS NULL, NULL, earlier IS NOT NULL AND next_close IS NOT NULL) AS confirmed,
-       close / coalesce(product(split_ratio) OVER later, 1) AS adjusted_close
+       split_ratio, close / coalesce(product(split_ratio) OVER later, 1) AS adjusted_close
 FROM detected
 WINDOW later AS (PARTITION BY symbol ORDER BY day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
