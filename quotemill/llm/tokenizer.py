@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quotemill.llm.batches import offsets_of, positions, utf8_bytes
+from quotemill.llm.batches import offsets_of, positions, text_slices, utf8_bytes
 
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 250_000
+_SLICE_BYTES = 2**20
 _CACHED_LENGTH = 32
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -66,10 +67,11 @@ class ChunkTokenizer:
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of the texts among them."""
-        chunks, known = self.chunks(texts), self._cache.get
-        packed = [known(chunk) or self._packed_ids(chunk) for chunk in chunks.distinct]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return chunks.expand(np.frombuffer(b"".join(packed), np.uint32), lengths)
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for part, offsets in map(self._encode_slice, text_slices(texts, _SLICE_BYTES)):
+            ids.append(part)
+            lengths += np.diff(offsets).tolist()
+        return np.concatenate(ids), offsets_of(lengths)
 
     def chunks(self, texts: pa.LargeStringArray) -> Chunks:
         data, offsets = utf8_bytes(texts)
@@ -93,6 +95,12 @@ class ChunkTokenizer:
     def n_pieces(self, pre_token: str) -> int:
         return 1 if pre_token in self._special_ids else len(self._pieces(pre_token))
 
+    def _encode_slice(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        chunks, known = self.chunks(texts), self._cache.get
+        packed = [known(chunk) or self._packed_ids(chunk) for chunk in chunks.distinct]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        return chunks.expand(np.frombuffer(b"".join(packed), np.uint32), lengths)
+
     def _packed_ids(self, chunk: str) -> bytes:
         ids = []
         for pre_token in self.pre_tokens(chunk):
