@@ -50,6 +50,24 @@ def content_digest() -> Column:
     return F.xxhash64(text_or_empty())
 
 
+def ungrouped(groups: DataFrame, lot_rows: int = 2**16) -> DataFrame:
+    """Each row of the stored `groups` `n_rows` times, numbered from 0 by `repeat`.
+
+    A large group is dealt out in lots, so that no task has to make all its rows.
+    """
+    is_large = F.col("n_rows") > lot_rows
+    firsts = F.expr(f"explode(sequence(0, n_rows - 1, {lot_rows}))")
+    lots = spread(groups.where(is_large).withColumn("first", firsts), "doc_id", "first")
+    repeats = F.expr(f"explode(sequence(first, least(first + {lot_rows}, n_rows) - 1))")
+    small = groups.where(~is_large).withColumn("first", F.lit(0))
+    return small.unionByName(lots).withColumn("repeat", repeats).drop("first")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply to all cores. Spark would merge so few into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows with the highest `count`; nearly equal ones go or stay together.
 

@@ -85,7 +85,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = Corpus(spark, data_dir).documents()
     plan = mixing_plan(docs, repeating_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
     return plan.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "n_rows"
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source"
     )
 
 
@@ -103,9 +103,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a context of 1,024."""
     counts = count_tokens(Corpus(spark, data_dir).documents(), tokenizer_file(COUNTING_TOKENIZER))
-    return counts.selectExpr(
-        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_rows"
-    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ Everything here is built from DataFrame functions; no Python runs on the executo
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.corpus import WORD_PATTERN, content_digest, text_or_empty
+from quotemill.llm.corpus import WORD_PATTERN, content_digest, text_or_empty, ungrouped
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.numbering import number_rows
 from quotemill.workspace import materialize, materialize_measured
@@ -20,6 +19,8 @@ from quotemill.workspace import materialize, materialize_measured
 Weighting = Callable[[DataFrame], DataFrame]
 
 _FAN_IN = 64
+# The repeats of a row share its `total` copies as evenly as they can.
+_COPIES = "total DIV n_rows + int(repeat < total % n_rows)"
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
@@ -58,12 +59,44 @@ def mixing_plan(
     So a source misses its target by at most half of one document. Reruns agree, however the input
     is partitioned.
 
-    Returns `doc_id`, `source`, `digest` (of the text), `n_rows`, `size` (in words), `source_size`,
-    `target` and `copies`. Rows equal in id, source and text are one document whose `n_rows` rows
-    get `copies` each. A null source is a source, and a null id an id. Null and blank texts have
-    size 0 and get only the whole copies due. Further columns are ignored; no documents give no
-    rows.
+    Returns `doc_id`, `source`, `digest` (of the text), `size` (in words), `source_size`, `target`
+    and `copies` for every row. Rows equal in id, source and text first pool their fractions, so the
+    bound holds however often one is repeated. A null source is a source, and a null id an id. Null
+    and blank texts have size 0 and get only the whole copies due. Further columns are ignored; no
+    documents give no rows.
     """
+    rows = ungrouped(_copies_of_distinct_rows(docs, weighting, budget, max_epochs, seed))
+    return rows.withColumn("copies", F.expr(_COPIES)).drop("n_rows", "total", "repeat")
+
+
+def mix_sources(
+    docs: DataFrame,
+    weighting: Weighting,
+    budget: float = 1.0,
+    max_epochs: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row of `docs`, with all its columns, as many times as the `mixing_plan` says.
+
+    Where rows equal in id, source and text cannot all come equally often, the first come once more.
+    """
+    units = _copies_of_distinct_rows(docs, weighting, budget, max_epochs, seed).where("total > 0")
+    taken = units.selectExpr("struct(doc_id, source, digest) AS key", "n_rows", "total")
+    key = F.struct("doc_id", "source", content_digest().alias("digest"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+    even = F.expr("total % n_rows = 0")
+    due = join_lookup(rows, taken.where(even), ["key"]).withColumn("repeat", F.lit(0))
+    if not taken.where(~even).isEmpty():
+        repeats = join_lookup(rows, taken.where(~even), ["key"]).sortWithinPartitions("key")
+        due = due.unionByName(number_rows(repeats, {"repeat": "key"}))
+    return due.selectExpr("row", f"explode(array_repeat(0, int({_COPIES})))").select("row.*")
+
+
+def _copies_of_distinct_rows(
+    docs: DataFrame, weighting: Weighting, budget: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """Per id, source and text, the `total` copies of its `n_rows` rows."""
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
     measured = docs.select("doc_id", "source", content_digest().alias("digest"), size.alias("size"))
     units = materialize(measured.groupBy(*measured.columns).agg(F.expr("count(*) n_rows")), "sizes")
@@ -80,24 +113,6 @@ def mixing_plan(
     return _round_in_tree(due, largest or 0, seed)
 
 
-def mix_sources(
-    docs: DataFrame,
-    weighting: Weighting,
-    budget: float = 1.0,
-    max_epochs: int = 2,
-    seed: int = 0,
-) -> DataFrame:
-    """Each row of `docs`, with all its columns, as many times as the `mixing_plan` says."""
-    plan = mixing_plan(docs, weighting, budget, max_epochs, seed)
-    key, copies = (f"{name}_{uuid4().hex}" for name in ("key", "copies"))
-    taken = plan.where("copies > 0").select(
-        F.struct("doc_id", "source", "digest").alias(key), F.col("copies").alias(copies)
-    )
-    keyed = docs.withColumn(key, F.struct("doc_id", "source", content_digest().alias("digest")))
-    repeated = F.explode(F.sequence(F.lit(1), copies))
-    return join_lookup(keyed, taken, [key]).withColumn(copies, repeated).drop(key, copies)
-
-
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit."""
     weight = F.col("weight")
@@ -118,15 +133,15 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 def _round_in_tree(due: DataFrame, largest: int, seed: int) -> DataFrame:
     """Hash each source's documents to leaves of about `_FAN_IN`, and merge as many per level."""
-    rate = "coalesce(try_divide(target, source_size), 0)"
+    owed = "coalesce(try_divide(target, source_size), 0) * n_rows"
     order = f"xxhash64({seed}L, doc_id, source, digest)"
     open_units = due.selectExpr(
         f"pmod({order}, ceil(n_units / {_FAN_IN})) AS node",
-        "double(size * n_rows) AS mass",
+        "double(size) AS mass",
         f"{order} AS draw",
-        f"IF(size > 0, {rate} - floor({rate}), 0) AS chance",
+        f"IF(size > 0, {owed} - floor({owed}), 0) AS chance",
         f"""struct(doc_id, source, digest, n_rows, size, source_size, target,
-            floor({rate}) AS whole) AS unit""",
+            floor({owed}) AS whole) AS unit""",
     )
     settled, level = [], 0
     while level == 0 or _FAN_IN**level < largest:
@@ -135,8 +150,8 @@ def _round_in_tree(due: DataFrame, largest: int, seed: int) -> DataFrame:
         left_over = outcome.where("chance NOT IN (0, 1)")
         open_units, level = left_over.withColumn("node", F.expr(f"node DIV {_FAN_IN}")), level + 1
     rounded = reduce(DataFrame.unionByName, [*settled, open_units])
-    copies = "unit.whole + bigint(round(chance)) AS copies"
-    return rounded.selectExpr("unit.*", copies).drop("whole")
+    total = "unit.whole + bigint(round(chance)) AS total"
+    return rounded.selectExpr("unit.*", total).drop("whole")
 
 
 def _settle_nodes(units: DataFrame, level: int) -> DataFrame:

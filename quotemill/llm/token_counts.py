@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import Batches, map_batches, owners, share, text_slices
-from quotemill.llm.corpus import content_digest, most_frequent, valid_text
+from quotemill.llm.corpus import content_digest, most_frequent, ungrouped, valid_text
 from quotemill.llm.tokenizer import ChunkTokenizer
 from quotemill.workspace import materialize
 
@@ -20,16 +20,15 @@ _BROADCAST_TOKEN_BYTES = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_000) -> DataFrame:
-    """`doc_id`, `n_bytes` (UTF-8), `n_tokens` and `n_rows` of every document.
+    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` for every row.
 
     The pieces of each distinct pre-token of the corpus are counted once and joined to the
     documents' pre-token frequencies. At most `n_broadcast` short, frequent pre-tokens, which would
     be the join's hot keys, are broadcast; the others are joined by shuffle. Counts are exact either
     way, and a special token's string counts as that one token.
 
-    A null text is empty and has no tokens. Rows equal in id and text give one result, with their
-    number in `n_rows`; other rows count separately even if their ids are equal or null. Further
-    columns are ignored, and no documents give no rows.
+    A null text is empty and has no tokens. Repeated rows, and rows with equal or null ids, each
+    get their own result. Further columns are ignored, and no documents give no rows.
     """
     tokenizer = share(docs.sparkSession, ChunkTokenizer(tokenizer_path))
     texts = docs.select("doc_id", content_digest().alias("digest"), valid_text())
@@ -50,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_00
         "n_tokens", F.expr("amount * n_pieces")
     )
     sizes = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return (
+    counted = (
         sizes.unionByName(of_common, allowMissingColumns=True)
         .unionByName(of_rare, allowMissingColumns=True)
         .groupBy("doc_id", "digest")
@@ -61,6 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_00
         )
         .drop("digest")
     )
+    return ungrouped(materialize(counted, "token-counts")).drop("n_rows", "repeat")
 
 
 def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quotemill.llm import jobs
+from quotemill.llm.corpus import ungrouped
 from quotemill.llm.mixing import mix_sources, mixing_plan, named_weights, repeating_weights
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, read_rows
@@ -43,15 +44,15 @@ def assert_is_sound(plan: list, rows: list[tuple], budget: Fraction = Fraction(3
         sizes[source] += n_words(text)
     for unit in plan:
         by_source[unit.source].append(unit)
-    found = Counter((u.doc_id, u.size, u.source) for u in plan for _ in range(u.n_rows))
+    found = Counter((u.doc_id, u.size, u.source) for u in plan)
     assert found == Counter((doc_id, n_words(text), source) for doc_id, text, source in rows)
     for source, target in exact_targets(sizes, budget).items():
         units, rate = by_source[source], target / (sizes[source] or 1)
         assert all(u.source_size == sizes[source] for u in units)
         assert all(u.target == pytest.approx(target) for u in units)
         assert all(u.taken in (u.size * math.floor(rate), u.size * math.ceil(rate)) for u in units)
-        miss = abs(sum(u.taken * u.n_rows for u in units) - target)
-        assert miss <= max(u.size * u.n_rows for u in units) / 2 + 1e-6
+        miss = abs(sum(u.taken for u in units) - target)
+        assert miss <= max(u.size for u in units) / 2 + 1e-6
 
 
 def planned(docs, budget: float = 1.5, seed: int = 0) -> list:
@@ -87,6 +88,27 @@ def test_long_and_short_documents_have_the_same_chance(documents):
     assert np.allclose(shares, 0.3, atol=0.03)
 
 
+@pytest.mark.parametrize("budget", [Fraction(2, 5), Fraction(3, 2)])
+def test_a_much_repeated_row_does_not_throw_its_source_off_target(documents, budget):
+    rows = [(n, "a few words", "ab"[n % 2]) for n in range(60)] + [(None, "x y z", None)] * 101
+    docs = documents(rows, SOURCED).selectExpr("*", "'extra' AS chunk", "'extra' AS row")
+    plan = planned(docs, float(budget))
+    assert_is_sound(plan, rows, budget)
+    mixed = mix_sources(docs, CYCLE, float(budget))
+    assert mixed.dtypes == docs.dtypes
+    expected = [(u.doc_id, u.source, "extra") for u in plan for _ in range(u.copies)]
+    assert_rows(mixed.select("doc_id", "source", "chunk"), expected)
+
+
+def test_a_large_group_is_restored_by_several_tasks(frame):
+    groups = frame("doc_id BIGINT, n_rows BIGINT", [(1, 1), (2, 4), (None, 99)])
+    rows = ungrouped(groups, lot_rows=4).selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = [(1, 0), *((2, n) for n in range(4)), *((None, n) for n in range(99))]
+    assert Counter((row.doc_id, row.repeat) for row in rows) == Counter(expected)
+    n_tasks = len({row.task for row in rows if row.doc_id is None})
+    assert n_tasks >= min(2, groups.sparkSession.sparkContext.defaultParallelism)
+
+
 def test_the_mix_repeats_and_drops_whole_rows(documents):
     rows = [(1, "a b", "up"), (None, "c d", "up"), (3, "e f g h", "out"), (4, "i j k l", None)]
     docs = documents(rows, SOURCED)

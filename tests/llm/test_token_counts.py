@@ -1,7 +1,6 @@
 """Tokenising by chunks and counting by pre-tokens, against the library on whole texts."""
 
 import json
-from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,12 +31,9 @@ def both_ways(request):
 
 def expected_counts(rows: list[tuple]) -> list[tuple]:
     library = Tokenizer.from_file(tokenizer_file(jobs.COUNTING_TOKENIZER))
-    copies = Counter((doc_id, text or "") for doc_id, text in rows)
-    encoded = library.encode_batch_fast([text for _, text in copies], add_special_tokens=False)
-    return [
-        (doc_id, len(text.encode()), len(ids), n_rows)
-        for ((doc_id, text), n_rows), ids in zip(copies.items(), encoded)
-    ]
+    texts = [text or "" for _, text in rows]
+    encoded = library.encode_batch_fast(texts, add_special_tokens=False)
+    return [(row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, texts, encoded)]
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None)
@@ -67,5 +63,5 @@ def test_the_sample_corpus(spark, sample_dir):
     expected = expected_counts(read_rows(sample_dir, "documents", "doc_id", "text"))
     assert_rows(
         jobs.document_tokens(spark, sample_dir),
-        [(doc_id, size, n, n > 1024, n_rows) for doc_id, size, n, n_rows in expected],
+        [(doc_id, size, n, n > 1024) for doc_id, size, n in expected],
     )
