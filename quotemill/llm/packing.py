@@ -25,7 +25,7 @@ from quotemill.llm.batches import (
     with_text_results,
 )
 from quotemill.llm.bm25 import STATISTICS_BITS, Bm25Index, CorpusStatistics
-from quotemill.llm.corpus import content_digest, valid_text
+from quotemill.llm.corpus import content_digest, spread, valid_text
 from quotemill.llm.terms import GOLDEN, Terms, hashed_terms, leading_bits, scramble
 from quotemill.llm.tokenizer import ChunkTokenizer
 from quotemill.operators.joins import join_lookup
@@ -134,7 +134,7 @@ def _in_lots(texts: DataFrame, shard_bytes: int) -> DataFrame:
         join_lookup(keyed, crowded, ["key"])
         .distinct()
         .withColumn("first_copy", F.expr("explode(sequence(0, count - 1, per_lot))"))
-        .repartition("key", "first_copy")
+        .transform(spread, "key", "first_copy")
         .withColumn("copy", F.expr("explode(sequence(1, least(per_lot, count - first_copy)))"))
     )
     others = join_lookup(keyed, crowded, ["key"], "left_anti").withColumn("first_copy", F.lit(0))
