@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,9 @@ from quotemill.llm.batches import (
     with_text_results,
 )
 from quotemill.llm.corpus import most_frequent, valid_text
-from quotemill.llm.terms import hashed_terms
+from quotemill.llm.terms import Terms, hashed_terms
 from quotemill.llm.window_network import WindowNetwork
+from quotemill.operators.joins import join_lookup
 from quotemill.workspace import materialize, materialize_measured, short_lived
 
 _TRAINING_BATCH = 2048
@@ -37,7 +39,8 @@ _STEP = 0.1
 class TrainingSettings:
     """Each of the `passes` over all documents masks a fresh `mask_rate` of their tokens, or more if
     that makes fewer than `min_masked`. The network tells apart the `network_tokens` most frequent
-    terms, and up to `counted_tokens` terms are known by their count."""
+    terms. The counts of up to `counted_tokens` terms are broadcast and all others joined by
+    shuffle, which gives the same scores."""
 
     passes: int = 3
     mask_rate: float = 0.04
@@ -50,8 +53,8 @@ class TrainingSettings:
 class Lexicon:
     """Maps a term to its network id and its log-share of that id; the last entry is any other term.
 
-    Terms too rare for an id of their own share id 0 in proportion to their counts. Those beyond the
-    lexicon, and one unseen term, share what is left of it equally.
+    Terms too rare for an id of their own share id 0 in proportion to their counts. The last entry
+    has the share of a count of one, which is also what an unseen term gets.
     """
 
     hashes: np.ndarray
@@ -69,7 +72,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """`term_counts` is a stored table of every `term` of the corpus with its `count`."""
+
     lexicon: Lexicon
+    term_counts: DataFrame
     network: WindowNetwork
     weights: np.ndarray
 
@@ -83,15 +89,15 @@ def fit_masked_model(docs: DataFrame, settings: TrainingSettings | None = None)
     settings = settings or TrainingSettings()
     if not 1 <= settings.network_tokens <= 2**16:
         raise ValueError("network_tokens must be between 1 and 65536")
+    term_counts, lexicon = _count_terms(docs, settings)
     with short_lived():
-        lexicon = _lexicon(docs, settings)
         network = WindowNetwork(len(lexicon.id_counts))
         weights = network.initial_weights(lexicon.id_counts)
         encoded = materialize(_encode(docs, lexicon), "term-ids")
         rate = min(1.0, max(settings.mask_rate, settings.min_masked / lexicon.id_counts.sum()))
         for seed in range(settings.passes):
             weights = _train_once(encoded, network, weights, rate, seed)
-    return MaskedModel(lexicon, network, weights)
+    return MaskedModel(lexicon, term_counts, network, weights)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -102,11 +108,36 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     and a null perplexity. Every row gets its result, columns of these names are replaced, and no
     documents give no rows.
     """
-    shared = share(docs.sparkSession, model)
+    digest = F.unhex(F.sha2(valid_text(), 256))
+    scored = _score_by_lexicon(docs.select(valid_text(), digest.alias("digest")), model)
+    scored = materialize(scored.drop("text").dropDuplicates(["digest"]), "scores")
+
+    # So far a term beyond the lexicon has counted as seen once, which its true count multiplies.
+    of_rare = (
+        scored.select("digest", F.inline("rare"))
+        .join(model.term_counts.where("count > 1").hint("merge"), "term")
+        .selectExpr("digest", "0L AS n_tokens", "frequency * ln(count) AS log_likelihood")
+    )
+    totals = (
+        of_rare.unionByName(scored.drop("rare"))
+        .groupBy("digest")
+        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(log_likelihood) AS log_likelihood"))
+    )
+    key, sums = f"digest_{uuid4().hex}", f"sums_{uuid4().hex}"
+    totals = totals.selectExpr(f"digest AS {key}", f"struct(n_tokens, log_likelihood) AS {sums}")
+    results = {field: F.col(sums)[field] for field in ("n_tokens", "log_likelihood")}
+    results["perplexity"] = F.exp(-F.try_divide(results["log_likelihood"], results["n_tokens"]))
+    joined = join_lookup(docs.withColumn(key, digest), totals, [key], "left")
+    return joined.withColumns(results).drop(key, sums)
+
+
+def _score_by_lexicon(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Add `n_tokens`, the `log_likelihood` by the lexicon alone, and the `rare` terms beyond it."""
+    shared = share(docs.sparkSession, (model.lexicon, model.network, model.weights))
 
     def score(texts: pa.LargeStringArray) -> tuple:
-        lexicon, network = shared.value.lexicon, shared.value.network
-        weights, terms = network.views(shared.value.weights), hashed_terms(texts)
+        lexicon, network, flat = shared.value
+        weights, terms = network.views(flat), hashed_terms(texts)
         entries, n_tokens = lexicon.entries(terms.hashes), np.diff(terms.offsets)
         stream, places = network.spaced(lexicon.ids[entries], terms.offsets)
         logs = lexicon.log_shares[entries]
@@ -114,13 +145,25 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             part = slice(start, start + _SCORING_BATCH)
             logs[part] += network.log_probabilities(weights, stream, places[part])
         sums = np.bincount(owners(terms.offsets), logs, len(texts)).astype(float)
-        return n_tokens, sums, pa.array(np.exp(-sums / n_tokens.clip(1)), mask=n_tokens == 0)
+        return n_tokens, sums, _term_frequencies(terms, np.flatnonzero(entries < 0))
+
+    rare = "rare ARRAY<STRUCT<term: BIGINT, frequency: BIGINT>>"
+    return with_text_results(docs, f"n_tokens BIGINT, log_likelihood DOUBLE, {rare}", score)
+
+
+def _term_frequencies(terms: Terms, places: np.ndarray) -> pa.ListArray:
+    """For each text, its distinct terms at these `places`, and how often each comes there."""
+    distinct, codes = np.unique(terms.hashes[places].view(np.int64), return_inverse=True)
+    texts = np.searchsorted(terms.offsets, places, "right") - 1
+    pairs, counts = np.unique(texts << 32 | codes, return_counts=True)
+    rows = pa.StructArray.from_arrays([distinct[pairs & 0xFFFFFFFF], counts], ["term", "frequency"])
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(terms.offsets)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), rows)
 
-    schema = "n_tokens BIGINT, log_likelihood DOUBLE, perplexity DOUBLE"
-    return with_text_results(docs, schema, score)
 
+def _count_terms(docs: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, Lexicon]:
+    """The stored counts of all terms, and the lexicon of the most frequent."""
 
-def _lexicon(docs: DataFrame, settings: TrainingSettings) -> Lexicon:
     def count_batches(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
             hashes = [hashed_terms(part).hashes for part in text_slices(batch["text"])]
@@ -132,16 +175,19 @@ def _lexicon(docs: DataFrame, settings: TrainingSettings) -> Lexicon:
         partial.groupBy("term").agg(F.sum("count").alias("count")), "terms", totals
     )
     known = most_frequent(counted, settings.counted_tokens).toArrow()
+    n_own = min(n_terms, settings.network_tokens - 1)
+    if len(known) < n_own:
+        known = counted.orderBy(F.desc("count"), "term").limit(n_own).toArrow()
     known = known.sort_by([("count", "descending"), ("term", "ascending")])
 
     counts = np.append(known["count"].to_numpy(), 0).astype(float)
     counts[-1] = n_tokens - counts.sum() + 1
     ids = np.zeros(len(counts), np.uint16)
-    n_own = min(len(known), settings.network_tokens - 1)
     ids[:n_own] = np.arange(1, n_own + 1)
     id_counts = np.bincount(ids, counts)
-    counts[-1] /= n_terms - len(known) + 1
-    return Lexicon(known["term"].to_numpy(), ids, np.log(counts / id_counts[ids]), id_counts)
+    counts[-1] = 1
+    log_shares = np.log(counts / id_counts[ids])
+    return counted, Lexicon(known["term"].to_numpy(), ids, log_shares, id_counts)
 
 
 def _encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

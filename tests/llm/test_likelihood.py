@@ -82,3 +82,19 @@ def test_every_odd_row_is_scored(documents, odd_docs, training_rows):
     )
     blanks = [(doc_id, not (text or "").strip()) for doc_id, text in ODD_ROWS]
     assert_rows(scored, [(doc_id, blank, blank, True) for doc_id, blank in blanks])
+
+
+@pytest.mark.parametrize("counted_tokens", [0, 2, 100])
+def test_terms_beyond_the_broadcast_keep_their_exact_counts(documents, counted_tokens):
+    counts = {"a": 16, "b": 9, "c": 5, "d": 3, "e": 2, "f": 1}
+    corpus = documents(enumerate(f"{term} " * count for term, count in counts.items()))
+    settings = TrainingSettings(passes=0, network_tokens=3, counted_tokens=counted_tokens)
+    model = fit_masked_model(corpus, settings)
+    rows = [(1, "c"), (1, "d"), (2, "a d d e"), (2, "a d d e"), (None, "b c f unseen"), (3, "a")]
+    scored = with_pseudo_likelihood(documents(rows), model)
+    assert_rows(scored.select("doc_id", "text"), rows)
+    for row in scored.collect():
+        logs = [math.log(counts.get(term, 1) / 37) for term in row.text.split()]
+        assert row.log_likelihood == pytest.approx(sum(logs), rel=1e-5)
+        assert row.perplexity == pytest.approx(math.exp(-np.mean(logs)), rel=1e-5)
+    assert model.network.n_tokens == 3
