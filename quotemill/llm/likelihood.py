@@ -37,14 +37,11 @@ _STEP = 0.1
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each of the `passes` over all documents masks a fresh `mask_rate` of their tokens, or more if
-    that makes fewer than `min_masked`. The network tells apart the `network_tokens` most frequent
-    terms. The counts of up to `counted_tokens` terms are broadcast and all others joined by
-    shuffle, which gives the same scores."""
+    """The `passes` over all documents mask different tokens, and together every token once. The
+    network tells apart the `network_tokens` most frequent terms. The counts of up to
+    `counted_tokens` terms are broadcast and all others joined by shuffle, with the same scores."""
 
     passes: int = 3
-    mask_rate: float = 0.04
-    min_masked: int = 250_000
     network_tokens: int = 2**14
     counted_tokens: int = 2**19
 
@@ -94,9 +91,8 @@ def fit_masked_model(docs: DataFrame, settings: TrainingSettings | None = None)
         network = WindowNetwork(len(lexicon.id_counts))
         weights = network.initial_weights(lexicon.id_counts)
         encoded = materialize(_encode(docs, lexicon), "term-ids")
-        rate = min(1.0, max(settings.mask_rate, settings.min_masked / lexicon.id_counts.sum()))
-        for seed in range(settings.passes):
-            weights = _train_once(encoded, network, weights, rate, seed)
+        for turn in range(settings.passes):
+            weights = _train_once(encoded, network, weights, turn, settings.passes)
     return MaskedModel(lexicon, term_counts, network, weights)
 
 
@@ -201,7 +197,7 @@ def _encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _train_once(
-    encoded: DataFrame, network: WindowNetwork, start: np.ndarray, rate: float, seed: int
+    encoded: DataFrame, network: WindowNetwork, start: np.ndarray, turn: int, passes: int
 ) -> np.ndarray:
     """The partitions' weights after one pass, averaged by how many tokens each has masked."""
     shared = share(encoded.sparkSession, start)
@@ -209,7 +205,7 @@ def _train_once(
     def train(batches: Batches) -> np.ndarray:
         flat, squares, n_masked = shared.value.copy(), np.ones_like(shared.value), 0
         weights = network.views(flat)
-        for stream, masked in _examples(batches, network, rate, np.random.default_rng(seed)):
+        for stream, masked in _examples(batches, network, turn, passes):
             gradient = network.gradient(weights, stream, masked)
             squares += gradient**2
             gradient *= _STEP / np.sqrt(squares)
@@ -223,15 +219,21 @@ def _train_once(
 
 
 def _examples(
-    batches: Batches, network: WindowNetwork, rate: float, generator: np.random.Generator
+    batches: Batches, network: WindowNetwork, turn: int, passes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Streams of ids, each with a minibatch of random places in it."""
+    """Streams of ids, each with a shuffled minibatch of the places that have this `turn`.
+
+    A token's turn follows from its place in its text, so it does not depend on batching.
+    """
+    generator = np.random.default_rng(turn)
     for batch in batches:
         order = generator.permutation(len(batch))
         n_parts = min(len(batch), batch.nbytes // (2 * _SHUFFLED_TOKENS) + 1)
         for rows in np.array_split(order, n_parts):
             data, offsets = utf8_bytes(batch["ids"].take(rows).cast(pa.large_binary()))
-            stream, places = network.spaced(data.view(np.uint16), offsets // 2)
-            masked = generator.permutation(places[generator.random(len(places)) < rate])
+            ids, offsets = data.view(np.uint16), offsets // 2
+            stream, places = network.spaced(ids, offsets)
+            from_end = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(ids))
+            masked = generator.permutation(places[from_end % passes == turn])
             for start in range(0, len(masked), _TRAINING_BATCH):
                 yield stream, masked[start : start + _TRAINING_BATCH]

@@ -4,10 +4,17 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quotemill.llm.batches import offsets_of, packed_rows
 from quotemill.llm.corpus import Corpus
-from quotemill.llm.likelihood import TrainingSettings, fit_masked_model, with_pseudo_likelihood
+from quotemill.llm.likelihood import (
+    TrainingSettings,
+    _examples,
+    fit_masked_model,
+    with_pseudo_likelihood,
+)
 from quotemill.llm.window_network import WindowNetwork
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS
@@ -98,3 +105,15 @@ def test_terms_beyond_the_broadcast_keep_their_exact_counts(documents, counted_t
         assert row.log_likelihood == pytest.approx(sum(logs), rel=1e-5)
         assert row.perplexity == pytest.approx(math.exp(-np.mean(logs)), rel=1e-5)
     assert model.network.n_tokens == 3
+
+
+@pytest.mark.parametrize("passes", [1, 3])
+def test_the_passes_mask_every_token_once_however_they_are_batched(passes):
+    offsets = offsets_of([0, 1, 2, 7, 300, 0, 9000, 5])
+    ids = np.arange(offsets[-1], dtype=np.uint16)
+    encoded, targets = pa.table({"ids": packed_rows(ids, offsets)}), []
+    for turn in range(passes):
+        batches = encoded.to_batches(max_chunksize=turn + 2)
+        for stream, masked in _examples(batches, WindowNetwork(len(ids)), turn, passes):
+            targets += stream[masked].tolist()
+    assert sorted(targets) == ids.tolist()
