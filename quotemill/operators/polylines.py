@@ -43,6 +43,11 @@ class ExactLine:
                 if not stops[cut]:
                     pending += (first, cut), (cut, last)
 
+    def farthest(self) -> int:
+        """The earliest of the inner points farthest from the straight line between the ends."""
+        last = len(self._x) - 1
+        return max(range(1, last), key=lambda at: abs(self._height(0, last, at)))
+
     def corners(self, points: Iterable[int], side: int) -> list[int]:
         """Of the ascending `points`, the corners of their upper or lower hull."""
         hull = []

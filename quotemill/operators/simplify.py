@@ -33,6 +33,8 @@ class LineSimplifier:
     For a stretch of such a line, a task gets the two slices at its ends, and of those between only
     the corners of their convex hulls, among which is their farthest point. It settles all cuts in
     the end slices, and hands on the two stretches beside any other cut to the next pass.
+    If those corners outnumber `max_points` and four per slice, each slice finds its own farthest
+    point instead, and the task makes one cut among these.
     """
 
     keys: Sequence[str]
@@ -103,10 +105,18 @@ class LineSimplifier:
         spans = spans.withColumn("slice", F.expr(f"explode(sequence({head}, {tail}))"))
         spans = spans.withColumn("stops", F.expr(f"slice NOT IN ({head}, {tail})"))
         at_ends = join_lookup(sliced, spans.where("NOT stops"), ["slice"])
-        points = at_ends.unionByName(corners.join(spans.where("stops"), "slice"))
-        inside = points.where("place BETWEEN first AND last")
+        between = corners.join(spans.where("stops"), "slice")
+        inside = at_ends.unionByName(between).where("place BETWEEN first AND last")
+        if crowded := self._crowded(between):
+            inside = _narrowed(inside, sliced, _stretch_table(sliced, crowded))
         return self._thin(inside, ["first", "last", *self.keys])
 
+    def _crowded(self, corners: DataFrame) -> set[Stretch]:
+        """The stretches with too many of these `corners` for one task."""
+        most = f"greatest({self.max_points}, 4 * (last - first) DIV {self._slice_size})"
+        counted = corners.groupBy("first", "last").count()
+        return {row[:2] for row in counted.where(f"count > {most}").collect()}
+
     def _thin(self, points: DataFrame, group: Sequence[str]) -> DataFrame:
         lines = points.groupBy(*group).agg(
             F.expr("min_by(base, time) AS base"),
@@ -120,6 +130,26 @@ def _stretch_table(like: DataFrame, stretches: set[Stretch]) -> DataFrame:
     return small_table(like.sparkSession, stretches, "first BIGINT, last BIGINT")
 
 
+def _narrowed(points: DataFrame, sliced: DataFrame, crowded: DataFrame) -> DataFrame:
+    """`points`, but of a `crowded` stretch only its ends and each slice's farthest point."""
+    stretch = ["first", "last"]
+    ends = crowded.withColumn("place", F.explode(F.array(*stretch)))
+    chord = F.expr("sort_array(collect_list(struct(time, price))) AS chord")
+    chords = sliced.join(F.broadcast(ends), "place").groupBy(*stretch).agg(chord)
+    marked = join_lookup(points, chords, stretch, "left")
+    contends = F.expr("chord IS NOT NULL AND place NOT IN (first, last)")
+    others = marked.where(~contends).drop("chord")
+    by_slice = marked.where(contends).withColumn("stops", F.lit(True)).groupBy(*stretch, "slice")
+    return others.unionByName(by_slice.applyInArrow(_farthest_point, others.schema))
+
+
+def _farthest_point(points: pa.Table) -> pa.Table:
+    points = points.sort_by("time")
+    start, end = points["chord"][0].as_py()
+    axes = (np.r_[start[name], points[name].to_numpy(), end[name]] for name in ("time", "price"))
+    return points.drop_columns("chord").take([ExactLine(*axes).farthest() - 1])
+
+
 def _open_stretches(kept: DataFrame) -> dict[Stretch, list[Stretch]]:
     found, unfinished = defaultdict(list), kept.where("open_to IS NOT NULL")
     for row in unfinished.select("first", "last", "place", "open_to").collect():

@@ -82,3 +82,16 @@ def test_bouncing_wandering_and_curved_lines(frame, max_points):
     rows = frame(SCHEMA, [(name, *at) for name in lines for at in zip(times, lines[name])])
     kept = LineSimplifier(["line"], TOLERANCE, max_points).simplify(rows)
     assert rows_of(kept) == all_simplified(rows_of(rows))
+
+
+def test_a_convex_line_never_reaches_one_task_whole(frame, monkeypatch):
+    sizes, thin = [], LineSimplifier._thin
+
+    def measured(self, points, group):
+        sizes.extend(row["count"] for row in points.groupBy(*group).count().collect())
+        return thin(self, points, group)
+
+    monkeypatch.setattr(LineSimplifier, "_thin", measured)
+    points = [("bowl", time, 1000.0 + (time - 59.5) ** 2 / 256) for time in range(120)]
+    kept = LineSimplifier(["line"], TOLERANCE, max_points=40).simplify(frame(SCHEMA, points))
+    assert rows_of(kept) == simplified(points) and max(sizes) <= 80
