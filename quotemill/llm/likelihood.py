@@ -203,13 +203,10 @@ def _train_once(
     shared = share(encoded.sparkSession, start)
 
     def train(batches: Batches) -> np.ndarray:
-        flat, squares, n_masked = shared.value.copy(), np.ones_like(shared.value), 0
-        weights = network.views(flat)
+        flat, n_masked = shared.value.copy(), 0
+        weights, squares = network.views(flat), network.views(np.ones_like(flat))
         for stream, masked in _examples(batches, network, turn, passes):
-            gradient = network.gradient(weights, stream, masked)
-            squares += gradient**2
-            gradient *= _STEP / np.sqrt(squares)
-            flat -= gradient
+            network.descend(weights, squares, stream, masked, _STEP)
             n_masked += len(masked)
         return np.append(flat, 1.0).astype(float) * n_masked
 

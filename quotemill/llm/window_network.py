@@ -5,25 +5,56 @@ into a frequency class and a token within that class (Goodman, 2001), so that ex
 cost a few hundred logits instead of one per token of the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from quotemill.llm.batches import owners
 
+# Sizes that keep the operands of one step in the processor's cache. They do not affect the model.
+_BLOCK_ROWS = 416
+_SCORED_ROWS = 5 * _BLOCK_ROWS
+_PIECE_TOKENS = 1024
+# Up to this size, logits can be exponentiated in single precision without a shift.
+_SAFE_LOGIT = 40
+
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The last embedding stands for what lies beyond a text's ends."""
+    """Views of one flat vector. The last embedding stands for what lies beyond a text's ends.
+
+    An output layer has a column per choice, with its bias last. `classes` is such a layer, and
+    `tokens` holds the `token_layers`, one per class, end to end.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     tokens: np.ndarray
-    token_bias: np.ndarray
+    token_layers: list[np.ndarray]
+
+
+class _Softmax(NamedTuple):
+    """The `odds` of all choices of some states, end to end. Per state: their total, and the cell
+    and logit of the true choice."""
+
+    odds: np.ndarray
+    totals: np.ndarray
+    cells: np.ndarray
+    logits: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        # Rounding must not lift a certain choice above probability one.
+        return np.minimum(self.logits - np.log(self.totals), 0)
+
+    def to_errors(self) -> np.ndarray:
+        """Turn the `odds` into slopes by logit, but for one factor per state, which is returned."""
+        self.odds[self.cells] -= self.totals
+        return 1 / self.totals[:, None]
 
 
 @dataclass(frozen=True)
@@ -36,7 +67,7 @@ class WindowNetwork:
     n_hidden: int = 32
     max_classes: int = 64
 
-    @property
+    @cached_property
     def class_edges(self) -> np.ndarray:
         """Frequent tokens are in small classes, and rare ones in large classes."""
         edges = np.ceil(self.n_tokens * np.linspace(0, 1, self.max_classes + 1) ** 2)
@@ -47,9 +78,10 @@ class WindowNetwork:
         return sum(int(np.prod(shape)) for shape in self._shapes())
 
     def views(self, flat: np.ndarray) -> Weights:
-        shapes = self._shapes()
+        shapes, height = self._shapes(), self.n_hidden + 1
         parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes])[:-1])
-        return Weights(*map(np.reshape, parts, shapes))
+        layers = np.split(parts[-1], height * self.class_edges[1:-1])
+        return Weights(*map(np.reshape, parts, shapes), [own.reshape(height, -1) for own in layers])
 
     def initial_weights(self, counts: np.ndarray) -> np.ndarray:
         """Weights that predict each token by its count alone."""
@@ -58,8 +90,9 @@ class WindowNetwork:
         weights.embeddings[:] = generator.normal(0, 0.1, weights.embeddings.shape)
         weights.hidden[:] = generator.normal(0, len(weights.hidden) ** -0.5, weights.hidden.shape)
         shares = counts / counts.sum()
-        weights.token_bias[:] = np.log(shares)
-        weights.class_bias[:] = np.log(np.add.reduceat(shares, self.class_edges[:-1]))
+        for layer, own in zip(weights.token_layers, np.split(shares, self.class_edges[1:-1])):
+            layer[-1] = np.log(own)
+        weights.classes[-1] = np.log(np.add.reduceat(shares, self.class_edges[:-1]))
         return flat
 
     def spaced(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,65 +104,184 @@ class WindowNetwork:
 
     def log_probabilities(self, weights: Weights, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the tokens `at` these places of a `spaced` stream, each given its neighbours."""
-        *_, states = self._encode(weights, stream, at)
-        result = np.zeros(len(at))
-        for rows, choices, outputs, bias in self._decisions(weights, stream[at]):
-            logits = _shifted_logits(states[rows], outputs, bias)
-            chosen = logits[choices, np.arange(len(choices))]
-            result[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        result, order = np.zeros(len(at)), self._class_order(stream, at)
+        for part in _blocks(len(at), _SCORED_ROWS):
+            places = at.take(order[part])
+            targets, (*_, states) = stream.take(places), self._encode(weights, stream, places)
+            logs = self._class_softmax(weights, states, targets).log_probabilities()
+            logs += self._token_softmax(weights, states, targets)[0].log_probabilities()
+            result[order[part]] = logs
         return result
 
     def gradient(self, weights: Weights, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of minus the sum of the `log_probabilities`, as a flat vector."""
         flat = np.zeros(self.n_weights, weights.hidden.dtype)
-        slopes, (context, inputs, states) = self.views(flat), self._encode(weights, stream, at)
-        by_state = np.zeros_like(states)
-        decisions = zip(self._decisions(weights, stream[at]), self._decisions(slopes, stream[at]))
-        for (rows, choices, outputs, bias), (*_, by_outputs, by_bias) in decisions:
-            errors = np.exp(_shifted_logits(states[rows], outputs, bias))
-            errors /= errors.sum(axis=0)
-            errors[choices, np.arange(len(choices))] -= 1
-            by_outputs[:], by_bias[:] = errors @ states[rows], errors.sum(axis=1)
-            by_state[rows] += errors.T @ outputs
-        by_sum = by_state * (1 - states**2)
-        slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_sum, by_sum.sum(axis=0)
-        cells = context[..., None] * self.n_embedding + np.arange(self.n_embedding)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (by_sum @ weights.hidden.T).ravel())
+        slopes = self.views(flat)
+        for name, rows, slope in self._slopes(weights, stream, at):
+            getattr(slopes, name)[rows] = slope
         return flat
 
+    def descend(
+        self, weights: Weights, squares: Weights, stream: np.ndarray, at: np.ndarray, step: float
+    ) -> None:
+        """One Adagrad step down the `gradient`, in place; `squares` sums the squared slopes."""
+        for name, rows, slope in self._slopes(weights, stream, at):
+            own, own_squares = getattr(weights, name), getattr(squares, name)
+            if isinstance(rows, slice):
+                _adagrad(own[rows], own_squares[rows], slope, step)
+            else:
+                copies = own.take(rows, axis=0), own_squares.take(rows, axis=0)
+                _adagrad(*copies, slope, step)
+                own[rows], own_squares[rows] = copies
+
+    def _slopes(self, weights: Weights, stream: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+        """The `gradient` in small pieces, without unused embeddings: a view's name, rows of it and
+        their slopes. The weights of a piece are not read again, so they may change at once."""
+        at = at.take(self._class_order(stream, at))
+        targets, whole = stream.take(at), slice(None)
+        context, inputs, activations, states = self._encode(weights, stream, at)
+
+        softmax = self._class_softmax(weights, states, targets)
+        errors = softmax.odds.reshape(len(at), -1)
+        errors *= softmax.to_errors()
+        by_sum = _product(errors, weights.classes[:-1].T.copy())
+        yield "classes", whole, _summed_products(states, errors)
+
+        by_sum += yield from self._token_slopes(weights, states, targets)
+        np.square(activations, out=activations)
+        by_sum *= np.subtract(1, activations, out=activations)
+        backward = weights.hidden.T.copy()
+        yield "hidden_bias", whole, np.ones(len(at), by_sum.dtype) @ by_sum
+        yield "hidden", whole, _summed_products(inputs, by_sum)
+        by_input = _product(by_sum, backward, out=inputs).reshape(-1, self.n_embedding)
+        yield "embeddings", *_sums_by_id(context.ravel(), by_input)
+
+    def _token_slopes(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> Generator:
+        """The `_slopes` of the token layers. Returns their slopes by state."""
+        softmax, runs = self._token_softmax(weights, states, targets)
+        factors = softmax.to_errors()
+        scaled, by_state = states * factors, np.empty((len(states), self.n_hidden), states.dtype)
+        for cells, members in self._pieces:
+            piece = np.empty_like(weights.tokens[cells])
+            for number, own in members:
+                if number in runs:
+                    (rows, errors), layer = runs[number], weights.token_layers[number]
+                    errors.dot(layer[:-1].T, by_state[rows])
+                    scaled[rows].T.dot(errors, piece[own].reshape(layer.shape))
+                else:
+                    piece[own] = 0
+            yield "tokens", cells, piece
+        by_state *= factors
+        return by_state
+
+    @cached_property
+    def _pieces(self) -> list[tuple[slice, list]]:
+        """Neighbouring token layers: where they lie in `tokens`, and where each class in them."""
+        edges, pieces = self.class_edges, []
+        cells = (edges * (self.n_hidden + 1)).tolist()
+        for _, group in groupby(range(len(edges) - 1), lambda n: edges[n] // _PIECE_TOKENS):
+            numbers = list(group)
+            start = cells[numbers[0]]
+            members = [(n, slice(cells[n] - start, cells[n + 1] - start)) for n in numbers]
+            pieces.append((slice(start, cells[numbers[-1] + 1]), members))
+        return pieces
+
+    @cached_property
+    def _token_classes(self) -> np.ndarray:
+        return owners(self.class_edges).astype(np.min_scalar_type(self.max_classes))
+
+    def _class_order(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return self._token_classes.take(stream.take(at)).argsort(kind="stable")
+
     def _encode(self, weights: Weights, stream: np.ndarray, at: np.ndarray) -> tuple:
-        sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        context = stream.take(at[:, None] + sides)
+        """Neighbours, their embeddings, the activations, and as states these with a one added."""
+        context = np.empty((len(at), 2 * self.reach), np.intp)
+        for column, side in enumerate(filter(None, range(-self.reach, self.reach + 1))):
+            context[:, column] = stream.take(at + side)
         inputs = weights.embeddings.take(context, axis=0).reshape(len(at), -1)
-        return context, inputs, np.tanh(inputs @ weights.hidden + weights.hidden_bias)
-
-    def _decisions(self, weights: Weights, targets: np.ndarray) -> Iterator[tuple]:
-        """Every softmax: the targets that pass it, their choices, and its weights and bias."""
-        edges = self.class_edges
-        classes = owners(edges).astype(np.uint16).take(targets)
-        yield slice(None), classes, weights.classes, weights.class_bias
-        by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
-        for rows, start, end in zip(by_class, edges, edges[1:]):
-            if len(rows):
-                own = slice(start, end)
-                yield rows, targets[rows] - start, weights.tokens[own], weights.token_bias[own]
+        sums = _product(inputs, weights.hidden)
+        sums += weights.hidden_bias
+        states = np.empty((len(at), self.n_hidden + 1), sums.dtype)
+        states[:, :-1], states[:, -1] = np.tanh(sums, out=sums), 1
+        return context, inputs, sums, states
+
+    def _class_softmax(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> _Softmax:
+        logits = _product(states, weights.classes)
+        widths = np.full(len(logits), logits.shape[1])
+        return _softmax(logits.ravel(), widths, self._token_classes.take(targets))
+
+    def _token_softmax(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> tuple:
+        """For `targets` in the order of their classes. Also gives each class's rows and odds."""
+        edges, classes = self.class_edges, self._token_classes.take(targets)
+        bounds = classes.searchsorted(np.arange(len(edges), dtype=classes.dtype))
+        counts, sizes = bounds[1:] - bounds[:-1], edges[1:] - edges[:-1]
+        logits, bounds, runs, end = np.empty(counts @ sizes, states.dtype), bounds.tolist(), {}, 0
+        for number in counts.nonzero()[0].tolist():
+            rows, layer = slice(bounds[number], bounds[number + 1]), weights.token_layers[number]
+            start, end = end, end + (rows.stop - rows.start) * layer.shape[1]
+            block = logits[start:end].reshape(-1, layer.shape[1])
+            runs[number] = rows, states[rows].dot(layer, block)
+        return _softmax(logits, sizes.repeat(counts), targets - edges[:-1].repeat(counts)), runs
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        n_classes = len(self.class_edges) - 1
         return [
             (self.n_tokens + 1, self.n_embedding),
             (2 * self.reach * self.n_embedding, self.n_hidden),
             (self.n_hidden,),
-            (n_classes, self.n_hidden),
-            (n_classes,),
-            (self.n_tokens, self.n_hidden),
-            (self.n_tokens,),
+            (self.n_hidden + 1, len(self.class_edges) - 1),
+            ((self.n_hidden + 1) * self.n_tokens,),
         ]
 
 
-def _shifted_logits(states: np.ndarray, outputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """One column per state, with its greatest logit at zero."""
-    logits = outputs @ states.T
-    logits += bias[:, None]
-    logits -= logits.max(axis=0)
-    return logits
+def _blocks(length: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`rows @ matrix` in blocks, which BLAS multiplies without first copying them."""
+    out = np.empty((len(rows), matrix.shape[1]), rows.dtype) if out is None else out
+    for block in _blocks(len(rows), _BLOCK_ROWS):
+        np.matmul(rows[block], matrix, out[block])
+    return out
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, in such blocks."""
+    return sum(left[block].T.dot(right[block]) for block in _blocks(len(left), _BLOCK_ROWS))
+
+
+def _softmax(logits: np.ndarray, widths: np.ndarray, choices: np.ndarray) -> _Softmax:
+    """Over runs of `logits` of these `widths`, in place."""
+    starts = widths.cumsum() - widths
+    cells = starts + choices
+    chosen = logits.take(cells)
+    if max(logits.max(), -chosen.min()) > _SAFE_LOGIT:
+        logits -= np.maximum.reduceat(logits, starts).repeat(widths)
+        chosen = logits.take(cells)
+    odds = np.exp(logits, out=logits)
+    if (widths == widths[0]).all():
+        totals = odds.reshape(len(widths), -1).dot(np.ones(widths[0], odds.dtype))
+    else:
+        totals = np.add.reduceat(odds, starts)
+    return _Softmax(odds, totals, cells, chosen)
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, step: float) -> None:
+    work = np.square(slopes)
+    squares += work
+    slopes /= np.sqrt(squares, out=work)
+    slopes *= step
+    weights -= slopes
+
+
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `ids`, and for each the sum of its `rows`."""
+    distinct = np.flatnonzero(np.bincount(ids) > 0)
+    ranks = np.empty(distinct[-1] + 1, np.intp)
+    ranks[distinct] = np.arange(len(distinct))
+    # As complex numbers, two columns are added at a time.
+    values = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(ranks.take(ids), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return distinct, sums.view(rows.dtype)

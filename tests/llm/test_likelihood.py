@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,64 @@ def test_the_gradient_is_that_of_the_log_probabilities():
     assert NETWORK.gradient(NETWORK.views(flat), stream, places) == pytest.approx(numeric, abs=1e-5)
 
 
+def plain_log_probability(network: WindowNetwork, flat: np.ndarray, window: np.ndarray) -> float:
+    """Of the middle token of `window`, by the definition and in double precision."""
+    weights, token = network.views(flat.astype(float)), window[network.reach]
+    inputs = weights.embeddings[np.delete(window, network.reach)].ravel()
+    state = np.append(np.tanh(inputs @ weights.hidden + weights.hidden_bias), 1)
+    own = np.searchsorted(network.class_edges, token, "right") - 1
+    classes, tokens = state @ weights.classes, state @ weights.token_layers[own]
+    chosen = classes[own] + tokens[token - network.class_edges[own]]
+    return chosen - np.logaddexp.reduce(classes) - np.logaddexp.reduce(tokens)
+
+
+@pytest.mark.parametrize("scale", [0.3, 100], ids=["usual", "overflowing"])
+def test_long_texts_are_scored_by_the_definition(scale):
+    rng, network = np.random.default_rng(4), WindowNetwork(3000)
+    flat = rng.normal(0, 0.3, network.n_weights).astype(np.float32)
+    weights = network.views(flat)
+    for outputs in (weights.classes, weights.tokens):
+        outputs[:] = rng.normal(0, scale, outputs.shape)
+    stream, places = network.spaced(rng.integers(3000, size=5000), np.array([0, 7, 5000]))
+    expected = [plain_log_probability(network, flat, stream[at - 2 : at + 3]) for at in places[::9]]
+    found = network.log_probabilities(weights, stream, places)
+    assert found[::9] == pytest.approx(expected, abs=scale * 1e-4)
+
+
+@pytest.mark.parametrize("n_masked", [1, 30, 2000])
+def test_descending_in_place_is_adagrad_on_the_whole_gradient(n_masked):
+    rng, network = np.random.default_rng(5), WindowNetwork(3000)
+    flat, direction = rng.normal(0, 0.3, (2, network.n_weights))
+    expected, sums = flat.copy(), np.ones_like(flat)
+    weights, squares = network.views(flat), network.views(sums.copy())
+    for _ in range(3):
+        example = network.spaced(rng.integers(3000, size=n_masked), np.array([0, n_masked]))
+        gradient = network.gradient(network.views(expected), *example)
+        behind, ahead = (
+            network.log_probabilities(network.views(expected + step * direction), *example).sum()
+            for step in (-1e-6, 1e-6)
+        )
+        assert gradient @ direction == pytest.approx((behind - ahead) / 2e-6, abs=1e-4)
+        sums += gradient**2
+        expected -= 0.1 * gradient / np.sqrt(sums)
+        network.descend(weights, squares, *example, 0.1)
+    np.testing.assert_allclose(flat, expected, atol=1e-9)
+
+
+def test_a_training_step_builds_nothing_as_large_as_the_network():
+    network = WindowNetwork(2**14)
+    flat = network.initial_weights(np.ones(2**14))
+    weights, squares = network.views(flat), network.views(np.ones_like(flat))
+    example = network.spaced(np.arange(0, 2**14, 128), np.array([0, 128]))
+    tracemalloc.start()
+    try:
+        network.descend(weights, squares, *example, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < flat.nbytes / 2
+
+
 def test_before_training_the_model_is_the_corpus_frequencies(documents):
     corpus = documents([(1, "a a a a a a a a b b b b"), (2, "C c d e")])
     model = fit_masked_model(corpus, TrainingSettings(passes=0, network_tokens=2, counted_tokens=3))
