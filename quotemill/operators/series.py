trailing_price_stats: shuffle ticks without window inputs

Symptom: trailing_price_stats wrote and read 317 MB of shuffle for 0.04 GB of landed quotes (4,026,459 rows).
Evidence: The shuffle by hour wrote 257 MB of that. Spark computed the phase and four window inputs ahead of it, so 7,198,560 rows travelled with ten columns each.
Fix: Series.trailing partitions the rows first and derives those columns on arrival, so five columns travel. It keeps the session's partition count, since merging the narrower rows by size would enlarge each task's sort. Repeated quotes still merge before any shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 562 -> 516 s, shuffle 3.69 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2470 -> 2366 s, shuffle 21.93 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 498 -> 451 s, shuffle 3.27 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import CYCLE, HOUR, micros
 from quotemill.operators.joins import join_lookup
+from quotemill.session import shuffle_partitions
 
 # Output column -> (aggregate function, SQL expression that it aggregates).
 Aggregates = Mapping[str, tuple[Literal["sum", "min", "max"], str]]
@@ -48,6 +49,18 @@ class Series:
         start = f"({self.position}) - pmod({self.position}, {self.slice_width})"
         return rows.withColumns({"position": F.expr(self.position), "slice": F.expr(start)})
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """Partition `sliced` rows for windows over a slice, before their inputs widen the rows.
+
+        `position` is not sent along but computed again. The session's partitions stay unmerged,
+        as merging narrow rows by their bytes would give each task more to sort. Floating-point
+        keys are left to the window, which normalises them and so would shuffle a second time.
+        """
+        if any(kind in ("float", "double") for _, kind in rows.select(*self.keys).dtypes):
+            return rows
+        arrived = rows.repartition(shuffle_partitions(rows.sparkSession), "slice", *self.keys)
+        return arrived.withColumn("position", F.expr(self.position))
+
     def within_slice(self) -> WindowSpec:
         """The window over one slice of `sliced` rows; the number leads as it sorts fastest."""
         return Window.partitionBy("slice", *self.keys).orderBy("position")
@@ -116,12 +129,9 @@ class Series:
         copies = (
             self.sliced(rows)
             .withColumn("carried", F.expr("explode(array(false, true))"))
-            .withColumns(
-                {
-                    "phase": F.expr("position - slice"),
-                    "slice": F.expr(f"IF(carried, slice + {width}, slice)"),
-                }
-            )
+            .withColumn("slice", F.expr(f"IF(carried, slice + {width}, slice)"))
+            .transform(self.shuffled)
+            .withColumn("phase", F.expr(f"pmod(position, {width})"))
         )
         by_phase = f"PARTITION BY {', '.join(['slice', *self.keys])} ORDER BY phase"
         later_phases = f"{by_phase} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -27,6 +27,12 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL `settings` to the session, for all its threads, until the block ends."""

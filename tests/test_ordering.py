@@ -72,6 +72,31 @@ def test_trailing(frame):
     assert_rows(result.select("key", "at", *AGGREGATES), expected)
 
 
+def test_trailing_keeps_rows_without_a_position_apart(frame, many_tasks):
+    rows = [("a", None, 1), ("a", None, 2), ("a", 0, 4), (None, None, 8)]
+    result = SERIES.trailing(frame(SCHEMA, rows), AGGREGATES)
+    assert_rows(result.select("key", "at", "value"), rows)
+    assert_rows(result.where("at = 0").select(*AGGREGATES), [(4, 4, 4)])
+
+
+@pytest.mark.parametrize("kind", ["FLOAT", "DOUBLE"])
+def test_trailing_shuffles_floating_point_keys_once(frame, many_tasks, capsys, kind):
+    rows = [(0.0, 15, 1), (-0.0, 16, 2), (math.nan, 15, 4), (-math.nan, 16, 8)]
+    result = SERIES.trailing(frame(SCHEMA.replace("STRING", kind), rows), AGGREGATES)
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_rows(result.select("value", "total"), [(1, 1), (2, 3), (4, 4), (8, 12)])
+
+
+@pytest.mark.parametrize(
+    "setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"]
+)
+def test_trailing_sorts_in_as_many_tasks_as_the_session_asks_for(spark, frame, setting):
+    with settings_applied(spark, {f"spark.sql.{setting}": "13"}):
+        result = SERIES.trailing(frame(SCHEMA, make_rows(unique=True)), AGGREGATES)
+        assert result.rdd.getNumPartitions() == 13
+
+
 @pytest.mark.parametrize("reach", [1, 2, 5])
 def test_neighbours_equal_a_plain_window(frame, reach):
     def columns(window):

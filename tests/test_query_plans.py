@@ -22,6 +22,12 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
+def sent_by_slice(plan: str) -> list[set[str]]:
+    """The columns in each of a formatted plan's shuffles by slice."""
+    inputs = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(slice#", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize("name", ["json_parse", "producer_clock_offsets", "precision_loss_audit"])
 def test_messages_are_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
@@ -78,3 +84,9 @@ def test_series_are_shuffled_by_slice(plan_of, name, monkeypatch):
     plan = plan_of(name)
     assert re.search(r"hashpartitioning\(slice#\w+, symbol#", plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_trailing_prices_shuffle_merged_ticks_without_window_inputs(plan_of):
+    plan = plan_of("trailing_price_stats")
+    assert sent_by_slice(plan) == [{"symbol", "timestamp", "price", "slice", "carried"}]
+    assert plan.index("partial_max") < plan.index("hashpartitioning")

@@ -39,6 +39,15 @@ def response(number: int, symbol: str, time: datetime, status: int = 200) -> tup
     return number, symbol, status, '{"c":247.1,"h":1,"l":1,"o":1}', None, time
 
 
+def untidy_quotes(prices: dict[int, float]) -> list[tuple]:
+    """Ticks of A by minute after ten, among repeats, lower prices and rows that are no quotes."""
+    valid = [landed("A", price, TEN + minute * MINUTE) for minute, price in prices.items()]
+    lower = [landed("A", 0.5, TEN + minute * MINUTE) for minute in prices]
+    # The broken rows are made up for the test.
+    broken = [(None,) * 6, landed(None, 9, TEN), landed("A", 9, "junk")]
+    return valid * 2 + lower + broken + [landed("A", bad, TEN) for bad in (None, math.nan, -1)]
+
+
 def test_consumer_lag(report):
     messages = as_log([(TEN + MICROSECOND, None), (TEN, None), (TEN + MICROSECOND, None)], 10)
     commits = [(1, 5, TEN - MICROSECOND), (3, 4, TEN), (2, 99, TEN), (4, 13, TEN + MINUTE)]
@@ -111,6 +120,21 @@ def test_schema_drift(report):
     )
 
 
+def test_trailing_price_stats(report):
+    quotes = [*untidy_quotes({0: 8, 59: 2, 60: 4, 119: 6, 300: 1}), landed("", 3, TEN)]
+    assert_rows(
+        report("trailing_price_stats", landed_quotes=quotes),
+        [
+            ("", TEN, 3, 1, 3.0, 3, 3),
+            ("A", TEN, 8, 1, 8.0, 8, 8),
+            ("A", TEN + 59 * MINUTE, 2, 2, 5.0, 2, 8),
+            ("A", TEN + 60 * MINUTE, 4, 2, 3.0, 2, 4),
+            ("A", TEN + 119 * MINUTE, 6, 2, 5.0, 4, 6),
+            ("A", TEN + 300 * MINUTE, 1, 1, 1.0, 1, 1),
+        ],
+    )
+
+
 def test_moving_averages(report):
     averages = report("moving_averages", landed_quotes=closes(A=[10] * 20 + [30]))
     band = 2 * math.sqrt(19)
