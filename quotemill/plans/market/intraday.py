@@ -23,7 +23,8 @@ def price_runs(quotes: DataFrame, frozen_ticks: int = 10) -> DataFrame:
     Runs are found slice by slice. Only a slice's first and last can continue elsewhere, so only
     those are compared across slices.
     """
-    pieces = _PRICE_LINE.sliced(ticks(quotes)).selectExpr(
+    by_slice = _PRICE_LINE.shuffled(_PRICE_LINE.sliced(ticks(quotes)))
+    pieces = by_slice.selectExpr(
         "symbol",
         "slice",
         "price",

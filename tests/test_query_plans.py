@@ -90,3 +90,11 @@ def test_trailing_prices_shuffle_merged_ticks_without_window_inputs(plan_of):
     plan = plan_of("trailing_price_stats")
     assert sent_by_slice(plan) == [{"symbol", "timestamp", "price", "slice", "carried"}]
     assert plan.index("partial_max") < plan.index("hashpartitioning")
+
+
+def test_price_runs_shuffle_merged_ticks_with_one_time_each(plan_of):
+    plan = plan_of("price_validity_intervals")
+    assert sent_by_slice(plan) == [{"symbol", "timestamp", "price", "slice"}] * 2
+    assert plan.index("partial_max") < plan.index("hashpartitioning")
+    executed = plan_of("price_validity_intervals", run=True)
+    assert re.search(r"ReusedExchange .*hashpartitioning\(slice#", executed)

@@ -120,6 +120,24 @@ def test_schema_drift(report):
     )
 
 
+def test_price_validity_intervals(report):
+    def at(minute: int) -> datetime:
+        return TEN + minute * MINUTE
+
+    prices = {0: 8, 1: 2, 2: 2, **dict.fromkeys(range(50, 950, 90), 8), 861: 2}
+    quotes = [*untidy_quotes(prices), landed("", 3, TEN)]
+    assert_rows(
+        report("price_validity_intervals", landed_quotes=quotes),
+        [
+            ("", TEN, None, TEN, 3, 1, False),
+            ("A", TEN, at(1), TEN, 8, 1, False),
+            ("A", at(1), at(50), at(2), 2, 2, False),
+            ("A", at(50), at(861), at(860), 8, 10, True),
+            ("A", at(861), None, at(861), 2, 1, False),
+        ],
+    )
+
+
 def test_trailing_price_stats(report):
     quotes = [*untidy_quotes({0: 8, 59: 2, 60: 4, 119: 6, 300: 1}), landed("", 3, TEN)]
     assert_rows(
