@@ -43,22 +43,26 @@ def closed_bars(
     """A stream of bars over the distinct `on_time_quotes`; a window's state goes when it closes.
 
     Repeats are removed by an aggregation, which unlike `dropDuplicates` merges them before the
-    shuffle.
+    shuffle. Shuffles and state name a window by its last instant alone, and a quote's time by how
+    far it lies into the window.
     """
     distinct = (
         on_time_quotes(messages, patience)
-        .groupBy(
-            F.window("timestamp", interval(period)),
+        .withColumn("window", F.window("timestamp", interval(period)))
+        .select(
             "symbol",
+            F.window_time("window").alias("last_instant"),
+            F.expr("unix_micros(timestamp) - unix_micros(window.start) AS elapsed"),
             *NUMBERS,
-            F.expr("unix_micros(timestamp) AS time"),
         )
+        .groupBy("symbol", "last_instant", "elapsed", *NUMBERS)
         .count()
     )
+    start = f"timestamp_micros(unix_micros(last_instant) + 1 - {micros(period)})"
     return (
-        distinct.groupBy("symbol", "window")
-        .agg(*bar_columns(distinct, "time", period))
-        .select("symbol", F.expr("window.start AS period_start"), *BAR_FIELDS)
+        distinct.groupBy("symbol", "last_instant")
+        .agg(*bar_columns(distinct, "elapsed", period))
+        .select("symbol", F.expr(f"{start} AS period_start"), *BAR_FIELDS)
     )
 
 

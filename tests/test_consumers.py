@@ -25,7 +25,7 @@ from quotemill.streaming import (
 from quotemill.streaming.run import StreamRun
 from tests.comparing import assert_matches_definition, assert_rows, rows_of
 from tests.feeding import Feed, forget_last_commit
-from tests.snapshots import EXTREME_TIMES, as_log, awkward_tables, quote_json
+from tests.snapshots import EXTREME_TIMES, MICROSECOND, NAN, as_log, awkward_tables, quote_json
 
 TEN = datetime(2025, 1, 20, 10)
 
@@ -95,6 +95,27 @@ def test_a_bar_is_emitted_once_and_a_late_quote_cannot_reopen_it(feed):
     assert closed() == [(at(0), 2, 12), (at(5), 1, 11), (at(30), 1, 13)]
 
 
+def test_a_bar_takes_stragglers_until_the_very_instant_that_it_closes(feed):
+    almost = at(15) - MICROSECOND
+    feed.send([quote(1, 10), (almost, quote_json("B", 1, almost))])
+    assert_rows(feed.consume(live_bars.stream_bars), [])
+    feed.send([quote(0, 9), quote(1, 10), quote(15, 1, "B")])
+    assert_rows(feed.consume(live_bars.stream_bars), [("A", TEN, 9, 10, 9, 10, 2)])
+
+
+@pytest.mark.parametrize("minutes", [5, 7])
+def test_a_bar_counts_untidy_quotes_once(feed, minutes):
+    period = timedelta(minutes=minutes)
+    start = TEN - (TEN - datetime(1970, 1, 1)) % period
+    last = start + period - MICROSECOND
+    sent = [(start, quote_json("A", 5, start, low=low)) for low in (None, NAN, 0.0, -0.0)]
+    sent += [(time, quote_json("A", price, time)) for time in (start, last) for price in (4, 6)]
+    # The broken messages are made up for the test.
+    broken = [None, b"{", quote_json(None, 9, start), quote_json("A", None, start)]
+    feed.send([*sent, *sent, *((start, value) for value in broken), quote(60, 1)])
+    assert_rows(feed.consume(live_bars.stream_bars, period=period), [("A", start, 4, 6, 4, 6, 7)])
+
+
 def test_a_cleaned_stream_drops_repeats_across_restarts(feed):
     def clean(topic, folder, run):
         return run.append_to(folder, clean_quotes(parse_messages(run.read(topic))))

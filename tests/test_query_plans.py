@@ -6,6 +6,10 @@ import pytest
 
 from quotemill.catalog import jobs
 from quotemill.operators import joins
+from quotemill.schemas import NUMBERS
+from quotemill.streaming.live_bars import closed_bars
+from tests.feeding import Feed
+from tests.snapshots import awkward_tables
 
 JOBS = jobs()
 
@@ -98,3 +102,19 @@ def test_price_runs_shuffle_merged_ticks_with_one_time_each(plan_of):
     assert plan.index("partial_max") < plan.index("hashpartitioning")
     executed = plan_of("price_validity_intervals", run=True)
     assert re.search(r"ReusedExchange .*hashpartitioning\(slice#", executed)
+
+
+def test_live_bars_are_merged_and_shuffled_without_window_bounds(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path)
+    feed.deliver(awkward_tables()["topic_messages"])
+    messages = feed.run.read(feed.topic)
+    query = closed_bars(messages).writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    merged = re.findall(r"Exchange hashpartitioning\((.*)\n.*HashAggregate", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in merged] == [
+        ["symbol", "last_instant"],
+        ["symbol", "last_instant", "elapsed", *NUMBERS],
+    ]
+    assert plan.count("Exchange") == 2
